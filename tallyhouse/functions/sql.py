@@ -1,0 +1,44 @@
+"""Writing values, choices and windows as Spark SQL text."""
+
+from collections.abc import Iterable, Mapping
+from datetime import date, datetime
+
+# Window frames.
+SO_FAR = "UNBOUNDED PRECEDING AND CURRENT ROW"
+BEFORE = "UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+
+def literal(value: str | float | date | datetime) -> str:
+    """A value as a SQL literal."""
+    if isinstance(value, datetime):
+        return f"TIMESTAMP_NTZ '{value}'"
+    if isinstance(value, date):
+        return f"DATE '{value}'"
+    if isinstance(value, float):
+        return f"{value!r}D"
+    if isinstance(value, int):
+        return str(value)
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
+    return "'" + "".join(c if c.isprintable() else f"\\U{ord(c):08x}" for c in escaped) + "'"
+
+
+def literals(values: Iterable[str | float | date]) -> str:
+    """Values as a comma-separated list of literals, for `IN (...)` and `array(...)`."""
+    return ", ".join(literal(value) for value in values)
+
+
+def first_that_applies(results: Mapping[str, str], otherwise: str = "NULL") -> str:
+    """A CASE expression, from conditions to their results."""
+    branches = " ".join(f"WHEN {condition} THEN {result}" for condition, result in results.items())
+    return f"CASE {branches} ELSE {otherwise} END" if results else otherwise
+
+
+def struct(fields: Iterable[str]) -> str:
+    """Several columns as one value. Structs sort field by field, with nulls first."""
+    return f"struct({', '.join(fields)})"
+
+
+def over(keys: Iterable[str], order: Iterable[str] = (), frame: str = "") -> str:
+    """A window clause. `frame` is what follows `ROWS BETWEEN`."""
+    clauses = {"PARTITION BY": ", ".join(keys), "ORDER BY": ", ".join(order), "ROWS BETWEEN": frame}
+    return "OVER (" + " ".join(f"{word} {text}" for word, text in clauses.items() if text) + ")"
