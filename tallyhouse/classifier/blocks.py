@@ -107,16 +107,21 @@ def _distinct(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(key, return_index=True, return_inverse=True)[1:]
 
 
-def _term_entries(terms: pa.Array, n_variants: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def unit_length_weights(text: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """The TF-IDF weights of terms, given their `text`. A term with an `idf` of 0 is unknown."""
+    raw = (1 + np.log(counts)) * idf
+    length = np.sqrt(np.bincount(text, raw * raw))[text]
+    return np.divide(raw, length, out=raw, where=length > 0)
+
+
+def _term_entries(terms: pa.Array, n_variants: int) -> tuple[np.ndarray, np.ndarray, list]:
     """The example, the feature and per variant the unit-length TF-IDF weight of each term."""
     example, found = _flat(terms)
     feature = found.field("feature").to_numpy()
     first, combination = _distinct(example, feature)
     idf = found.field("idf").flatten().fill_null(0).to_numpy().reshape(-1, n_variants)
-    example, weights = example[first], idf[first].T * (1 + np.log(np.bincount(combination)))
-    for row in weights:
-        length = np.sqrt(np.bincount(example, row * row))[example]
-        np.divide(row, length, out=row, where=length > 0)
+    example, counts = example[first], np.bincount(combination)
+    weights = [unit_length_weights(example, counts, of_variant) for of_variant in idf[first].T]
     return example, feature[first], weights
 
 

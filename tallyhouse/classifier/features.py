@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.classifier.hyperparameters import DEFAULTS, Hyperparameters
 from tallyhouse.classifier.training import ENTRY_ID, with_training_flag
-from tallyhouse.functions.frames import extend, project, summarise
+from tallyhouse.functions.frames import extend, extend_once, project, summarise
 from tallyhouse.functions.money import or_zero
 from tallyhouse.functions.sql import literal, over
 from tallyhouse.settings import shuffle_partitions
@@ -19,11 +19,11 @@ def with_terms(rows: DataFrame, ngram: int) -> DataFrame:
     """Add the `terms` of the folded `description`: its words, and runs of up to `ngram` of them."""
     runs = ["_words"]
     for length in range(2, ngram + 1):
-        words = ", ".join(f"_words[start + {offset}]" for offset in range(length))
-        last_words = f"slice(_words, {length}, size(_words))"
-        runs.append(f"transform({last_words}, (word, start) -> concat_ws(' ', {words}))")
+        # At the start of each word, look ahead over the run that begins with it.
+        run = f"(?<![^ ])(?=((?:[^ ]++ ){{{length - 1}}}[^ ]++))[^ ]++"
+        runs.append(f"regexp_extract_all(array_join(_words, ' '), {literal(run)}, 1)")
     worded = extend(rows, _words=f"regexp_extract_all(description, {literal(_WORD)}, 0)")
-    return project(worded, "* EXCEPT (_words)", terms=f"concat({', '.join(runs)})")
+    return extend_once(worded, terms=f"concat({', '.join(runs)})").drop("_words")
 
 
 def inverse_document_frequency(doc_freq: str, n_rows: int, settings: Hyperparameters) -> str:

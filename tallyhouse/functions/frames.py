@@ -67,15 +67,19 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def fetch_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
+    """All of `rows` if there are at most `max_rows`, and otherwise None."""
+    found = rows.limit(max_rows + 1).toArrow()
+    return found if found.num_rows <= max_rows else None
+
+
 def lookup_table(rows: DataFrame) -> DataFrame:
     """Prepare the result of an aggregation for joining to a large table.
 
     A result that proves small is computed once and broadcast, so the large side is not shuffled.
     One that does not comes back as it is and takes part in a shuffle join.
     """
-    spark = rows.sparkSession
-    limit = max_lookup_rows(spark)
-    found = rows.limit(limit + 1).toArrow()
-    if found.num_rows > limit or found.nbytes > _MAX_LOOKUP_BYTES:
+    found = fetch_if_small(rows, max_lookup_rows(rows.sparkSession))
+    if found is None or found.nbytes > _MAX_LOOKUP_BYTES:
         return rows
-    return F.broadcast(spark.createDataFrame(found, rows.schema))
+    return F.broadcast(rows.sparkSession.createDataFrame(found, rows.schema))

@@ -4,9 +4,9 @@ import math
 
 from tallyhouse.functions.sql import literal
 
-# A double holds 1.005 as a hair less than that. Pushing every value outwards, by one unit in the
-# last place and by half a millionth of a cent, lets such halves round away from zero.
-_CENTS_PER_UNIT = literal(math.nextafter(100.0, math.inf))
+# A double holds 1.005 as a hair less than that. Pushing every value outwards, by a few units in
+# the last place and by half a millionth of a cent, lets such halves round away from zero.
+_CENTS_PER_UNIT = literal(100 + 3 * math.ulp(100.0))
 _SLACK_IN_CENTS = literal(5e-7)
 
 

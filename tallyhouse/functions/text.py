@@ -36,7 +36,7 @@ def ascii_upper(code: str) -> str:
 
 def is_blank(text: str) -> str:
     """Whether a cell is null or holds nothing but white space."""
-    return f"coalesce({trimmed(text)} = '', true)"
+    return f"coalesce({text} RLIKE {literal(whole_cell(''))}, true)"
 
 
 def parse_number(text: str) -> str:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.dates import iso_weekday
-from tallyhouse.functions.frames import extend, summarise
+from tallyhouse.functions.frames import extend, project, summarise
 from tallyhouse.functions.money import money_sum, or_zero, to_cents, total
 from tallyhouse.functions.sql import literal
 from tallyhouse.operators.positions import POSITION
@@ -38,31 +38,32 @@ def account_totals(subtotals: DataFrame) -> DataFrame:
     )
 
 
-def running_balances(
-    translated: DataFrame, currency: str, dates: ReportingDates, since: str | None = None
-) -> DataFrame:
-    """Each account's unrounded `local_balance`, and its `historical_value` at its entries' rates.
-
-    `since` may name a column that holds, for each account, the first date that is wanted.
-    """
+def running_balances(translated: DataFrame, currency: str, dates: ReportingDates) -> DataFrame:
+    """Each account's unrounded `local_balance`, and its `historical_value` at its entries' rates."""
     amounts = {"local_balance": "local_amount", "historical_value": f"{currency.lower()}_amount"}
-    keys = (*ACCOUNT, since) if since else ACCOUNT
-    return running_totals(translated, keys, amounts, dates, since)
+    return running_totals(translated, ACCOUNT, amounts, dates)
 
 
-def revalue_balances(balances: DataFrame, rates: DataFrame, currency: str) -> DataFrame:
-    """Value running balances at each date's rate, and only then round them.
+def rounded_values(balance: str, historical: str, currency: str) -> dict[str, str]:
+    """The three amounts of a cash balance, from its unrounded sums and the date's `_rate`.
 
-    `<currency>_amount` is the value at the date's rate. `<currency>_spot_rate` is an amount as
-    well: the value at the entries' own rates.
+    `<currency>_amount` is the value at that rate. `<currency>_spot_rate` is an amount as well: the
+    value at the entries' own rates.
     """
-    prefix = currency.lower()
-    return with_rate(balances, rates, currency).selectExpr(
+    return {
+        "local_balance": to_cents(balance),
+        f"{currency.lower()}_amount": to_cents(f"try_divide({balance}, _rate)"),
+        f"{currency.lower()}_spot_rate": to_cents(historical),
+    }
+
+
+def revalue_balances(balances: DataFrame, rates: DataFrame, currency: str) -> DataFrame:
+    """Value running balances at each date's rate, and only then round them."""
+    return project(
+        with_rate(balances, rates, currency),
         "* EXCEPT (local_balance, historical_value, _rate)",
-        f"{to_cents('local_balance')} AS local_balance",
-        "try_divide(1D, _rate) AS exchange_rate",
-        f"{to_cents('try_divide(local_balance, _rate)')} AS {prefix}_amount",
-        f"{to_cents('historical_value')} AS {prefix}_spot_rate",
+        exchange_rate="try_divide(1D, _rate)",
+        **rounded_values("local_balance", "historical_value", currency),
     )
 
 
@@ -77,16 +78,12 @@ def cash_fx_gains(revalued: DataFrame, currency: str) -> DataFrame:
 
 
 def cash_balances(
-    translated: DataFrame,
-    rates: DataFrame,
-    currency: str,
-    dates: ReportingDates,
-    since: str | None = None,
+    translated: DataFrame, rates: DataFrame, currency: str, dates: ReportingDates
 ) -> DataFrame:
     """Every bank account's balance, value and currency gain on every reporting date."""
     prefix = currency.lower()
     return (
-        running_balances(translated, currency, dates, since)
+        running_balances(translated, currency, dates)
         .transform(revalue_balances, rates, currency)
         .transform(cash_fx_gains, currency)
         .selectExpr(

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.csv_text import csv_fields, csv_records, first_csv_record
 from tallyhouse.functions.frames import extend, extend_once, project
@@ -13,6 +14,8 @@ from tallyhouse.sources.layouts import Layout
 
 RECORD_IDS = ("file_id", "record_no", "household_id")
 
+_RECORDS_PER_PIECE = 1000
+
 # The names in an export's first record: trimmed, in lower case, with underscores for spaces.
 HEADER_NAMES = (
     f"transform({csv_fields(first_csv_record('csv_text'))}, "
@@ -31,12 +34,17 @@ _HEADER_STATUS = """
 
 
 def data_records(exports: DataFrame) -> DataFrame:
-    """Replace each export by its records after the header: `record_no`, from 1, and `fields`."""
+    """Replace each export by its records after the header: `record_no`, from 1, and `fields`.
+
+    Splitting fields costs several times as much as moving a record, so the records of a long export
+    are first spread over the tasks.
+    """
     return (
         exports.selectExpr(
             "* EXCEPT (csv_text)", f"posexplode({csv_records('csv_text')}) AS (record_no, _record)"
         )
         .where("record_no > 0")
+        .repartition("file_id", F.expr(f"record_no DIV {_RECORDS_PER_PIECE}"))
         .transform(extend_once, fields=csv_fields("_record"))
         .drop("_record")
     )

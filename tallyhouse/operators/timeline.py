@@ -66,10 +66,12 @@ class ReportingDates:
 def _with_next_step(steps: DataFrame, keys: Sequence[str], dates: ReportingDates) -> DataFrame:
     """Add `_stop`, the step at which the key's next row takes over.
 
-    The number of partitions is fixed: sized by their few input rows they would be merged, and then
-    a few tasks would produce all the dates.
+    Keys are spread by range. That keeps a household's keys together, so that sums over them
+    collapse within the task and stored files can be skipped by household, and yet it splits a large
+    household. The number of partitions is fixed: sized by their few input rows they would be
+    merged, and then a few tasks would produce all the dates.
     """
-    spread = steps.repartition(shuffle_partitions(steps.sparkSession), *keys)
+    spread = steps.repartitionByRange(shuffle_partitions(steps.sparkSession), *keys)
     return extend(spread, _stop=f"lead(_step, 1, {dates.count}) {over(keys, ['_step'])}")
 
 

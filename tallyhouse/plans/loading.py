@@ -11,6 +11,7 @@ from tallyhouse.operators.cells import of_layouts
 from tallyhouse.plans.warehouse import DataQualityError, Warehouse
 from tallyhouse.quality.suite import checks_matching
 from tallyhouse.session import side_by_side
+from tallyhouse.sources.backups import restore_sheets
 from tallyhouse.sources.layouts import Layout
 from tallyhouse.sources.tables import Table
 
@@ -98,6 +99,13 @@ def ingest_exports(warehouse: Warehouse) -> DataFrame:
     return table.read()
 
 
+def restore_backup(warehouse: Warehouse, folder: str, stamp: str) -> DataFrame:
+    """Store the statement rows, with those of a backup put back, as a new version of the sheets."""
+    restored = restore_sheets(warehouse.spark, folder, stamp)
+    others = warehouse["statement_rows"].join(restored, "row_id", "left_anti")
+    return sheets_table(warehouse).replace(others.select(*restored.columns).unionByName(restored))
+
+
 def merge_cell_edits(warehouse: Warehouse) -> DataFrame:
     """Store the corrected statement rows as a new version of the sheets, and return it.
 

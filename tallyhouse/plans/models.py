@@ -35,7 +35,10 @@ class Layer(StrEnum):
 
 @dataclass(frozen=True)
 class Model:
-    """A named result. `build` takes the frames of `inputs`, which are models or input tables."""
+    """A named result. `build` takes the frames of `inputs`, which are models or input tables.
+
+    `rereads` names those inputs that `build` goes over more than once.
+    """
 
     name: str
     layer: Layer
@@ -43,6 +46,7 @@ class Model:
     inputs: tuple[str, ...]
     build: Callable[..., DataFrame]
     columns: Mapping[str, str] = field(default_factory=lambda: COLUMN_DESCRIPTIONS)
+    rereads: tuple[str, ...] = ()
 
 
 def all_models(spark: SparkSession, period: Period) -> dict[str, Model]:
@@ -210,6 +214,7 @@ def _currency_models(currency: str, period: Period) -> list[Model]:
             f"The changes in value and gains from one snapshot to the next, in {currency}.",
             ("valued_positions", f"{code}_daily_rates"),
             movements,
+            rereads=("valued_positions",),
         ),
         Model(
             f"{code}_entries",

@@ -15,6 +15,7 @@ from tallyhouse.quality.suite import CHECKS, Check, CheckResult, check_table
 from tallyhouse.session import side_by_side
 from tallyhouse.settings import Period
 from tallyhouse.sources.inputs import Inputs
+from tallyhouse.sources.scratch import pinned
 from tallyhouse.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -54,18 +55,26 @@ class Warehouse:
         self.models = all_models(self.spark, period)
         self._given: dict[str, DataFrame] = {}
         self._frames: dict[str, DataFrame] = {}
+        self._on_disk: set[str] = set()
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
             if model := self.models.get(name):
-                self._frames[name] = model.build(*(self[source] for source in model.inputs))
+                inputs = (self.stored(x) if x in model.rereads else self[x] for x in model.inputs)
+                self._frames[name] = model.build(*inputs)
             else:
                 self._frames[name] = self.inputs.read(name)
         return self._frames[name]
 
     def __setitem__(self, name: str, frame: DataFrame) -> None:
         self._given[name] = frame
-        self._frames = dict(self._given)
+        self._forget_plans()
+
+    def stored(self, name: str) -> DataFrame:
+        """A model's rows from disk: its published table, or else a copy in the working storage."""
+        if name not in self._on_disk:
+            self._keep(name, pinned(self[name], name))
+        return self[name]
 
     def table(self, name: str) -> Table:
         """The stored table of a model."""
@@ -95,24 +104,38 @@ class Warehouse:
         stored = self.stored_names()
         if unknown := set(tables or ()) - set(stored):
             raise ValueError(f"Unknown tables {sorted(unknown)}; there are {', '.join(stored)}.")
-        self._frames = dict(self._given)
+        self._forget_plans()
         report = self._run(tables or stored, set(stored), CHECKS, strict)
         for name, frame in self._frames.items():
             if name in self.models and name not in stored:
                 frame.createOrReplaceTempView(f"{Layer.STAGING}_{name}")
         return report
 
+    def create_views(self) -> list[str]:
+        """Make every table that has been written queryable in SQL, by its model's name."""
+        written = [name for name in self.stored_names() if self.table(name).exists()]
+        for name in written:
+            self.table(name).read().createOrReplaceTempView(name)
+        return written
+
     def check(self, checks: Sequence[Check] = CHECKS) -> list[CheckResult]:
         """Run checks without writing anything, those of different tables side by side."""
         tables = dict.fromkeys(check.table for check in checks)
         per_table = side_by_side(self.spark, (partial(self._check, name, checks) for name in tables))
         return [result for results in per_table for result in results]
 
+    def _keep(self, name: str, from_disk: DataFrame) -> None:
+        self._frames[name] = from_disk
+        self._on_disk.add(name)
+
+    def _forget_plans(self) -> None:
+        self._frames, self._on_disk = dict(self._given), set()
+
     def _check(self, name: str, checks: Sequence[Check]) -> list[CheckResult]:
         results = check_table(self.__getitem__, [check for check in checks if check.table == name])
-        for result in results:
-            if not result.passed:
-                log.warning("Check %s of %s failed with %s violations.", *result[:3])
+        for kind, target, n_violations, passed, samples in results:
+            if not passed:
+                log.warning("%s:%s has %s violations. %s", kind, target, n_violations, samples or "")
         return results
 
     def _lineage(self, names: Iterable[str]) -> dict[str, tuple[str, ...]]:
@@ -135,7 +158,7 @@ class Warehouse:
             if may_run:
                 frame = self[name]
                 if name in stored:
-                    self._frames[name] = self.table(name).replace(frame)
+                    self._keep(name, self.table(name).replace(frame))
             if name in stored:
                 (report.written if may_run else report.skipped).append(name)
             return may_run

@@ -15,6 +15,7 @@ from tallyhouse.operators.statements import normalise_statements
 from tallyhouse.quality.checks import check_not_null, check_unique
 from tallyhouse.sources.banks import ACTIVE_SHEETS, LAYOUTS, layouts_named
 from tallyhouse.sources.layouts import Layout, Sign
+from tallyhouse.sources.scratch import pinned
 
 
 def _booked_rows(rows: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
@@ -124,6 +125,7 @@ def reconcile_stated_balances(rows: DataFrame, layouts: Sequence[Layout] = LAYOU
         stated_balance=parse_number("_stated"),
         _amount=f"try_cast({or_zero('local_amount')} AS DECIMAL(27, 9))",
     )
+    lines = pinned(lines, "statement-lines")
     total = "(coalesce(_before, 0) + _amount)"
     checkpoint = f"if(stated_balance IS NULL, NULL, struct(row_id, stated_balance, {total} AS total))"
     checkpoints = look_back(

@@ -1,8 +1,8 @@
 """Ready-made jobs. Each takes a session and the folder of input tables, and returns a DataFrame.
 
-Two session settings steer them:
+These session settings steer them:
 
-- `spark.tallyhouse.asOf` is the as-of date, as `yyyy-MM-dd`.
+- `spark.tallyhouse.asOf` and `spark.tallyhouse.calendarStart` bound the period, as `yyyy-MM-dd`.
 - `spark.tallyhouse.warehouse` is the folder under which tables are written. Without it, every call
   writes to a new folder in the working storage.
 

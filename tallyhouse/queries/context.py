@@ -5,12 +5,13 @@ from datetime import date, datetime, time
 from pyspark.sql import SparkSession
 
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.settings import Period
+from tallyhouse.settings import CALENDAR_START, Period
 from tallyhouse.sources.backups import stamp_of
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.scratch import scratch_folder
 
 AS_OF_SETTING = "spark.tallyhouse.asOf"
+START_SETTING = "spark.tallyhouse.calendarStart"
 WAREHOUSE_SETTING = "spark.tallyhouse.warehouse"
 
 DEFAULT_AS_OF = "2022-07-01"
@@ -18,7 +19,10 @@ DEFAULT_AS_OF = "2022-07-01"
 
 def from_statements(spark: SparkSession, data_dir: str) -> Warehouse:
     """A warehouse whose ledger is built from the raw statement rows."""
-    period = Period(date.fromisoformat(spark.conf.get(AS_OF_SETTING, DEFAULT_AS_OF)))
+    period = Period(
+        date.fromisoformat(spark.conf.get(AS_OF_SETTING, DEFAULT_AS_OF)),
+        date.fromisoformat(spark.conf.get(START_SETTING, CALENDAR_START.isoformat())),
+    )
     folder = spark.conf.get(WAREHOUSE_SETTING, None) or scratch_folder(spark, "warehouse")
     return Warehouse(Inputs(spark, data_dir), period, folder)
 

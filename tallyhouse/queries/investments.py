@@ -75,12 +75,12 @@ def investment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def gains_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value, cost and both gains per currency, for open and redeemed positions apart."""
     warehouse = from_statements(spark, data_dir)
-    return investments.gains_by_currency(warehouse["valued_positions"], warehouse.period)
+    return investments.gains_by_currency(warehouse.stored("valued_positions"), warehouse.period)
 
 
 def realised_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every redemption with the gains that it locked in."""
-    return investments.realised_gains(from_statements(spark, data_dir)["valued_positions"])
+    return investments.realised_gains(from_statements(spark, data_dir).stored("valued_positions"))
 
 
 def portfolio_value_vs_cost(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from dataclasses import asdict, dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from tallyhouse.functions.frames import extend, join_null_safe, project
+from tallyhouse.functions.frames import extend, join_null_safe
 from tallyhouse.functions.sql import over
 from tallyhouse.sources import files
 
@@ -89,25 +89,29 @@ class Table:
             self._commit(replace(version, folders=[*version.folders, self._write(rows)]), token)
 
     def merge(
-        self, changes: DataFrame, key: Sequence[str], deleted: str = "false", token: str | None = None
-    ) -> None:
-        """Let `changes` take the place of all stored rows with the same `key`.
+        self,
+        changes: DataFrame,
+        key: Sequence[str],
+        deleted: str = "false",
+        token: str | None = None,
+    ) -> DataFrame:
+        """Let `changes` take the place of all stored rows with the same `key`, and return them.
 
         Rows for which the condition `deleted` holds only remove. Nothing but the changes is
-        written, so a merge costs as much as they do and not as much as the table.
+        written, so a merge costs as much as they do and not as much as the table. They may have
+        further columns, which the table ignores.
         """
         if not self.exists():
-            self.replace(changes.where(f"NOT ({deleted})"), token)
-            return
+            return self.replace(changes.where(f"NOT ({deleted})"), token)
         if self.was_written_by(token):
-            return
+            return changes.limit(0)
         version = self.version()
         if list(version.key) != list(key) or len(version.change_folders) >= MAX_PENDING_MERGES:
             version = self._folded(version)
-        columns = StructType.fromJson(version.schema).names
-        marked = project(changes, *columns, _deleted=deleted, _merge_no=str(len(version.change_folders)))
-        pending = [*version.change_folders, self._write(marked)]
-        self._commit(replace(version, change_folders=pending, key=key), token)
+        pending = version.change_folders
+        folder = self._write(extend(changes, _deleted=deleted, _merge_no=str(len(pending))))
+        self._commit(replace(version, change_folders=[*pending, folder], key=key), token)
+        return self._scan([folder], changes.schema)
 
     def _rows(self, version: Version) -> DataFrame:
         schema = StructType.fromJson(version.schema)

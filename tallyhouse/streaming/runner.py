@@ -5,6 +5,7 @@ the token of every write, so a table that already has the batch ignores it the s
 """
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 
@@ -35,13 +36,14 @@ class Sink:
 class StreamJob:
     """A stream, the folder that records how far it has got, and the tables that it feeds.
 
-    `per_batch` is work that only a batch can do, such as a self-join, and that all sinks share.
+    `per_batch` is work that only a batch can do, such as a self-join. It is done once for all
+    sinks. Without it, each sink reads the batch for itself, so a stream with state has just one.
     """
 
     stream: DataFrame
     checkpoint: str
     sinks: Sequence[Sink]
-    per_batch: Callable[[DataFrame], DataFrame] = lambda batch: batch
+    per_batch: Callable[[DataFrame], DataFrame] | None = None
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new data at the interval `every`; without one, stop once all is read."""
@@ -63,17 +65,21 @@ class StreamJob:
         if sink.table.exists():
             return sink.table.read()
         nothing = self.stream.sparkSession.createDataFrame([], self.stream.schema)
-        return sink.rows(self.per_batch(nothing))
+        return sink.rows(self.per_batch(nothing) if self.per_batch else nothing)
 
     def _write(self, batch: DataFrame, number: int) -> None:
-        # Computing the batch in full also commits its state, whichever sinks then skip it.
-        batch.persist().count()
-        prepared = self.per_batch(batch)
-        if prepared is not batch:
-            prepared.persist()
-        try:
-            writes = (partial(sink.write, prepared, f"batch-{number}") for sink in self.sinks)
-            side_by_side(batch.sparkSession, writes)
-        finally:
-            prepared.unpersist()
-            batch.unpersist()
+        token = f"batch-{number}"
+        waiting = [sink for sink in self.sinks if not sink.table.was_written_by(token)]
+        with ExitStack() as cached:
+            if self.per_batch or not waiting:
+                # A batch must be computed for its state to be kept, even if every table has it.
+                batch = _computed(batch, cached)
+            if self.per_batch and waiting:
+                batch = _computed(self.per_batch(batch), cached)
+            side_by_side(batch.sparkSession, (partial(sink.write, batch, token) for sink in waiting))
+
+
+def _computed(rows: DataFrame, cached: ExitStack) -> DataFrame:
+    cached.callback(rows.unpersist)
+    rows.persist().count()
+    return rows
