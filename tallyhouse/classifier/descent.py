@@ -1,165 +1,130 @@
-"""L-BFGS with a diagonal preconditioner, for weights that are held in shards.
+"""Preconditioned L-BFGS for weights that need not lie in one place.
 
-Term frequencies span many orders of magnitude, so plain L-BFGS needs hundreds of passes over the
-examples. Scaling each weight by its own curvature brings that below twenty.
-
-The search direction is a combination of past steps and gradients, and finding it takes only their
-dot products (Chen, Wang and Zhou, "Large-scale L-BFGS using MapReduce", 2014). Each `Shard`
-therefore reports a few small matrices, and a `Search` answers with a few coefficients.
+The next step is a combination of past steps and gradients, and finding it takes only their dot
+products (Chen, Wang and Zhou, "Large-scale L-BFGS using MapReduce", 2014). So any share of the
+weights, a `Shard`, reports a few numbers that add up, and is told a few coefficients in return.
 """
 
-from dataclasses import dataclass, field, replace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
 import numpy as np
 
-from tallyhouse.classifier.blocks import FIRST_TERM, INTERCEPT
-
-MEMORY = 6
-
-# The diagonal overstates the curvature along terms that occur together, so only a part is used.
-_DAMPING = 0.1
+MEMORY = 3
+READING_SIZE = 1 + (2 * MEMORY + 1) * (MEMORY + 1)
 
 # The search ends once this many steps together improve the objective by less than the tolerance.
 _STEPS_WATCHED = 4
 
-_FIRST_LENGTH = _DAMPING / 5
+_FIRST_LENGTH = 0.02
 _SUFFICIENT_DECREASE = 1e-4
 _BACKTRACK = 0.4
 
 
-class Reading(NamedTuple):
-    """What a shard contributes at the current point. Readings of shards are added up.
-
-    With S the past steps, B the past changes in the gradient followed by the gradient itself, and
-    D the preconditioner, `cross` is S·Bᵀ and `scaled` is B·D·Bᵀ.
-    """
-
-    objective: float
-    cross: np.ndarray
-    scaled: np.ndarray
-
-    def plus(self, other: Self) -> Self:
-        """The reading of two shards together."""
-        return Reading(*(mine + theirs for mine, theirs in zip(self, other, strict=True)))
-
-
 class Move(NamedTuple):
-    """The next step, as coefficients of the rows of S and of the rows of B·D."""
+    """The next step, as coefficients of a shard's `steps` and of its scaled `gradients`."""
 
-    of_steps: np.ndarray
-    of_gradients: np.ndarray
+    of_steps: Sequence[float] = (0.0,) * MEMORY
+    of_gradients: Sequence[float] = (0.0,) * (MEMORY + 1)
 
 
 @dataclass(frozen=True)
 class Shard:
-    """The weights of consecutive features, from feature `first` on, and their recent history."""
+    """Some features' weights, whose last axis runs over the categories, and their recent history.
+
+    Attributes:
+        weights: The current point.
+        penalty: What half of each squared weight costs.
+        scale: The preconditioner: about the inverse of each weight's curvature.
+        steps: The latest steps.
+        gradients: The change in the gradient over each of those steps, and then the gradient.
+    """
 
-    first: int
     weights: np.ndarray
-    penalty: float
-    steps: tuple[np.ndarray, ...] = ()
-    gradients: tuple[np.ndarray, ...] = ()
-    scale: np.ndarray | None = None
-    objective: float = 0.0
-
-    def first_guess(self, gradient: np.ndarray) -> Self:
-        """Leave the zero weights for ones that grow with a term's weight within each category."""
-        in_category = gradient.max(axis=1, keepdims=True) - gradient
-        weights = _centred(0.5 * np.log1p(5 * in_category))
-        weights[: max(0, FIRST_TERM - self.first)] = 0
-        return replace(self, weights=weights)
-
-    def observed(self, loss: float, gradient: np.ndarray, curvature: np.ndarray) -> Self:
-        """Take in the loss and its derivatives at the current weights, and add the penalty."""
-        pull = self.penalty * self.weights
-        if self.first == INTERCEPT:
-            pull[INTERCEPT] = 0
-        gradient = gradient + pull
-        changes = (*self.gradients[:-1], gradient - self.gradients[-1]) if self.gradients else ()
-        return replace(
-            self,
-            steps=self.steps[-MEMORY:],
-            gradients=(*changes[-MEMORY:], gradient),
-            scale=1 / (_DAMPING * curvature + self.penalty),
-            objective=loss + 0.5 * float(np.sum(pull * self.weights, dtype=float)),
-        )
-
-    def reading(self) -> Reading:
-        """This shard's part of the objective and of the dot products."""
-        gradients = np.reshape(self.gradients, (-1, self.weights.size))
-        steps = np.array(self.steps, np.float32).reshape(-1, self.weights.size)
-        scaled = (gradients * self.scale.ravel()) @ gradients.T
-        return Reading(self.objective, (steps @ gradients.T).astype(float), scaled.astype(float))
+    penalty: np.ndarray
+    scale: np.ndarray
+    steps: Sequence[np.ndarray]
+    gradients: Sequence[np.ndarray]
+
+    @classmethod
+    def starting_at(cls, weights: np.ndarray, penalty: np.ndarray, scale: np.ndarray) -> Self:
+        """A shard without a history."""
+        nothing = np.zeros_like(weights)
+        return cls(_centred(weights), penalty, scale, [nothing] * MEMORY, [nothing] * (MEMORY + 1))
 
     def moved(self, move: Move) -> Self:
         """Take a step."""
-        downhill = _centred(self.scale * _combination(move.of_gradients, self.gradients))
-        step = downhill + _combination(move.of_steps, self.steps)
-        return replace(self, weights=self.weights + step, steps=(*self.steps, step))
+        step = _centred(self.scale * _combination(move.of_gradients, self.gradients))
+        step += _combination(move.of_steps, self.steps)
+        return replace(self, weights=self.weights + step, steps=[*self.steps[1:], step])
 
+    def observed(self, loss_gradient: np.ndarray) -> Self:
+        """Take in the gradient of the loss at the current weights."""
+        gradient = loss_gradient + self.penalty * self.weights
+        _, *changes, previous = self.gradients
+        return replace(self, gradients=[*changes, gradient - previous, gradient])
 
-def _combination(coefficients: np.ndarray, matrices: tuple[np.ndarray, ...]) -> np.ndarray:
-    return sum(float(factor) * matrix for factor, matrix in zip(coefficients, matrices, strict=True))
+    def reading(self, loss: float) -> np.ndarray:
+        """This shard's part of the objective and of the dot products: `READING_SIZE` numbers."""
+        objective = loss + 0.5 * np.sum(self.penalty * self.weights**2, dtype=float)
+        rows = [*self.steps, *(self.scale * gradient for gradient in self.gradients)]
+        return np.array([objective, *(np.vdot(a, b) for a in rows for b in self.gradients)])
 
 
-def _centred(weights: np.ndarray) -> np.ndarray:
-    """Shifting a feature's weights alike changes no probability, so the optimum has no shift."""
-    return weights - weights.mean(axis=1, keepdims=True)
-
-
-@dataclass
-class Search:
-    """Decides, from one reading after another, where a model's weights go next."""
-
-    tolerance: float
-    objectives: list[float] = field(default_factory=list)
-    _promised: float = 0.0
-    _length: float = 1.0
-    _last_stride: float = 1.0
-
-    def next_move(self, reading: Reading) -> Move | None:
-        """The next step, or None once the weights are good enough."""
-        required = _SUFFICIENT_DECREASE * self._promised * self._length
-        if self.objectives and not reading.objective <= self.objectives[-1] - required:
-            return self._step_back(reading)
-        self.objectives.append(reading.objective)
-        earlier = self.objectives[: -_STEPS_WATCHED][-1:]
-        if earlier and earlier[0] - reading.objective <= self.tolerance * reading.objective:
-            return None
-        if not reading.scaled[-1, -1] > 0:
-            return None
-        move = _direction(reading)
-        self._promised = -(move.of_steps @ reading.cross[:, -1] + move.of_gradients @ reading.scaled[-1])
-        self._length = self._last_stride = 1.0
-        return move
-
-    def _step_back(self, reading: Reading) -> Move | None:
-        """Return part of the way along the last step, unless there is nothing left to gain."""
-        if self._promised * self._length <= np.finfo(np.float32).eps * self.objectives[-1]:
-            return None
-        stride = (_BACKTRACK - 1) * self._length
-        of_steps = np.zeros(len(reading.cross))
-        of_steps[-1] = stride / self._last_stride
-        self._length, self._last_stride = self._length + stride, stride
-        return Move(of_steps, np.zeros(len(reading.scaled)))
-
-
-def _direction(reading: Reading) -> Move:
+def minimise(visit: Callable[[Move], np.ndarray], tolerance: float, max_steps: int) -> int:
+    """Descend until the objective has settled, and return the number of steps taken.
+
+    `visit` moves all shards, lets them observe the gradient there, and adds up their readings.
+    """
+    reading = visit(Move())
+    objectives = [reading[0]]
+    while len(objectives) <= max_steps and (reading := _step(visit, reading)) is not None:
+        objectives.append(reading[0])
+        earlier = objectives[:-_STEPS_WATCHED]
+        if earlier and earlier[-1] - reading[0] <= tolerance * reading[0]:
+            break
+    return len(objectives) - 1
+
+
+def _step(visit: Callable[[Move], np.ndarray], reading: np.ndarray) -> np.ndarray | None:
+    """Go downhill, backing up while that overshoots. None means that there is nothing to gain."""
+    objective, products = reading[0], reading[1:].reshape(-1, MEMORY + 1)
+    move = _direction(products[:MEMORY], products[MEMORY:])
+    promised = -np.concatenate(move) @ products[:, -1]
+    length = stride = 1.0
+    while promised * length > np.finfo(np.float32).eps * objective:
+        reached = visit(move)
+        if reached[0] <= objective - _SUFFICIENT_DECREASE * promised * length:
+            return reached
+        back = (_BACKTRACK - 1) * length
+        move = Move(of_steps=[*Move().of_steps[1:], back / stride])
+        length, stride = length + back, back
+    return None
+
+
+def _direction(by_steps: np.ndarray, by_gradients: np.ndarray) -> Move:
     """The two-loop recursion, carried out on coefficients."""
-    cross, scaled = reading.cross, reading.scaled
-    usable = [index for index in range(len(cross)) if cross[index, index] > 0]
-    of_steps, of_gradients = np.zeros(len(cross)), np.zeros(len(scaled))
-    of_gradients[-1] = 1
-    alphas = {}
+    usable = np.flatnonzero(by_steps.diagonal() > 0)
+    of_steps, of_gradients = np.zeros(MEMORY), np.eye(MEMORY + 1)[-1]
+    alphas = np.zeros(MEMORY)
     for index in reversed(usable):
-        alphas[index] = cross[index] @ of_gradients / cross[index, index]
+        alphas[index] = by_steps[index] @ of_gradients / by_steps[index, index]
         of_gradients[index] -= alphas[index]
-    if usable:
-        of_gradients *= cross[usable[-1], usable[-1]] / scaled[usable[-1], usable[-1]]
+    if len(usable):
+        of_gradients *= by_steps[usable[-1], usable[-1]] / by_gradients[usable[-1], usable[-1]]
     else:
         of_gradients *= _FIRST_LENGTH
     for index in usable:
-        along = scaled[index] @ of_gradients + cross[:, index] @ of_steps
-        of_steps[index] += alphas[index] - along / cross[index, index]
+        along = by_gradients[index] @ of_gradients + by_steps[:, index] @ of_steps
+        of_steps[index] += alphas[index] - along / by_steps[index, index]
     return Move(-of_steps, -of_gradients)
+
+
+def _combination(factors: Sequence[float], matrices: Sequence[np.ndarray]) -> np.ndarray:
+    return sum(float(factor) * matrix for factor, matrix in zip(factors, matrices, strict=True))
+
+
+def _centred(weights: np.ndarray) -> np.ndarray:
+    """Shifting a feature's weights alike changes no probability, so the optimum has no shift."""
+    return weights - weights.mean(axis=-1, keepdims=True)

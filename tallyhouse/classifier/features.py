@@ -2,61 +2,55 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from tallyhouse.classifier.hyperparameters import DEFAULTS, Hyperparameters
 from tallyhouse.classifier.training import ENTRY_ID, with_training_flag
-from tallyhouse.functions.frames import extend, extend_once, project, summarise
+from tallyhouse.functions.frames import with_columns_once
 from tallyhouse.functions.money import or_zero
-from tallyhouse.functions.sql import literal, over
 from tallyhouse.settings import shuffle_partitions
 
+# The features that every row has. No term can look like them.
+INTERCEPT, AMOUNT = FIXED_FEATURES = ("<intercept>", "<amount>")
+
 # A word is a run of at least two letters, digits or underscores, in any script.
 _WORD = r"[\p{L}\p{N}_]{2,}+"
 
 
 def with_terms(rows: DataFrame, ngram: int) -> DataFrame:
     """Add the `terms` of the folded `description`: its words, and runs of up to `ngram` of them."""
-    runs = ["_words"]
+    runs = [F.col("_words")]
     for length in range(2, ngram + 1):
         # At the start of each word, look ahead over the run that begins with it.
         run = f"(?<![^ ])(?=((?:[^ ]++ ){{{length - 1}}}[^ ]++))[^ ]++"
-        runs.append(f"regexp_extract_all(array_join(_words, ' '), {literal(run)}, 1)")
-    worded = extend(rows, _words=f"regexp_extract_all(description, {literal(_WORD)}, 0)")
-    return extend_once(worded, terms=f"concat({', '.join(runs)})").drop("_words")
-
+        runs.append(F.regexp_extract_all(F.array_join("_words", " "), F.lit(run), 1))
+    worded = rows.withColumn("_words", F.regexp_extract_all("description", F.lit(_WORD), 0))
+    return with_columns_once(worded, {"terms": F.concat(*runs)}).drop("_words")
 
-def inverse_document_frequency(doc_freq: str, n_rows: int, settings: Hyperparameters) -> str:
-    """The weight of a term found in `doc_freq` of `n_rows`; null if it is too rare or too common."""
-    kept = f"{doc_freq} BETWEEN {settings.min_df} AND {literal(settings.max_df * n_rows)}"
-    return f"if({kept}, ln({literal(1.0 + n_rows)} / (1 + {doc_freq})) + 1, NULL)"
 
+def each_feature() -> Column:
+    """A row for each distinct one of a row's `terms`, and for each fixed feature, as `term`."""
+    return F.explode(F.array_union(F.lit(list(FIXED_FEATURES)), "terms")).alias("term")
 
-def term_vocabulary(training: DataFrame, settings: Hyperparameters = DEFAULTS) -> DataFrame:
-    """Every term that is neither too rare nor too common, with its `doc_freq` and `idf`."""
-    idf = inverse_document_frequency("doc_freq", training.count(), settings)
-    texts = with_terms(summarise(training, ["description"], _rows="count(*)"), settings.ngram)
-    occurrences = project(texts, "_rows", term="explode(array_distinct(terms))")
-    counted = summarise(occurrences, ["term"], doc_freq="sum(_rows)")
-    return extend(counted, idf=idf).where("idf IS NOT NULL")
 
+def inverse_document_frequency(doc_freq: Column, n_rows: int, settings: Hyperparameters) -> Column:
+    """The weight of a term found in `doc_freq` of `n_rows`; null if it's too rare or too common."""
+    is_kept = doc_freq.between(settings.min_df, settings.max_df * n_rows)
+    return F.when(is_kept, F.ln((1.0 + n_rows) / (1 + doc_freq)) + 1)
 
-def spread_by_id(rows: DataFrame, ids: Sequence[str]) -> DataFrame:
-    """Shuffle whole rows by id, after which their many terms can be regrouped without a shuffle."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *ids)
-
-
-def raw_term_weights(
-    rows: DataFrame, vocabulary: DataFrame, ids: Sequence[str], ngram: int
-) -> DataFrame:
-    """One row per id and known term, with its `term_count` and its unnormalised `raw_weight`.
 
-    The vocabulary is matched on `term` and on those of `ids` that it has; its columns are kept.
-    """
-    occurrences = project(with_terms(rows, ngram), *ids, term="explode_outer(terms)")
-    counted = summarise(occurrences, [*ids, "term"], term_count="count(*)")
-    shared = [name for name in (*ids, "term") if name in vocabulary.columns]
-    return extend(counted.join(vocabulary, shared), raw_weight="(1 + ln(term_count)) * idf")
+def term_vocabulary(training: DataFrame, settings: Hyperparameters = DEFAULTS) -> DataFrame:
+    """Every term that is neither too rare nor too common, with its `doc_freq` and `idf`."""
+    idf = inverse_document_frequency(F.col("doc_freq"), training.count(), settings)
+    return (
+        with_terms(training.groupBy("description").count(), settings.ngram)
+        .select("count", F.explode(F.array_distinct("terms")).alias("term"))
+        .groupBy("term")
+        .agg(F.sum("count").alias("doc_freq"))
+        .withColumn("idf", idf)
+        .where("idf IS NOT NULL")
+    )
 
 
 def tfidf_features(
@@ -65,22 +59,25 @@ def tfidf_features(
     ids: Sequence[str] = ENTRY_ID,
     ngram: int = DEFAULTS.ngram,
 ) -> DataFrame:
-    """Each row's known terms with a `weight`. The squares of a row's weights add up to 1."""
-    raw = raw_term_weights(spread_by_id(rows, ids), vocabulary, ids, ngram)
-    weight = f"raw_weight / sqrt(sum(raw_weight * raw_weight) {over(ids)})"
-    return project(raw, *ids, "term", "term_count", weight=weight)
-
+    """Each row's known terms with a `weight`. The squares of a row's weights add up to 1.
 
-def amount_scaling(condition: str = "true") -> str:
-    """An aggregate: the `mean` and `deviation` of the amounts for which `condition` holds."""
-    only = f"FILTER (WHERE {condition})"
-    deviation = f"coalesce(nullif(stddev_pop(local_amount) {only}, 0), 1D)"
-    return f"struct(avg(local_amount) {only} AS mean, {deviation} AS deviation)"
-
-
-def scaled_amount(mean: str, deviation: str, settings: Hyperparameters) -> str:
+    Whole rows are shuffled by id first, after which their many terms are regrouped in place.
+    """
+    raw = (1 + F.ln("term_count")) * F.col("idf")
+    length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy(*ids)))
+    return (
+        with_terms(rows.repartition(shuffle_partitions(rows.sparkSession), *ids), ngram)
+        .select(*ids, F.explode("terms").alias("term"))
+        .groupBy(*ids, "term")
+        .agg(F.count("*").alias("term_count"))
+        .join(vocabulary, "term")
+        .select(*ids, "term", "term_count", (raw / length).alias("weight"))
+    )
+
+
+def scaled_amount(mean: Column, deviation: Column, settings: Hyperparameters) -> Column:
     """The row's amount as a feature. A missing amount counts as 0."""
-    return f"{literal(settings.amount_weight)} * ({or_zero('local_amount')} - {mean}) / {deviation}"
+    return settings.amount_weight * (or_zero("local_amount") - mean) / deviation
 
 
 def amount_feature(
@@ -88,6 +85,7 @@ def amount_feature(
 ) -> DataFrame:
     """Every entry's amount, standardised by the mean and deviation of the training rows alone."""
     flagged = with_training_flag(ledger)
-    ((mean, deviation),) = flagged.selectExpr(amount_scaling("in_training")).first()
-    feature = scaled_amount(literal(mean), literal(deviation), settings)
-    return project(flagged, *ids, "in_training", amount_feature=feature)
+    moments = flagged.where("in_training").agg(F.avg("local_amount"), F.stddev_pop("local_amount"))
+    mean, deviation = moments.first()
+    feature = scaled_amount(F.lit(mean), F.lit(deviation or 1.0), settings)
+    return flagged.select(*ids, "in_training", feature.alias("amount_feature"))

@@ -1,0 +1,41 @@
+"""Dense matrices as Arrow columns of lists, and products with sparse ones."""
+
+import numpy as np
+import pyarrow as pa
+
+_ENTRIES_PER_BATCH = 8192
+
+
+def as_matrix(lists: pa.ChunkedArray) -> np.ndarray:
+    """A column of equally long lists, with a row for each."""
+    whole = lists.chunk(0) if lists.num_chunks == 1 else lists.combine_chunks()
+    return whole.flatten().to_numpy().reshape(len(lists), -1)
+
+
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """One flat list for each entry of the first axis."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix[0].size, matrix.ravel())
+
+
+class SparsePattern:
+    """Where a sparse matrix has entries. Rows of equal length are multiplied in batches."""
+
+    def __init__(self, rows: np.ndarray, columns: np.ndarray) -> None:
+        by_row = np.argsort(rows, kind="stable").astype(np.int32)
+        lengths = np.bincount(rows)
+        starts = np.cumsum(lengths) - lengths
+        self._n_rows = len(lengths)
+        self._batches = []
+        for length in np.unique(lengths):
+            alike = np.flatnonzero(lengths == length)
+            n_batches = min(len(alike), 1 + len(alike) * length // _ENTRIES_PER_BATCH)
+            for batch in np.array_split(alike, n_batches):
+                entries = by_row[starts[batch, None] + np.arange(length)]
+                self._batches.append((batch, entries, columns[entries].astype(np.int32)))
+
+    def times(self, values: np.ndarray, dense: np.ndarray) -> np.ndarray:
+        """The product with `dense` of the matrix whose entries are `values`."""
+        product = np.empty((self._n_rows, dense.shape[1]), np.float32)
+        for batch, entries, columns in self._batches:
+            product[batch] = (values.take(entries)[:, None, :] @ dense.take(columns, axis=0))[:, 0]
+        return product

@@ -1,0 +1,176 @@
+"""Tables with one row per `term`, such as the vocabulary and the weights, of any size.
+
+Nothing caps the vocabulary, so its size is checked. A small table is held in memory and broadcast.
+A large one stays distributed, and each block of rows is sent only the terms that it uses. Both
+offer the same operations, so fitting and scoring are written once.
+"""
+
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from typing import Self
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tallyhouse.classifier.features import each_feature
+from tallyhouse.classifier.matrices import SparsePattern, as_lists, as_matrix
+from tallyhouse.functions.frames import fetch_if_small
+from tallyhouse.session import ship_package
+from tallyhouse.settings import max_dense_weights
+from tallyhouse.sources.scratch import pinned
+
+# What blocks contribute to their terms, to be added up by `with_sums`.
+PARTS = "term STRING, loss DOUBLE, values ARRAY<FLOAT>"
+
+# Work on a block of rows with `terms`, given at least the entries of those terms, sorted by term.
+BlockWork = Callable[[pa.Table, pa.Table], pa.Table]
+
+# Parts are fetched as they are up to this multiple of the largest small table, and else summed.
+_FETCHED_PARTS = 4
+_TERMS_PER_THREAD = 2048
+
+
+def block_number(block_rows: int) -> Column:
+    """A number that up to `block_rows` neighbouring rows share. Store it before reading twice."""
+    return F.expr(f"monotonically_increasing_id() DIV {block_rows}")
+
+
+@dataclass(frozen=True)
+class LargeTermTable:
+    """A table that stays on the executors."""
+
+    rows: DataFrame
+
+    def frame(self) -> DataFrame:
+        """The table as a DataFrame."""
+        return self.rows
+
+    def select(self, *columns: str) -> Self:
+        """The terms with only these columns."""
+        return LargeTermTable(self.rows.select("term", *columns))
+
+    def map(self, work: Callable[[pa.Table], pa.Table], schema: str) -> Self:
+        """Apply `work`, which keeps the terms and treats each on its own."""
+        return LargeTermTable(map_tables(self.rows, work, schema))
+
+    def total(self, measure: Callable[[pa.Table], np.ndarray], size: int) -> np.ndarray:
+        """Add up the `size` numbers that `measure` gives for each piece of the table."""
+
+        def as_row(piece: pa.Table) -> pa.Table:
+            return pa.table({"values": as_lists(measure(piece)[None])})
+
+        measured = map_tables(self.rows, as_row, "values ARRAY<DOUBLE>")
+        return np.array(measured.agg(_sum_of_values(size)).first()[0])
+
+    def map_blocks(
+        self, rows: DataFrame, work: BlockWork, schema: StructType | str, block_rows: int = 1
+    ) -> DataFrame:
+        """Apply `work` to each `block` of `rows`. Rows without one are dealt into blocks first."""
+        if "block" not in rows.columns:
+            rows = pinned(rows.withColumn("block", block_number(block_rows)), "blocks")
+        used = rows.select(F.col("block").alias("used_by"), each_feature()).distinct()
+        entries = used.join(self.rows, "term").groupBy("used_by")
+
+        def with_entries(block: pa.Table, found: pa.Table) -> pa.Table:
+            return work(block, found.sort_by("term"))
+
+        ship_package(rows.sparkSession)
+        return rows.groupBy("block").cogroup(entries).applyInArrow(with_entries, schema)
+
+    def with_sums(self, parts: DataFrame, width: int, _n_parts: int) -> Self:
+        """Add each term's summed `loss` and `values`, of which each part has `width`."""
+        return LargeTermTable(pinned(self.rows.join(_summed(parts, width), "term"), "terms"))
+
+
+@dataclass(frozen=True)
+class SmallTermTable:
+    """A table of a checked size, with the same operations as `LargeTermTable`."""
+
+    spark: SparkSession
+    rows: pa.Table
+
+    def frame(self) -> DataFrame:
+        """The table as a DataFrame."""
+        return self.spark.createDataFrame(self.rows)
+
+    def select(self, *columns: str) -> Self:
+        """The terms with only these columns."""
+        return SmallTermTable(self.spark, self.rows.select(["term", *columns]))
+
+    def map(self, work: Callable[[pa.Table], pa.Table], _schema: str) -> Self:
+        """Apply `work`, which keeps the terms and treats each on its own."""
+        return SmallTermTable(self.spark, pa.concat_tables(self._in_threads(work)))
+
+    def total(self, measure: Callable[[pa.Table], np.ndarray], _size: int) -> np.ndarray:
+        """Add up the numbers that `measure` gives for each piece of the table."""
+        return sum(self._in_threads(measure))
+
+    def map_blocks(
+        self, rows: DataFrame, work: BlockWork, schema: StructType | str, block_rows: int = 1
+    ) -> DataFrame:
+        """Apply `work` to about `block_rows` rows at a time, where they lie."""
+        entries = self.spark.sparkContext.broadcast(self.rows.combine_chunks())
+        return map_tables(rows, lambda block: work(block, entries.value), schema, block_rows)
+
+    def with_sums(self, parts: DataFrame, width: int, n_parts: int) -> Self:
+        """Add each term's summed `loss` and `values`, of which each part has `width`."""
+        if n_parts * width > _FETCHED_PARTS * max_dense_weights(self.spark):
+            parts = _summed(parts, width)
+        found = parts.toArrow()
+        term = pc.index_in(found["term"], self.rows["term"]).to_numpy()
+        adding = SparsePattern(term, np.arange(len(term)))
+        values = adding.times(np.ones(len(term), np.float32), as_matrix(found["values"]))
+        rows = self.rows.append_column("loss", [np.bincount(term, found["loss"].to_numpy())])
+        return SmallTermTable(self.spark, rows.append_column("values", as_lists(values)))
+
+    def _in_threads(self, work: Callable[[pa.Table], object]) -> list:
+        starts = range(0, self.rows.num_rows, _TERMS_PER_THREAD)
+        with ThreadPoolExecutor() as threads:
+            return list(threads.map(work, (self.rows.slice(i, _TERMS_PER_THREAD) for i in starts)))
+
+
+TermTable = SmallTermTable | LargeTermTable
+
+
+def term_table(rows: DataFrame, weights_per_term: int) -> TermTable:
+    """A small table if its terms have few enough weights between them, and else a large one."""
+    spark = rows.sparkSession
+    found = fetch_if_small(rows, max_dense_weights(spark) // weights_per_term)
+    return LargeTermTable(rows) if found is None else SmallTermTable(spark, found.sort_by("term"))
+
+
+def map_tables(
+    rows: DataFrame,
+    work: Callable[[pa.Table], pa.Table],
+    schema: StructType | str,
+    min_rows: int = 1,
+) -> DataFrame:
+    """Apply `work` to each task's Arrow batches, gathered until they have `min_rows`."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gathered = []
+        for batch in filter(len, batches):
+            gathered.append(batch)
+            if sum(map(len, gathered)) >= min_rows:
+                yield from work(pa.Table.from_batches(gathered)).to_batches()
+                gathered = []
+        if gathered:
+            yield from work(pa.Table.from_batches(gathered)).to_batches()
+
+    ship_package(rows.sparkSession)
+    return rows.mapInArrow(run, schema)
+
+
+def _sum_of_values(size: int) -> Column:
+    sums = ", ".join(f"sum(values[{index}])" for index in range(size))
+    return F.expr(f"array({sums})")
+
+
+def _summed(parts: DataFrame, width: int) -> DataFrame:
+    values = _sum_of_values(width).cast("array<float>")
+    return parts.groupBy("term").agg(F.sum("loss").alias("loss"), values.alias("values"))

@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.frames import extend, lookup_table, project, summarise
-from tallyhouse.functions.sql import over
+from tallyhouse.functions.frames import lookup_table
+from tallyhouse.functions.money import or_zero
 from tallyhouse.functions.text import folded, is_blank
-from tallyhouse.operators.ordered import look_back, sum_before
+from tallyhouse.operators.ordered import SumBefore, look_back
 from tallyhouse.settings import shuffle_partitions
 
 ENTRY_ID = ("entry_id",)
@@ -20,14 +21,10 @@ class NoTrainingDataError(ValueError):
     """There is nothing to learn from."""
 
 
-def _usable() -> str:
-    return f"NOT {is_blank('category')} AND description IS NOT NULL AND local_amount IS NOT NULL"
-
-
 def learnable_categories(ledger: DataFrame) -> DataFrame:
     """The categories with at least two usable entries. It is an error if there are none."""
-    counts = summarise(ledger.where(_usable()), ["category"], _rows="count(*)")
-    categories = lookup_table(counts.where("_rows > 1").drop("_rows"))
+    counts = ledger.where(_is_usable()).groupBy("category").count()
+    categories = lookup_table(counts.where("count > 1").drop("count"))
     if categories.isEmpty():
         raise NoTrainingDataError(
             "No category has two ledger entries with a description and an amount to learn from."
@@ -40,18 +37,15 @@ def training_set(ledger: DataFrame, ids: Sequence[str] = ENTRY_ID) -> DataFrame:
 
     A category with a single such entry can't be both learnt and tested, and is left out.
     """
-    kept = ledger.where(_usable()).join(learnable_categories(ledger), "category", "left_semi")
-    return kept.selectExpr(*ids, f"{folded('description')} AS description", "local_amount", "category")
+    kept = ledger.where(_is_usable()).join(learnable_categories(ledger), "category", "left_semi")
+    return kept.select(*ids, folded("description").alias("description"), "local_amount", "category")
 
 
 def with_training_flag(ledger: DataFrame) -> DataFrame:
     """Add `in_training`: whether `training_set` keeps the entry."""
-    learnable = extend(learnable_categories(ledger), _learnable="true")
-    return project(
-        ledger.join(learnable, "category", "left"),
-        "* EXCEPT (_learnable)",
-        in_training=f"_learnable IS NOT NULL AND {_usable()}",
-    )
+    learnable = learnable_categories(ledger).withColumn("_learnable", F.lit(True))
+    in_training = (F.isnotnull("_learnable") & _is_usable()).alias("in_training")
+    return ledger.join(learnable, "category", "left").select(*ledger.columns, in_training)
 
 
 def stratified_folds(
@@ -66,14 +60,18 @@ def stratified_folds(
     bits of the hash cut each category into buckets, whose sizes say where each bucket starts.
     """
     bits = max(1, (shuffle_partitions(training.sparkSession) - 1).bit_length())
-    shuffled = extend(training, _hash=f"xxhash64({seed}, {', '.join(ids)})")
-    bucketed = extend(shuffled, _bucket=f"shiftright(_hash, {64 - bits})")
+    shuffled = training.withColumn("_hash", F.xxhash64(F.lit(seed), *ids))
+    bucketed = shuffled.withColumn("_bucket", F.shiftright("_hash", 64 - bits))
     bucket = ["category", "_bucket"]
-    sizes = lookup_table(summarise(bucketed, bucket, _size="count(*)"))
-    (n_rows,) = sizes.selectExpr("coalesce(sum(_size), 0)").first()
+    sizes = lookup_table(bucketed.groupBy(*bucket).agg(F.count("*").alias("_size")))
+    (n_rows,) = sizes.agg(or_zero(F.sum("_size"))).first()
     n_folds = max(1, min(MAX_FOLDS, n_rows // 2))
 
-    starts = lookup_table(look_back(sizes, [], bucket, _start=sum_before("_size")))
-    place = f"coalesce(_start, 0) + row_number() {over(bucket, ['_hash', *ids])} - 1"
-    fold = f"CAST(({place}) % {n_folds} AS INT)"
-    return project(bucketed.join(starts, bucket), *training.columns, fold=fold), n_folds
+    starts = lookup_table(look_back(sizes, [], bucket, _start=SumBefore("_size")))
+    in_bucket = F.row_number().over(Window.partitionBy(*bucket).orderBy("_hash", *ids)) - 1
+    fold = ((or_zero("_start") + in_bucket) % n_folds).cast("int")
+    return bucketed.join(starts, bucket).select(*training.columns, fold.alias("fold")), n_folds
+
+
+def _is_usable() -> Column:
+    return ~is_blank("category") & F.isnotnull("description") & F.isnotnull("local_amount")

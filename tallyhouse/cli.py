@@ -7,7 +7,7 @@ from datetime import date, datetime
 
 from tallyhouse import commands
 from tallyhouse.classifier.hyperparameters import CONFIDENCE_THRESHOLD
-from tallyhouse.plans.loading import sheets_table
+from tallyhouse.plans.loading import holdings_from_exports, sheets_table
 from tallyhouse.plans.warehouse import DataQualityError, Warehouse
 from tallyhouse.session import start_session
 from tallyhouse.settings import CALENDAR_START, HOME_CURRENCY, REPORTING_CURRENCIES, Period
@@ -39,55 +39,83 @@ def _open_warehouse(options: argparse.Namespace) -> Warehouse:
     spark = start_session()
     period = Period(options.as_of, options.calendar_start)
     warehouse = Warehouse(Inputs(spark, options.inputs), period, options.warehouse)
-    if options.category_list:
-        warehouse["categories"] = csv_files.read_category_list(spark, options.category_list)
-    if options.rate_sheet:
-        warehouse["sgd_rate_sheet"] = csv_files.read_numbered_sheet(spark, options.rate_sheet)
-    if options.exports:
-        warehouse["statement_files"] = csv_files.read_export_folder(spark, options.exports)
+    if options.command is not commands.run:
+        _attach_other_sources(warehouse, options)
+    return warehouse
+
+
+def _attach_other_sources(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    spark = warehouse.spark
+    for name, path, read in (
+        ("categories", options.category_list, csv_files.read_category_list),
+        ("eur_quotes", options.quotes, csv_files.read_quotes),
+        ("sgd_rate_sheet", options.rate_sheet, csv_files.read_numbered_sheet),
+        ("statement_files", options.exports, csv_files.read_export_folder),
+    ):
+        if path:
+            warehouse[name] = read(spark, path)
+    if options.holdings:
+        exported = holdings_from_exports(csv_files.read_export_folder(spark, options.holdings))
+        for name, snapshots in exported.items():
+            warehouse[name] = snapshots
+    for name, table in options.table:
+        warehouse[name] = spark.table(table)
     if options.stored_sheets:
         warehouse["statement_rows"] = sheets_table(warehouse).read()
     if options.ledger == "entries":
         warehouse["ledger"] = warehouse["ledger_entries"]
     elif options.ledger == "stored":
         warehouse["ledger"] = warehouse.table("ledger").read()
-    return warehouse
 
 
-def _shared_options() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(add_help=False)
+def _add_places_and_dates(parser: argparse.ArgumentParser) -> None:
     add = parser.add_argument_group("places and dates").add_argument
     add("--inputs", required=True, metavar="FOLDER", help="the folder of input tables")
     add("--warehouse", required=True, metavar="FOLDER", help="the folder to write tables under")
     add("--as-of", type=date.fromisoformat, default=date.today(), help="the default is today")
     add("--calendar-start", type=date.fromisoformat, default=CALENDAR_START)
+
+
+def _add_other_sources(parser: argparse.ArgumentParser) -> None:
     add = parser.add_argument_group("other sources").add_argument
     add("--category-list", metavar="CSV", help="read the categories from a CSV file")
+    add("--quotes", metavar="CSV", help="read the quotes against the euro from CSV files")
     add("--rate-sheet", metavar="CSV", help="read the hand-kept rates from a CSV file")
     add("--exports", metavar="FOLDER", help="read statement exports from a folder of CSV files")
-    add("--stored-sheets", action="store_true", help="read the latest corrected statement sheets")
+    add("--holdings", metavar="FOLDER", help="read all snapshots from a folder of CSV files")
+    add(
+        "--table",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("INPUT", "TABLE"),
+        help="read an input from a table of the catalog",
+    )
+    add("--stored-sheets", action="store_true", help="read the latest stored statement sheets")
     add(
         "--ledger",
         choices=["statements", "entries", "stored"],
         default="statements",
         help="book the statement rows, take the input ledger_entries, or take the stored ledger",
     )
-    return parser
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description="Household finance on Spark.")
-    choices, shared = parser.add_subparsers(required=True, metavar="COMMAND"), _shared_options()
-    now = stamp_of(datetime.now())
+    choices, now = parser.add_subparsers(required=True, metavar="COMMAND"), stamp_of(datetime.now())
 
     def command(name: str, run: commands.Command) -> Callable[..., argparse.Action]:
-        added = choices.add_parser(name, parents=[shared], help=run.__doc__, description=run.__doc__)
+        added = choices.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(command=run)
+        _add_places_and_dates(added)
+        if run is not commands.run:
+            _add_other_sources(added)
         return added.add_argument
 
     add = command("build", commands.build)
     add("tables", nargs="*", help="only these and what they are made from")
     add("--strict", action="store_true", help="let a failed check stop what depends on it")
+    add("--catalog", metavar="PREFIX", help="enter the tables in the schemas PREFIX_<layer>")
 
     add = command("ledger", commands.ledger)
     add("--strict", action="store_true", help="keep the earlier ledger if any row is rejected")
@@ -112,8 +140,10 @@ def _parser() -> argparse.ArgumentParser:
     add("--backups", metavar="FOLDER", help="the default is within the warehouse")
     add("--stamp", required=True)
 
+    add = command("ingest", commands.ingest)
+    add("--as-sheets", action="store_true", help="make all records so far the stored sheets")
+
     command("categories", commands.categories)
-    command("ingest", commands.ingest)
     command("merge-edits", commands.merge_edits)
     command("refresh-ledger", commands.refresh_ledger)
 
@@ -124,6 +154,9 @@ def _parser() -> argparse.ArgumentParser:
     add("job", choices=list(commands.STREAM_JOBS))
     add("--every", metavar="INTERVAL", help="such as '1 minute'; without it, catch up and stop")
 
+    add = command("compact", commands.compact)
+    add("paths", nargs="+", metavar="PATH", help="within the warehouse, such as live/ledger")
+
     add = command("run", commands.run)
     add("job", choices=sorted(commands.READY_MADE_JOBS), metavar="JOB", help="%(choices)s")
     add("--output", metavar="FOLDER", help="a new folder for the result, instead of a preview")

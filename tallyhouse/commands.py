@@ -1,6 +1,5 @@
 """What each command of the command line does. The docstrings are its help texts."""
 
-import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable
@@ -12,8 +11,7 @@ from tallyhouse.plans import loading, refresh
 from tallyhouse.plans.classify import Categoriser, saved_classifier
 from tallyhouse.plans.warehouse import DataQualityError, Warehouse
 from tallyhouse.quality.suite import CHECKS, checks_matching, results_table
-from tallyhouse.queries import balances, investments, quality, rates, spending, statements, streams
-from tallyhouse.queries import categories as category_jobs
+from tallyhouse.queries.catalogue import READY_MADE_JOBS
 from tallyhouse.queries.context import AS_OF_SETTING, START_SETTING, WAREHOUSE_SETTING
 from tallyhouse.sources import backups
 from tallyhouse.streaming import jobs
@@ -22,13 +20,6 @@ log = logging.getLogger(__name__)
 
 Command = Callable[[Warehouse, Namespace], None]
 
-READY_MADE_JOBS = {
-    name: function
-    for module in (balances, category_jobs, investments, quality, rates, spending, statements, streams)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
-
 STREAM_JOBS = {
     "ledger": jobs.ledger_job,
     "statement-files": jobs.statement_files_job,
@@ -44,6 +35,8 @@ def build(warehouse: Warehouse, options: Namespace) -> None:
     """Build and check the dimensions, facts and marts."""
     report = warehouse.build(options.tables, options.strict)
     log.info("Wrote %s.", ", ".join(sorted(report.written)))
+    if options.catalog:
+        warehouse.register(options.catalog)
     if options.strict and not report.passed:
         raise DataQualityError(f"Checks failed. Tables held back: {sorted(report.skipped)}.")
 
@@ -89,9 +82,12 @@ def categories(warehouse: Warehouse, _options: Namespace) -> None:
     loading.load_categories(warehouse)
 
 
-def ingest(warehouse: Warehouse, _options: Namespace) -> None:
+def ingest(warehouse: Warehouse, options: Namespace) -> None:
     """Store the records of CSV statement exports as raw rows."""
-    loading.ingest_exports(warehouse)
+    if options.as_sheets:
+        loading.sheets_from_exports(warehouse)
+    else:
+        loading.ingest_exports(warehouse)
 
 
 def merge_edits(warehouse: Warehouse, _options: Namespace) -> None:
@@ -119,6 +115,12 @@ def stream(warehouse: Warehouse, options: Namespace) -> None:
     STREAM_JOBS[options.job](warehouse).start(options.every).awaitTermination()
 
 
+def compact(warehouse: Warehouse, options: Namespace) -> None:
+    """Gather the many small writes of some tables, while no job is writing to them."""
+    for path in options.paths:
+        warehouse.side_table(path).compact()
+
+
 def run(warehouse: Warehouse, options: Namespace) -> None:
     """Run a ready-made job or report on the input tables."""
     spark, period = warehouse.spark, warehouse.period

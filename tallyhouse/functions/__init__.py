@@ -1,6 +1 @@
-"""Expressions for hand-typed cells, CSV text and money, and helpers for combining frames.
-
-The scalar functions take and return Spark SQL text, for use in `selectExpr`, `where` and `expr`.
-A whole expression then reaches the JVM in one call; built from `Column` objects it would take a
-dozen calls per node, which for this library's plans adds up to seconds per job.
-"""
+"""Column expressions for hand-typed cells, CSV text and money, and helpers for combining frames."""

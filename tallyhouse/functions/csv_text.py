@@ -5,31 +5,32 @@ width. Exports of any width, with line breaks inside quotes, are therefore split
 expressions. Every quantifier is possessive, so long texts need neither backtracking nor stack.
 """
 
-from tallyhouse.functions.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import ColumnOrName
+
+_BYTE_ORDER_MARK = r"\x{FEFF}"
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\A\ufeff|\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
-
-_UNQUOTED_FIELD = """
-    CASE
-        WHEN field IN ('', '""') THEN NULL
-        WHEN field LIKE '"%"' THEN replace(substr(field, 2, length(field) - 2), '""', '"')
-        ELSE field
-    END
-"""
+_RECORD = rf"(?!\A{_BYTE_ORDER_MARK}|\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
 
-def csv_records(text: str) -> str:
+def csv_records(text: ColumnOrName) -> Column:
     """The records of a CSV text, still quoted, without a byte-order mark and empty lines."""
-    return f"regexp_extract_all({text}, {literal(_RECORD)}, 0)"
+    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
-def first_csv_record(text: str) -> str:
+def first_csv_record(text: ColumnOrName) -> Column:
     """The first record of a CSV text, or null if it holds none."""
-    return f"regexp_substr({text}, {literal(_RECORD)})"
+    return F.regexp_substr(text, F.lit(_RECORD))
 
 
-def csv_fields(record: str) -> str:
+def csv_fields(record: ColumnOrName) -> Column:
     """The unquoted fields of one record. An empty field, quoted or not, is null."""
-    fields = f"regexp_extract_all(',' || {record}, {literal(f',({_FIELD})')}, 1)"
-    return f"transform({fields}, field -> {_UNQUOTED_FIELD})"
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    return F.transform(fields, _unquoted)
+
+
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.like('"%"'), inside).otherwise(field)

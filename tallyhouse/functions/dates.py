@@ -1,8 +1,12 @@
 """Strict parsing of hand-typed dates, and calendar parts."""
 
 import re
+from datetime import date
 
-from tallyhouse.functions.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.columns import ColumnOrName, as_column
 from tallyhouse.functions.text import whole_cell
 
 _MONTHS = "january february march april may june july august september october november december"
@@ -24,7 +28,7 @@ _FIELD_SHAPES = {
 _WRONG_CENTURY = r"\A20(?=69|[7-9])"
 
 
-def parse_date(text: str, pattern: str) -> str:
+def parse_date(text: ColumnOrName, pattern: str) -> Column:
     """Read a date written in `pattern`, or null if the text has another form or names no real day.
 
     Days and months need no padding, and `MMM` takes short and full English month names in any
@@ -40,17 +44,22 @@ def parse_date(text: str, pattern: str) -> str:
     shape = whole_cell("".join(_FIELD_SHAPES.get(part, re.escape(part)) for part in parts))
     century = "20" if "yy" in fields else ""
     reordered = f"{century}{group['y']}-{group['M']}-{group.get('d', '1')}"
-    day = f"regexp_replace({text}, {literal(shape + '|(?s)^.*')}, {literal(reordered)})"
+    day = F.regexp_replace(text, f"{shape}|(?s)^.*", reordered)
     if century:
-        day = f"regexp_replace({day}, {literal(_WRONG_CENTURY)}, '19')"
-    return f"try_to_date({day}, 'yyyy-MMM-d')" if "MMM" in fields else f"try_cast({day} AS DATE)"
+        day = F.regexp_replace(day, _WRONG_CENTURY, "19")
+    return F.try_to_date(day, "yyyy-MMM-d") if "MMM" in fields else day.try_cast("date")
 
 
-def iso_weekday(day: str) -> str:
+def iso_weekday(day: ColumnOrName) -> Column:
     """1 on Monday to 7 on Sunday."""
-    return f"(weekday({day}) + 1L)"
+    return (F.weekday(day) + 1).cast("bigint")
 
 
-def month_label(day: str) -> str:
+def month_label(day: ColumnOrName) -> Column:
     """The month of a date as `yyyy-MM`, without a detour through timestamps and time zones."""
-    return f"substring_index(CAST({day} AS STRING), '-', 2)"
+    return F.substring_index(as_column(day).cast("string"), "-", 2)
+
+
+def wall_clock(moment: date) -> Column:
+    """A date or time as a timestamp without a zone. `lit` would give it this machine's zone."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")

@@ -1,6 +1,6 @@
 """Small helpers for extending and combining DataFrames."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -9,43 +9,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.sql import struct
+from tallyhouse.functions.columns import aliased, all_of
 from tallyhouse.settings import max_lookup_rows
 
 _MAX_LOOKUP_BYTES = 64 * 2**20
 
 
-def _aliased(expressions: dict[str, str]) -> list[str]:
-    return [f"{expression} AS `{name}`" for name, expression in expressions.items()]
-
-
-def project(rows: DataFrame, /, *kept: str, **expressions: str) -> DataFrame:
-    """Select the columns `kept` and then the named SQL expressions."""
-    return rows.selectExpr(*kept, *_aliased(expressions))
-
-
-def extend(rows: DataFrame, /, **expressions: str) -> DataFrame:
-    """Add the named SQL expressions as columns, or replace columns with them."""
-    return rows.withColumns({name: F.expr(text) for name, text in expressions.items()})
-
-
-def extend_once(rows: DataFrame, /, **expressions: str) -> DataFrame:
+def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add costly columns that are evaluated once per row, however they are filtered on later.
 
     Catalyst pushes a filter through a projection by copying the expressions into it, which would
     parse every cell twice. It pushes no filter into a generator.
     """
-    return rows.selectExpr("*", f"inline(array({struct(_aliased(expressions))}))")
-
-
-def summarise(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
-    """Group by `keys`, which may be `<expression> AS <name>`, and compute the named aggregates."""
-    return rows.groupBy(*map(F.expr, keys)).agg(*named(**aggregates))
-
-
-def named(**expressions: str) -> list[Column]:
-    """The named SQL expressions as columns."""
-    return [F.expr(text) for text in _aliased(expressions)]
+    return rows.select("*", F.inline(F.array(F.struct(*aliased(columns)))))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -56,10 +32,19 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join on keys in which null is a value like any other."""
     renamed = {key: f"_right_{key}" for key in keys}
-    equal = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
+    equal = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def numbered_in_order(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
+    """Add ids that rise, with gaps, along the unique `order`. Store the result before using it.
+
+    The ids depend on sampled range boundaries, so every evaluation may choose others.
+    """
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return ordered.withColumn(name, F.monotonically_increasing_id())
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A frame of a few known rows, which reaches the JVM without starting a Python worker."""
     fields = StructType.fromDDL(schema)

@@ -2,43 +2,54 @@
 
 import math
 
-from tallyhouse.functions.sql import literal
+from pyspark.sql import Column, WindowSpec
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.columns import ColumnOrName, as_column
 
 # A double holds 1.005 as a hair less than that. Pushing every value outwards, by a few units in
 # the last place and by half a millionth of a cent, lets such halves round away from zero.
-_CENTS_PER_UNIT = literal(100 + 3 * math.ulp(100.0))
-_SLACK_IN_CENTS = literal(5e-7)
+_CENTS_PER_UNIT = 100 + 3 * math.ulp(100.0)
+_SLACK_IN_CENTS = 5e-7
 
 
-def in_cents(amount: str) -> str:
+def whole_cents(amount: ColumnOrName) -> Column:
     """The amount as a whole number of cents, with halves rounded away from zero."""
-    return f"rint(({amount}) * {_CENTS_PER_UNIT} + signum({amount}) * {_SLACK_IN_CENTS})"
+    amount = as_column(amount)
+    return F.rint(amount * _CENTS_PER_UNIT + F.signum(amount) * _SLACK_IN_CENTS)
+
+
+def from_whole_cents(cents: ColumnOrName) -> Column:
+    """A number of cents as an amount."""
+    return without_negative_zero(as_column(cents) / 100.0)
 
 
-def to_cents(amount: str) -> str:
+def round_to_cents(amount: ColumnOrName) -> Column:
     """Round to two places, halves away from zero, without the decimal arithmetic of `round`."""
-    return without_negative_zero(f"{in_cents(amount)} / 100D")
+    return from_whole_cents(whole_cents(amount))
 
 
-def without_negative_zero(amount: str) -> str:
+def without_negative_zero(amount: Column) -> Column:
     """Turn -0.0 into 0.0 and leave every other value alone."""
-    return f"({amount} + 0D)"
+    return amount + 0.0
 
 
-def or_zero(amount: str) -> str:
-    """Count a missing amount as zero."""
-    return f"coalesce({amount}, 0D)"
+def or_zero(amount: ColumnOrName) -> Column:
+    """Count a missing number as zero."""
+    return F.coalesce(amount, F.lit(0))
 
 
-def money_sum(amount: str, over: str = "") -> str:
-    """Sum the non-null amounts of a group, or of the window clause `over`; null if there are none.
+def money_sum(amount: ColumnOrName, window: WindowSpec | None = None) -> Column:
+    """Sum the non-null amounts of a group, or of a `window`; null if there are none.
 
     Whole units and fractions are added apart. Whole units add up exactly, so the error that
     depends on the order of the rows stays far below a cent even in a very large group.
     """
-    return f"(sum(rint({amount})) {over} + sum(({amount}) - rint({amount})) {over})"
+    amount = as_column(amount)
+    units, fractions = F.sum(F.rint(amount)), F.sum(amount - F.rint(amount))
+    return units + fractions if window is None else units.over(window) + fractions.over(window)
 
 
-def total(amount: str) -> str:
+def rounded_sum(amount: ColumnOrName) -> Column:
     """Sum a group's amounts and round to cents only at the end."""
-    return to_cents(money_sum(amount))
+    return round_to_cents(money_sum(amount))

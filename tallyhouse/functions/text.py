@@ -2,7 +2,10 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
-from tallyhouse.functions.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.columns import ColumnOrName
 
 # The characters with the Unicode White_Space property.
 WHITE_SPACE = (
@@ -19,43 +22,43 @@ def whole_cell(regex: str) -> str:
     return rf"\A\p{{IsWhite_Space}}*+{regex}\p{{IsWhite_Space}}*+\z"
 
 
-def trimmed(text: str) -> str:
+def trimmed(text: ColumnOrName) -> Column:
     """Strip Unicode white space from both ends. Spark's own `trim` strips plain spaces only."""
-    return f"btrim({text}, {literal(WHITE_SPACE)})"
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def folded(text: str) -> str:
+def folded(text: ColumnOrName) -> Column:
     """Trim and lower-case a text, so that spellings of it compare equal. Null becomes empty."""
-    return f"coalesce(lower({trimmed(text)}), '')"
+    return F.coalesce(F.lower(trimmed(text)), F.lit(""))
 
 
-def ascii_upper(code: str) -> str:
+def ascii_upper(code: ColumnOrName) -> Column:
     """Upper-case a code or keyword. Unlike `upper`, this loads no Unicode case tables."""
-    return f"translate({code}, '{ascii_lowercase}', '{ascii_uppercase}')"
+    return F.translate(code, ascii_lowercase, ascii_uppercase)
 
 
-def is_blank(text: str) -> str:
+def is_blank(text: ColumnOrName) -> Column:
     """Whether a cell is null or holds nothing but white space."""
-    return f"coalesce({text} RLIKE {literal(whole_cell(''))}, true)"
+    return F.coalesce(_consists_of(text, ""), F.lit(True))
 
 
-def parse_number(text: str) -> str:
+def parse_number(text: ColumnOrName) -> Column:
     """Read a plain decimal or scientific number; anything else is null.
 
     A bare cast is too generous for money: it accepts `12d`, `NaN` and `Infinity`.
     """
-    return _cast_if(text, _NUMBER, "DOUBLE")
+    return F.when(_consists_of(text, _NUMBER), trimmed(text).cast("double"))
 
 
-def parse_flag(text: str) -> str:
+def parse_flag(text: ColumnOrName) -> Column:
     """Read `true` or `false` in any case; anything else, such as `yes` or `1`, is null."""
-    return _cast_if(text, "(?i:true|false)", "BOOLEAN")
+    return F.when(_consists_of(text, "(?i:true|false)"), trimmed(text).cast("boolean"))
 
 
-def is_unreadable(text: str, parsed: str) -> str:
+def is_unreadable(text: ColumnOrName, parsed: ColumnOrName) -> Column:
     """Whether a cell holds something that did not parse."""
-    return f"({text} IS NOT NULL AND {parsed} IS NULL)"
+    return F.isnotnull(text) & F.isnull(parsed)
 
 
-def _cast_if(text: str, regex: str, kind: str) -> str:
-    return f"if({text} RLIKE {literal(whole_cell(regex))}, CAST({trimmed(text)} AS {kind}), NULL)"
+def _consists_of(text: ColumnOrName, regex: str) -> Column:
+    return F.rlike(text, F.lit(whole_cell(regex)))

@@ -1,11 +1,12 @@
 """Balances of bank accounts and investments on every reporting date, in a reporting currency."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import iso_weekday
-from tallyhouse.functions.frames import extend, project, summarise
-from tallyhouse.functions.money import money_sum, or_zero, to_cents, total
-from tallyhouse.functions.sql import literal
+from tallyhouse.functions.money import money_sum, or_zero, round_to_cents, rounded_sum
 from tallyhouse.operators.positions import POSITION
 from tallyhouse.operators.rates import with_rate
 from tallyhouse.operators.timeline import ReportingDates, running_totals
@@ -18,52 +19,48 @@ CARD_SUFFIX = "cc"
 
 def account_subtotals(entries: DataFrame) -> DataFrame:
     """The count, unrounded sum and latest date of some ledger entries, per account."""
-    return summarise(
-        entries,
-        ACCOUNT,
-        n_entries="count(*)",
-        local_total=money_sum("local_amount"),
-        last_date="max(local_date)",
+    return entries.groupBy(*ACCOUNT).agg(
+        F.count("*").alias("n_entries"),
+        money_sum("local_amount").alias("local_total"),
+        F.max("local_date").alias("last_date"),
     )
 
 
 def account_totals(subtotals: DataFrame) -> DataFrame:
     """Add up the `account_subtotals` of several loads, and round to cents."""
-    return summarise(
-        subtotals,
-        ACCOUNT,
-        n_entries="sum(n_entries)",
-        local_total=total("local_total"),
-        last_date="max(last_date)",
+    return subtotals.groupBy(*ACCOUNT).agg(
+        F.sum("n_entries").alias("n_entries"),
+        rounded_sum("local_total").alias("local_total"),
+        F.max("last_date").alias("last_date"),
     )
 
 
 def running_balances(translated: DataFrame, currency: str, dates: ReportingDates) -> DataFrame:
-    """Each account's unrounded `local_balance`, and its `historical_value` at its entries' rates."""
+    """Each account's unrounded `local_balance`, and `historical_value` at its entries' rates."""
     amounts = {"local_balance": "local_amount", "historical_value": f"{currency.lower()}_amount"}
     return running_totals(translated, ACCOUNT, amounts, dates)
 
 
-def rounded_values(balance: str, historical: str, currency: str) -> dict[str, str]:
+def rounded_values(balance: str, historical: str, currency: str) -> dict[str, Column]:
     """The three amounts of a cash balance, from its unrounded sums and the date's `_rate`.
 
     `<currency>_amount` is the value at that rate. `<currency>_spot_rate` is an amount as well: the
     value at the entries' own rates.
     """
     return {
-        "local_balance": to_cents(balance),
-        f"{currency.lower()}_amount": to_cents(f"try_divide({balance}, _rate)"),
-        f"{currency.lower()}_spot_rate": to_cents(historical),
+        "local_balance": round_to_cents(balance),
+        f"{currency.lower()}_amount": round_to_cents(F.try_divide(balance, "_rate")),
+        f"{currency.lower()}_spot_rate": round_to_cents(historical),
     }
 
 
 def revalue_balances(balances: DataFrame, rates: DataFrame, currency: str) -> DataFrame:
     """Value running balances at each date's rate, and only then round them."""
-    return project(
-        with_rate(balances, rates, currency),
-        "* EXCEPT (local_balance, historical_value, _rate)",
-        exchange_rate="try_divide(1D, _rate)",
-        **rounded_values("local_balance", "historical_value", currency),
+    return (
+        with_rate(balances, rates, currency)
+        .withColumn("exchange_rate", F.try_divide(F.lit(1.0), "_rate"))
+        .withColumns(rounded_values("local_balance", "historical_value", currency))
+        .drop("historical_value", "_rate")
     )
 
 
@@ -72,32 +69,52 @@ def cash_fx_gains(revalued: DataFrame, currency: str) -> DataFrame:
 
     A missing value counts as 0, so on a day without a rate a foreign account shows all as lost.
     """
-    prefix = currency.lower()
-    gain = to_cents(f"{or_zero(f'{prefix}_amount')} - {or_zero(f'{prefix}_spot_rate')}")
-    return extend(revalued, **{f"{prefix}_fx_gain_loss": gain})
+    code = currency.lower()
+    gain = or_zero(f"{code}_amount") - or_zero(f"{code}_spot_rate")
+    return revalued.withColumn(f"{code}_fx_gain_loss", round_to_cents(gain))
 
 
 def cash_balances(
     translated: DataFrame, rates: DataFrame, currency: str, dates: ReportingDates
 ) -> DataFrame:
     """Every bank account's balance, value and currency gain on every reporting date."""
-    prefix = currency.lower()
+    code = currency.lower()
     return (
         running_balances(translated, currency, dates)
         .transform(revalue_balances, rates, currency)
         .transform(cash_fx_gains, currency)
-        .selectExpr(
+        .select(
             "household_id",
             "local_date",
             "bank_source",
             "local_currency",
-            f"{literal(currency)} AS {prefix}_currency",
+            F.lit(currency).alias(f"{code}_currency"),
             "local_balance",
             "exchange_rate",
-            f"{prefix}_amount",
-            f"{prefix}_spot_rate",
-            f"{prefix}_fx_gain_loss",
+            f"{code}_amount",
+            f"{code}_spot_rate",
+            f"{code}_fx_gain_loss",
+        )
+    )
+
+
+def closing_balances(
+    translated: DataFrame, rates: DataFrame, currency: str, day: date
+) -> DataFrame:
+    """Every bank account's balance on one day, with the entries behind it. Takes streams too."""
+    code, counts = currency.lower(), F.col("local_date") <= day
+    return (
+        translated.groupBy(*ACCOUNT)
+        .agg(
+            F.count_if(counts).alias("n_entries"),
+            F.max(F.when(counts, F.col("local_date"))).alias("last_date"),
+            money_sum(F.when(counts, F.col("local_amount"))).alias("local_balance"),
+            money_sum(F.when(counts, F.col(f"{code}_amount"))).alias("historical_value"),
         )
+        .withColumn("local_date", F.lit(day))
+        .transform(revalue_balances, rates, currency)
+        .transform(cash_fx_gains, currency)
+        .drop("local_date", "exchange_rate")
     )
 
 
@@ -107,20 +124,20 @@ def investment_balances(movements: DataFrame, currency: str, dates: ReportingDat
     These are sums of the movements and not the latest snapshot, because a redeemed position keeps
     the gains that it had while it was open.
     """
-    prefix = currency.lower()
+    code = currency.lower()
     amounts = {
         "local_market": "change_local_market",
-        f"{prefix}_market": f"change_{prefix}_market",
-        f"cumulative_{prefix}_invm_gain_loss": f"change_{prefix}_invm_gain_loss",
-        f"cumulative_{prefix}_fx_gain_loss": f"change_{prefix}_fx_gain_loss",
+        f"{code}_market": f"change_{code}_market",
+        f"cumulative_{code}_invm_gain_loss": f"change_{code}_invm_gain_loss",
+        f"cumulative_{code}_fx_gain_loss": f"change_{code}_fx_gain_loss",
     }
-    return running_totals(movements, POSITION, amounts, dates).selectExpr(
+    return running_totals(movements, POSITION, amounts, dates).select(
         "household_id",
         "local_date",
         "investment_source",
         "local_currency_market",
-        f"{literal(currency)} AS {prefix}_currency_market",
-        *(f"{to_cents(name)} AS {name}" for name in amounts),
+        F.lit(currency).alias(f"{code}_currency_market"),
+        *(round_to_cents(name).alias(name) for name in amounts),
     )
 
 
@@ -131,33 +148,33 @@ def consolidate_balances(
 
     Both inputs have a row on every reporting date, so the latest date is known without a pass.
     """
-    prefix = currency.lower()
-    accounts = cash.selectExpr(
+    code, is_card = currency.lower(), F.col("bank_source").endswith(CARD_SUFFIX)
+    accounts = cash.select(
         "household_id",
-        f"if(endswith(bank_source, '{CARD_SUFFIX}'), '{CREDIT_CARD}', '{CASH}') AS account_type",
+        F.when(is_card, CREDIT_CARD).otherwise(CASH).alias("account_type"),
         "local_date",
-        "bank_source AS source_name",
+        F.col("bank_source").alias("source_name"),
         "local_currency",
         "local_balance",
-        f"{prefix}_currency",
-        f"{prefix}_amount AS {prefix}_balance",
-        f"0D AS {prefix}_invm_gain_loss",
-        f"{prefix}_fx_gain_loss",
+        f"{code}_currency",
+        F.col(f"{code}_amount").alias(f"{code}_balance"),
+        F.lit(0.0).alias(f"{code}_invm_gain_loss"),
+        f"{code}_fx_gain_loss",
     )
-    positions = investments.selectExpr(
-        "household_id",
-        f"'{INVESTMENT}' AS account_type",
-        "local_date",
-        "investment_source AS source_name",
-        "local_currency_market AS local_currency",
-        "local_market AS local_balance",
-        f"{prefix}_currency_market AS {prefix}_currency",
-        f"{prefix}_market AS {prefix}_balance",
-        f"cumulative_{prefix}_invm_gain_loss AS {prefix}_invm_gain_loss",
-        f"cumulative_{prefix}_fx_gain_loss AS {prefix}_fx_gain_loss",
+    positions = investments.withColumn("account_type", F.lit(INVESTMENT)).withColumnsRenamed(
+        {
+            "investment_source": "source_name",
+            "local_currency_market": "local_currency",
+            "local_market": "local_balance",
+            f"{code}_currency_market": f"{code}_currency",
+            f"{code}_market": f"{code}_balance",
+            f"cumulative_{code}_invm_gain_loss": f"{code}_invm_gain_loss",
+            f"cumulative_{code}_fx_gain_loss": f"{code}_fx_gain_loss",
+        }
     )
-    return extend(
-        accounts.unionByName(positions),
-        day_of_week_iso=iso_weekday("local_date"),
-        is_latest_date=f"local_date = {literal(dates.last)}",
+    return accounts.unionByName(positions).withColumns(
+        {
+            "day_of_week_iso": iso_weekday("local_date"),
+            "is_latest_date": F.col("local_date") == dates.last,
+        }
     )

@@ -7,48 +7,55 @@ layout's settings in a literal map, so the plan stays the same size however many
 import json
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import ColumnOrName, first_that_applies
 from tallyhouse.functions.dates import parse_date
-from tallyhouse.functions.frames import extend, extend_once
-from tallyhouse.functions.sql import first_that_applies, literal, literals
+from tallyhouse.functions.frames import with_columns_once
 from tallyhouse.sources.layouts import Layout
 
 
-def per_layout(layouts: Sequence[Layout], setting: Callable[[Layout], object], kind: str) -> str:
+def as_raw_rows(sheet: DataFrame, layout: Layout) -> DataFrame:
+    """Turn a sheet with a column for each of the layout's cells into raw rows. Others are kept."""
+    cells = F.array(*(F.col(name).cast("string") for name in layout.cells))
+    return sheet.withColumns({"layout": F.lit(layout.name), "cells": cells}).drop(*layout.cells)
+
+
+def per_layout(layouts: Sequence[Layout], setting: Callable[[Layout], object], kind: str) -> Column:
     """A setting of the row's layout, as a value of the SQL type `kind`; null for other layouts."""
     settings = json.dumps({layout.name: setting(layout) for layout in layouts})
-    return f"from_json({literal(settings)}, {literal(f'MAP<STRING, {kind}>')})[layout]"
+    return F.from_json(F.lit(settings), f"MAP<STRING, {kind}>")[F.col("layout")]
 
 
-def of_layouts(rows: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-    """The rows that have one of these layouts."""
-    return rows.where(f"layout IN ({literals(layout.name for layout in layouts)})")
+def has_layout(layouts: Sequence[Layout]) -> Column:
+    """Whether the row has one of these layouts."""
+    return F.col("layout").isin([layout.name for layout in layouts])
 
 
-def cell_names(layouts: Sequence[Layout]) -> str:
+def cell_names(layouts: Sequence[Layout]) -> Column:
     """The names of the row's cells, in order."""
     return per_layout(layouts, lambda layout: layout.cells, "ARRAY<STRING>")
 
 
-def cell_position(layouts: Sequence[Layout], name: Callable[[Layout], str | None]) -> str:
+def cell_position(layouts: Sequence[Layout], name: Callable[[Layout], str | None]) -> Column:
     """The position, from 0, of the cell that `name` picks from the row's layout."""
     return per_layout(layouts, lambda layout: layout.position(name(layout)), "INT")
 
 
-def cell(layouts: Sequence[Layout], name: Callable[[Layout], str | None]) -> str:
+def cell(layouts: Sequence[Layout], name: Callable[[Layout], str | None]) -> Column:
     """The cell that `name` picks from the row's layout; null if the row ends before it."""
-    return f"get(cells, {cell_position(layouts, name)})"
+    return F.get("cells", cell_position(layouts, name))
 
 
-def category_cell(layouts: Sequence[Layout]) -> str:
+def category_cell(layouts: Sequence[Layout]) -> Column:
     """The hand-typed category of a raw row."""
     return cell(layouts, lambda layout: layout.category_cell)
 
 
-def fitted(cells: str, width: str | int) -> str:
+def fitted(cells: ColumnOrName, width: Column | int) -> Column:
     """Pad a list of cells with nulls, or cut it, to `width`."""
-    return f"slice(concat({cells}, array_repeat(CAST(NULL AS STRING), {width})), 1, {width})"
+    return F.slice(F.concat(cells, F.array_repeat(F.lit(None).cast("string"), width)), 1, width)
 
 
 def normalise_dates(rows: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
@@ -56,13 +63,14 @@ def normalise_dates(rows: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
 
     A month without a day is booked on its last day.
     """
-    dates = {}
+    dates = []
     for pattern in dict.fromkeys(layout.date_pattern for layout in layouts):
         day = parse_date("date_text", pattern)
-        dates[f"date_pattern = {literal(pattern)}"] = day if "d" in pattern else f"last_day({day})"
-    located = extend(
-        rows,
-        date_text=cell(layouts, lambda layout: layout.date_cell),
-        date_pattern=per_layout(layouts, lambda layout: layout.date_pattern, "STRING"),
+        dates.append((F.col("date_pattern") == pattern, day if "d" in pattern else F.last_day(day)))
+    located = rows.withColumns(
+        {
+            "date_text": cell(layouts, lambda layout: layout.date_cell),
+            "date_pattern": per_layout(layouts, lambda layout: layout.date_pattern, "STRING"),
+        }
     )
-    return extend_once(located, local_date=first_that_applies(dates))
+    return with_columns_once(located, {"local_date": first_that_applies(dates)})

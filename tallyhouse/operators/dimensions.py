@@ -3,10 +3,9 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import iso_weekday
-from tallyhouse.functions.frames import project, summarise
-from tallyhouse.functions.sql import literal
 from tallyhouse.settings import Period
 
 HIERARCHY = ("category2", "category3", "fixed_vs_variable")
@@ -15,22 +14,21 @@ HIERARCHY = ("category2", "category3", "fixed_vs_variable")
 def days_between(spark: SparkSession, first: date, last: date) -> DataFrame:
     """One `local_date` for every day from `first` to `last`, both included."""
     offsets = spark.range(0, (last - first).days + 1, numPartitions=1)
-    return project(offsets, local_date=f"date_add({literal(first)}, CAST(id AS INT))")
+    return offsets.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("local_date"))
 
 
 def calendar(spark: SparkSession, period: Period) -> DataFrame:
     """Every day of the period with its place in the week, month and year."""
-    return project(
-        days_between(spark, period.start, period.last_day),
+    return days_between(spark, period.start, period.last_day).select(
         "local_date",
-        day_of_week_iso=iso_weekday("local_date"),
-        day_of_month="CAST(dayofmonth(local_date) AS BIGINT)",
-        day_of_year="CAST(dayofyear(local_date) AS BIGINT)",
-        iso_week_of_year="CAST(weekofyear(local_date) AS BIGINT)",
+        iso_weekday("local_date").alias("day_of_week_iso"),
+        F.dayofmonth("local_date").cast("bigint").alias("day_of_month"),
+        F.dayofyear("local_date").cast("bigint").alias("day_of_year"),
+        F.weekofyear("local_date").cast("bigint").alias("iso_week_of_year"),
     )
 
 
 def category_dimension(categories: DataFrame) -> DataFrame:
     """One row per category. The first line wins, so a lookup never multiplies transactions."""
-    levels = {level: f"min_by({level}, line_no)" for level in HIERARCHY}
-    return summarise(categories.where("category IS NOT NULL"), ["category"], **levels)
+    levels = (F.min_by(level, "line_no").alias(level) for level in HIERARCHY)
+    return categories.where("category IS NOT NULL").groupBy("category").agg(*levels)

@@ -2,40 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.frames import extend, project, summarise
-from tallyhouse.functions.sql import literals, struct
+from tallyhouse.functions.money import or_zero
 from tallyhouse.operators.cells import cell_names, fitted
 from tallyhouse.sources.banks import LAYOUTS
 from tallyhouse.sources.layouts import Layout
 
-_CORRECTED_CELLS = f"""
-    CASE
-        WHEN _names IS NULL THEN cells
-        WHEN _edits IS NULL THEN {fitted("cells", "size(_names)")}
-        ELSE transform(
-            _names, (name, index) -> if(map_contains_key(_edits, name), _edits[name], get(cells, index))
-        )
-    END
-"""
-
-
-def _latest_values(edits: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-    """Per row, `_edits` maps each cell name to the value of its latest edit.
-
-    Names that no layout has are dropped first, which bounds the map however often a row is edited.
-    """
-    names = sorted({name for layout in layouts for name in layout.cells})
-    latest = summarise(
-        edits.where(f"cell_name IN ({literals(names)})"),
-        ["row_id", "cell_name"],
-        new_value="max_by(new_value, struct(edited_at, edit_id))",
-    )
-    return summarise(
-        latest, ["row_id"], _edits="map_from_entries(collect_list(struct(cell_name, new_value)))"
-    )
-
 
 def apply_cell_edits(
     rows: DataFrame, edits: DataFrame, layouts: Sequence[Layout] = LAYOUTS
@@ -44,26 +18,34 @@ def apply_cell_edits(
 
     The order of the edits and repeated deliveries don't matter.
     """
-    joined = rows.join(_latest_values(edits, layouts), "row_id", "left")
-    return extend(
-        extend(joined, _names=cell_names(layouts)),
-        cells=_CORRECTED_CELLS,
-        n_cells_edited="coalesce(array_size(array_intersect(map_keys(_edits), _names)), 0)",
-    ).drop("_names", "_edits")
+    names, latest = F.col("_names"), F.col("_latest")
+
+    def corrected(name: Column, index: Column) -> Column:
+        is_edited = F.array_contains(F.map_keys(latest), name)
+        return F.when(is_edited, latest[name]).otherwise(F.get("cells", index))
+
+    cells = (
+        F.when(names.isNull(), F.col("cells"))
+        .when(latest.isNull(), fitted("cells", F.size(names)))
+        .otherwise(F.transform(names, corrected))
+    )
+    n_edited = or_zero(F.array_size(F.array_intersect(F.map_keys(latest), names)))
+    return (
+        rows.join(_latest_values(edits, layouts), "row_id", "left")
+        .withColumn("_names", cell_names(layouts))
+        .withColumns({"cells": cells, "n_cells_edited": n_edited})
+        .drop("_names", "_latest")
+    )
 
 
 def inapplicable_edits(
     rows: DataFrame, edits: DataFrame, layouts: Sequence[Layout] = LAYOUTS
 ) -> DataFrame:
     """The edits, each once, that name a row or a cell that doesn't exist, with the `reason`."""
-    reason = f"""
-        CASE
-            WHEN layout IS NULL THEN 'unknown_row'
-            WHEN array_contains({cell_names(layouts)}, cell_name) IS NOT TRUE THEN 'unknown_cell'
-        END
-    """
+    applies = F.array_contains(cell_names(layouts), F.col("cell_name")).eqNullSafe(True)
+    reason = F.when(F.isnull("layout"), "unknown_row").otherwise("unknown_cell")
     located = edits.join(rows.select("row_id", "layout"), "row_id", "left")
-    return project(located, *edits.columns, reason=reason).where("reason IS NOT NULL").distinct()
+    return located.where(~applies).select(*edits.columns, reason.alias("reason")).distinct()
 
 
 def row_changes(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -72,10 +54,28 @@ def row_changes(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame
     `change` is `insert` or `update`, with the new values, or `delete`, with the old ones. Null
     equals null.
     """
-    values = struct(name for name in new.columns if name not in key)
-    paired = project(old, *key, _old=values).join(project(new, *key, _new=values), list(key), "full")
-    return project(
-        paired.where("NOT _old <=> _new"),
-        **{name: name if name in key else f"coalesce(_new, _old).{name}" for name in new.columns},
-        change="CASE WHEN _old IS NULL THEN 'insert' WHEN _new IS NULL THEN 'delete' ELSE 'update' END",
+    values = F.struct(*(name for name in new.columns if name not in key))
+    paired = old.select(*key, values.alias("_old")).join(
+        new.select(*key, values.alias("_new")), list(key), "full"
+    )
+    shown = F.coalesce("_new", "_old")
+    change = F.when(F.isnull("_old"), "insert").when(F.isnull("_new"), "delete").otherwise("update")
+    return paired.where("NOT _old <=> _new").select(
+        *(name if name in key else shown[name].alias(name) for name in new.columns),
+        change.alias("change"),
+    )
+
+
+def _latest_values(edits: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    """Per row, `_latest` maps each cell name to the value of its latest edit.
+
+    Names that no layout has are dropped first, which bounds the map however often a row is edited.
+    """
+    names = sorted({name for layout in layouts for name in layout.cells})
+    return (
+        edits.where(F.col("cell_name").isin(names))
+        .groupBy("row_id", "cell_name")
+        .agg(F.max_by("new_value", F.struct("edited_at", "edit_id")).alias("value"))
+        .groupBy("row_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("cell_name", "value"))).alias("_latest"))
     )

@@ -1,14 +1,17 @@
-"""Reading whole CSV statement exports (`csv_text`) into raw rows, and checking their headers."""
+"""Reading whole CSV exports (`csv_text`) into raw rows, and checking their headers."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.csv_text import csv_fields, csv_records, first_csv_record
-from tallyhouse.functions.frames import extend, extend_once, project
+from tallyhouse.functions.frames import with_columns_once
+from tallyhouse.functions.money import or_zero
 from tallyhouse.functions.text import folded
 from tallyhouse.operators.cells import cell_names, fitted, per_layout
+from tallyhouse.operators.outcomes import NO_TEXT
+from tallyhouse.operators.statements import normalise_statements
 from tallyhouse.sources.banks import LAYOUTS
 from tallyhouse.sources.layouts import Layout
 
@@ -16,21 +19,11 @@ RECORD_IDS = ("file_id", "record_no", "household_id")
 
 _RECORDS_PER_PIECE = 1000
 
-# The names in an export's first record: trimmed, in lower case, with underscores for spaces.
-HEADER_NAMES = (
-    f"transform({csv_fields(first_csv_record('csv_text'))}, "
-    f"name -> replace({folded('name')}, ' ', '_'))"
-)
 
-_HEADER_STATUS = """
-    CASE
-        WHEN _found IS NULL THEN 'unreadable'
-        WHEN NOT array_contains(_found, _category) THEN 'no_category'
-        WHEN _found = _declared THEN 'ok'
-        WHEN slice(_found, 1, size(_declared)) = _declared THEN 'extra_columns'
-        ELSE 'mismatch'
-    END
-"""
+def header_names() -> Column:
+    """The names in an export's first record: trimmed, in lower case, with `_` for each space."""
+    header = csv_fields(first_csv_record("csv_text"))
+    return F.transform(header, lambda name: F.translate(folded(name), " ", "_"))
 
 
 def data_records(exports: DataFrame) -> DataFrame:
@@ -39,43 +32,52 @@ def data_records(exports: DataFrame) -> DataFrame:
     Splitting fields costs several times as much as moving a record, so the records of a long export
     are first spread over the tasks.
     """
-    return (
-        exports.selectExpr(
-            "* EXCEPT (csv_text)", f"posexplode({csv_records('csv_text')}) AS (record_no, _record)"
-        )
+    records = (
+        exports.select("*", F.posexplode(csv_records("csv_text")).alias("record_no", "_record"))
+        .drop("csv_text")
         .where("record_no > 0")
-        .repartition("file_id", F.expr(f"record_no DIV {_RECORDS_PER_PIECE}"))
-        .transform(extend_once, fields=csv_fields("_record"))
-        .drop("_record")
+        .repartition("file_id", F.floor(F.col("record_no") / _RECORDS_PER_PIECE))
     )
+    return with_columns_once(records, {"fields": csv_fields("_record")}).drop("_record")
 
 
 def raw_rows(exports: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """One raw statement row per record, with the fields taken by position as the layout's cells."""
-    declared = per_layout(layouts, lambda layout: len(layout.cells), "INT")
-    return project(
-        data_records(extend(exports, _width=declared)),
+    declared_width = per_layout(layouts, lambda layout: len(layout.cells), "INT")
+    return data_records(exports.withColumn("_width", declared_width)).select(
         *RECORD_IDS,
         "layout",
-        n_fields="size(fields)",
-        cells=fitted("fields", "coalesce(_width, size(fields))"),
+        F.size("fields").alias("n_fields"),
+        fitted("fields", F.coalesce("_width", F.size("fields"))).alias("cells"),
     )
 
 
+def normalise_exports(exports: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
+    """`normalise_statements` of all records, and a rejected row for each export without text."""
+    without_text = exports.where("csv_text IS NULL").select(
+        "file_id", "household_id", "layout", F.lit(NO_TEXT).alias("outcome")
+    )
+    records = normalise_statements(raw_rows(exports, layouts), layouts)
+    return records.unionByName(without_text, allowMissingColumns=True)
+
+
 def check_headers(exports: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """Compare each export's header with its layout. A bad file never stops the others."""
-    headers = extend(
-        exports,
-        _found=HEADER_NAMES,
-        _declared=cell_names(layouts),
-        _category=per_layout(layouts, lambda layout: layout.category_cell, "STRING"),
+    found, declared = F.col("_found"), cell_names(layouts)
+    category = per_layout(layouts, lambda layout: layout.category_cell, "STRING")
+    category_position = F.nullifzero(F.array_position(found, category)).cast("int")
+    status = (
+        F.when(found.isNull(), "unreadable")
+        .when(category_position.isNull(), "no_category")
+        .when(found == declared, "ok")
+        .when(F.slice(found, 1, F.size(declared)) == declared, "extra_columns")
+        .otherwise("mismatch")
     )
-    return project(
-        headers,
+    return exports.withColumn("_found", header_names()).select(
         "file_id",
         "household_id",
         "layout",
-        n_columns="coalesce(array_size(_found), 0)",
-        category_position="CAST(nullif(array_position(_found, _category), 0) AS INT)",
-        status=_HEADER_STATUS,
+        or_zero(F.array_size(found)).alias("n_columns"),
+        category_position.alias("category_position"),
+        status.alias("status"),
     )

@@ -8,20 +8,21 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import ColumnOrName, as_column
 from tallyhouse.functions.dates import parse_date
-from tallyhouse.functions.frames import extend, extend_once, project, union_all
-from tallyhouse.functions.money import or_zero, to_cents
-from tallyhouse.functions.sql import first_that_applies, literal, struct
+from tallyhouse.functions.frames import union_all, with_columns_once
+from tallyhouse.functions.money import or_zero, round_to_cents
 from tallyhouse.functions.text import is_unreadable, parse_flag, parse_number
 from tallyhouse.operators.outcomes import (
     BAD_AMOUNT,
     BAD_DATE,
     BOOKED,
     FILTERED,
-    IS_BOOKED,
-    IS_REJECTED,
+    has_outcome,
+    is_rejected,
 )
 
 DATE_PATTERN = "d/M/yyyy"
@@ -39,127 +40,91 @@ class HoldingSheet:
 
     Attributes:
         name: The input table.
-        since: If given, earlier and undated rows are left out.
+        needs_date: Whether undated rows are left out.
+        since: If given, earlier rows are left out.
         strict_cells: Cells that reject the row if they are unreadable.
     """
 
     name: str
+    needs_date: bool = True
     since: date | None = None
     strict_cells: tuple[str, ...] = ()
 
 
-SGD_FUNDS = HoldingSheet("sgd_holdings", since=date.min)
-USD_FUNDS = HoldingSheet("usd_holdings")
-SECURITIES = HoldingSheet("priced_holdings")
-LENDING = HoldingSheet("lending_holdings", date(2020, 1, 10), strict_cells=("principal_sgd",))
-DUAL_CURRENCY = HoldingSheet("dual_holdings", date(2021, 3, 12))
+SGD_FUNDS = HoldingSheet("sgd_holdings")
+USD_FUNDS = HoldingSheet("usd_holdings", needs_date=False)
+SECURITIES = HoldingSheet("priced_holdings", needs_date=False)
+LENDING = HoldingSheet("lending_holdings", since=date(2020, 1, 10), strict_cells=("principal_sgd",))
+DUAL_CURRENCY = HoldingSheet("dual_holdings", since=date(2021, 3, 12))
 HOLDING_SHEETS = (SGD_FUNDS, USD_FUNDS, SECURITIES, LENDING, DUAL_CURRENCY)
 
 
-def _assessed(raw: DataFrame, sheet: HoldingSheet) -> DataFrame:
-    outcomes = {is_unreadable("snapshot_date", "local_date"): BAD_DATE}
-    if sheet.since:
-        outcomes[f"local_date IS NULL OR local_date < {literal(sheet.since)}"] = FILTERED
-    for cell in sheet.strict_cells:
-        outcomes[is_unreadable(cell, parse_number(cell))] = BAD_AMOUNT
-    dated = extend_once(raw, local_date=parse_date("snapshot_date", DATE_PATTERN))
-    return extend(dated, outcome=first_that_applies(outcomes, otherwise=BOOKED))
-
-
-def _accepted(raw: DataFrame, sheet: HoldingSheet) -> DataFrame:
-    return _assessed(raw, sheet).where(IS_BOOKED)
-
-
-def _identity(sheet: HoldingSheet, name: str = "investment") -> list[str]:
-    """The leading columns of every staged snapshot."""
-    return [
-        f"{literal(sheet.name)} AS sheet",
-        "snapshot_id",
-        "household_id",
-        f"{name} AS investment_source",
-        "local_date",
-    ]
-
-
 def home_positions(raw: DataFrame, sheet: HoldingSheet = SGD_FUNDS) -> DataFrame:
     """Funds that are valued and were bought in SGD."""
-    return project(
-        _accepted(raw, sheet),
+    return _accepted(raw, sheet).select(
         *_identity(sheet),
-        local_currency_market="'SGD'",
-        local_market=parse_number("market_sgd"),
-        sgd_base=parse_number("base_sgd"),
-        is_redeemed=parse_flag("is_redeemed"),
+        F.lit("SGD").alias("local_currency_market"),
+        parse_number("market_sgd").alias("local_market"),
+        parse_number("base_sgd").alias("sgd_base"),
+        parse_flag("is_redeemed").alias("is_redeemed"),
     )
 
 
 def foreign_positions(raw: DataFrame, sheet: HoldingSheet = USD_FUNDS) -> DataFrame:
     """Funds that are valued in USD and were bought with SGD. Their sheet records no redemption."""
-    return project(
-        _accepted(raw, sheet),
+    return _accepted(raw, sheet).select(
         *_identity(sheet),
-        local_currency_market="'USD'",
-        local_market=parse_number("market_usd"),
-        usd_base=parse_number("base_usd"),
-        sgd_base=parse_number("base_sgd"),
-        is_redeemed="CAST(NULL AS BOOLEAN)",
+        F.lit("USD").alias("local_currency_market"),
+        parse_number("market_usd").alias("local_market"),
+        parse_number("base_usd").alias("usd_base"),
+        parse_number("base_sgd").alias("sgd_base"),
+        F.lit(None).cast("boolean").alias("is_redeemed"),
     )
 
 
 def priced_positions(raw: DataFrame, sheet: HoldingSheet = SECURITIES) -> DataFrame:
     """Listed securities, valued as unit price times quantity."""
-    value = f"{parse_number('market_unit_price_sgd')} * {parse_number('quantity')}"
-    return project(
-        extend(_accepted(raw, sheet), _value=value),
-        *_identity(sheet, name=f"{literal(DEPOSITORY_PREFIX)} || counter"),
-        local_currency_market="'SGD'",
-        local_market=to_cents("_value"),
-        sgd_base=parse_number("base_sgd"),
-        is_redeemed=parse_flag("is_redeemed"),
+    value = parse_number("market_unit_price_sgd") * parse_number("quantity")
+    valued = _accepted(raw, sheet).withColumn("_value", value)
+    return valued.select(
+        *_identity(sheet, name=F.concat(F.lit(DEPOSITORY_PREFIX), "counter")),
+        F.lit("SGD").alias("local_currency_market"),
+        round_to_cents("_value").alias("local_market"),
+        parse_number("base_sgd").alias("sgd_base"),
+        parse_flag("is_redeemed").alias("is_redeemed"),
     )
 
 
 def lending_positions(raw: DataFrame, sheet: HoldingSheet = LENDING) -> DataFrame:
     """Lending accounts, valued as cash plus money lent out plus interest due."""
-    parts = ("acc_balance_sgd", "outstanding_principle_sgd", "expected_returns_sgd")
-    return project(
-        _accepted(raw, sheet),
+    cash, lent_out, interest = (
+        or_zero(parse_number(cell))
+        for cell in ("acc_balance_sgd", "outstanding_principle_sgd", "expected_returns_sgd")
+    )
+    return _accepted(raw, sheet).select(
         *_identity(sheet),
-        local_currency_market="'SGD'",
-        local_market=" + ".join(or_zero(parse_number(cell)) for cell in parts),
-        sgd_base=parse_number("principal_sgd"),
-        is_redeemed=parse_flag("is_redeemed"),
+        F.lit("SGD").alias("local_currency_market"),
+        (cash + lent_out + interest).alias("local_market"),
+        parse_number("principal_sgd").alias("sgd_base"),
+        parse_flag("is_redeemed").alias("is_redeemed"),
     )
 
 
 def dual_currency_positions(
     raw: DataFrame, sheet_rates: DataFrame, sheet: HoldingSheet = DUAL_CURRENCY
 ) -> DataFrame:
-    """Split each snapshot into a leg per currency and share its pooled SGD cost between them.
-
-    A leg's share follows its own cost at that day's `sheet_rates` (see `mean_sheet_rates`). The
-    shares are worked out before the row is split, so no window or self-join is needed.
-    """
+    """Funds with a leg in each foreign currency, as one snapshot per leg."""
     codes = [currency.lower() for currency in FOREIGN_CURRENCIES]
     cells = ["base_sgd", *(f"{kind}_{code}" for kind in ("market", "base") for code in codes)]
-    weights = {code: f"({or_zero(f'base_{code}')} * sgd_per_{code})" for code in codes}
-    legs = (
-        struct(
-            [
-                f"{literal(own.upper())} AS local_currency_market",
-                f"market_{own} AS local_market",
-                *(f"{f'base_{own}' if code == own else '0D'} AS {code}_base" for code in codes),
-                f"try_divide(base_sgd * {weights[own]}, {' + '.join(weights.values())}) AS sgd_base",
-            ]
+    return (
+        _accepted(raw, sheet)
+        .withColumns({cell: parse_number(cell) for cell in cells})
+        .transform(_allocate_cost, sheet_rates, codes)
+        .select(
+            *_identity(sheet),
+            F.inline(F.array(*(_leg(code, codes) for code in codes))),
+            parse_flag("is_redeemed").alias("is_redeemed"),
         )
-        for own in codes
-    )
-    parsed = extend(_accepted(raw, sheet), **{cell: parse_number(cell) for cell in cells})
-    return project(
-        parsed.join(sheet_rates, "local_date", "left"),
-        *_identity(sheet),
-        f"inline(array({', '.join(legs)}))",
-        is_redeemed=parse_flag("is_redeemed"),
     )
 
 
@@ -168,13 +133,62 @@ def rejected_snapshots(raw_sheets: Mapping[HoldingSheet, DataFrame]) -> DataFram
     return union_all(_rejected(raw, sheet) for sheet, raw in raw_sheets.items())
 
 
+def _allocate_cost(snapshots: DataFrame, sheet_rates: DataFrame, codes: list[str]) -> DataFrame:
+    """Add each leg's `share_<currency>` of the pooled SGD cost.
+
+    It follows the leg's own cost at that day's `mean_sheet_rates`. The shares are worked out before
+    the row is split into legs, so no window or self-join is needed.
+    """
+    weights = {code: or_zero(f"base_{code}") * F.col(f"sgd_per_{code}") for code in codes}
+    pooled, whole = F.col("base_sgd"), sum(weights.values())
+    shares = {f"share_{code}": F.try_divide(pooled * weights[code], whole) for code in codes}
+    return snapshots.join(sheet_rates, "local_date", "left").withColumns(shares)
+
+
+def _leg(own: str, codes: list[str]) -> Column:
+    costs = {code: F.col(f"base_{code}") if code == own else F.lit(0.0) for code in codes}
+    return F.struct(
+        F.lit(own.upper()).alias("local_currency_market"),
+        F.col(f"market_{own}").alias("local_market"),
+        *(cost.alias(f"{code}_base") for code, cost in costs.items()),
+        F.col(f"share_{own}").alias("sgd_base"),
+    )
+
+
+def _identity(sheet: HoldingSheet, name: ColumnOrName = "investment") -> list[ColumnOrName]:
+    """The leading columns of every staged snapshot."""
+    return [
+        F.lit(sheet.name).alias("sheet"),
+        "snapshot_id",
+        "household_id",
+        as_column(name).alias("investment_source"),
+        "local_date",
+    ]
+
+
+def _assessed(raw: DataFrame, sheet: HoldingSheet) -> DataFrame:
+    outcome = F.when(is_unreadable("snapshot_date", "local_date"), BAD_DATE)
+    if sheet.needs_date:
+        outcome = outcome.when(F.isnull("local_date"), FILTERED)
+    if sheet.since:
+        outcome = outcome.when(F.col("local_date") < sheet.since, FILTERED)
+    for cell in sheet.strict_cells:
+        outcome = outcome.when(is_unreadable(cell, parse_number(cell)), BAD_AMOUNT)
+    dated = with_columns_once(raw, {"local_date": parse_date("snapshot_date", DATE_PATTERN)})
+    return dated.withColumn("outcome", outcome.otherwise(BOOKED))
+
+
+def _accepted(raw: DataFrame, sheet: HoldingSheet) -> DataFrame:
+    return _assessed(raw, sheet).where(has_outcome(BOOKED))
+
+
 def _rejected(raw: DataFrame, sheet: HoldingSheet) -> DataFrame:
-    cells = (f"{literal(name)}, {name}" for name, kind in raw.dtypes if kind == "string")
-    return project(
-        _assessed(raw, sheet).where(IS_REJECTED),
-        f"{literal(sheet.name)} AS sheet",
+    cells = [name for name, kind in raw.dtypes if kind == "string"]
+    rejected = _assessed(raw, sheet).where(is_rejected())
+    return rejected.select(
+        F.lit(sheet.name).alias("sheet"),
         "snapshot_id",
         "household_id",
-        cells=f"map({', '.join(cells)})",
-        reason="outcome",
+        F.map_from_arrays(F.lit(cells), F.array(*cells)).alias("cells"),
+        F.col("outcome").alias("reason"),
     )

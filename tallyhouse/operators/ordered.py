@@ -8,50 +8,54 @@ before it is handed on through a table with one row per slice.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.frames import extend, join_null_safe, project, summarise
-from tallyhouse.functions.sql import BEFORE, over, struct
+from tallyhouse.functions.columns import ColumnOrName
+from tallyhouse.functions.frames import join_null_safe
 from tallyhouse.settings import max_group_rows, shuffle_partitions
 from tallyhouse.sources.scratch import pinned
 
 
 @dataclass(frozen=True)
-class LookBack:
-    """An aggregate of the earlier rows of a group that can be put together from slices.
-
-    Attributes:
-        value: What each row contributes.
-        running: The window aggregate of `{value}`, taken in order.
-        of_slice: The same aggregate over an unordered slice, given each row's sort key `{place}`.
-        joined: A row's result, from that of the `{earlier}` slices and that of its `{own}`.
-    """
+class LastBefore:
+    """The latest non-null `value` among the earlier rows; null if there is none."""
 
-    value: str
-    running: str
-    of_slice: str
-    joined: str
+    value: ColumnOrName
 
+    def in_order(self, values: ColumnOrName) -> Column:
+        """The aggregate of rows, or of slices, that come in order."""
+        return F.last(values, ignorenulls=True)
 
-def last_before(value: str) -> LookBack:
-    """The latest non-null `value` among the earlier rows; null if there is none."""
-    return LookBack(
-        value,
-        running="last({value}) IGNORE NULLS",
-        of_slice="max_by({value}, {place}) FILTER (WHERE {value} IS NOT NULL)",
-        joined="coalesce({own}, {earlier})",
-    )
+    def of_slice(self, place: Column) -> Column:
+        """The aggregate of an unordered slice, given each row's sort key."""
+        return F.max_by(self.value, F.when(F.isnotnull(self.value), place))
 
+    def joined(self, earlier: Column, own: Column) -> Column:
+        """A row's result, from that of the earlier slices and that within its own."""
+        return F.coalesce(own, earlier)
 
-def sum_before(value: str) -> LookBack:
+
+@dataclass(frozen=True)
+class SumBefore:
     """The sum of `value` over the earlier rows; null if there is nothing to add."""
-    return LookBack(
-        value,
-        running="sum({value})",
-        of_slice="sum({value})",
-        joined="coalesce({earlier} + {own}, {earlier}, {own})",
-    )
+
+    value: ColumnOrName
+
+    def in_order(self, values: ColumnOrName) -> Column:
+        """The aggregate of rows, or of slices, that come in order."""
+        return F.sum(values)
+
+    def of_slice(self, _place: Column) -> Column:
+        """The aggregate of an unordered slice."""
+        return F.sum(self.value)
+
+    def joined(self, earlier: Column, own: Column) -> Column:
+        """A row's result, from that of the earlier slices and that within its own."""
+        return F.coalesce(earlier + own, earlier, own)
+
+
+LookBack = LastBefore | SumBefore
 
 
 def look_back(
@@ -60,11 +64,14 @@ def look_back(
     """Add `columns`, each computed from the rows that precede a row in its group.
 
     `order` is ascending with nulls first and must tell the rows of a group apart. A column may use
-    those named before it. Null is a key like any other.
+    those named before it. Null is a key like any other. The groups are counted at once, so `rows`
+    should be cheap to read twice.
     """
     large = _large_groups(rows, keys)
     if large is None:
         return _within_tasks(rows, keys, order, columns)
+    if not keys:
+        return _across_slices(rows, keys, order, columns)
     ordinary = _within_tasks(join_null_safe(rows, large, keys, "left_anti"), keys, order, columns)
     sliced = _across_slices(join_null_safe(rows, large, keys, "left_semi"), keys, order, columns)
     return ordinary.unionByName(sliced)
@@ -78,40 +85,47 @@ def _large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """
     spark = rows.sparkSession
     largest = (
-        summarise(rows, keys, _size="count(*)")
-        .where(f"_size > {max_group_rows(spark)}")
-        .orderBy(F.desc("_size"))
+        rows.groupBy(*keys)
+        .agg(F.count("*").alias("_group_rows"))
+        .where(F.col("_group_rows") > max_group_rows(spark))
+        .orderBy(F.desc("_group_rows"))
         .limit(shuffle_partitions(spark))
-        .drop("_size")
     )
     found = largest.toArrow()
     return F.broadcast(spark.createDataFrame(found, largest.schema)) if found.num_rows else None
 
 
+def _earlier_rows(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
 def _within_tasks(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, LookBack]
 ) -> DataFrame:
+    earlier = _earlier_rows(keys, order)
     for name, column in columns.items():
-        running = column.running.format(value=column.value)
-        rows = extend(rows, **{name: f"{running} {over(keys, order, BEFORE)}"})
+        rows = rows.withColumn(name, column.in_order(column.value).over(earlier))
     return rows
 
 
 def _across_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, LookBack]
 ) -> DataFrame:
+    """P range partitions cut P groups into fewer than 2P slices, whose table may be broadcast."""
     # Range boundaries are sampled, so the slices are stored before anything reads them twice.
     ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
-    rows = pinned(extend(ranged, _slice="spark_partition_id()"), "slices")
-    slice_keys = [*keys, "_slice"]
+    rows = pinned(ranged.withColumn("_slice", F.spark_partition_id()), "slices")
+    slice_keys, earlier_slices = [*keys, "_slice"], _earlier_rows(keys, ["_slice"])
     for name, column in columns.items():
-        summary = column.of_slice.format(value=column.value, place=struct(order))
-        earlier = f"{column.running.format(value='_summary')} {over(keys, ['_slice'], BEFORE)}"
-        handed_on = project(summarise(rows, slice_keys, _summary=summary), *slice_keys, _earlier=earlier)
+        handed_on = (
+            rows.groupBy(*slice_keys)
+            .agg(column.of_slice(F.struct(*order)).alias("_summary"))
+            .select(*slice_keys, column.in_order("_summary").over(earlier_slices).alias("_earlier"))
+        )
         rows = (
             join_null_safe(rows, F.broadcast(handed_on), slice_keys, "inner")
             .transform(_within_tasks, slice_keys, order, {name: column})
-            .transform(extend, **{name: column.joined.format(earlier="_earlier", own=name)})
+            .withColumn(name, column.joined(F.col("_earlier"), F.col(name)))
             .drop("_earlier")
         )
     return rows.drop("_slice")

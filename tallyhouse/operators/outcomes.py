@@ -1,10 +1,23 @@
-"""What becomes of a raw row, as SQL literals. Any but the first two is a reason for rejection."""
+"""What becomes of a raw row, as recorded in its `outcome` column."""
 
-BOOKED = "'booked'"
-FILTERED = "'filtered'"
-BAD_DATE = "'unreadable_date'"
-BAD_AMOUNT = "'unreadable_amount'"
-UNKNOWN_LAYOUT = "'unknown_layout'"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-IS_BOOKED = f"outcome = {BOOKED}"
-IS_REJECTED = f"outcome NOT IN ({BOOKED}, {FILTERED})"
+BOOKED = "booked"
+FILTERED = "filtered"
+
+# Reasons for rejecting a row.
+BAD_DATE = "unreadable_date"
+BAD_AMOUNT = "unreadable_amount"
+UNKNOWN_LAYOUT = "unknown_layout"
+NO_TEXT = "no_text"
+
+
+def has_outcome(outcome: str) -> Column:
+    """Whether this is what became of the row."""
+    return F.col("outcome") == outcome
+
+
+def is_rejected() -> Column:
+    """Whether the row should have been booked and could not be."""
+    return ~F.col("outcome").isin(BOOKED, FILTERED)

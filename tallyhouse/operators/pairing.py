@@ -18,7 +18,7 @@ _RESULT = pa.schema(
 
 
 class Tolerance(NamedTuple):
-    """An inflow arrives within `days` and differs from the outflow by at most one part in `parts`."""
+    """An inflow arrives within `days` and misses the outflow by at most one part in `parts`."""
 
     days: int = 3
     parts: int = 50
@@ -70,7 +70,8 @@ def _group_copies(legs: pa.Table) -> tuple[list[_Copies], dict[int, list[_Copies
         ids[tuple(likeness)].append(entry_id)
     outflows, inflows_by_day = [], defaultdict(list)
     for (is_outflow, cents, account, day), members in sorted(ids.items()):
-        (outflows if is_outflow else inflows_by_day[day]).append(_Copies(cents, account, day, members))
+        side = outflows if is_outflow else inflows_by_day[day]
+        side.append(_Copies(cents, account, day, members))
     return outflows, inflows_by_day
 
 

@@ -1,13 +1,14 @@
 """Valuing investment snapshots, and telling gains in price from gains in currency."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.frames import extend, project, summarise
-from tallyhouse.functions.money import or_zero, to_cents
-from tallyhouse.functions.sql import first_that_applies, literal, struct
+from tallyhouse.functions.columns import first_that_applies
+from tallyhouse.functions.money import or_zero, round_to_cents
 from tallyhouse.operators.holdings import FOREIGN_CURRENCIES
-from tallyhouse.operators.ordered import last_before, look_back
+from tallyhouse.operators.ordered import LastBefore, look_back
 from tallyhouse.operators.rates import with_rate
 
 # A position is one investment of one household in one currency. A missing name is a name too.
@@ -29,29 +30,25 @@ _GAINS = ("invm_gain_loss", "fx_gain_loss")
 _FOREIGN = tuple(currency.lower() for currency in FOREIGN_CURRENCIES)
 
 
-def _by_currency(**values: str) -> str:
-    """The value given for the position's currency; null for any other."""
-    return first_that_applies(
-        {f"local_currency_market = '{code.upper()}'": value for code, value in values.items()}
-    )
-
-
 def value_positions(snapshots: DataFrame, sgd_rates: DataFrame) -> DataFrame:
     """Turn market values and foreign costs into SGD at the rates of the snapshot's day."""
-    rate = {code: f"_{code}_rate" for code in _FOREIGN}
-    rates_by_day = summarise(
-        sgd_rates,
-        ["local_date"],
-        **{rate[code]: f"max(if(currency = '{code.upper()}', exchange_rate, NULL))" for code in rate},
+    currency, rate = F.col("currency"), F.col("exchange_rate")
+    rates_by_day = sgd_rates.groupBy("local_date").agg(
+        *(F.max(F.when(currency == code.upper(), rate)).alias(f"{code}_rate") for code in _FOREIGN)
     )
-    return snapshots.join(F.broadcast(rates_by_day), "local_date", "left").selectExpr(
+    foreign_rates = {code: F.col(f"{code}_rate") for code in _FOREIGN}
+    own_rate = _by_currency({"sgd": F.lit(1.0), **foreign_rates})
+    return snapshots.join(F.broadcast(rates_by_day), "local_date", "left").select(
         *_SNAPSHOT,
         "local_market",
-        "'SGD' AS sgd_currency_market",
+        F.lit("SGD").alias("sgd_currency_market"),
         *(f"{code}_base" for code in (*_FOREIGN, "sgd")),
-        f"try_divide(local_market, {_by_currency(sgd='1D', **rate)}) AS sgd_market",
-        *(f"try_divide({code}_base, {rate[code]}) AS {code}_base_in_sgd" for code in _FOREIGN),
-        "coalesce(is_redeemed, false) AS is_redeemed",
+        F.try_divide("local_market", own_rate).alias("sgd_market"),
+        *(
+            F.try_divide(f"{code}_base", foreign_rates[code]).alias(f"{code}_base_in_sgd")
+            for code in _FOREIGN
+        ),
+        F.coalesce("is_redeemed", F.lit(False)).alias("is_redeemed"),
     )
 
 
@@ -61,13 +58,15 @@ def attribute_gains(valued: DataFrame) -> DataFrame:
     The dividing line is the cost in the position's own currency at the snapshot day's rate.
     Missing amounts count as 0, and a redeemed snapshot has no gains.
     """
+    value, cost = or_zero("sgd_market"), or_zero("sgd_base")
     revalued_cost = _by_currency(
-        sgd=or_zero("sgd_base"), **{code: or_zero(f"{code}_base_in_sgd") for code in _FOREIGN}
+        {"sgd": cost, **{code: or_zero(f"{code}_base_in_sgd") for code in _FOREIGN}}
     )
-    return extend(
-        valued,
-        sgd_invm_gain_loss=f"if(is_redeemed, 0D, {or_zero('sgd_market')} - {revalued_cost})",
-        sgd_fx_gain_loss=f"if(is_redeemed, 0D, {revalued_cost} - {or_zero('sgd_base')})",
+    return valued.withColumns(
+        {
+            "sgd_invm_gain_loss": _unless_redeemed(value - revalued_cost),
+            "sgd_fx_gain_loss": _unless_redeemed(revalued_cost - cost),
+        }
     )
 
 
@@ -83,15 +82,11 @@ def restate_positions(valued: DataFrame, rates: DataFrame, currency: str) -> Dat
     reporting currency.
     """
     restated = {
-        f"{currency.lower()}_{measure}": to_cents(f"try_divide(sgd_{measure}, _rate)")
+        f"{currency.lower()}_{measure}": round_to_cents(F.try_divide(f"sgd_{measure}", "_rate"))
         for measure in ("market", *_GAINS)
     }
     rated = with_rate(valued, rates, currency, source="sgd_currency_market")
-    return project(rated, "* EXCEPT (_rate)", **restated)
-
-
-def _levels(currency: str) -> list[str]:
-    return ["local_market", *(f"{currency.lower()}_{measure}" for measure in ("market", *_GAINS))]
+    return rated.withColumns(restated).drop("_rate")
 
 
 def with_changes(valued: DataFrame, currency: str) -> DataFrame:
@@ -102,18 +97,31 @@ def with_changes(valued: DataFrame, currency: str) -> DataFrame:
     """
     changes = {}
     for level in _levels(currency):
-        change = to_cents(f"{or_zero(level)} - {or_zero(f'_previous.{level}')}")
-        is_gain = level.endswith(_GAINS)
-        changes[f"change_{level}"] = f"if(is_redeemed, 0D, {change})" if is_gain else change
-    previous = last_before(struct(_levels(currency)))
+        change = round_to_cents(or_zero(level) - or_zero(f"_previous.{level}"))
+        changes[f"change_{level}"] = _unless_redeemed(change) if level.endswith(_GAINS) else change
+    previous = LastBefore(F.struct(*_levels(currency)))
     paired = look_back(valued, POSITION, SNAPSHOT_ORDER, _previous=previous)
-    return project(paired, "* EXCEPT (_previous)", **changes)
+    return paired.withColumns(changes).drop("_previous")
 
 
 def position_movements(valued: DataFrame, currency: str) -> DataFrame:
     """One row of changes per snapshot. For a currency other than SGD, restate `valued` first."""
-    return with_changes(valued, currency).selectExpr(
+    return with_changes(valued, currency).select(
         *_SNAPSHOT,
-        f"{literal(currency)} AS {currency.lower()}_currency_market",
+        F.lit(currency).alias(f"{currency.lower()}_currency_market"),
         *(f"change_{level}" for level in _levels(currency)),
     )
+
+
+def _by_currency(values: Mapping[str, Column]) -> Column:
+    """The value given for the position's currency; null for any other."""
+    own = F.col("local_currency_market")
+    return first_that_applies((own == code.upper(), value) for code, value in values.items())
+
+
+def _unless_redeemed(gain: Column) -> Column:
+    return F.when(F.col("is_redeemed"), 0.0).otherwise(gain)
+
+
+def _levels(currency: str) -> list[str]:
+    return ["local_market", *(f"{currency.lower()}_{measure}" for measure in ("market", *_GAINS))]

@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import parse_date
-from tallyhouse.functions.frames import extend, extend_once, project, summarise
-from tallyhouse.functions.sql import literal, literals
+from tallyhouse.functions.frames import with_columns_once
 from tallyhouse.functions.text import is_unreadable, parse_number
 from tallyhouse.operators.cells import fitted
-from tallyhouse.operators.outcomes import BAD_AMOUNT, BAD_DATE, BOOKED, IS_BOOKED, IS_REJECTED
+from tallyhouse.operators.outcomes import BAD_AMOUNT, BAD_DATE, BOOKED, has_outcome, is_rejected
 from tallyhouse.settings import Period
 
 # Below two header lines and to the right of the workings stand the date and then these rates.
@@ -21,8 +21,8 @@ DATE_PATTERN = "d/M/yyyy"
 
 def sheet_range(sheet: DataFrame, header_lines: int, first_column: int, width: int) -> DataFrame:
     """Cut a block of `width` columns, counted from 1, out of a sheet (`line_no`, `cells`)."""
-    block = fitted(f"slice(cells, {first_column}, {width})", width)
-    return project(sheet.where(f"line_no > {header_lines}"), "line_no", cells=block)
+    block = fitted(F.slice("cells", first_column, width), width)
+    return sheet.where(F.col("line_no") > header_lines).select("line_no", block.alias("cells"))
 
 
 def parse_rate_lines(sheet: DataFrame) -> DataFrame:
@@ -30,41 +30,40 @@ def parse_rate_lines(sheet: DataFrame) -> DataFrame:
 
     One unreadable cell rejects the whole line.
     """
-    rate_cells = f"slice(cells, 2, {len(SHEET_CURRENCIES)})"
-    parsed = extend_once(
+    date_cell, rate_cells = F.get("cells", 0), F.slice("cells", 2, len(SHEET_CURRENCIES))
+    parsed = with_columns_once(
         sheet_range(sheet, HEADER_LINES, DATE_COLUMN, 1 + len(SHEET_CURRENCIES)),
-        local_date=parse_date("cells[0]", DATE_PATTERN),
-        rates=f"transform({rate_cells}, cell -> {parse_number('cell')})",
+        {
+            "local_date": parse_date(date_cell, DATE_PATTERN),
+            "rates": F.transform(rate_cells, parse_number),
+        },
     )
-    outcome = f"""
-        CASE
-            WHEN {is_unreadable("cells[0]", "local_date")} THEN {BAD_DATE}
-            WHEN size(array_compact(rates)) < size(array_compact({rate_cells})) THEN {BAD_AMOUNT}
-            ELSE {BOOKED}
-        END
-    """
-    return extend(parsed, outcome=outcome)
+    outcome = (
+        F.when(is_unreadable(date_cell, "local_date"), BAD_DATE)
+        .when(F.array_contains(F.zip_with(rate_cells, "rates", is_unreadable), True), BAD_AMOUNT)
+        .otherwise(BOOKED)
+    )
+    return parsed.withColumn("outcome", outcome)
 
 
 def rejected_rate_lines(lines: DataFrame) -> DataFrame:
     """The lines that could not be read, with their cells and the `reason`."""
-    return project(lines.where(IS_REJECTED), "line_no", "cells", reason="outcome")
+    return lines.where(is_rejected()).selectExpr("line_no", "cells", "outcome AS reason")
 
 
 def unpivot_rates(lines: DataFrame, period: Period) -> DataFrame:
     """One row per line and currency, in units per SGD. The last day also serves the as-of date."""
-    by_currency = f"map_from_arrays(array({literals(SHEET_CURRENCIES)}), rates)"
-    closing_days = f"array({literals([period.last_day, period.as_of])})"
-    days = f"if(local_date = {literal(period.last_day)}, {closing_days}, array(local_date))"
+    by_currency, day = F.map_from_arrays(F.lit([*SHEET_CURRENCIES]), "rates"), F.col("local_date")
+    days = F.when(day == period.last_day, F.array(day, F.lit(period.as_of))).otherwise(F.array(day))
     return (
-        lines.where(IS_BOOKED)
-        .selectExpr("line_no", "local_date", f"explode({by_currency}) AS (currency, sgd_per_unit)")
+        lines.where(has_outcome(BOOKED))
+        .select("line_no", "local_date", F.explode(by_currency).alias("currency", "sgd_per_unit"))
         .where("sgd_per_unit != 0")
-        .selectExpr(
+        .select(
             "line_no",
-            f"explode({days}) AS local_date",
-            "1L AS sgd",
-            "try_divide(1D, sgd_per_unit) AS exchange_rate",
+            F.explode(days).alias("local_date"),
+            F.lit(1).cast("bigint").alias("sgd"),
+            F.try_divide(F.lit(1.0), "sgd_per_unit").alias("exchange_rate"),
             "currency",
         )
     )
@@ -72,8 +71,8 @@ def unpivot_rates(lines: DataFrame, period: Period) -> DataFrame:
 
 def mean_sheet_rates(lines: DataFrame, currencies: Sequence[str]) -> DataFrame:
     """One row per date with the mean `sgd_per_<currency>`, so that a join can't multiply rows."""
-    means = {
-        f"sgd_per_{code.lower()}": f"avg(rates[{SHEET_CURRENCIES.index(code)}])"
+    means = (
+        F.avg(F.get("rates", SHEET_CURRENCIES.index(code))).alias(f"sgd_per_{code.lower()}")
         for code in currencies
-    }
-    return summarise(lines.where(IS_BOOKED), ["local_date"], **means)
+    )
+    return lines.where(has_outcome(BOOKED)).groupBy("local_date").agg(*means)

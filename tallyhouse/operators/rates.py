@@ -7,19 +7,19 @@ the feed, which is why it may be broadcast.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.frames import extend, project, summarise, union_all
-from tallyhouse.functions.sql import literal, literals, over
+from tallyhouse.functions.frames import union_all
 from tallyhouse.operators.dimensions import days_between
 from tallyhouse.settings import FEED_CURRENCY, QUOTED_CURRENCIES, Period
 
 _EURO_QUOTES = ("per_euro", "reporting_per_euro")
 
 
-def _series(frame: str = "") -> str:
-    return over(["reporting_currency", "currency"], ["local_date"], frame)
+def rate_series() -> WindowSpec:
+    """The days of one currency against one reporting currency, in order."""
+    return Window.partitionBy("reporting_currency", "currency").orderBy("local_date")
 
 
 def average_daily_quotes(quotes: DataFrame, period: Period, quoted: Sequence[str]) -> DataFrame:
@@ -28,21 +28,19 @@ def average_daily_quotes(quotes: DataFrame, period: Period, quoted: Sequence[str
     Quotes of the as-of date itself are ignored, because that day is not over.
     """
     in_period = quotes.withColumnRenamed("quote_date", "local_date").where(
-        f"local_date BETWEEN {literal(period.start)} AND {literal(period.last_day)}"
+        F.col("local_date").between(period.start, period.last_day)
     )
     every_day = days_between(quotes.sparkSession, period.start, period.as_of)
-    means = (f"{code}, avg(if(target_currency = {code}, amount, NULL))" for code in map(literal, quoted))
-    return summarise(
-        union_all([in_period, every_day]),
-        ["local_date"],
-        quotes=f"map({literal(FEED_CURRENCY)}, 1D, {', '.join(means)})",
-    )
+    target, amount = F.col("target_currency"), F.col("amount")
+    means = F.array(F.lit(1.0), *(F.avg(F.when(target == code, amount)) for code in quoted))
+    by_currency = F.map_from_arrays(F.lit([FEED_CURRENCY, *quoted]), means)
+    return union_all([in_period, every_day]).groupBy("local_date").agg(by_currency.alias("quotes"))
 
 
 def densify_rates(daily_quotes: DataFrame, reporting_currencies: Sequence[str]) -> DataFrame:
     """One row per day, reporting currency and other currency, with the euro quotes of both."""
     return (
-        extend(daily_quotes, reporting_currency=f"explode(array({literals(reporting_currencies)}))")
+        daily_quotes.withColumn("reporting_currency", F.explode(F.lit(list(reporting_currencies))))
         .selectExpr(
             "reporting_currency",
             "local_date",
@@ -55,22 +53,27 @@ def densify_rates(daily_quotes: DataFrame, reporting_currencies: Sequence[str])
 
 def fill_rates_from_next(dense: DataFrame, days: int) -> DataFrame:
     """Fill a missing quote with the nearest of the next `days` days: a weekend takes Monday's."""
-    ahead = _series(f"CURRENT ROW AND {days} FOLLOWING")
-    return extend(dense, **{name: f"first({name}) IGNORE NULLS {ahead}" for name in _EURO_QUOTES})
+    ahead = rate_series().rowsBetween(Window.currentRow, days)
+    return dense.withColumns(
+        {name: F.first(name, ignorenulls=True).over(ahead) for name in _EURO_QUOTES}
+    )
 
 
 def roll_rates_to_as_of(dense: DataFrame, period: Period) -> DataFrame:
     """Give the as-of date the quotes of the day before, even if those are missing."""
-    is_as_of = f"local_date = {literal(period.as_of)}"
-    return extend(
-        dense, **{name: f"if({is_as_of}, lag({name}) {_series()}, {name})" for name in _EURO_QUOTES}
+    is_as_of, series = F.col("local_date") == period.as_of, rate_series()
+    return dense.withColumns(
+        {
+            name: F.when(is_as_of, F.lag(name).over(series)).otherwise(F.col(name))
+            for name in _EURO_QUOTES
+        }
     )
 
 
 def cross_rates(dense: DataFrame) -> DataFrame:
     """Rebase euro quotes to the reporting currency."""
-    rate = "try_divide(per_euro, reporting_per_euro)"
-    return project(dense, "reporting_currency", "local_date", "currency", exchange_rate=rate)
+    rate = F.try_divide("per_euro", "reporting_per_euro")
+    return dense.select("reporting_currency", "local_date", "currency", rate.alias("exchange_rate"))
 
 
 def fill_rates_from_previous(rates: DataFrame, days: int) -> DataFrame:
@@ -78,9 +81,10 @@ def fill_rates_from_previous(rates: DataFrame, days: int) -> DataFrame:
 
     A cross rate needs two quotes and so has more gaps. Rates against the euro are left as they are.
     """
-    earlier = f"last(exchange_rate) IGNORE NULLS {_series(f'{days} PRECEDING AND CURRENT ROW')}"
-    is_crossed = f"reporting_currency != {literal(FEED_CURRENCY)}"
-    return extend(rates, exchange_rate=f"if({is_crossed}, {earlier}, exchange_rate)")
+    rate, back = F.col("exchange_rate"), rate_series().rowsBetween(-days, Window.currentRow)
+    is_crossed = F.col("reporting_currency") != FEED_CURRENCY
+    filled = F.when(is_crossed, F.last(rate, ignorenulls=True).over(back)).otherwise(rate)
+    return rates.withColumn("exchange_rate", filled)
 
 
 def rates_by_reporting_currency(
@@ -106,9 +110,9 @@ def rates_by_reporting_currency(
 
 def daily_rates(quotes: DataFrame, period: Period, currency: str) -> DataFrame:
     """The rate table of one reporting currency, whose own column holds the unit, 1."""
-    return rates_by_reporting_currency(quotes, period, [currency]).selectExpr(
-        "local_date", f"1L AS {currency.lower()}", "exchange_rate", "currency"
-    )
+    unit = F.lit(1).cast("bigint").alias(currency.lower())
+    rates = rates_by_reporting_currency(quotes, period, [currency])
+    return rates.select("local_date", unit, "exchange_rate", "currency")
 
 
 def with_rate(
@@ -119,10 +123,7 @@ def with_rate(
     `rates` is that currency's `daily_rates`. The divisor is 1 within the same currency, on any
     date. It may be null or zero, so divide with `try_divide`.
     """
-    lookup = project(rates, _rate_date="local_date", _rate_currency="currency", _rate="exchange_rate")
-    matches = F.expr(f"local_date = _rate_date AND {source} = _rate_currency")
-    return project(
-        rows.join(F.broadcast(lookup), matches, "left"),
-        "* EXCEPT (_rate_date, _rate_currency, _rate)",
-        _rate=f"if({source} = {literal(currency)}, 1D, _rate)",
-    )
+    lookup = rates.selectExpr("local_date", f"currency AS {source}", "exchange_rate AS _rate")
+    rate = F.when(F.col(source) == currency, 1.0).otherwise(F.col("_rate"))
+    joined = rows.join(F.broadcast(lookup), ["local_date", source], "left")
+    return joined.select(*rows.columns, rate.alias("_rate"))

@@ -6,11 +6,13 @@ functions serve batches and streams.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.frames import extend, extend_once, project, summarise
+from tallyhouse.functions import amounts
+from tallyhouse.functions.columns import all_of, first_that_applies
+from tallyhouse.functions.frames import with_columns_once
 from tallyhouse.functions.money import without_negative_zero
-from tallyhouse.functions.sql import first_that_applies, literal
 from tallyhouse.functions.text import ascii_upper, is_unreadable, parse_number, trimmed
 from tallyhouse.operators.cells import normalise_dates, per_layout
 from tallyhouse.operators.outcomes import (
@@ -18,15 +20,17 @@ from tallyhouse.operators.outcomes import (
     BAD_DATE,
     BOOKED,
     FILTERED,
-    IS_BOOKED,
-    IS_REJECTED,
     UNKNOWN_LAYOUT,
+    has_outcome,
+    is_rejected,
 )
 from tallyhouse.sources.banks import LAYOUTS
 from tallyhouse.sources.layouts import Layout, Sign
 
 ROW_IDS = ("row_id", "household_id")
 
+_ENTRY = ("bank_source", "local_date", "local_currency", "local_amount", "category", "description")
+
 _RULE_TYPE = """STRUCT<
     bank_source: STRING, currency: STRING, currency_at: INT, required_at: INT, category_at: INT,
     description_at: ARRAY<INT>, trim_description: BOOLEAN, sign: STRING, amount_at: INT,
@@ -34,41 +38,66 @@ _RULE_TYPE = """STRUCT<
     decimal_mark: STRING, group_mark: STRING, strict: BOOLEAN
 >"""
 
-# +1 or -1, by which the amount cell is multiplied; null if the row names no direction.
-_AMOUNT_FACTOR = f"""
-    CASE _rule.sign
-        WHEN '{Sign.BY_DIRECTION}' THEN
-            CASE {ascii_upper("get(cells, _rule.direction_at)")}
-                WHEN 'IN' THEN 1D WHEN 'OUT' THEN -1D
-            END
-        WHEN '{Sign.BY_SUFFIX}' THEN
-            CASE substr(get(cells, _rule.amount_at), -3) WHEN ' CR' THEN 1D WHEN ' DR' THEN -1D END
-        ELSE if(_rule.charges_positive, -1D, 1D)
-    END
-"""
 
-_SIGNED_AMOUNT = f"""
-    _factor * CASE _rule.sign
-        WHEN '{Sign.BY_COLUMN}' THEN
-            coalesce(_amount, 0D) + coalesce(if(_rule.debit_signed, _debit, -_debit), 0D)
-        ELSE _amount
-    END
-"""
+def normalise_statements(rows: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
+    """Read raw rows (`layout`, `cells`) by their layouts, dropping none.
 
-# Filters come first, so a row that doesn't belong in the ledger is never rejected.
-_OUTCOME = f"""
-    CASE
-        WHEN _rule IS NULL THEN {UNKNOWN_LAYOUT}
-        WHEN _rule.required_at IS NOT NULL AND get(cells, _rule.required_at) IS NULL THEN {FILTERED}
-        WHEN _rule.currency_at IS NOT NULL
-            AND _rule.currency != {ascii_upper("coalesce(get(cells, _rule.currency_at), '')")}
-            THEN {FILTERED}
-        WHEN {is_unreadable("date_text", "local_date")} THEN {BAD_DATE}
-        WHEN _rule.strict AND {is_unreadable("_amount_text", "_amount")} THEN {BAD_AMOUNT}
-        WHEN _rule.strict AND {is_unreadable("_debit_text", "_debit")} THEN {BAD_AMOUNT}
-        ELSE {BOOKED}
-    END
-"""
+    Adds `bank_source`, `local_date`, `local_currency`, `local_amount`, `category` and
+    `description`, the row's `outcome`, and the card that it is `mirrored_to`, if any.
+    """
+    return (
+        normalise_dates(rows, layouts)
+        .withColumn("_rule", per_layout(layouts, _rule_of, _RULE_TYPE))
+        .transform(_parse_amounts)
+        .withColumns({"category": _cell("category"), "description": _description(layouts)})
+        .select(
+            *rows.columns,
+            "_rule.bank_source",
+            "local_date",
+            F.coalesce("_rule.currency", _cell("currency")).alias("local_currency"),
+            _signed_amount().alias("local_amount"),
+            "category",
+            "description",
+            _outcome().alias("outcome"),
+            _mirrored_to(layouts).alias("mirrored_to"),
+        )
+    )
+
+
+def booked_entries(normalised: DataFrame, ids: Sequence[str] = ROW_IDS) -> DataFrame:
+    """The ledger entries that the statements show themselves, led by the columns `ids`."""
+    return normalised.where(has_outcome(BOOKED)).select(*ids, *_ENTRY)
+
+
+def mirror_transfers(normalised: DataFrame, ids: Sequence[str] = ROW_IDS) -> DataFrame:
+    """The card repayments that follow from transfers out of the cards' funding accounts."""
+    return booked_entries(_mirrored(normalised.where("mirrored_to IS NOT NULL"), F.lit(True)), ids)
+
+
+def ledger_entries(normalised: DataFrame, ids: Sequence[str] = ROW_IDS) -> DataFrame:
+    """Booked entries and mirrored repayments together, from a single pass over the rows."""
+    sides = F.expr("explode(if(mirrored_to IS NULL, array(false), array(false, true)))")
+    return booked_entries(_mirrored(normalised.withColumn("_mirror", sides), F.col("_mirror")), ids)
+
+
+def rejected_rows(normalised: DataFrame, ids: Sequence[str] = ROW_IDS) -> DataFrame:
+    """The rows that could not be booked, with their cells and the `reason`."""
+    return normalised.where(is_rejected()).selectExpr(*ids, "layout", "cells", "outcome AS reason")
+
+
+def load_audit(normalised: DataFrame) -> DataFrame:
+    """Count what became of the raw rows of each household and layout."""
+    booked = has_outcome(BOOKED)
+    return normalised.groupBy("household_id", "layout").agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(has_outcome(FILTERED)).alias("n_filtered"),
+        F.count_if(has_outcome(BAD_DATE)).alias("n_bad_date"),
+        F.count_if(has_outcome(BAD_AMOUNT)).alias("n_bad_amount"),
+        F.count_if(booked).alias("n_booked"),
+        F.count_if(booked & F.isnull("local_date")).alias("n_null_date"),
+        F.count_if(booked & F.isnull("local_amount")).alias("n_null_amount"),
+        F.count_if(booked & F.isnotnull("mirrored_to")).alias("n_mirrored"),
+    )
 
 
 def _rule_of(layout: Layout) -> dict:
@@ -94,123 +123,92 @@ def _rule_of(layout: Layout) -> dict:
     }
 
 
-def _number_text(position: str) -> str:
-    """The part of an amount cell that should be a number, with a decimal point and no grouping."""
-    text = f"get(cells, {position})"
-    return f"""
-        CASE
-            WHEN _rule.sign != '{Sign.BY_SUFFIX}' THEN
-                replace(replace({text}, _rule.group_mark), _rule.decimal_mark, '.')
-            WHEN _factor IS NOT NULL THEN regexp_replace({text}, '[^0-9.]', '')
-        END
-    """
-
-
-def _normalise_amounts(rows: DataFrame) -> DataFrame:
-    """Parse the amount cells into `_amount` and `_debit`, keeping their text and the `_factor`."""
-    texts = extend(
-        extend(rows, _factor=_AMOUNT_FACTOR),
-        _amount_text=_number_text("_rule.amount_at"),
-        _debit_text=_number_text("_rule.debit_at"),
-    )
-    return extend_once(
-        texts, _amount=parse_number("_amount_text"), _debit=parse_number("_debit_text")
-    )
-
-
-def _description(layouts: Sequence[Layout]) -> str:
-    """A lone cell as it is; several joined by spaces, where a null cell keeps its space."""
-    most = max(len(layout.description_cells) for layout in layouts)
-    cells = [f"get(cells, get(_rule.description_at, {index}))" for index in range(most)]
-    joined = f"array_join(slice(array({', '.join(cells)}), 1, size(_rule.description_at)), ' ', '')"
-    text = f"if(size(_rule.description_at) = 1, {cells[0]}, {joined})"
-    return f"if(_rule.trim_description, {trimmed(text)}, {text})"
+def _cell(role: str) -> Column:
+    """The cell that plays this role in the row's layout, if any does."""
+    return F.get("cells", f"_rule.{role}_at")
 
 
-def _mirrored_to(layouts: Sequence[Layout]) -> str:
-    """The card on which a row is booked a second time, or null."""
-    cards = {}
-    for layout in layouts:
-        if mirror := layout.mirror:
-            conditions = [
-                f"layout = {literal(layout.name)}",
-                f"category = {literal(mirror.category)}",
-                *(f"contains(description, {literal(text)})" for text in mirror.mentions),
-            ]
-            cards[" AND ".join(conditions)] = literal(mirror.bank_source)
-    return first_that_applies(cards, otherwise="CAST(NULL AS STRING)")
+def _is_signed(sign: Sign) -> Column:
+    return F.col("_rule.sign") == sign.value
 
 
-def normalise_statements(rows: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """Read raw rows (`layout`, `cells`) by their layouts, dropping none.
+def _parse_amounts(rows: DataFrame) -> DataFrame:
+    """Parse the amount cells into `_amount` and `_debit`, keeping their text and the `_sign`.
 
-    Adds `bank_source`, `local_date`, `local_currency`, `local_amount`, `category` and
-    `description`, the row's `outcome`, and the card that it is `mirrored_to`, if any.
+    The sign is 1 or -1, or null if the row should name a direction and doesn't.
     """
-    parsed = (
-        normalise_dates(rows, layouts)
-        .transform(extend, _rule=per_layout(layouts, _rule_of, _RULE_TYPE))
-        .transform(_normalise_amounts)
-        .transform(extend, category="get(cells, _rule.category_at)", description=_description(layouts))
+    has_suffix = _is_signed(Sign.BY_SUFFIX)
+    sign = (
+        F.when(has_suffix, amounts.suffix_sign(_cell("amount")))
+        .when(_is_signed(Sign.BY_DIRECTION), amounts.direction_sign(_cell("direction")))
+        .when(F.col("_rule.charges_positive"), -1.0)
+        .otherwise(1.0)
     )
-    return project(
-        parsed,
-        *rows.columns,
-        "_rule.bank_source",
-        "local_date",
-        local_currency="coalesce(_rule.currency, get(cells, _rule.currency_at))",
-        local_amount=without_negative_zero(_SIGNED_AMOUNT),
-        category="category",
-        description="description",
-        outcome=_OUTCOME,
-        mirrored_to=_mirrored_to(layouts),
+    marks = F.col("_rule.decimal_mark"), F.col("_rule.group_mark")
+    amount_text = F.when(~has_suffix, amounts.with_decimal_point(_cell("amount"), *marks)).when(
+        F.isnotnull("_sign"), amounts.digits_and_dots(_cell("amount"))
     )
-
-
-def _entries(normalised: DataFrame, ids: Sequence[str], is_mirror: str) -> DataFrame:
-    return normalised.where(IS_BOOKED).selectExpr(
-        *ids,
-        f"if({is_mirror}, mirrored_to, bank_source) AS bank_source",
-        "local_date",
-        "local_currency",
-        f"if({is_mirror}, 0D - local_amount, local_amount) AS local_amount",
-        "category",
-        "description",
+    debit_text = amounts.with_decimal_point(_cell("debit"), *marks)
+    texts = rows.withColumn("_sign", sign).withColumns(
+        {"_amount_text": amount_text, "_debit_text": debit_text}
+    )
+    return with_columns_once(
+        texts, {"_amount": parse_number("_amount_text"), "_debit": parse_number("_debit_text")}
     )
 
 
-def booked_entries(normalised: DataFrame, ids: Sequence[str] = ROW_IDS) -> DataFrame:
-    """The ledger entries that the statements show themselves, led by the columns `ids`."""
-    return _entries(normalised, ids, is_mirror="false")
-
-
-def mirror_transfers(normalised: DataFrame, ids: Sequence[str] = ROW_IDS) -> DataFrame:
-    """The card repayments that follow from transfers out of the cards' funding accounts."""
-    return _entries(normalised.where("mirrored_to IS NOT NULL"), ids, is_mirror="true")
-
-
-def ledger_entries(normalised: DataFrame, ids: Sequence[str] = ROW_IDS) -> DataFrame:
-    """Booked entries and mirrored repayments together, from a single pass over the rows."""
-    sides = "explode(if(mirrored_to IS NULL, array(false), array(false, true)))"
-    return _entries(extend(normalised, _mirror=sides), ids, is_mirror="_mirror")
+def _signed_amount() -> Column:
+    amount = F.col("_amount")
+    netted = amounts.net_debit_credit(amount, F.col("_debit"), F.col("_rule.debit_signed"))
+    unsigned = F.when(_is_signed(Sign.BY_COLUMN), netted).otherwise(amount)
+    return without_negative_zero(F.col("_sign") * unsigned)
 
 
-def rejected_rows(normalised: DataFrame, ids: Sequence[str] = ROW_IDS) -> DataFrame:
-    """The rows that could not be booked, with their cells and the `reason`."""
-    return project(normalised.where(IS_REJECTED), *ids, "layout", "cells", reason="outcome")
+def _description(layouts: Sequence[Layout]) -> Column:
+    """A lone cell as it is; several joined by spaces, where a null cell keeps its space."""
+    most = max(len(layout.description_cells) for layout in layouts)
+    parts = [F.get("cells", F.get("_rule.description_at", index)) for index in range(most)]
+    n_parts = F.size("_rule.description_at")
+    joined = F.array_join(F.slice(F.array(*parts), 1, n_parts), " ", "")
+    text = F.when(n_parts == 1, parts[0]).otherwise(joined)
+    return F.when(F.col("_rule.trim_description"), trimmed(text)).otherwise(text)
+
+
+def _outcome() -> Column:
+    """Filters come first, so a row that doesn't belong in the ledger is never rejected."""
+    is_unprocessed = F.isnotnull("_rule.required_at") & F.isnull(_cell("required"))
+    currency = ascii_upper(F.coalesce(_cell("currency"), F.lit("")))
+    is_other_wallet = F.isnotnull("_rule.currency_at") & (F.col("_rule.currency") != currency)
+    has_junk = is_unreadable("_amount_text", "_amount") | is_unreadable("_debit_text", "_debit")
+    return (
+        F.when(F.isnull("_rule"), UNKNOWN_LAYOUT)
+        .when(is_unprocessed | is_other_wallet, FILTERED)
+        .when(is_unreadable("date_text", "local_date"), BAD_DATE)
+        .when(F.col("_rule.strict") & has_junk, BAD_AMOUNT)
+        .otherwise(BOOKED)
+    )
 
 
-def load_audit(normalised: DataFrame) -> DataFrame:
-    """Count what became of the raw rows of each household and layout."""
-    return summarise(
-        normalised,
-        ["household_id", "layout"],
-        n_rows="count(*)",
-        n_filtered=f"count_if(outcome = {FILTERED})",
-        n_bad_date=f"count_if(outcome = {BAD_DATE})",
-        n_bad_amount=f"count_if(outcome = {BAD_AMOUNT})",
-        n_booked=f"count_if({IS_BOOKED})",
-        n_null_date=f"count_if({IS_BOOKED} AND local_date IS NULL)",
-        n_null_amount=f"count_if({IS_BOOKED} AND local_amount IS NULL)",
-        n_mirrored=f"count_if({IS_BOOKED} AND mirrored_to IS NOT NULL)",
+def _mirrored_to(layouts: Sequence[Layout]) -> Column:
+    """The card on which a row is booked a second time, or null."""
+    cards = []
+    for layout in layouts:
+        if mirror := layout.mirror:
+            conditions = [
+                F.col("layout") == layout.name,
+                F.col("category") == mirror.category,
+                *(F.col("description").contains(text) for text in mirror.mentions),
+            ]
+            cards.append((all_of(conditions), mirror.bank_source))
+    return first_that_applies(cards) if cards else F.lit(None).cast("string")
+
+
+def _mirrored(normalised: DataFrame, is_mirror: Column) -> DataFrame:
+    """Move the rows for which `is_mirror` holds to their card, with the opposite amount."""
+    amount = F.col("local_amount")
+    return normalised.withColumns(
+        {
+            "bank_source": F.when(is_mirror, F.col("mirrored_to")).otherwise(F.col("bank_source")),
+            "local_amount": F.when(is_mirror, without_negative_zero(-amount)).otherwise(amount),
+        }
     )

@@ -10,11 +10,11 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.frames import extend, project, summarise
+from tallyhouse.functions.columns import ColumnOrName
 from tallyhouse.functions.money import money_sum
-from tallyhouse.functions.sql import SO_FAR, literal, over, struct
 from tallyhouse.settings import Period, shuffle_partitions
 
 
@@ -48,66 +48,53 @@ class ReportingDates:
             return (self.last.year - self.first.year) * 12 + self.last.month - self.first.month + 1
         return (self.last - self.first).days + 1
 
-    def step_of(self, day: str) -> str:
+    def step_of(self, day: str) -> Column:
         """The first step at which an event of `day` counts; `count` if it is undated or later."""
         if self.monthly:
-            offset = f"(year({day}) - {self.first.year}) * 12 + month({day}) - {self.first.month}"
+            offset = (F.year(day) - self.first.year) * 12 + F.month(day) - self.first.month
         else:
-            offset = f"datediff({day}, {literal(self.first)})"
-        return f"if({day} <= {literal(self.last)}, greatest({offset}, 0), {self.count})"
+            offset = F.datediff(day, F.lit(self.first))
+        return F.when(F.col(day) <= self.last, F.greatest(offset, F.lit(0))).otherwise(self.count)
 
-    def date_of(self, step: str) -> str:
+    def date_of(self, step: str) -> Column:
         """The date of a step."""
         if self.monthly:
-            return f"last_day(add_months({literal(self.first)}, {step}))"
-        return f"date_add({literal(self.first)}, {step})"
-
-
-def _with_next_step(steps: DataFrame, keys: Sequence[str], dates: ReportingDates) -> DataFrame:
-    """Add `_stop`, the step at which the key's next row takes over.
-
-    Keys are spread by range. That keeps a household's keys together, so that sums over them
-    collapse within the task and stored files can be skipped by household, and yet it splits a large
-    household. The number of partitions is fixed: sized by their few input rows they would be
-    merged, and then a few tasks would produce all the dates.
-    """
-    spread = steps.repartitionByRange(shuffle_partitions(steps.sparkSession), *keys)
-    return extend(spread, _stop=f"lead(_step, 1, {dates.count}) {over(keys, ['_step'])}")
-
-
-def _repeat_until_stop(stretches: DataFrame, start: str) -> DataFrame:
-    return extend(stretches, _at=f"explode(if({start} < _stop, sequence({start}, _stop - 1), NULL))")
+            return F.last_day(F.add_months(F.lit(self.first), step))
+        return F.date_add(F.lit(self.first), step)
 
 
 def running_totals(
     events: DataFrame,
     keys: Sequence[str],
-    amounts: Mapping[str, str],
+    amounts: Mapping[str, ColumnOrName],
     dates: ReportingDates,
     since: str | None = None,
 ) -> DataFrame:
     """For every key and reporting date, the unrounded sums of the events up to that `local_date`.
 
-    `amounts` maps each result column to the column that it sums. Events before the first date
+    `amounts` maps each result column to the amount that it sums. Events before the first date
     make up the opening balance; undated and later ones only make their key appear. A sum is null
     until there is something to add. `since` may name a key that holds the first date wanted.
     """
-    flows = summarise(
-        events,
-        [*keys, f"{dates.step_of('local_date')} AS _step"],
-        **{name: money_sum(source) for name, source in amounts.items()},
+    flows = events.groupBy(*keys, dates.step_of("local_date").alias("_step")).agg(
+        *(money_sum(amount).alias(name) for name, amount in amounts.items())
     )
-    stretches = extend(
-        _with_next_step(flows, keys, dates),
-        _start=f"if(row_number() {over(keys, ['_step'])} = 1, 0, _step)",
-        **{name: money_sum(name, over(keys, ["_step"], SO_FAR)) for name in amounts},
+    in_order = Window.partitionBy(*keys).orderBy("_step")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    # A key's first row also stands for the dates before it, on which its sums are still null.
+    start = F.when(F.row_number().over(in_order) == 1, 0).otherwise(F.col("_step"))
+    stretches = _with_next_step(flows, keys, dates).withColumns(
+        {
+            "_start": F.greatest(start, dates.step_of(since)) if since else start,
+            **{name: money_sum(name, so_far) for name in amounts},
+        }
     )
-    start = f"greatest(_start, {dates.step_of(since)})" if since else "_start"
-    return project(
-        _repeat_until_stop(stretches, start),
+    has_begun = F.col("_at") >= F.col("_step")
+    return _repeat_until_stop(stretches, F.col("_start")).select(
         *keys,
-        local_date=dates.date_of("_at"),
-        **{name: f"if(_at >= _step, {name}, NULL)" for name in amounts},
+        dates.date_of("_at").alias("local_date"),
+        *(F.when(has_begun, F.col(name)).alias(name) for name in amounts),
     )
 
 
@@ -119,10 +106,28 @@ def latest_on_each_date(
     dates: ReportingDates,
 ) -> DataFrame:
     """For every key and `reporting_date`, the `values` of its last event up to then, if any."""
-    latest = summarise(
-        events.where(f"local_date <= {literal(dates.last)}"),
-        [*keys, f"{dates.step_of('local_date')} AS _step"],
-        _latest=f"max_by({struct(values)}, {struct(order)})",
+    latest = (
+        events.where(F.col("local_date") <= dates.last)
+        .groupBy(*keys, dates.step_of("local_date").alias("_step"))
+        .agg(F.max_by(F.struct(*values), F.struct(*order)).alias("_latest"))
     )
-    repeated = _repeat_until_stop(_with_next_step(latest, keys, dates), "_step")
-    return project(repeated, *keys, "_latest.*", reporting_date=dates.date_of("_at"))
+    repeated = _repeat_until_stop(_with_next_step(latest, keys, dates), F.col("_step"))
+    return repeated.select(*keys, "_latest.*", dates.date_of("_at").alias("reporting_date"))
+
+
+def _with_next_step(steps: DataFrame, keys: Sequence[str], dates: ReportingDates) -> DataFrame:
+    """Add `_stop`, the step at which the key's next row takes over.
+
+    Keys are spread by range. That keeps a household's keys together, so that sums over them
+    collapse within the task and stored files can be skipped by household, and yet it splits a large
+    household. The number of partitions is fixed: sized by their few input rows they would be
+    merged, and then a few tasks would produce all the dates.
+    """
+    in_order = Window.partitionBy(*keys).orderBy("_step")
+    spread = steps.repartitionByRange(shuffle_partitions(steps.sparkSession), *keys)
+    return spread.withColumn("_stop", F.lead("_step", 1, dates.count).over(in_order))
+
+
+def _repeat_until_stop(stretches: DataFrame, start: Column) -> DataFrame:
+    stop = F.col("_stop")
+    return stretches.withColumn("_at", F.explode(F.when(start < stop, F.sequence(start, stop - 1))))

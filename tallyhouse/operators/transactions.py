@@ -3,30 +3,28 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.frames import project, union_all
-from tallyhouse.functions.sql import literal
+from tallyhouse.functions.frames import union_all
 from tallyhouse.operators.dimensions import HIERARCHY
 from tallyhouse.operators.rates import with_rate
 
+# A ledger has some of these, depending on where its entries come from.
+_IDS = ("entry_id", "row_id", "file_id", "record_no", "household_id")
 _BOOKING = ("bank_source", "local_date", "local_currency", "local_amount")
 _LABELS = ("category", *HIERARCHY, "description")
 
 
-def _ids(entries: DataFrame) -> list[str]:
-    return [name for name in entries.columns if name.endswith("_id")]
-
-
 def translate_transactions(ledger: DataFrame, rates: DataFrame, currency: str) -> DataFrame:
     """Add `<currency>_amount` at the entry's own day's rate, and that rate per local unit.
 
     Nothing is rounded. Both are null where there is no usable rate; no entry is dropped.
     """
-    return with_rate(ledger, rates, currency).selectExpr(
-        "* EXCEPT (_rate)",
-        "try_divide(1D, _rate) AS exchange_rate",
-        f"try_divide(local_amount, _rate) AS {currency.lower()}_amount",
-    )
+    translated = {
+        "exchange_rate": F.try_divide(F.lit(1.0), "_rate"),
+        f"{currency.lower()}_amount": F.try_divide("local_amount", "_rate"),
+    }
+    return with_rate(ledger, rates, currency).withColumns(translated).drop("_rate")
 
 
 def translate_into_each(ledger: DataFrame, rates: Mapping[str, DataFrame]) -> DataFrame:
@@ -46,27 +44,30 @@ def enrich_categories(entries: DataFrame, categories: DataFrame) -> DataFrame:
 
 def transaction_mart(translated: DataFrame, categories: DataFrame, currency: str) -> DataFrame:
     """Translated entries with their hierarchy, in the published column order."""
-    prefix = currency.lower()
-    return enrich_categories(translated, categories).selectExpr(
+    code = currency.lower()
+    return enrich_categories(translated, categories).select(
         *_ids(translated),
         *_BOOKING,
-        f"{literal(currency)} AS {prefix}_currency",
+        F.lit(currency).alias(f"{code}_currency"),
         *_LABELS,
         "exchange_rate",
-        f"{prefix}_amount",
+        f"{code}_amount",
     )
 
 
 def stack_reporting_currencies(marts: Mapping[str, DataFrame]) -> DataFrame:
     """Every transaction once per reporting currency. Always filter or group by that currency."""
     return union_all(
-        project(
-            mart,
+        mart.select(
             *_ids(mart),
             *_BOOKING,
             *_LABELS,
-            translated_currency=literal(currency),
-            translated_amount=f"{currency.lower()}_amount",
+            F.lit(currency).alias("translated_currency"),
+            F.col(f"{currency.lower()}_amount").alias("translated_amount"),
         )
         for currency, mart in marts.items()
     )
+
+
+def _ids(entries: DataFrame) -> list[str]:
+    return [name for name in entries.columns if name in _IDS]

@@ -8,73 +8,75 @@ affect each other. What is still too large is thinned out by distributed passes,
 pairs that are each other's best choice: no earlier pair can take a leg from those.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.frames import extend, lookup_table, project, summarise, union_all
-from tallyhouse.functions.money import in_cents
-from tallyhouse.functions.sql import over
-from tallyhouse.operators.ordered import last_before, look_back, sum_before
+from tallyhouse.functions.frames import lookup_table, union_all
+from tallyhouse.functions.money import from_whole_cents, whole_cents
+from tallyhouse.operators.ordered import LastBefore, SumBefore, look_back
 from tallyhouse.operators.pairing import Tolerance, pair_block
 from tallyhouse.session import ship_package
 from tallyhouse.settings import max_group_rows, shuffle_partitions
 from tallyhouse.sources.scratch import pinned
 
+DEFAULT_TOLERANCE = Tolerance()
+
 _PAIRS = "out_entry_id BIGINT, in_entry_id BIGINT, days_apart INT, gap_cents BIGINT"
 
 # Legs that agree in all of these are copies: only their ids decide which is paired first.
 _COPIES = ["household_id", "is_outflow", "day", "cents", "account"]
+_BLOCK = ["household_id", "band", "spell"]
 
-# A pass that settles less than this share of the legs has run into a long chain of ties.
+# A pass that settles less than this share of the legs has run into a long chain of ties. Each pair
+# of such a chain depends on the one before, so larger blocks, up to a limit, are left to a task.
 _MIN_PROGRESS = 0.1
+_MAX_STRETCH = 16
 
 
-def match_transfers(transactions: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
+def match_transfers(transactions: DataFrame, tolerance: Tolerance = DEFAULT_TOLERANCE) -> DataFrame:
     """One row per outgoing transfer, with the inflow that it is paired with, if any."""
-    cents = f"CAST({in_cents('sgd_amount')} AS BIGINT)"
-    legs = project(
-        transactions.where(f"category3 = 'Transfer' AND local_date IS NOT NULL AND {cents} != 0"),
+    transfers = transactions.where("category3 = 'Transfer' AND local_date IS NOT NULL").select(
         "entry_id",
         "household_id",
-        is_outflow="sgd_amount < 0",
-        day="unix_date(local_date)",
-        cents=f"abs({cents})",
-        account="bank_source",
+        (F.col("sgd_amount") < 0).alias("is_outflow"),
+        F.unix_date("local_date").alias("day"),
+        F.abs(whole_cents("sgd_amount")).cast("bigint").alias("cents"),
+        F.col("bank_source").alias("account"),
     )
-    legs = pinned(legs, "transfer-legs")
-    outflows = project(
-        legs.where("is_outflow"),
-        "entry_id AS out_entry_id",
+    legs = pinned(transfers.where("cents > 0"), "transfer-legs")
+    outflows = legs.where("is_outflow").select(
+        F.col("entry_id").alias("out_entry_id"),
         "household_id",
-        local_date="date_from_unix_date(day)",
-        sgd_amount="-cents / 100D",
+        F.date_from_unix_date("day").alias("local_date"),
+        (-from_whole_cents("cents")).alias("sgd_amount"),
     )
-    return outflows.join(_pairs(legs, tolerance), "out_entry_id", "left")
+    return outflows.join(union_all(_pairs(legs, tolerance)), "out_entry_id", "left")
 
 
-def _pairs(legs: DataFrame, tolerance: Tolerance) -> DataFrame:
-    budget = max_group_rows(legs.sparkSession)
-    sizes = summarise(legs, ["household_id"], _legs="count(*)")
-    crowded = lookup_table(sizes.where(f"_legs > {budget}"))
+def _pairs(legs: DataFrame, tolerance: Tolerance) -> Iterator[DataFrame]:
+    """All pairs: first those of ordinary households, then those of crowded ones, pass by pass."""
+    budget = usual_budget = max_group_rows(legs.sparkSession)
+    crowded = lookup_table(legs.groupBy("household_id").count().where(F.col("count") > budget))
+    ordinary = legs.join(crowded, "household_id", "left_anti")
+    yield _pair_in_tasks(ordinary, ["household_id"], tolerance)
     if crowded.isEmpty():
-        return _pair_in_tasks(legs, ["household_id"], tolerance)
+        return
 
-    found = [_pair_in_tasks(legs.join(crowded, "household_id", "left_anti"), ["household_id"], tolerance)]
     pending = pinned(legs.join(crowded, "household_id", "left_semi"), "transfer-legs")
     while True:
         blocked = pinned(_with_blocks(pending, tolerance), "transfer-blocks")
-        fitting = blocked.where(f"_block_legs <= {budget}")
-        found.append(_pair_in_tasks(fitting, ["household_id", "_band", "_spell"], tolerance))
-        oversized = blocked.where(f"_block_legs > {budget}").select(*legs.columns)
+        fits = F.col("block_legs") <= budget
+        yield _pair_in_tasks(blocked.where(fits), _BLOCK, tolerance)
+        oversized = blocked.where(~fits).select(*legs.columns)
         if not (before := oversized.count()):
-            return union_all(found)
+            return
         pairs, pending = _accept_mutual_choices(oversized, tolerance)
-        found.append(pairs)
+        yield pairs
         if pending.count() > before * (1 - _MIN_PROGRESS):
-            # Each pair of such a chain depends on the one before, so only a task can walk it.
-            budget *= 2
+            budget = min(2 * budget, _MAX_STRETCH * usual_budget)
 
 
 def _pair_in_tasks(legs: DataFrame, block: Sequence[str], tolerance: Tolerance) -> DataFrame:
@@ -86,106 +88,116 @@ def _pair_in_tasks(legs: DataFrame, block: Sequence[str], tolerance: Tolerance)
 
 
 def _with_blocks(legs: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """Add each leg's `_band` of amounts, its `_spell` of days, and that block's number of legs.
+    """Add each leg's `band` of amounts, its `spell` of days, and that block's number of legs.
 
     Amounts are graded so that partners are at most one grade apart. A grade without legs, or more
     days without legs than a transfer may take, then separates two blocks.
     """
-
-    def runs(occupied: DataFrame, within: list[str], place: str, reach: int, name: str) -> DataFrame:
-        in_order = over(within, [place])
-        starts = extend(occupied, _starts=f"{place} - lag({place}) {in_order} > {reach}")
-        return extend(starts, **{name: f"count_if(_starts) {in_order}"}).drop("_starts")
-
-    graded = extend(legs, _grade=f"floor(ln(cents) * {tolerance.parts - 1})")
-    grid = ["household_id", "_grade", "day"]
+    graded = legs.withColumn("grade", F.floor(F.ln("cents") * (tolerance.parts - 1)))
+    grid = ["household_id", "grade", "day"]
     blocks = (
-        summarise(graded, grid, _legs="count(*)")
-        .transform(runs, ["household_id"], "_grade", 1, "_band")
-        .transform(runs, ["household_id", "_band"], "day", tolerance.days, "_spell")
-        .transform(extend, _block_legs=f"sum(_legs) {over(['household_id', '_band', '_spell'])}")
+        graded.groupBy(*grid)
+        .count()
+        .transform(_number_runs, "band", ["household_id"], "grade", reach=1)
+        .transform(_number_runs, "spell", ["household_id", "band"], "day", reach=tolerance.days)
+        .withColumn("block_legs", F.sum("count").over(Window.partitionBy(*_BLOCK)))
     )
     return graded.join(lookup_table(blocks), grid)
 
 
+def _number_runs(rows: DataFrame, name: str, keys: list[str], place: str, reach: int) -> DataFrame:
+    """Number the runs of rows in which each `place` is within `reach` of the one before."""
+    in_order = Window.partitionBy(*keys).orderBy(place)
+    starts = rows.withColumn("_starts", F.col(place) - F.lag(place).over(in_order) > reach)
+    return starts.withColumn(name, F.count_if("_starts").over(in_order)).drop("_starts")
+
+
 def _accept_mutual_choices(legs: DataFrame, tolerance: Tolerance) -> tuple[DataFrame, DataFrame]:
     """The pairs that are certain now, and the legs that may still find a partner after them."""
-    copies = pinned(summarise(legs, _COPIES, first_id="min(entry_id)"), "transfer-copies")
+    copies = legs.groupBy(*_COPIES).agg(F.min("entry_id").alias("first_id"))
+    copies = pinned(copies, "transfer-copies")
     choices = pinned(_best_choices(copies, tolerance), "transfer-choices")
-    pair = ["_out_first", "_in_first"]
-    mutual = extend(choices, _sides=f"count(*) {over(pair)}").where("_sides = 2")
+    pair = ["out_first_id", "in_first_id"]
+    sides = F.count("*").over(Window.partitionBy(*pair))
+    mutual = choices.withColumn("sides", sides).where("sides = 2")
 
     # The copies behind the first two follow them in order of id, until a rival's id comes between.
     certain = legs.join(_with_first_rival(mutual, copies), _COPIES).where(
-        "_rival_id IS NULL OR entry_id < _rival_id"
+        "rival_id IS NULL OR entry_id < rival_id"
     )
-    ranked = look_back(certain, [*pair, "is_outflow"], ["entry_id"], _rank=sum_before("1"))
-    pairs = summarise(
-        ranked,
-        [*pair, "_rank", "days_apart", "gap_cents"],
-        out_entry_id="max(if(is_outflow, entry_id, NULL))",
-        in_entry_id="max(if(is_outflow, NULL, entry_id))",
+    pairs = (
+        look_back(certain, [*pair, "is_outflow"], ["entry_id"], turn=SumBefore(F.lit(1)))
+        .groupBy(*pair, "turn", "days_apart", "gap_cents")
+        .agg(
+            F.expr("max(entry_id) FILTER (WHERE is_outflow) AS out_entry_id"),
+            F.expr("max(entry_id) FILTER (WHERE NOT is_outflow) AS in_entry_id"),
+        )
     )
-    pairs = pinned(pairs.drop(*pair, "_rank").dropna(), "transfer-pairs")
-    taken = project(pairs, entry_id="explode(array(out_entry_id, in_entry_id))")
+    pairs = pinned(pairs.drop(*pair, "turn").dropna(), "transfer-pairs")
+    taken = pairs.select(F.explode(F.array("out_entry_id", "in_entry_id")).alias("entry_id"))
     hopeful = legs.join(choices, _COPIES, "left_semi").join(taken, "entry_id", "left_anti")
     return pairs, pinned(hopeful, "transfer-legs")
 
 
 def _best_choices(copies: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """For each group of copies that has a candidate, its best one.
+    """For each group of copies that has a candidate, its best one: the `partner`."""
+    outflow_cents = F.expr("if(is_outflow, cents, partner.cents)")
+    preference = F.struct("gap_cents", "days_apart", "partner.first_id")
+    return (
+        _nearest_offers(copies, tolerance)
+        .withColumn("gap_cents", F.abs(F.col("cents") - F.col("partner.cents")))
+        .where(F.col("gap_cents") <= outflow_cents / tolerance.parts)
+        .groupBy(*_COPIES, "first_id")
+        .agg(F.min_by(F.struct("gap_cents", "days_apart", "partner"), preference).alias("best"))
+        .selectExpr(
+            *_COPIES,
+            "best.*",
+            "if(is_outflow, first_id, best.partner.first_id) AS out_first_id",
+            "if(is_outflow, best.partner.first_id, first_id) AS in_first_id",
+        )
+    )
+
 
-    A group is put among the opposite legs of each day that it can reach, once with the amounts
-    rising and once falling. Its candidate there is the nearest leg before it in another account.
+def _nearest_offers(copies: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """For each group of copies and day within reach, the next smaller and next larger `partner`.
+
+    A group offers itself on its own day, where `days_apart` is -1, and is put among the opposite
+    offers of each day that it can reach, once with the amounts rising and once falling. Its partner
+    there is the nearest offer before it that comes from another account.
     """
     placed = (
         copies.repartition(shuffle_partitions(copies.sparkSession), *_COPIES)
-        .transform(extend, days_apart=f"explode(sequence(-1, {tolerance.days}))")
-        .transform(extend, _way="explode(array(-1, 1))")
-        .transform(
-            extend,
-            _offer="if(days_apart < 0, struct(account, cents, first_id), NULL)",
-            _among_outflows="is_outflow = (days_apart < 0)",
-            _on_day="day + greatest(days_apart, 0) * if(is_outflow, 1, -1)",
-            _place="struct(_way * cents, days_apart, ~first_id)",
+        .withColumn("days_apart", F.explode(F.sequence(F.lit(-1), F.lit(tolerance.days))))
+        .withColumn("way", F.explode(F.lit([-1, 1])))
+        .selectExpr(
+            "*",
+            "if(days_apart < 0, struct(account, cents, first_id), NULL) AS offer",
+            "is_outflow = (days_apart < 0) AS among_outflows",
+            "day + greatest(days_apart, 0) * if(is_outflow, 1, -1) AS on_day",
+            "struct(way * cents, days_apart, ~first_id) AS place",
         )
     )
     neighbours = look_back(
         placed,
-        ["household_id", "_among_outflows", "_on_day", "_way"],
-        ["_place"],
-        _nearest=last_before("_offer"),
-        _nearest_other=last_before("if(_offer.account != _nearest.account, _nearest, NULL)"),
-    )
-    candidates = (
-        neighbours.where("days_apart >= 0")
-        .transform(extend, _partner="if(_nearest.account = account, _nearest_other, _nearest)")
-        .transform(extend, gap_cents="abs(cents - _partner.cents)")
-        .where(f"gap_cents <= if(is_outflow, cents, _partner.cents) DIV {tolerance.parts}")
-    )
-    best = summarise(
-        candidates,
-        [*_COPIES, "first_id"],
-        _best="min(struct(gap_cents, days_apart, _partner.first_id AS _partner_id, _partner))",
-    )
-    return project(
-        best,
-        *_COPIES,
-        "_best.*",
-        _out_first="if(is_outflow, first_id, _best._partner_id)",
-        _in_first="if(is_outflow, _best._partner_id, first_id)",
+        ["household_id", "among_outflows", "on_day", "way"],
+        ["place"],
+        nearest=LastBefore("offer"),
+        nearest_elsewhere=LastBefore(F.expr("if(offer.account != nearest.account, nearest, NULL)")),
     )
+    partner = F.expr("if(nearest.account = account, nearest_elsewhere, nearest)")
+    return neighbours.where("days_apart >= 0").withColumn("partner", partner)
 
 
 def _with_first_rival(mutual: DataFrame, copies: DataFrame) -> DataFrame:
-    """Add `_rival_id`: the lowest id among other legs that are just as close to the partner."""
+    """Add `rival_id`: the lowest id among other legs that are just as close to the partner."""
     place = ["household_id", "is_outflow", "day"]
-    rivals = project(copies, *place, _as_close="cents", _account="account", _id="first_id")
-    competes = "_account != _partner.account AND (_account != account OR _as_close != cents)"
-    return summarise(
-        extend(mutual, _as_close="explode(array(cents, 2 * _partner.cents - cents))").join(
-            rivals, [*place, "_as_close"]
-        ),
-        mutual.columns,
-        _rival_id=f"min(_id) FILTER (WHERE {competes})",
+    others = copies.selectExpr(*place, "cents AS as_close", "struct(account, first_id) AS other")
+    competes = F.expr(
+        "other.account != partner.account AND (other.account != account OR as_close != cents)"
+    )
+    return (
+        mutual.withColumn("as_close", F.expr("explode(array(cents, 2 * partner.cents - cents))"))
+        .join(others, [*place, "as_close"])
+        .groupBy(*mutual.columns)
+        .agg(F.min(F.when(competes, F.col("other.first_id"))).alias("rival_id"))
     )

@@ -4,15 +4,18 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.frames import named
+from tallyhouse.functions.frames import numbered_in_order
 from tallyhouse.operators import edits, exports, holdings, statements
-from tallyhouse.operators.cells import of_layouts
+from tallyhouse.operators.cells import has_layout
 from tallyhouse.plans.warehouse import DataQualityError, Warehouse
 from tallyhouse.quality.suite import checks_matching
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.backups import restore_sheets
+from tallyhouse.sources.inputs import HOLDING_CELLS
 from tallyhouse.sources.layouts import Layout
+from tallyhouse.sources.scratch import pinned
 from tallyhouse.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -27,7 +30,7 @@ def sheets_table(warehouse: Warehouse) -> Table:
 
 def exported_rows_table(warehouse: Warehouse) -> Table:
     """The raw rows that were read from CSV exports."""
-    return warehouse.side_table("raw/exported_rows", "The records of CSV statement exports, as text.")
+    return warehouse.side_table("raw/exported_rows", "The records of CSV exports, as text.")
 
 
 def build_ledger(warehouse: Warehouse, strict: bool = False) -> DataFrame:
@@ -45,19 +48,17 @@ def build_ledger(warehouse: Warehouse, strict: bool = False) -> DataFrame:
 
 def stage_statements(warehouse: Warehouse, layouts: Sequence[Layout]) -> DataFrame:
     """Quarantine the unreadable rows of some layouts and return a view of their booked entries."""
-    rows = of_layouts(warehouse["statement_rows"], layouts)
+    rows = warehouse["statement_rows"].where(has_layout(layouts))
     normalised = statements.normalise_statements(rows, layouts)
-    names = "_".join(layout.name for layout in layouts)
-    quarantine = warehouse.side_table(f"quarantine/rejected_{names}", "Rows that could not be booked.")
+    quarantine = _quarantine(warehouse, "_".join(layout.name for layout in layouts))
     quarantine.replace(statements.rejected_rows(normalised))
     return statements.booked_entries(normalised)
 
 
 def quarantine_snapshots(warehouse: Warehouse, *sheets: holdings.HoldingSheet) -> None:
     """Set aside the unreadable rows of some sheets of investment snapshots."""
-    names = "_".join(sheet.name for sheet in sheets)
-    quarantine = warehouse.side_table(f"quarantine/rejected_{names}", "Unreadable snapshots.")
-    quarantine.replace(holdings.rejected_snapshots({sheet: warehouse[sheet.name] for sheet in sheets}))
+    rejected = holdings.rejected_snapshots({sheet: warehouse[sheet.name] for sheet in sheets})
+    _quarantine(warehouse, "_".join(sheet.name for sheet in sheets)).replace(rejected)
 
 
 def load_categories(warehouse: Warehouse) -> DataFrame:
@@ -78,8 +79,8 @@ def publish_transactions(warehouse: Warehouse, currency: str) -> tuple[DataFrame
     They are counted while the mart is written.
     """
     name, seen = f"{currency.lower()}_transactions", Observation()
-    counter = named(untranslated=f"count_if({currency.lower()}_amount IS NULL)")
-    mart = warehouse.table(name).replace(warehouse[name].observe(seen, *counter))
+    counter = F.count_if(F.isnull(f"{currency.lower()}_amount")).alias("untranslated")
+    mart = warehouse.table(name).replace(warehouse[name].observe(seen, counter))
     if untranslated := seen.get["untranslated"]:
         log.warning("%d transactions have no amount in %s.", untranslated, currency)
     return mart, untranslated
@@ -99,6 +100,46 @@ def ingest_exports(warehouse: Warehouse) -> DataFrame:
     return table.read()
 
 
+def book_exports(warehouse: Warehouse) -> DataFrame:
+    """Ingest the exports, and replace the ledger of all that are stored and its quarantine."""
+    normalised = statements.normalise_statements(ingest_exports(warehouse))
+    ledger = warehouse.side_table("facts/exported_ledger", "The transactions of all CSV exports.")
+    quarantine = _quarantine(warehouse, "records")
+    entries, _ = side_by_side(
+        warehouse.spark,
+        [
+            lambda: ledger.replace(statements.ledger_entries(normalised, exports.RECORD_IDS)),
+            lambda: quarantine.replace(statements.rejected_rows(normalised, exports.RECORD_IDS)),
+        ],
+    )
+    return entries
+
+
+def sheets_from_exports(warehouse: Warehouse) -> DataFrame:
+    """Ingest the exports, and store all their records as a new version of the statement sheets.
+
+    Each record gets a `row_id`, so that it can be booked, corrected and categorised like any row.
+    """
+    rows = numbered_in_order(ingest_exports(warehouse), "row_id", ["file_id", "record_no"])
+    return sheets_table(warehouse).replace(rows.drop("n_fields"))
+
+
+def holdings_from_exports(files: DataFrame) -> dict[str, DataFrame]:
+    """The input tables of snapshots, from CSV exports whose `layout` is the name of their table."""
+    records = exports.data_records(files.where(F.col("layout").isin(*HOLDING_CELLS)))
+    records = numbered_in_order(records, "snapshot_id", ["file_id", "record_no"])
+    stored = pinned(records, "snapshots")
+    return {
+        table: stored.where(F.col("layout") == table).select(
+            "snapshot_id",
+            "household_id",
+            *(F.get("fields", position).alias(name) for position, name in enumerate(cells)),
+            "loaded_at",
+        )
+        for table, cells in HOLDING_CELLS.items()
+    }
+
+
 def restore_backup(warehouse: Warehouse, folder: str, stamp: str) -> DataFrame:
     """Store the statement rows, with those of a backup put back, as a new version of the sheets."""
     restored = restore_sheets(warehouse.spark, folder, stamp)
@@ -112,7 +153,7 @@ def merge_cell_edits(warehouse: Warehouse) -> DataFrame:
     Edits that name an unknown row or cell go to a quarantine.
     """
     rows, corrections = warehouse["statement_rows"], warehouse["cell_edits"]
-    quarantine = warehouse.side_table("quarantine/rejected_edits", "Edits of unknown rows or cells.")
+    quarantine = _quarantine(warehouse, "edits")
     merged, _ = side_by_side(
         warehouse.spark,
         [
@@ -121,3 +162,7 @@ def merge_cell_edits(warehouse: Warehouse) -> DataFrame:
         ],
     )
     return merged
+
+
+def _quarantine(warehouse: Warehouse, name: str) -> Table:
+    return warehouse.side_table(f"quarantine/rejected_{name}", "Rows that were set aside, and why.")

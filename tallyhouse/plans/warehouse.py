@@ -1,12 +1,12 @@
 """Building the warehouse's tables from a folder of inputs."""
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
+import threading
+from collections import ChainMap
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from tallyhouse.plans.glossary import COLUMN_DESCRIPTIONS
@@ -14,7 +14,7 @@ from tallyhouse.plans.models import Layer, all_models
 from tallyhouse.quality.suite import CHECKS, Check, CheckResult, check_table
 from tallyhouse.session import side_by_side
 from tallyhouse.settings import Period
-from tallyhouse.sources.inputs import Inputs
+from tallyhouse.sources.inputs import SCHEMAS, Inputs
 from tallyhouse.sources.scratch import pinned
 from tallyhouse.sources.tables import Table
 
@@ -56,73 +56,99 @@ class Warehouse:
         self._given: dict[str, DataFrame] = {}
         self._frames: dict[str, DataFrame] = {}
         self._on_disk: set[str] = set()
+        # Tables are written side by side, and what they share is planned only once.
+        self._locks = {name: threading.RLock() for name in (*SCHEMAS, *self.models)}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._frames:
-            if model := self.models.get(name):
-                inputs = (self.stored(x) if x in model.rereads else self[x] for x in model.inputs)
-                self._frames[name] = model.build(*inputs)
-            else:
-                self._frames[name] = self.inputs.read(name)
-        return self._frames[name]
+        with self._locks[name]:
+            if name not in self._frames:
+                self._frames[name] = self._plan(name)
+            return self._frames[name]
 
     def __setitem__(self, name: str, frame: DataFrame) -> None:
+        if name not in self._locks:
+            raise ValueError(f"{name!r} is neither an input table nor a model.")
         self._given[name] = frame
         self._forget_plans()
 
     def stored(self, name: str) -> DataFrame:
         """A model's rows from disk: its published table, or else a copy in the working storage."""
-        if name not in self._on_disk:
-            self._keep(name, pinned(self[name], name))
-        return self[name]
+        with self._locks[name]:
+            if name not in self._on_disk:
+                self._keep(name, pinned(self[name], name))
+            return self[name]
 
     def table(self, name: str) -> Table:
         """The stored table of a model."""
         model = self.models[name]
-        return Table(self.spark, f"{self.folder}/{model.layer}/{name}", model.description, model.columns)
+        path = f"{self.folder}/{model.layer}/{name}"
+        return Table(self.spark, path, model.description, model.columns)
 
-    def side_table(self, path: str, description: str) -> Table:
+    def side_table(self, path: str, description: str = "") -> Table:
         """A stored table that is no model, at `path` within the warehouse's folder."""
         return Table(self.spark, f"{self.folder}/{path}", description, COLUMN_DESCRIPTIONS)
 
-    def stored_names(self) -> list[str]:
+    def table_names(self) -> list[str]:
         """The names of the models that are kept as tables."""
         return [name for name, model in self.models.items() if model.layer is not Layer.STAGING]
 
     def publish(self, *names: str) -> DataFrame:
         """Replace the tables of these models, and only these, and return the last of them."""
-        self._run(names, stored=set(names), checks=(), strict=False)
+        for wave in self._waves(names):
+            self._write(wave)
         return self[names[-1]]
 
-    def build(self, tables: Sequence[str] | None = None, strict: bool = False) -> BuildReport:
+    def build(self, tables: Sequence[str] = (), strict: bool = False) -> BuildReport:
         """Replace the chosen tables, or all, along with those that they are made from.
 
         Staging results become temporary views named `staging_<model>`, and the checks of everything
         that is read are run. If `strict`, a failed check holds back what depends on its table;
         those tables stay as they were.
         """
-        stored = self.stored_names()
-        if unknown := set(tables or ()) - set(stored):
-            raise ValueError(f"Unknown tables {sorted(unknown)}; there are {', '.join(stored)}.")
+        all_tables = self.table_names()
+        if unknown := sorted(set(tables) - set(all_tables)):
+            raise ValueError(f"Unknown tables {unknown}; there are {', '.join(all_tables)}.")
         self._forget_plans()
-        report = self._run(tables or stored, set(stored), CHECKS, strict)
-        for name, frame in self._frames.items():
-            if name in self.models and name not in stored:
-                frame.createOrReplaceTempView(f"{Layer.STAGING}_{name}")
+        needed = self._with_sources(tables or all_tables)
+        waves = self._waves([name for name in all_tables if name in needed])
+        checks = [check for check in CHECKS if check.table in needed]
+        report = (self._build_strictly if strict else self._build_leniently)(waves, checks)
+        for name in needed.intersection(self.models).difference(all_tables):
+            self[name].createOrReplaceTempView(f"{Layer.STAGING}_{name}")
         return report
 
-    def create_views(self) -> list[str]:
-        """Make every table that has been written queryable in SQL, by its model's name."""
-        written = [name for name in self.stored_names() if self.table(name).exists()]
-        for name in written:
-            self.table(name).read().createOrReplaceTempView(name)
-        return written
-
     def check(self, checks: Sequence[Check] = CHECKS) -> list[CheckResult]:
         """Run checks without writing anything, those of different tables side by side."""
-        tables = dict.fromkeys(check.table for check in checks)
-        per_table = side_by_side(self.spark, (partial(self._check, name, checks) for name in tables))
-        return [result for results in per_table for result in results]
+        jobs = (
+            partial(check_table, self.__getitem__, [c for c in checks if c.table == table])
+            for table in {check.table for check in checks}
+        )
+        found = ChainMap(*side_by_side(self.spark, jobs))
+        results = [found[check] for check in checks]
+        for kind, target, count, passed, samples in results:
+            if not passed:
+                log.warning("%s:%s has %s violations. %s", kind, target, count, samples or "")
+        return results
+
+    def create_views(self) -> None:
+        """Make every table that has been written queryable in this session, by its model's name."""
+        for name in self._written_names():
+            self.table(name).read().createOrReplaceTempView(name)
+
+    def register(self, prefix: str) -> None:
+        """Enter every table that has been written in the catalog, as `<prefix>_<layer>.<model>`."""
+        for name in self._written_names():
+            schema = f"{prefix}_{self.models[name].layer}"
+            self.spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(?)", args=[schema])
+            self.table(name).register(f"{schema}.{name}")
+
+    def _plan(self, name: str) -> DataFrame:
+        if name not in self.models:
+            return self.inputs.read(name)
+        model = self.models[name]
+        for source in model.rereads:
+            self.stored(source)
+        return model.build(*(self[source] for source in model.inputs))
 
     def _keep(self, name: str, from_disk: DataFrame) -> None:
         self._frames[name] = from_disk
@@ -131,56 +157,59 @@ class Warehouse:
     def _forget_plans(self) -> None:
         self._frames, self._on_disk = dict(self._given), set()
 
-    def _check(self, name: str, checks: Sequence[Check]) -> list[CheckResult]:
-        results = check_table(self.__getitem__, [check for check in checks if check.table == name])
-        for kind, target, n_violations, passed, samples in results:
-            if not passed:
-                log.warning("%s:%s has %s violations. %s", kind, target, n_violations, samples or "")
-        return results
-
-    def _lineage(self, names: Iterable[str]) -> dict[str, tuple[str, ...]]:
-        """The inputs of these models and of all that they need, each after its own inputs."""
-        found = {}
-        for name in names:
-            is_open = name in self.models and name not in self._given
-            inputs = self.models[name].inputs if is_open else ()
-            found |= self._lineage(inputs) | {name: inputs}
-        return found
-
-    def _run(
-        self, wanted: Sequence[str], stored: set[str], checks: Sequence[Check], strict: bool
-    ) -> BuildReport:
-        """Start each model as soon as its inputs are there, so that independent writes overlap."""
+    def _written_names(self) -> list[str]:
+        return [name for name in self.table_names() if self.table(name).exists()]
+
+    def _sources(self, name: str) -> set[str]:
+        """The models and input tables that `name` is made from, directly or not."""
+        if name not in self.models or name in self._given:
+            return set()
+        return self._with_sources(self.models[name].inputs)
+
+    def _with_sources(self, names: Collection[str]) -> set[str]:
+        return set(names).union(*map(self._sources, names))
+
+    def _waves(self, names: Iterable[str]) -> list[list[str]]:
+        """These tables in groups, each of which is made only from those before it."""
+        waiting, waves = list(names), []
+        while waiting:
+            waves.append([name for name in waiting if self._sources(name).isdisjoint(waiting)])
+            waiting = [name for name in waiting if name not in waves[-1]]
+        return waves
+
+    def _write(self, wave: Sequence[str]) -> None:
+        def write(name: str) -> None:
+            self._keep(name, self.table(name).replace(self[name]))
+
+        side_by_side(self.spark, (partial(write, name) for name in wave))
+
+    def _with_due_checks(
+        self, waves: list[list[str]], checks: Sequence[Check]
+    ) -> Iterable[tuple[list[str], list[Check]]]:
+        """Each wave, and an empty one at the end, with the checks that can first run before it."""
+        for number, wave in enumerate([*waves, []]):
+            unwritten = {name for later in waves[number:] for name in later}
+            due = [c for c in checks if unwritten.isdisjoint(self._with_sources([c.table]))]
+            checks = [check for check in checks if check not in due]
+            yield wave, due
+
+    def _build_leniently(self, waves: list[list[str]], checks: Sequence[Check]) -> BuildReport:
         report = BuildReport()
+        for wave, due in self._with_due_checks(waves, checks):
+            jobs = [partial(self._write, wave), partial(self.check, due)]
+            report.checks += side_by_side(self.spark, jobs)[-1]
+            report.written += wave
+        return report
 
-        def make(name: str, inputs_ready: list[Future]) -> bool:
-            may_run = all(ready.result() for ready in inputs_ready)
-            if may_run:
-                frame = self[name]
-                if name in stored:
-                    self._keep(name, self.table(name).replace(frame))
-            if name in stored:
-                (report.written if may_run else report.skipped).append(name)
-            return may_run
-
-        def verify(name: str, made: Future) -> bool:
-            results = self._check(name, checks) if made.result() else []
-            report.checks.extend(results)
-            return made.result() and all(result.passed for result in results)
-
-        lineage = self._lineage(wanted)
-        with ThreadPoolExecutor(2 * len(lineage)) as pool:
-
-            def start(step: Callable[..., bool], *arguments: object) -> Future:
-                return pool.submit(inheritable_thread_target(self.spark)(step), *arguments)
-
-            steps, ready = [], {}
-            for name, inputs in lineage.items():
-                ready[name] = start(make, name, [ready[source] for source in inputs])
-                steps.append(ready[name])
-                if any(check.table == name for check in checks):
-                    steps.append(start(verify, name, ready[name]))
-                    ready[name] = steps[-1] if strict else ready[name]
-        for step in steps:
-            step.result()
+    def _build_strictly(self, waves: list[list[str]], checks: Sequence[Check]) -> BuildReport:
+        report, failed = BuildReport(), set()
+        for wave, due in self._with_due_checks(waves, checks):
+            due = [check for check in due if failed.isdisjoint(self._sources(check.table))]
+            results = self.check(due)
+            failed |= {c.table for c, result in zip(due, results, strict=True) if not result.passed}
+            sound = [name for name in wave if failed.isdisjoint(self._sources(name))]
+            self._write(sound)
+            report.checks += results
+            report.written += sound
+            report.skipped += [name for name in wave if name not in sound]
         return report

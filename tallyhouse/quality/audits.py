@@ -2,15 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.frames import extend, project, summarise, union_all
-from tallyhouse.functions.money import or_zero, to_cents
-from tallyhouse.functions.sql import literal
+from tallyhouse.functions.frames import union_all
+from tallyhouse.functions.money import or_zero, round_to_cents
 from tallyhouse.functions.text import folded, is_unreadable, parse_number
-from tallyhouse.operators.cells import category_cell, cell, of_layouts, per_layout
-from tallyhouse.operators.ordered import last_before, look_back, sum_before
-from tallyhouse.operators.outcomes import IS_BOOKED
+from tallyhouse.operators.cells import category_cell, cell, has_layout, per_layout
+from tallyhouse.operators.ordered import LastBefore, SumBefore, look_back
+from tallyhouse.operators.outcomes import BOOKED, has_outcome
 from tallyhouse.operators.statements import normalise_statements
 from tallyhouse.quality.checks import check_not_null, check_unique
 from tallyhouse.sources.banks import ACTIVE_SHEETS, LAYOUTS, layouts_named
@@ -18,45 +18,39 @@ from tallyhouse.sources.layouts import Layout, Sign
 from tallyhouse.sources.scratch import pinned
 
 
-def _booked_rows(rows: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-    return normalise_statements(of_layouts(rows, layouts), layouts).where(IS_BOOKED)
-
-
 def missing_values(statement_rows: DataFrame, entries: DataFrame, valued: DataFrame) -> DataFrame:
     """One row per record and missing category, amount or conversion.
 
     `entries` are ledger entries with their SGD and EUR amounts, and `valued` are valued snapshots.
     """
 
-    def listed(rows: DataFrame, source: str, record_id: str, *columns: str) -> DataFrame:
-        return check_not_null(rows, columns).selectExpr(
-            f"{source} AS source", f"{record_id} AS record_id", "column_name", "household_id"
-        )
+    def listed(rows: DataFrame, source: Column, id_column: str, *columns: str) -> DataFrame:
+        record = [source.alias("source"), F.col(id_column).alias("record_id")]
+        return check_not_null(rows, columns).select(*record, "column_name", "household_id")
 
     active = layouts_named(ACTIVE_SHEETS)
-    sheets = extend(of_layouts(statement_rows, active), category=category_cell(active))
+    sheets = statement_rows.where(has_layout(active)).withColumn("category", category_cell(active))
+    amounts = ("local_amount", "sgd_amount", "eur_amount")
     return union_all(
         [
-            listed(sheets, "'statement_rows'", "row_id", "category"),
-            listed(entries, "'ledger_entries'", "entry_id", "local_amount", "sgd_amount", "eur_amount"),
-            listed(valued, "sheet", "snapshot_id", "sgd_market").distinct(),
+            listed(sheets, F.lit("statement_rows"), "row_id", "category"),
+            listed(entries, F.lit("ledger_entries"), "entry_id", *amounts),
+            listed(valued, F.col("sheet"), "snapshot_id", "sgd_market").distinct(),
         ]
     )
 
 
 def repeated_keys(categories: DataFrame, quotes: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The categories, quotes and investment snapshots that were entered more than once."""
+    snapshot_key = ["household_id", "local_date", "local_currency_market", "investment_source"]
     keys = {
         "category": (categories, ["category"]),
         "quote": (quotes, ["quote_date", "target_currency"]),
-        "snapshot": (
-            snapshots,
-            ["household_id", "local_date", "local_currency_market", "investment_source"],
-        ),
+        "snapshot": (snapshots, snapshot_key),
     }
     return union_all(
-        check_unique(rows, key).selectExpr(
-            f"{literal(kind)} AS key_kind", f"concat_ws('|', {', '.join(key)}) AS key_value", "n_records"
+        check_unique(rows, key).select(
+            F.lit(kind).alias("key_kind"), F.concat_ws("|", *key).alias("key_value"), "n_records"
         )
         for kind, (rows, key) in keys.items()
     )
@@ -64,49 +58,48 @@ def repeated_keys(categories: DataFrame, quotes: DataFrame, snapshots: DataFrame
 
 def silent_zero_amounts(rows: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """The unreadable debit and credit cells that were booked as zero, which no null reveals."""
-    lenient = [x for x in layouts if x.amount.sign is Sign.BY_COLUMN and not x.amount.strict]
-    amount_cells = per_layout(
-        lenient,
-        lambda x: {name: x.position(name) for name in (x.amount.debit_cell, x.amount.cell)},
-        "MAP<STRING, INT>",
-    )
-    cells = (
+
+    def is_lenient(layout: Layout) -> bool:
+        return layout.amount.sign is Sign.BY_COLUMN and not layout.amount.strict
+
+    def both_sides(layout: Layout) -> dict[str, int]:
+        names = (layout.amount.debit_cell, layout.amount.cell)
+        return {name: layout.position(name) for name in names}
+
+    lenient = list(filter(is_lenient, layouts))
+    sides = per_layout(lenient, both_sides, "MAP<STRING, INT>")
+    return (
         _booked_rows(rows, lenient)
-        .selectExpr("*", f"explode({amount_cells}) AS (cell_name, _position)")
-        .transform(extend, actual_value="get(cells, _position)")
-    )
-    return project(
-        cells.where(is_unreadable("actual_value", parse_number("actual_value"))),
-        "row_id",
-        "cell_name",
-        "household_id",
-        "bank_source",
-        "local_date",
-        "actual_value",
-        booked_amount="local_amount",
+        .select("*", F.explode(sides).alias("cell_name", "position"))
+        .withColumn("actual_value", F.get("cells", "position"))
+        .where(is_unreadable("actual_value", parse_number("actual_value")))
+        .select(
+            "row_id",
+            "cell_name",
+            "household_id",
+            "bank_source",
+            "local_date",
+            "actual_value",
+            F.col("local_amount").alias("booked_amount"),
+        )
     )
 
 
 def duplicate_transactions(entries: DataFrame) -> DataFrame:
-    """Groups of entries that look alike, and what their repeats add to the balance.
-
-    Entries are counted per load first, so a group of very many copies is spread over the tasks.
-    """
+    """Groups of entries that look alike, and what their repeats add to the balance."""
     booking = ["household_id", "bank_source", "local_date", "local_currency", "local_amount"]
-    loads = summarise(
-        entries.where("local_date IS NOT NULL AND local_amount IS NOT NULL"),
-        [*booking, f"{folded('description')} AS description", "loaded_at"],
-        _first="min(entry_id)",
-        _count="count(*)",
-    )
-    groups = summarise(
-        loads, [*booking, "description"], _first="min(_first)", n_entries="sum(_count)", n_loads="count(*)"
-    )
-    return project(
-        groups.where("n_entries > 1"),
-        "_first AS first_entry_id",
-        "* EXCEPT (_first)",
-        excess_amount=to_cents("local_amount * (n_entries - 1)"),
+    excess = round_to_cents(F.col("local_amount") * (F.col("n_entries") - 1))
+    return (
+        entries.where("local_date IS NOT NULL AND local_amount IS NOT NULL")
+        .groupBy(*booking, folded("description").alias("description"))
+        .agg(
+            F.min("entry_id").alias("first_entry_id"),
+            F.count("*").alias("n_entries"),
+            F.count_distinct("loaded_at").alias("n_loads"),
+        )
+        .where("n_entries > 1")
+        .select("first_entry_id", *booking, "description", "n_entries", "n_loads")
+        .withColumn("excess_amount", excess)
     )
 
 
@@ -118,26 +111,35 @@ def reconcile_stated_balances(rows: DataFrame, layouts: Sequence[Layout] = LAYOU
     """
     stating = [layout for layout in layouts if layout.balance_cell]
     statement = ["household_id", "layout", "local_currency"]
-    lines = project(
-        extend(_booked_rows(rows, stating), _stated=cell(stating, lambda x: x.balance_cell)),
+    lines = _booked_rows(rows, stating).select(
         "row_id",
         *statement,
-        stated_balance=parse_number("_stated"),
-        _amount=f"try_cast({or_zero('local_amount')} AS DECIMAL(27, 9))",
+        parse_number(cell(stating, lambda layout: layout.balance_cell)).alias("stated_balance"),
+        or_zero("local_amount").try_cast("decimal(27, 9)").alias("amount"),
     )
-    lines = pinned(lines, "statement-lines")
-    total = "(coalesce(_before, 0) + _amount)"
-    checkpoint = f"if(stated_balance IS NULL, NULL, struct(row_id, stated_balance, {total} AS total))"
-    checkpoints = look_back(
-        lines, statement, ["row_id"], _before=sum_before("_amount"), _previous=last_before(checkpoint)
+    stated, total = F.col("stated_balance"), or_zero("earlier_total") + F.col("amount")
+    checkpoint = F.when(stated.isNotNull(), F.struct("row_id", stated, total.alias("total")))
+    paired = look_back(
+        pinned(lines, "statement-lines"),
+        statement,
+        ["row_id"],
+        earlier_total=SumBefore("amount"),
+        previous=LastBefore(checkpoint),
     )
-    compared = project(
-        checkpoints.where("stated_balance IS NOT NULL AND _previous IS NOT NULL"),
-        "row_id",
-        *statement,
-        previous_row_id="_previous.row_id",
-        stated_balance="stated_balance",
-        expected_balance=to_cents(f"_previous.stated_balance + ({total} - _previous.total)"),
+    expected = F.col("previous.stated_balance") + (total - F.col("previous.total"))
+    return (
+        paired.where("stated_balance IS NOT NULL AND previous IS NOT NULL")
+        .select(
+            "row_id",
+            *statement,
+            F.col("previous.row_id").alias("previous_row_id"),
+            stated,
+            round_to_cents(expected).alias("expected_balance"),
+        )
+        .withColumn("difference", round_to_cents(stated - F.col("expected_balance")))
+        .where("difference != 0")
     )
-    difference = to_cents("stated_balance - expected_balance")
-    return extend(compared, difference=difference).where("difference != 0")
+
+
+def _booked_rows(rows: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    return normalise_statements(rows.where(has_layout(layouts)), layouts).where(has_outcome(BOOKED))

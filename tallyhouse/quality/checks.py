@@ -5,24 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import any_of
 from tallyhouse.functions.dates import parse_date
-from tallyhouse.functions.frames import extend, project, summarise
-from tallyhouse.functions.sql import literal
 from tallyhouse.functions.text import is_unreadable
 from tallyhouse.operators.cells import category_cell, normalise_dates
 from tallyhouse.sources.banks import LAYOUTS
 from tallyhouse.sources.layouts import Layout
 
-_INVALID_DATE = "'INVALID_DATE_FORMAT'"
-_HAS_BAD_DATE = is_unreadable("date_text", "local_date")
+INVALID_DATE = "INVALID_DATE_FORMAT"
 
 
 def check_date_format(rows: DataFrame, column: str, pattern: str) -> DataFrame:
     """The rows whose `column` holds something other than a date in `pattern`."""
-    return rows.where(is_unreadable(column, parse_date(column, pattern))).selectExpr(
-        f"{_INVALID_DATE} AS validation_error",
-        f"{column} AS actual_value",
-        f"{literal(pattern)} AS expected_format",
+    return rows.where(is_unreadable(column, parse_date(column, pattern))).select(
+        F.lit(INVALID_DATE).alias("validation_error"),
+        F.col(column).alias("actual_value"),
+        F.lit(pattern).alias("expected_format"),
         "*",
     )
 
@@ -35,35 +33,42 @@ def check_relationship(
     Values are counted before they are looked up, so a frequent one doesn't skew the join.
     """
     value = f"unrecognised_{column}"
-    counted = summarise(
-        child.where(f"{column} IS NOT NULL"), [*by, f"{column} AS {value}"], occurrences="count(*)"
+    return (
+        child.where(F.isnotnull(column))
+        .groupBy(*by, F.col(column).alias(value))
+        .agg(F.count("*").alias("occurrences"))
+        .join(parent.select(F.col(field).alias(value)), value, "left_anti")
+        .select(*by, value, "occurrences")
     )
-    return counted.join(project(parent, _known=field), F.expr(f"{value} = _known"), "left_anti")
 
 
 def check_not_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each row once for every one of `columns` that it lacks, named in `column_name`."""
-    lacking = ", ".join(f"if({name} IS NULL, {literal(name)}, NULL)" for name in columns)
-    incomplete = rows.where(" OR ".join(f"{name} IS NULL" for name in columns))
-    return extend(incomplete, column_name=f"explode(array({lacking}))").where("column_name IS NOT NULL")
+    lacking = F.array(*(F.when(F.isnull(name), name) for name in columns))
+    return (
+        rows.where(any_of(F.isnull(name) for name in columns))
+        .withColumn("column_name", F.explode(lacking))
+        .where("column_name IS NOT NULL")
+    )
 
 
 def check_unique(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The values of `key` that occur in several rows, with `n_records`. Keys with a null pass."""
-    return summarise(rows.dropna(subset=list(key)), key, n_records="count(*)").where("n_records > 1")
+    counted = rows.dropna(subset=list(key)).groupBy(*key).agg(F.count("*").alias("n_records"))
+    return counted.where("n_records > 1")
 
 
 def check_statement_dates(rows: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """The raw statement rows whose date cell doesn't fit the pattern of their own layout."""
-    return project(
-        normalise_dates(rows, layouts).where(_HAS_BAD_DATE),
+    offending = normalise_dates(rows, layouts).where(is_unreadable("date_text", "local_date"))
+    return offending.select(
         "row_id",
         "household_id",
         "layout",
-        validation_error=_INVALID_DATE,
-        actual_value="date_text",
-        expected_format="date_pattern",
-        cells="cells",
+        F.lit(INVALID_DATE).alias("validation_error"),
+        F.col("date_text").alias("actual_value"),
+        F.col("date_pattern").alias("expected_format"),
+        "cells",
     )
 
 
@@ -71,7 +76,7 @@ def check_statement_categories(
     rows: DataFrame, categories: DataFrame, layouts: Sequence[Layout] = LAYOUTS
 ) -> DataFrame:
     """The hand-typed categories of each layout that the category list lacks."""
-    typed = extend(rows, category=category_cell(layouts))
+    typed = rows.withColumn("category", category_cell(layouts))
     return check_relationship(typed, "category", categories, "category", by=["layout"])
 
 
@@ -79,24 +84,26 @@ def with_cell_faults(
     rows: DataFrame, categories: DataFrame, layouts: Sequence[Layout] = LAYOUTS
 ) -> DataFrame:
     """Flag `bad_date`, `null_category` and `unknown_category` on raw rows, in a single pass."""
-    known = project(categories, "category", _known="true").distinct()
-    typed = extend(normalise_dates(rows, layouts), category=category_cell(layouts))
-    return project(
-        typed.join(known, "category", "left"),
-        "* EXCEPT (_known)",
-        bad_date=_HAS_BAD_DATE,
-        null_category="category IS NULL",
-        unknown_category="category IS NOT NULL AND _known IS NULL",
+    known = categories.select("category", F.lit(True).alias("_known")).distinct()
+    faults = {
+        "bad_date": is_unreadable("date_text", "local_date"),
+        "null_category": F.isnull("category"),
+        "unknown_category": F.isnotnull("category") & F.isnull("_known"),
+    }
+    return (
+        normalise_dates(rows, layouts)
+        .withColumn("category", category_cell(layouts))
+        .join(known, "category", "left")
+        .withColumns(faults)
+        .drop("_known")
     )
 
 
 def faults_per_load(flagged: DataFrame) -> DataFrame:
     """Count the rows of `with_cell_faults` per day of arrival and layout. Takes streams too."""
-    return summarise(
-        flagged,
-        ["CAST(loaded_at AS DATE) AS load_date", "layout"],
-        n_rows="count(*)",
-        n_bad_dates="count_if(bad_date)",
-        n_null_categories="count_if(null_category)",
-        n_unknown_categories="count_if(unknown_category)",
+    return flagged.groupBy(F.to_date("loaded_at").alias("load_date"), "layout").agg(
+        F.count("*").alias("n_rows"),
+        F.count_if("bad_date").alias("n_bad_dates"),
+        F.count_if("null_category").alias("n_null_categories"),
+        F.count_if("unknown_category").alias("n_unknown_categories"),
     )

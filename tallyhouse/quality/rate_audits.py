@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.frames import extend, project, summarise
-from tallyhouse.functions.sql import literal, over
+from tallyhouse.functions.money import or_zero
+from tallyhouse.operators.rates import rate_series
 
 
 def rate_gaps(rates: DataFrame, entries: DataFrame) -> DataFrame:
@@ -13,40 +13,39 @@ def rate_gaps(rates: DataFrame, entries: DataFrame) -> DataFrame:
     `rates` is `rates_by_reporting_currency`. Entries meet the days of the gaps, which the calendar
     bounds, in a broadcast equi-join, so only affected entries are shuffled.
     """
-    series = ["reporting_currency", "currency"]
-    gap = [*series, "_gap"]
     # Consecutive days keep the same distance from their rank.
-    days = extend(
-        rates.where("coalesce(exchange_rate, 0) = 0"),
-        _gap=f"date_sub(local_date, row_number() {over(series, ['local_date'])})",
+    run = F.date_sub("local_date", F.row_number().over(rate_series()))
+    days = rates.where(or_zero("exchange_rate") == 0).withColumn("run", run)
+    gap = ["reporting_currency", "currency", "run"]
+    gaps = days.groupBy(*gap).agg(
+        F.min("local_date").alias("first_date"),
+        F.max("local_date").alias("last_date"),
+        F.count("*").alias("n_days"),
     )
-    gaps = summarise(days, gap, first_date="min(local_date)", last_date="max(local_date)", n_days="count(*)")
     affected = (
         entries.where("local_amount IS NOT NULL")
         .withColumnRenamed("local_currency", "currency")
         .join(F.broadcast(days), ["currency", "local_date"])
-        .transform(summarise, gap, _entries="count(*)", _households="count(DISTINCT household_id)")
-    )
-    return project(
-        gaps.join(affected, gap, "left"),
-        "* EXCEPT (_gap, _entries, _households)",
-        n_entries="coalesce(_entries, 0)",
-        n_households="coalesce(_households, 0)",
+        .groupBy(*gap)
+        .agg(
+            F.count("*").alias("n_entries"), F.count_distinct("household_id").alias("n_households")
+        )
     )
+    return gaps.join(affected, gap, "left").fillna(0, ["n_entries", "n_households"]).drop("run")
 
 
 def rate_feed_differences(feed: DataFrame, sheet: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Set each of the feed's daily rates against the mean of the hand-kept sheet's for that day."""
     key = ["local_date", "currency"]
-    paired = project(feed, *key, feed_rate="exchange_rate").join(
-        summarise(sheet, key, sheet_rate="avg(exchange_rate)"), key, "left"
+    status = (
+        F.when(or_zero("feed_rate") == 0, "no_feed")
+        .when(F.isnull("sheet_rate"), "no_sheet")
+        .when(F.col("ratio").between(1 - tolerance, 1 + tolerance), "agrees")
+        .otherwise("differs")
+    )
+    return (
+        feed.select(*key, F.col("exchange_rate").alias("feed_rate"))
+        .join(sheet.groupBy(*key).agg(F.avg("exchange_rate").alias("sheet_rate")), key, "left")
+        .withColumn("ratio", F.try_divide("sheet_rate", "feed_rate"))
+        .withColumn("status", status)
     )
-    status = f"""
-        CASE
-            WHEN coalesce(feed_rate, 0) = 0 THEN 'no_feed'
-            WHEN sheet_rate IS NULL THEN 'no_sheet'
-            WHEN ratio BETWEEN {literal(1 - tolerance)} AND {literal(1 + tolerance)} THEN 'agrees'
-            ELSE 'differs'
-        END
-    """
-    return extend(extend(paired, ratio="try_divide(sheet_rate, feed_rate)"), status=status)

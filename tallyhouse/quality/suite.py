@@ -4,11 +4,11 @@ import logging
 from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.frames import extend, literal_table, project, summarise
-from tallyhouse.functions.sql import over
-from tallyhouse.operators.cells import of_layouts
+from tallyhouse.functions.frames import literal_table, union_all
+from tallyhouse.operators.cells import has_layout
 from tallyhouse.quality.checks import check_not_null, check_unique, with_cell_faults
 from tallyhouse.session import SPARK_ERRORS
 from tallyhouse.sources.banks import ACTIVE_SHEETS, layouts_named
@@ -17,6 +17,9 @@ log = logging.getLogger(__name__)
 
 MAX_SAMPLES = 20
 
+# Gives the rows of an input table or a model by its name.
+FrameByName = Callable[[str], DataFrame]
+
 
 class Check(NamedTuple):
     """A kind of check, the layout or column that it looks at, and the table that it guards."""
@@ -31,9 +34,9 @@ class CheckResult(NamedTuple):
 
     check_name: str
     target: str
-    n_violations: int | None
-    passed: bool
-    samples: str | None
+    n_violations: int | None = 0
+    passed: bool = True
+    samples: str | None = None
 
 
 CHECKS = (
@@ -49,11 +52,12 @@ CHECKS = (
 )
 
 _SHEET_FAULTS = """
-    inline(array(
-        struct('date_format' AS check_name, bad_date AS violated, date_text AS value),
-        struct('not_null' AS check_name, null_category AS violated, category AS value),
-        struct('relationship' AS check_name, unknown_category AS violated, category AS value)
-    ))
+    stack(
+        3,
+        'date_format', bad_date, date_text,
+        'not_null', null_category, category,
+        'relationship', unknown_category, category
+    ) AS (check_name, is_violated, value)
 """
 
 
@@ -66,23 +70,24 @@ def checks_matching(selectors: Iterable[str]) -> list[Check]:
     return [check for check in CHECKS if names[check] & wanted]
 
 
-def check_table(frame: Callable[[str], DataFrame], checks: Sequence[Check]) -> list[CheckResult]:
-    """Run checks that all guard one table, in one pass. `frame` gives a table's rows by its name.
+def check_table(frame: FrameByName, checks: Sequence[Check]) -> dict[Check, CheckResult]:
+    """Run checks that all guard one table, as one job.
 
     A table that can't be read fails its checks and raises nothing, so that others still run.
     """
-    if not checks:
-        return []
     try:
         summary = violation_summary(_violations(frame, checks)).collect()
     except SPARK_ERRORS:
         log.exception("The checks of %s could not be run.", checks[0].table)
-        return [CheckResult(check.name, check.target, None, False, None) for check in checks]
-    found = {(row.check_name, row.target): (row.n_violations, False, row.samples) for row in summary}
-    return [
-        CheckResult(check.name, check.target, *found.get((check.name, check.target), (0, True, None)))
+        return {check: CheckResult(check.name, check.target, None, False) for check in checks}
+    failed = {
+        (name, target): CheckResult(name, target, n_violations, False, samples)
+        for name, target, n_violations, samples in summary
+    }
+    return {
+        check: failed.get((check.name, check.target), CheckResult(check.name, check.target))
         for check in checks
-    ]
+    }
 
 
 def results_table(spark: SparkSession, results: Iterable[CheckResult]) -> DataFrame:
@@ -98,31 +103,42 @@ def violation_summary(violations: DataFrame) -> DataFrame:
     they meet, so a check with very many offending values is never gathered in one place.
     """
     check = ["check_name", "target"]
-    first_few = extend(violations, _rank=f"row_number() {over(check, ['value', 'weight'])}")
-    samples = summarise(
-        first_few.where(f"_rank <= {MAX_SAMPLES}"),
-        check,
-        samples="listagg(value, '|') WITHIN GROUP (ORDER BY value)",
+    # With `weight` in the order, both branches read the same columns and share one scan.
+    rank = F.row_number().over(Window.partitionBy(*check).orderBy("value", "weight"))
+    samples = (
+        violations.withColumn("rank", rank)
+        .where(F.col("rank") <= MAX_SAMPLES)
+        .groupBy(*check)
+        .agg(F.expr("listagg(value, '|') WITHIN GROUP (ORDER BY value) AS samples"))
+    )
+    counts = violations.groupBy(*check).agg(F.sum("weight").alias("n_violations"))
+    return counts.join(samples, check)
+
+
+def _violations(frame: FrameByName, checks: Sequence[Check]) -> DataFrame:
+    if checks[0].table == "statement_rows":
+        return _sheet_violations(frame("statement_rows"), frame("categories"), checks)
+    return union_all(_column_violations(frame(check.table), check) for check in checks)
+
+
+def _sheet_violations(rows: DataFrame, categories: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """An unknown category is one thing to fix, however many rows carry it."""
+    layouts = layouts_named(check.target for check in checks)
+    weight = F.when(F.col("check_name") == "relationship", 1).otherwise(F.count("*"))
+    return (
+        with_cell_faults(rows.where(has_layout(layouts)), categories, layouts)
+        .selectExpr("layout AS target", _SHEET_FAULTS)
+        .where("is_violated")
+        .groupBy("check_name", "target", "value")
+        .agg(weight.alias("weight"))
     )
-    return summarise(violations, check, n_violations="sum(weight)").join(samples, check)
-
-
-def _violations(frame: Callable[[str], DataFrame], checks: Sequence[Check]) -> DataFrame:
-    name, target, table = checks[0]
-    if table == "statement_rows":
-        layouts = layouts_named(check.target for check in checks)
-        flagged = with_cell_faults(of_layouts(frame(table), layouts), frame("categories"), layouts)
-        # An unknown category is one thing to fix, however many rows carry it.
-        return summarise(
-            flagged.selectExpr("layout AS target", _SHEET_FAULTS).where("violated"),
-            ["check_name", "target", "value"],
-            weight="if(check_name = 'relationship', 1, count(*))",
-        )
-    if name == "unique":
-        repeated = check_unique(frame(table), [target])
-        return project(repeated, check_name="'unique'", target=f"'{target}'", value=target, weight="1")
-    return summarise(
-        check_not_null(frame(table), [check.target for check in checks]),
-        ["'not_null' AS check_name", "column_name AS target", "CAST(NULL AS STRING) AS value"],
-        weight="count(*)",
+
+
+def _column_violations(rows: DataFrame, check: Check) -> DataFrame:
+    offending = {"unique": check_unique, "not_null": check_not_null}[check.name]
+    return (
+        offending(rows, [check.target])
+        .groupBy(F.col(check.target).cast("string").alias("value"))
+        .agg(F.count("*").alias("weight"))
+        .withColumns({"check_name": F.lit(check.name), "target": F.lit(check.target)})
     )

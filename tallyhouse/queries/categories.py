@@ -65,7 +65,7 @@ def inference_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 def inference_inputs_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same for CSV exports, by their headers. Those that are skipped are listed in a table."""
     warehouse = from_statements(spark, data_dir)
-    skipped = warehouse.side_table("quarantine/skipped_exports", "Exports without a category column.")
+    skipped = warehouse.side_table("quarantine/skipped_exports", "Exports with no category column.")
     skipped.replace(inputs.exports_without_category(warehouse["statement_files"]))
     return inputs.unlabelled_records(warehouse["statement_files"])
 
@@ -84,7 +84,7 @@ def cross_validate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The settings that were tried until the classifier was accurate enough."""
-    return evaluation.select_classifier(training_set(spark, data_dir)).as_table()
+    return evaluation.select_classifier(training_set(spark, data_dir)).as_table(spark)
 
 
 def threshold_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +101,7 @@ def out_of_fold_label_review(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _scored_entries(warehouse: Warehouse) -> DataFrame:
     classifier = saved_classifier(warehouse, as_of_stamp(warehouse))
-    return classifier.predict(inputs.unlabelled_entries(warehouse["ledger"]), training.ENTRY_ID)
+    return classifier.predict(inputs.unlabelled_entries(warehouse["ledger"]))
 
 
 def predict_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +119,10 @@ def spending_with_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_write_back(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill blank ledger categories several times over, each time learning from earlier fills."""
     return write_back_repeatedly(from_ledger(spark, data_dir)).selectExpr(
-        "entry_id", "filled_in_round", "predicted_category AS category", "confidence"
+        "entry_id",
+        "filled_in_cycle AS filled_in_round",
+        "predicted_category AS category",
+        "confidence",
     )
 
 
@@ -140,4 +143,5 @@ def classify_write_back(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_and_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the ledger, learn from it, fill the sheets, and build the ledger again."""
     warehouse = from_statements(spark, data_dir)
-    return Categoriser(warehouse, as_of_stamp(warehouse)).rebuild_ledger(f"{warehouse.folder}/backups")
+    run = Categoriser(warehouse, as_of_stamp(warehouse))
+    return run.rebuild_ledger(f"{warehouse.folder}/backups")

@@ -14,7 +14,8 @@ _SHORTHANDS = {
     "fold": "lower({trim: coalesce(@, '')})",
     "blank": "({trim: coalesce(@, '')} = '')",
     "number": (
-        "CASE WHEN regexp_full_match({trim: @}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')"
+        "CASE WHEN regexp_full_match({trim: @},"
+        " '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')"
         " THEN TRY_CAST({trim: @} AS DOUBLE) END"
     ),
     "flag": "CASE {fold: @} WHEN 'true' THEN true WHEN 'false' THEN false END",

@@ -40,7 +40,9 @@ def check_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that repeat in the category list, the quotes and the investment snapshots."""
     warehouse = from_statements(spark, data_dir)
-    return audits.repeated_keys(warehouse["categories"], warehouse["eur_quotes"], warehouse["snapshots"])
+    return audits.repeated_keys(
+        warehouse["categories"], warehouse["eur_quotes"], warehouse["snapshots"]
+    )
 
 
 def silent_zero_amounts(spark: SparkSession, data_dir: str) -> DataFrame:

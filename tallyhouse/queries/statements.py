@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import statements
-from tallyhouse.operators.cells import of_layouts
+from tallyhouse.operators.cells import has_layout
 from tallyhouse.plans import loading, refresh
 from tallyhouse.queries.context import as_of_stamp, from_statements
 from tallyhouse.sources import backups
@@ -52,7 +52,7 @@ def stage_month_end_adjustments(spark: SparkSession, data_dir: str) -> DataFrame
 def mirror_card_repayments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repayments that a card's statement omits, taken from its funding account."""
     funding = [layout for layout in LAYOUTS if layout.mirror]
-    rows = of_layouts(from_statements(spark, data_dir)["statement_rows"], funding)
+    rows = from_statements(spark, data_dir)["statement_rows"].where(has_layout(funding))
     return statements.mirror_transfers(statements.normalise_statements(rows, funding))
 
 
@@ -76,6 +76,11 @@ def ingest_statement_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.ingest_exports(from_statements(spark, data_dir))
 
 
+def ledger_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a ledger of whole CSV exports, in which every entry names its file and record."""
+    return loading.book_exports(from_statements(spark, data_dir))
+
+
 def backup_and_restore_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back up every statement sheet as CSV, and return what those files alone restore."""
     warehouse = from_statements(spark, data_dir)

@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.frames import extend, named, summarise
-from tallyhouse.functions.sql import literal
 from tallyhouse.functions.text import folded, is_blank
 
 # Sketches of 2^14 buckets have a standard error of 0.8%.
@@ -17,20 +15,19 @@ def distinct_descriptions(ledger: DataFrame) -> DataFrame:
     The row with a null `year` covers all years. It merges the yearly sketches, so only sketches
     are ever shuffled.
     """
-    described = f"NOT {is_blank('category')} AND NOT {is_blank('description')}"
-    years = summarise(
-        ledger.where(f"local_date IS NOT NULL AND {described}"),
-        ["category", "year(local_date) AS year"],
-        _count="count(*)",
-        _descriptions=f"hll_sketch_agg(xxhash64({folded('description')}), {_SKETCH_BITS})",
-        _households=f"hll_sketch_agg(household_id, {_SKETCH_BITS})",
+    years = (
+        ledger.where(F.isnotnull("local_date") & ~is_blank("category") & ~is_blank("description"))
+        .groupBy("category", F.year("local_date").alias("year"))
+        .agg(
+            F.count("*").alias("entries"),
+            F.hll_sketch_agg(F.xxhash64(folded("description")), _SKETCH_BITS).alias("descriptions"),
+            F.hll_sketch_agg("household_id", _SKETCH_BITS).alias("households"),
+        )
     )
     return years.groupingSets([["category", "year"], ["category"]], "category", "year").agg(
-        *named(
-            n_entries="sum(_count)",
-            approx_descriptions="hll_sketch_estimate(hll_union_agg(_descriptions))",
-            approx_households="hll_sketch_estimate(hll_union_agg(_households))",
-        )
+        F.sum("entries").alias("n_entries"),
+        F.hll_sketch_estimate(F.hll_union_agg("descriptions")).alias("approx_descriptions"),
+        F.hll_sketch_estimate(F.hll_union_agg("households")).alias("approx_households"),
     )
 
 
@@ -40,24 +37,27 @@ def frequent_unlabelled_descriptions(ledger: DataFrame, min_share: float = 0.002
     The counts are in fact exact: frequent descriptions collapse before the shuffle, and the total
     is taken from the same shuffle.
     """
-    counts = summarise(
-        ledger.where(f"{is_blank('category')} AND NOT {is_blank('description')}"),
-        [f"{folded('description')} AS description"],
-        approx_count="count(*)",
+    counts = (
+        ledger.where(is_blank("category") & ~is_blank("description"))
+        .groupBy(folded("description").alias("description"))
+        .agg(F.count("*").alias("approx_count"))
     )
     with_total = counts.withColumn("n_unlabelled", counts.agg(F.sum("approx_count")).scalar())
-    return with_total.where(f"approx_count >= {literal(min_share)} * n_unlabelled")
+    return with_total.where(F.col("approx_count") >= min_share * F.col("n_unlabelled"))
 
 
 def conflicting_labels(training: DataFrame) -> DataFrame:
     """The training descriptions that carry several categories, and how far their labels agree."""
-    votes = summarise(training, ["description", "category"], _votes="count(*)")
-    tallied = summarise(
-        votes,
-        ["description"],
-        n_entries="sum(_votes)",
-        n_categories="count(*)",
-        top_category="min_by(category, struct(-_votes, category))",
-        n_top="max(_votes)",
+    return (
+        training.groupBy("description", "category")
+        .agg(F.count("*").alias("votes"))
+        .groupBy("description")
+        .agg(
+            F.sum("votes").alias("n_entries"),
+            F.count("*").alias("n_categories"),
+            F.min_by("category", F.struct(-F.col("votes"), "category")).alias("top_category"),
+            F.max("votes").alias("n_top"),
+        )
+        .where("n_categories > 1")
+        .withColumn("agreement", F.col("n_top") / F.col("n_entries"))
     )
-    return extend(tallied.where("n_categories > 1"), agreement="n_top / n_entries")

@@ -2,12 +2,11 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.frames import extend, project, summarise
-from tallyhouse.functions.money import or_zero, to_cents, total
-from tallyhouse.functions.sql import literal, literals, struct
-from tallyhouse.operators.ordered import last_before, look_back
+from tallyhouse.functions.money import or_zero, round_to_cents, rounded_sum
+from tallyhouse.operators.ordered import LastBefore, look_back
 from tallyhouse.operators.positions import POSITION, SGD_AMOUNTS, SNAPSHOT_ORDER, with_changes
 from tallyhouse.operators.timeline import ReportingDates, latest_on_each_date
 from tallyhouse.settings import Period
@@ -16,91 +15,81 @@ from tallyhouse.settings import Period
 # the compounded payments must miss the final value by more than a cent.
 LOWEST_RETURN, HIGHEST_RETURN = -0.9, 10.0
 RETURN_PRECISION = 1e-8
-
-
-def _up_to_last_day(valued: DataFrame, period: Period) -> DataFrame:
-    return valued.where(f"local_date <= {literal(period.last_day)}")
+DAYS_PER_YEAR = 365
 
 
 def investment_summary(closing_balances: DataFrame) -> DataFrame:
     """Each investment's value and gains. One with two legs shows the larger in each column."""
-    return summarise(
-        closing_balances,
-        ["household_id", "investment_source AS source_name"],
-        current_value_sgd="max(sgd_market)",
-        investment_gain_loss="max(cumulative_sgd_invm_gain_loss)",
-        fx_gain_loss="max(cumulative_sgd_fx_gain_loss)",
+    name = F.col("investment_source").alias("source_name")
+    return closing_balances.groupBy("household_id", name).agg(
+        F.max("sgd_market").alias("current_value_sgd"),
+        F.max("cumulative_sgd_invm_gain_loss").alias("investment_gain_loss"),
+        F.max("cumulative_sgd_fx_gain_loss").alias("fx_gain_loss"),
     )
 
 
 def latest_positions(valued: DataFrame, period: Period) -> DataFrame:
     """Each position's latest snapshot within the period, in cents. Takes streams too."""
-    described = ("sheet", "snapshot_id", "local_date", "is_redeemed")
-    latest = summarise(
-        _up_to_last_day(valued, period),
-        POSITION,
-        _latest=f"max_by({struct([*described, *SGD_AMOUNTS])}, {struct(SNAPSHOT_ORDER)})",
-    )
-    return project(
-        latest,
-        *POSITION,
-        *(f"_latest.{name}" for name in described),
-        **{name: to_cents(f"_latest.{name}") for name in SGD_AMOUNTS},
+    return (
+        _up_to_last_day(valued, period)
+        .groupBy(*POSITION)
+        .agg(_latest("sheet", "snapshot_id", "local_date", "is_redeemed", *SGD_AMOUNTS))
+        .select(*POSITION, "latest.*")
+        .withColumns({name: round_to_cents(name) for name in SGD_AMOUNTS})
     )
 
 
 def gains_by_currency(valued: DataFrame, period: Period) -> DataFrame:
     """Closing value, cost and both gains per currency, for open and redeemed positions apart."""
-    summed = {name: total(f"change_{name}") for name in SGD_AMOUNTS if name != "sgd_base"}
-    positions = summarise(
-        _up_to_last_day(with_changes(valued, "SGD"), period),
-        POSITION,
-        _latest=f"max_by(struct(is_redeemed, sgd_base), {struct(SNAPSHOT_ORDER)})",
-        **summed,
+    cumulative = [name for name in SGD_AMOUNTS if name != "sgd_base"]
+    positions = (
+        _up_to_last_day(with_changes(valued, "SGD"), period)
+        .groupBy(*POSITION)
+        .agg(
+            _latest("is_redeemed", "sgd_base"),
+            *(rounded_sum(f"change_{name}").alias(name) for name in cumulative),
+        )
+        .select("*", "latest.*")
     )
-    return summarise(
-        positions.selectExpr("*", "_latest.*"),
-        ["household_id", "local_currency_market", "is_redeemed"],
-        n_positions="count(*)",
-        **{name: total(or_zero(name)) for name in SGD_AMOUNTS},
+    return positions.groupBy("household_id", "local_currency_market", "is_redeemed").agg(
+        F.count("*").alias("n_positions"),
+        *(rounded_sum(or_zero(name)).alias(name) for name in SGD_AMOUNTS),
     )
 
 
 def realised_gains(valued: DataFrame) -> DataFrame:
     """Every redemption, with the value, cost and gains of the last open snapshot before it."""
-    previous = last_before(struct(["local_date", "is_redeemed", *SGD_AMOUNTS]))
-    paired = look_back(valued.where("local_date IS NOT NULL"), POSITION, SNAPSHOT_ORDER, _open=previous)
-    return project(
-        paired.where("is_redeemed AND NOT _open.is_redeemed"),
+    dated = valued.where("local_date IS NOT NULL")
+    previous = LastBefore(F.struct("local_date", "is_redeemed", *SGD_AMOUNTS))
+    paired = look_back(dated, POSITION, SNAPSHOT_ORDER, previous=previous)
+    return paired.where("is_redeemed AND NOT previous.is_redeemed").select(
         "sheet",
         "snapshot_id",
         "local_currency_market",
         "household_id",
         "investment_source",
-        redeemed_on="local_date",
-        last_open_date="_open.local_date",
-        **{name: to_cents(f"_open.{name}") for name in SGD_AMOUNTS},
+        F.col("local_date").alias("redeemed_on"),
+        F.col("previous.local_date").alias("last_open_date"),
+        *(round_to_cents(f"previous.{name}").alias(name) for name in SGD_AMOUNTS),
     )
 
 
 def portfolio_value_vs_cost(valued: DataFrame, period: Period) -> DataFrame:
     """Value against cost of each household's open positions at every month end."""
-    at_month_ends = latest_on_each_date(
-        valued,
-        POSITION,
-        SNAPSHOT_ORDER,
-        ["local_date", "is_redeemed", "sgd_market", "sgd_base"],
-        ReportingDates.month_ends(period),
-    )
-    value, cost = total(or_zero("sgd_market")), total(or_zero("sgd_base"))
-    return summarise(
-        at_month_ends.where("NOT is_redeemed"),
-        ["household_id", "reporting_date AS month_end"],
-        n_positions="count(*)",
-        sgd_market=value,
-        sgd_base=cost,
-        value_to_cost=f"try_divide({value}, {cost})",
-        max_age_days="max(datediff(reporting_date, local_date))",
+    kept = ["local_date", "is_redeemed", "sgd_market", "sgd_base"]
+    month_ends = ReportingDates.month_ends(period)
+    value, cost = rounded_sum(or_zero("sgd_market")), rounded_sum(or_zero("sgd_base"))
+    return (
+        latest_on_each_date(valued, POSITION, SNAPSHOT_ORDER, kept, month_ends)
+        .where("NOT is_redeemed")
+        .groupBy("household_id", F.col("reporting_date").alias("month_end"))
+        .agg(
+            F.count("*").alias("n_positions"),
+            value.alias("sgd_market"),
+            cost.alias("sgd_base"),
+            F.try_divide(value, cost).alias("value_to_cost"),
+            F.max(F.datediff("reporting_date", "local_date")).alias("max_age_days"),
+        )
     )
 
 
@@ -111,53 +100,63 @@ def money_weighted_returns(valued: DataFrame, period: Period) -> DataFrame:
     snapshots, so a position is reduced to one entry per day before it is gathered into a row. The
     rate is then found within the row by bisection; it is null if there is none in range.
     """
-    usable = "sgd_base IS NOT NULL AND sgd_market IS NOT NULL"
-    days = summarise(
-        _up_to_last_day(valued, period),
-        [*POSITION, "local_date"],
-        _redeemed="bool_or(is_redeemed)",
-        _snapshots=f"count_if({usable})",
-        _last=f"max_by(struct(local_date, sgd_base, sgd_market), struct(sheet, snapshot_id))"
-        f" FILTER (WHERE {usable})",
+    usable = F.isnotnull("sgd_base") & F.isnotnull("sgd_market")
+    snapshot = F.struct("local_date", "sgd_base", "sgd_market")
+    days = (
+        _up_to_last_day(valued, period)
+        .groupBy(*POSITION, "local_date")
+        .agg(
+            F.bool_or("is_redeemed").alias("is_redeemed"),
+            F.count_if(usable).alias("n_snapshots"),
+            F.max_by(snapshot, F.when(usable, F.struct(*SNAPSHOT_ORDER))).alias("day"),
+        )
     )
-    positions = summarise(
-        days,
-        POSITION,
-        _redeemed="bool_or(_redeemed)",
-        first_date="min(_last.local_date)",
-        last_date="max(_last.local_date)",
-        n_snapshots="sum(_snapshots)",
-        _days="sort_array(collect_list(_last))",
+    positions = days.groupBy(*POSITION).agg(
+        F.bool_or("is_redeemed").alias("is_redeemed"),
+        F.min("day.local_date").alias("first_date"),
+        F.max("day.local_date").alias("last_date"),
+        F.sum("n_snapshots").alias("n_snapshots"),
+        F.sort_array(F.collect_list("day")).alias("days"),
     )
-    payments = """
-        transform(_days, (day, index) -> struct(
-            day.sgd_base - coalesce(get(_days, index - 1).sgd_base, 0D) AS amount,
-            datediff(last_date, day.local_date) / 365D AS years
-        ))
-    """
-    candidates = extend(
-        positions.where("NOT _redeemed AND first_date < last_date"),
-        _payments=payments,
-        _value="element_at(_days, -1).sgd_market",
-    )
-    return project(
-        candidates, *POSITION, "first_date", "last_date", "n_snapshots", annual_return=_root()
+    rate = _rate_of_return(F.col("payments"), F.element_at("days", -1)["sgd_market"])
+    return (
+        positions.where("NOT is_redeemed AND first_date < last_date")
+        .withColumn("payments", _payments(F.col("days"), F.col("last_date")))
+        .select(*POSITION, "first_date", "last_date", "n_snapshots", rate.alias("annual_return"))
     )
 
 
-def _surplus(rate: str) -> str:
-    """By how much the payments, compounded at `rate`, exceed the final value."""
-    return f"aggregate(_payments, -_value, (sum, p) -> sum + p.amount * pow(1 + {rate}, p.years))"
+def _up_to_last_day(valued: DataFrame, period: Period) -> DataFrame:
+    return valued.where(F.col("local_date") <= period.last_day)
+
+
+def _latest(*columns: str) -> Column:
+    return F.max_by(F.struct(*columns), F.struct(*SNAPSHOT_ORDER)).alias("latest")
+
+
+def _payments(days: Column, last_date: Column) -> Column:
+    """Each day's change in cost, and for how many `years` it was invested."""
+
+    def payment(day: Column, index: Column) -> Column:
+        amount = day["sgd_base"] - or_zero(F.get(days, index - 1)["sgd_base"])
+        years = F.datediff(last_date, day["local_date"]) / DAYS_PER_YEAR
+        return F.struct(amount.alias("amount"), years.alias("years"))
+
+    return F.transform(days, payment)
 
 
-def _root() -> str:
-    lowest, highest = literal(LOWEST_RETURN), literal(HIGHEST_RETURN)
-    width = HIGHEST_RETURN - LOWEST_RETURN
+def _rate_of_return(payments: Column, final_value: Column) -> Column:
+    def surplus(rate: Column) -> Column:
+        def compound(total: Column, payment: Column) -> Column:
+            return total + payment["amount"] * F.pow(1 + rate, payment["years"])
+
+        return F.aggregate(payments, -final_value, compound)
+
+    def bisect(low: Column, step: Column) -> Column:
+        return F.when(surplus(low + step) < 0, low + step).otherwise(low)
+
+    lowest, width = F.lit(LOWEST_RETURN), HIGHEST_RETURN - LOWEST_RETURN
     halvings = math.ceil(math.log2(width / RETURN_PRECISION))
-    steps = literals(width / 2**number for number in range(1, halvings + 1))
-    raised = f"if({_surplus('low + step')} < 0, low + step, low)"
-    return f"""
-        CASE WHEN {_surplus(lowest)} < -0.01 AND {_surplus(highest)} > 0.01
-            THEN aggregate(array({steps}), {lowest}, (low, step) -> {raised})
-        END
-    """
+    steps = F.lit([width / 2**number for number in range(1, halvings + 1)])
+    is_bracketed = (surplus(lowest) < -0.01) & (surplus(F.lit(HIGHEST_RETURN)) > 0.01)
+    return F.when(is_bracketed, F.aggregate(steps, lowest, bisect))

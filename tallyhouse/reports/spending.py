@@ -6,33 +6,24 @@ shuffles, and its windows run over months or cost types, so a large household ca
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_label
-from tallyhouse.functions.frames import extend, named, project, summarise
-from tallyhouse.functions.money import in_cents, money_sum, or_zero, to_cents, total
-from tallyhouse.functions.sql import literal, literals, over
+from tallyhouse.functions.money import money_sum, round_to_cents, rounded_sum, whole_cents
 from tallyhouse.settings import Period
 
-IS_EXPENSE = "category3 = 'Expense'"
 CLASSES = ("Income", "Expense", "Investment", "Capital", "Transfer")
 
-_MONTH = f"{month_label('local_date')} AS month"
-
-
-def _within(period: Period) -> str:
-    return f"local_date BETWEEN {literal(period.start)} AND {literal(period.last_day)}"
-
 
 def monthly_spending(transactions: DataFrame) -> DataFrame:
     """Count and total each household's expenses per month and category group. Takes streams too."""
-    return summarise(
-        transactions.where(IS_EXPENSE),
-        ["household_id", _MONTH, "category2"],
-        n_transactions="count(*)",
-        total_sgd=total("sgd_amount"),
-    )
+    return _monthly_totals(_expenses(transactions), "category2")
+
+
+def spending_by_origin(transactions: DataFrame) -> DataFrame:
+    """Monthly totals per class and group, kept apart by the `origin` of the category."""
+    return _monthly_totals(transactions, "origin", "category3", "category2")
 
 
 def spending_hierarchy(transactions: DataFrame) -> DataFrame:
@@ -42,65 +33,52 @@ def spending_hierarchy(transactions: DataFrame) -> DataFrame:
     """
     levels = ["category3", "category2", "category"]
     keys = ["household_id", *levels]
-    leaves = summarise(transactions, keys, _count="count(*)", _sum=money_sum("sgd_amount"))
-    depth = " + ".join(f"1 - grouping({level})" for level in levels)
+    depth = sum(1 - F.grouping(level) for level in levels)
     return (
-        leaves.groupingSets([keys[: size + 1] for size in range(len(keys))], *keys)
-        .agg(*named(depth=depth, n_transactions="sum(_count)", total_sgd=total("_sum")))
+        _subtotals(transactions, *keys)
+        .groupingSets([keys[: size + 1] for size in range(len(keys))], *keys)
+        .agg(depth.alias("depth"), *_totals_of_subtotals())
         .select("household_id", "depth", *levels, "n_transactions", "total_sgd")
     )
 
 
 def fixed_vs_variable_trend(transactions: DataFrame) -> DataFrame:
     """Each household's expenses per cost type, by month and by quarter, with their `share`."""
-    months = summarise(
-        transactions.where(f"{IS_EXPENSE} AND local_date IS NOT NULL AND sgd_amount IS NOT NULL"),
-        ["household_id", "trunc(local_date, 'month') AS _month", "fixed_vs_variable"],
-        _count="count(*)",
-        _sum=money_sum("sgd_amount"),
-    )
-    grains = "stack(2, 'month', _month, 'quarter', trunc(_month, 'quarter')) AS (grain, period_start)"
-    period = ["household_id", "grain", "period_start"]
-    totals = summarise(
-        months.selectExpr("*", grains).repartition(*period),
-        [*period, "fixed_vs_variable"],
-        n_transactions="sum(_count)",
-        total_sgd=total("_sum"),
+    expenses = _expenses(transactions).dropna(subset=["local_date", "sgd_amount"])
+    month = F.trunc("local_date", "month").alias("month")
+    period, cents = ["household_id", "grain", "period_start"], whole_cents("total_sgd")
+    return (
+        _subtotals(expenses, "household_id", month, "fixed_vs_variable")
+        .withColumn("quarter", F.trunc("month", "quarter"))
+        .selectExpr("*", "stack(2, 'month', month, 'quarter', quarter) AS (grain, period_start)")
+        .repartition(*period)
+        .groupBy(*period, "fixed_vs_variable")
+        .agg(*_totals_of_subtotals())
+        .withColumn("share", F.try_divide(cents, F.sum(cents).over(Window.partitionBy(*period))))
     )
-    cents = in_cents("total_sgd")
-    return extend(totals, share=f"try_divide({cents}, sum({cents}) {over(period)})")
 
 
 def currency_breakdown(entries: DataFrame, currencies: Sequence[str]) -> DataFrame:
-    """Count and total entries per original currency. They carry an amount in each of `currencies`."""
+    """Count and total entries per original currency. They have an amount in all `currencies`."""
     codes = [currency.lower() for currency in currencies]
-    return summarise(
-        entries,
-        ["household_id", "local_currency"],
-        n_transactions="count(*)",
-        **{f"{code}_total": total(f"{code}_amount") for code in ("local", *codes)},
-        **{f"n_without_{code}": f"count_if({code}_amount IS NULL)" for code in codes},
+    return entries.groupBy("household_id", "local_currency").agg(
+        F.count("*").alias("n_transactions"),
+        *(rounded_sum(f"{code}_amount").alias(f"{code}_total") for code in ("local", *codes)),
+        *(F.count_if(F.isnull(f"{code}_amount")).alias(f"n_without_{code}") for code in codes),
     )
 
 
 def spending_calendar(transactions: DataFrame, calendar: DataFrame) -> DataFrame:
     """The expenses of all households on every day of the date dimension."""
-    by_household = summarise(
-        transactions.where(f"{IS_EXPENSE} AND sgd_amount IS NOT NULL"),
-        ["local_date", "household_id"],
-        _count="count(*)",
-        _sum=money_sum("sgd_amount"),
-    )
-    by_day = summarise(
-        by_household, ["local_date"], _count="sum(_count)", _households="count(*)", _sum=total("_sum")
-    )
-    return project(
-        calendar.join(by_day, "local_date", "left"),
-        *calendar.columns,
-        n_transactions="coalesce(_count, 0)",
-        n_households="coalesce(_households, 0)",
-        total_sgd=or_zero("_sum"),
+    expenses = _expenses(transactions).where("sgd_amount IS NOT NULL")
+    by_day = (
+        _subtotals(expenses, "local_date", "household_id")
+        .groupBy("local_date")
+        .agg(F.count("*").alias("n_households"), *_totals_of_subtotals())
     )
+    measures = ["n_transactions", "n_households", "total_sgd"]
+    every_day = calendar.join(by_day, "local_date", "left").fillna(0, measures)
+    return every_day.select(*calendar.columns, *measures)
 
 
 def spending_trend(transactions: DataFrame, period: Period) -> DataFrame:
@@ -108,28 +86,28 @@ def spending_trend(transactions: DataFrame, period: Period) -> DataFrame:
 
     Each household has a row for every month from its first expense to the end of the period.
     """
-    months = summarise(
-        transactions.where(f"{IS_EXPENSE} AND {_within(period)} AND sgd_amount IS NOT NULL"),
-        ["household_id", "trunc(local_date, 'month') AS _spent_in"],
-        _sum=total("sgd_amount"),
-    )
-    last_month = literal(period.last_day.replace(day=1))
-    before_next = f"add_months(lead(_spent_in) {over(['household_id'], ['_spent_in'])}, -1)"
+    months = (
+        _expenses(transactions)
+        .where(_within(period) & F.isnotnull("sgd_amount"))
+        .groupBy("household_id", F.trunc("local_date", "month").alias("spent_in"))
+        .agg(rounded_sum("sgd_amount").alias("spent"))
+    )
+    household = Window.partitionBy("household_id")
+    before_next = F.add_months(F.lead("spent_in").over(household.orderBy("spent_in")), -1)
     gapless = (
-        extend(months, _until=f"coalesce({before_next}, {last_month})")
-        .transform(extend, _month="explode(sequence(_spent_in, _until, INTERVAL 1 MONTH))")
-        .transform(extend, total_sgd="if(_month = _spent_in, _sum, 0D)")
+        months.withColumn("until", F.coalesce(before_next, F.lit(period.last_day.replace(day=1))))
+        .withColumn("first_day", F.expr("explode(sequence(spent_in, until, INTERVAL 1 MONTH))"))
+        .withColumn("total_sgd", F.expr("if(first_day = spent_in, spent, 0)"))
     )
-    in_order = over(["household_id"], ["_month"])
-    last_year = over(["household_id"], ["_month"], "11 PRECEDING AND CURRENT ROW")
-    return project(
-        gapless,
+    total, in_order = F.col("total_sgd"), household.orderBy("first_day")
+    year = in_order.rowsBetween(-11, Window.currentRow)
+    return gapless.select(
         "household_id",
-        f"{month_label('_month')} AS month",
-        "total_sgd",
-        change_on_month=to_cents(f"total_sgd - lag(total_sgd, 1) {in_order}"),
-        change_on_year=to_cents(f"total_sgd - lag(total_sgd, 12) {in_order}"),
-        average_12_months=f"if(count(*) {last_year} = 12, avg(total_sgd) {last_year}, NULL)",
+        month_label("first_day").alias("month"),
+        total,
+        round_to_cents(total - F.lag(total, 1).over(in_order)).alias("change_on_month"),
+        round_to_cents(total - F.lag(total, 12).over(in_order)).alias("change_on_year"),
+        F.when(F.count("*").over(year) == 12, F.avg(total).over(year)).alias("average_12_months"),
     )
 
 
@@ -138,46 +116,44 @@ def monthly_cash_flow(entries: DataFrame, currencies: Sequence[str]) -> DataFram
 
     `entries` carry their `category3` and an amount in each of `currencies`.
     """
-    amounts = ", ".join(f"{literal(code)}, {code.lower()}_amount" for code in currencies)
-    stacked = entries.where("local_date IS NOT NULL").selectExpr(
-        "household_id",
-        _MONTH,
-        "category3",
-        f"explode(map({amounts})) AS (translated_currency, _amount)",
-    )
-    conditions = {name.lower(): f"category3 = {literal(name)}" for name in CLASSES}
-    conditions["unclassified"] = f"(category3 IN ({literals(CLASSES)})) IS NOT TRUE"
-    flows = summarise(
-        stacked.where("_amount IS NOT NULL"),
-        ["household_id", "month", "translated_currency"],
-        **{name: total(f"if({condition}, _amount, 0D)") for name, condition in conditions.items()},
-        net_flow=total("_amount"),
+    stacked = entries.where("local_date IS NOT NULL").unpivot(
+        ids=["household_id", _month(), "category3"],
+        values=[F.col(f"{currency.lower()}_amount").alias(currency) for currency in currencies],
+        variableColumnName="translated_currency",
+        valueColumnName="amount",
+    )
+    amount, kind = F.col("amount"), F.col("category3")
+    parts = {name.lower(): F.when(kind == name, amount).otherwise(0) for name in CLASSES}
+    parts |= {"unclassified": F.when(kind.isin(*CLASSES), 0).otherwise(amount), "net_flow": amount}
+    return (
+        stacked.where(amount.isNotNull())
+        .groupBy("household_id", "month", "translated_currency")
+        .agg(*(rounded_sum(part).alias(name) for name, part in parts.items()))
+        .withColumn("savings_rate", F.expr("if(income > 0, (income + expense) / income, NULL)"))
     )
-    return extend(flows, savings_rate="if(income > 0, (income + expense) / income, NULL)")
 
 
 def yearly_spending(
     entries: DataFrame, rates: DataFrame, period: Period, currencies: Sequence[str]
 ) -> DataFrame:
-    """Each household's yearly expenses in each of `currencies`, from a single pass over the entries.
+    """Each household's yearly expenses in each of `currencies`, from one pass over the entries.
 
     `rates` is `rates_by_reporting_currency` for those currencies, and so bounded by the calendar.
     """
-    asked = extend(
-        entries.where(f"{IS_EXPENSE} AND {_within(period)}"),
-        reporting_currency=f"explode(array({literals(currencies)}))",
-    )
     lookup = F.broadcast(rates.withColumnRenamed("currency", "local_currency"))
-    translated = extend(
-        asked.join(lookup, ["reporting_currency", "local_date", "local_currency"], "left"),
-        _amount="try_divide(local_amount, if(local_currency = reporting_currency, 1D, exchange_rate))",
-    )
-    return summarise(
-        translated,
-        ["household_id", "year(local_date) AS year", "reporting_currency"],
-        n_entries="count(*)",
-        n_untranslated="count_if(_amount IS NULL)",
-        total=total("_amount"),
+    rate = F.expr("if(local_currency = reporting_currency, 1, exchange_rate)")
+    return (
+        _expenses(entries)
+        .where(_within(period))
+        .withColumn("reporting_currency", F.explode(F.lit(list(currencies))))
+        .join(lookup, ["reporting_currency", "local_date", "local_currency"], "left")
+        .withColumn("amount", F.try_divide("local_amount", rate))
+        .groupBy("household_id", F.year("local_date").alias("year"), "reporting_currency")
+        .agg(
+            F.count("*").alias("n_entries"),
+            F.count_if(F.isnull("amount")).alias("n_untranslated"),
+            rounded_sum("amount").alias("total"),
+        )
     )
 
 
@@ -188,22 +164,44 @@ def spending_quantiles(
 
     The sketches are merged, so not even the largest category is sorted in one place.
     """
-    wanted = f"array({literals(quantiles)})"
-    sketched = summarise(
-        transactions.where(f"{IS_EXPENSE} AND sgd_amount < 0"),
-        ["category"],
-        n_payments="count(*)",
-        _sizes=f"percentile_approx({to_cents('-sgd_amount')}, {wanted}, {accuracy})",
+    wanted, size = F.lit(list(quantiles)), round_to_cents(-F.col("sgd_amount"))
+    return (
+        _expenses(transactions)
+        .where("sgd_amount < 0")
+        .groupBy("category")
+        .agg(
+            F.count("*").alias("n_payments"),
+            F.percentile_approx(size, wanted, accuracy).alias("sizes"),
+        )
+        .select("*", F.explode(F.map_from_arrays(wanted, "sizes")).alias("quantile", "size_sgd"))
+        .select("category", "quantile", "n_payments", "size_sgd")
     )
-    sizes = f"explode(map_from_arrays({wanted}, _sizes)) AS (quantile, size_sgd)"
-    return sketched.selectExpr("*", sizes).select("category", "quantile", "n_payments", "size_sgd")
 
 
-def spending_by_origin(transactions: DataFrame) -> DataFrame:
-    """Monthly totals per class and group, kept apart by the `origin` of the category."""
-    return summarise(
-        transactions,
-        ["household_id", _MONTH, "origin", "category3", "category2"],
-        n_transactions="count(*)",
-        total_sgd=total("sgd_amount"),
+def _expenses(transactions: DataFrame) -> DataFrame:
+    return transactions.where("category3 = 'Expense'")
+
+
+def _within(period: Period) -> Column:
+    return F.col("local_date").between(period.start, period.last_day)
+
+
+def _month() -> Column:
+    return month_label("local_date").alias("month")
+
+
+def _monthly_totals(transactions: DataFrame, *keys: str) -> DataFrame:
+    return transactions.groupBy("household_id", _month(), *keys).agg(
+        F.count("*").alias("n_transactions"), rounded_sum("sgd_amount").alias("total_sgd")
+    )
+
+
+def _subtotals(transactions: DataFrame, *keys: Column | str) -> DataFrame:
+    """Unrounded sums, which `_totals_of_subtotals` adds up further."""
+    return transactions.groupBy(*keys).agg(
+        F.count("*").alias("_count"), money_sum("sgd_amount").alias("_sum")
     )
+
+
+def _totals_of_subtotals() -> list[Column]:
+    return [F.sum("_count").alias("n_transactions"), rounded_sum("_sum").alias("total_sgd")]

@@ -1,24 +1,23 @@
-"""What each household owns, in SGD: reports on the balance marts."""
+"""What each household owns, in SGD: reports on the balance marts.
 
-from pyspark.sql import DataFrame
+Balances are already rounded, so they are added as whole cents, which is exact.
+"""
 
-from tallyhouse.functions.frames import extend, project, summarise, union_all
-from tallyhouse.functions.money import in_cents, or_zero, without_negative_zero
-from tallyhouse.functions.sql import literal, over
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.frames import union_all
+from tallyhouse.functions.money import from_whole_cents, or_zero, whole_cents, without_negative_zero
 from tallyhouse.operators.balances import ACCOUNT_TYPES
 
 _HOUSEHOLD_DAY = ("household_id", "local_date")
-
-
-def _from_cents(cents: str) -> str:
-    """Balances are already rounded, so they are added as whole cents, which is exact."""
-    return without_negative_zero(f"({cents}) / 100D")
+_BRIDGE_STEPS = ("cash_flow", "cash_fx_gain", "net_invested", "price_gain", "investment_fx_gain")
 
 
 def net_worth(consolidated: DataFrame) -> DataFrame:
     """The sum of a household's balances on each date; null while it has none."""
-    worth = _from_cents(f"sum({in_cents('sgd_balance')})")
-    return summarise(consolidated, _HOUSEHOLD_DAY, total_net_worth_sgd=worth)
+    worth = from_whole_cents(F.sum(whole_cents("sgd_balance")))
+    return consolidated.groupBy(*_HOUSEHOLD_DAY).agg(worth.alias("total_net_worth_sgd"))
 
 
 def asset_allocation(consolidated: DataFrame) -> DataFrame:
@@ -26,19 +25,27 @@ def asset_allocation(consolidated: DataFrame) -> DataFrame:
 
     The types are summed side by side, so the whole is at hand without a second shuffle.
     """
-    sums = {"_all": "sum(_cents)"}
-    parts = []
-    for number, kind in enumerate(map(literal, ACCOUNT_TYPES)):
-        sums[f"_has_{number}"] = f"bool_or(account_type = {kind})"
-        sums[f"_sum_{number}"] = f"sum(if(account_type = {kind}, _cents, NULL))"
-        parts.append(f"struct({kind} AS account_type, _has_{number} AS _has, _sum_{number} AS _sum)")
-    by_day = summarise(extend(consolidated, _cents=in_cents("sgd_balance")), _HOUSEHOLD_DAY, **sums)
-    return project(
-        by_day.selectExpr("*", f"inline(array({', '.join(parts)}))").where("_has"),
-        *_HOUSEHOLD_DAY,
-        "account_type",
-        sgd_balance=_from_cents("_sum"),
-        share=without_negative_zero("try_divide(_sum, _all)"),
+    cents, account_type = F.col("cents"), F.col("account_type")
+    parts = (
+        F.struct(
+            F.lit(kind).alias("account_type"),
+            F.bool_or(account_type == kind).alias("is_held"),
+            F.sum(F.when(account_type == kind, cents)).alias("part"),
+        )
+        for kind in ACCOUNT_TYPES
+    )
+    return (
+        consolidated.withColumn("cents", whole_cents("sgd_balance"))
+        .groupBy(*_HOUSEHOLD_DAY)
+        .agg(F.sum(cents).alias("whole"), F.array(*parts).alias("parts"))
+        .select("*", F.inline("parts"))
+        .where("is_held")
+        .select(
+            *_HOUSEHOLD_DAY,
+            "account_type",
+            from_whole_cents("part").alias("sgd_balance"),
+            without_negative_zero(F.try_divide("part", "whole")).alias("share"),
+        )
     )
 
 
@@ -47,33 +54,29 @@ def net_worth_bridge(cash: DataFrame, investments: DataFrame) -> DataFrame:
 
     The opening value and the five components add up to the closing value, to the cent.
     """
-    of_accounts = project(
-        cash,
+    of_accounts = cash.selectExpr(
         *_HOUSEHOLD_DAY,
-        worth="sgd_amount",
-        cash_flow="sgd_spot_rate",
-        cash_fx_gain="sgd_fx_gain_loss",
+        "sgd_amount AS worth",
+        "sgd_spot_rate AS cash_flow",
+        "sgd_fx_gain_loss AS cash_fx_gain",
     )
-    of_positions = project(
-        investments,
+    of_positions = investments.selectExpr(
         *_HOUSEHOLD_DAY,
-        worth="sgd_market",
-        net_invested="sgd_market - cumulative_sgd_invm_gain_loss - cumulative_sgd_fx_gain_loss",
-        price_gain="cumulative_sgd_invm_gain_loss",
-        investment_fx_gain="cumulative_sgd_fx_gain_loss",
-    )
-    components = ("cash_flow", "cash_fx_gain", "net_invested", "price_gain", "investment_fx_gain")
-    levels = summarise(
-        union_all([of_accounts, of_positions]),
-        _HOUSEHOLD_DAY,
-        **{name: or_zero(f"sum({in_cents(name)})") for name in ("worth", *components)},
+        "sgd_market AS worth",
+        "cumulative_sgd_invm_gain_loss AS price_gain",
+        "cumulative_sgd_fx_gain_loss AS investment_fx_gain",
+    ).selectExpr("*", "worth - price_gain - investment_fx_gain AS net_invested")
+    levels = (
+        union_all([of_accounts, of_positions])
+        .groupBy(*_HOUSEHOLD_DAY)
+        .agg(*(or_zero(F.sum(whole_cents(name))).alias(name) for name in ("worth", *_BRIDGE_STEPS)))
     )
-    by_month = over(["household_id"], ["local_date"])
-    return project(
-        levels,
+    by_month = Window.partitionBy("household_id").orderBy("local_date")
+    changes = {name: F.col(name) - F.lag(name).over(by_month) for name in _BRIDGE_STEPS}
+    return levels.select(
         "household_id",
-        month_end="local_date",
-        opening=_from_cents(f"lag(worth) {by_month}"),
-        **{name: _from_cents(f"{name} - lag({name}) {by_month}") for name in components},
-        closing=_from_cents("worth"),
+        F.col("local_date").alias("month_end"),
+        from_whole_cents(F.lag("worth").over(by_month)).alias("opening"),
+        *(from_whole_cents(change).alias(name) for name, change in changes.items()),
+        from_whole_cents("worth").alias("closing"),
     ).where("opening IS NOT NULL")

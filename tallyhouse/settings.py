@@ -61,4 +61,4 @@ def max_lookup_rows(spark: SparkSession) -> int:
 
 def max_dense_weights(spark: SparkSession) -> int:
     """The most classifier weights (terms times categories) that are held as one matrix."""
-    return int(spark.conf.get(DENSE_WEIGHTS_SETTING, "10000000"))
+    return int(spark.conf.get(DENSE_WEIGHTS_SETTING, "25000000"))

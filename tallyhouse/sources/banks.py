@@ -94,7 +94,8 @@ LAYOUTS = (
         currency="EUR",
         cells=_cells(
             "voucher_date date_of_receipt reason_for_payment foreign_currency "
-            "foreign_currency_amount exchange_rate payment_currency_amount payment_currency category"
+            "foreign_currency_amount exchange_rate payment_currency_amount payment_currency "
+            "category"
         ),
         date_cell="voucher_date",
         date_pattern="M/d/yyyy",
@@ -165,7 +166,11 @@ LAYOUTS = (
     ),
     _ORBIQ_WALLET,
     replace(
-        _ORBIQ_WALLET, name="b13", bank_source="orbiq-other", currency=None, currency_cell="currency"
+        _ORBIQ_WALLET,
+        name="b13",
+        bank_source="orbiq-other",
+        currency=None,
+        currency_cell="currency",
     ),
     Layout(
         name="b14",

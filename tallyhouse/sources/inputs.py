@@ -6,10 +6,43 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources import files
 
+# The cells of each sheet of investment snapshots, in order. All are typed by hand.
+HOLDING_CELLS = {
+    "sgd_holdings": ("snapshot_date", "market_sgd", "base_sgd", "investment", "is_redeemed"),
+    "usd_holdings": ("snapshot_date", "market_usd", "base_usd", "base_sgd", "investment"),
+    "priced_holdings": (
+        "snapshot_date",
+        "counter",
+        "market_unit_price_sgd",
+        "quantity",
+        "base_sgd",
+        "is_redeemed",
+    ),
+    "lending_holdings": (
+        "snapshot_date",
+        "principal_sgd",
+        "acc_balance_sgd",
+        "outstanding_principle_sgd",
+        "expected_returns_sgd",
+        "investment",
+        "is_redeemed",
+    ),
+    "dual_holdings": (
+        "snapshot_date",
+        "market_usd",
+        "base_usd",
+        "market_hkd",
+        "base_hkd",
+        "base_sgd",
+        "investment",
+        "is_redeemed",
+    ),
+}
+
 
-def _holdings(*cells: str) -> str:
-    typed_by_hand = ", ".join(f"{cell} STRING" for cell in ("snapshot_date", *cells))
-    return f"snapshot_id BIGINT, household_id BIGINT, {typed_by_hand}, loaded_at TIMESTAMP_NTZ"
+def _holdings_schema(cells: tuple[str, ...]) -> str:
+    texts = ", ".join(f"{cell} STRING" for cell in cells)
+    return f"snapshot_id BIGINT, household_id BIGINT, {texts}, loaded_at TIMESTAMP_NTZ"
 
 
 SCHEMAS = {
@@ -29,22 +62,7 @@ SCHEMAS = {
         "local_currency STRING, local_amount DOUBLE, category STRING, description STRING, "
         "loaded_at TIMESTAMP_NTZ"
     ),
-    "sgd_holdings": _holdings("market_sgd", "base_sgd", "investment", "is_redeemed"),
-    "usd_holdings": _holdings("market_usd", "base_usd", "base_sgd", "investment"),
-    "priced_holdings": _holdings(
-        "counter", "market_unit_price_sgd", "quantity", "base_sgd", "is_redeemed"
-    ),
-    "lending_holdings": _holdings(
-        "principal_sgd",
-        "acc_balance_sgd",
-        "outstanding_principle_sgd",
-        "expected_returns_sgd",
-        "investment",
-        "is_redeemed",
-    ),
-    "dual_holdings": _holdings(
-        "market_usd", "base_usd", "market_hkd", "base_hkd", "base_sgd", "investment", "is_redeemed"
-    ),
+    **{name: _holdings_schema(cells) for name, cells in HOLDING_CELLS.items()},
     "eur_quotes": "source_currency STRING, target_currency STRING, quote_date DATE, amount DOUBLE",
     "sgd_rate_sheet": "line_no BIGINT, cells ARRAY<STRING>",
     "categories": (

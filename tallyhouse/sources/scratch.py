@@ -1,4 +1,7 @@
-"""Working storage that every executor can reach, under the session's `spark.checkpoint.dir`."""
+"""Working storage that every executor can reach, under the session's `spark.checkpoint.dir`.
+
+All that one application writes lies in one folder there, which may be deleted once it has ended.
+"""
 
 import functools
 import tempfile
@@ -26,7 +29,8 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new, unused folder in the working storage."""
-    return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    own = f"{_shared_folder(spark)}/tallyhouse-{spark.sparkContext.applicationId}"
+    return f"{own}/{purpose}-{uuid.uuid4().hex}"
 
 
 def pinned(rows: DataFrame, purpose: str) -> DataFrame:
@@ -37,9 +41,3 @@ def pinned(rows: DataFrame, purpose: str) -> DataFrame:
     folder = scratch_folder(rows.sparkSession, purpose)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
-def enable_checkpoints(spark: SparkSession) -> None:
-    """Make sure that `checkpoint()` has a folder. One that the session names is left alone."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(_shared_folder(spark))

@@ -11,11 +11,11 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tallyhouse.functions.frames import extend, join_null_safe
-from tallyhouse.functions.sql import over
+from tallyhouse.functions.frames import join_null_safe
 from tallyhouse.sources import files
 
 # Merged changes are applied when the table is read. After this many they are folded in for good.
@@ -85,7 +85,7 @@ class Table:
         if not self.exists():
             self.replace(rows, token)
         elif not self.was_written_by(token):
-            version = self._folded(self.version())
+            version = self._without_pending_changes(self.version())
             self._commit(replace(version, folders=[*version.folders, self._write(rows)]), token)
 
     def merge(
@@ -97,22 +97,44 @@ class Table:
     ) -> DataFrame:
         """Let `changes` take the place of all stored rows with the same `key`, and return them.
 
-        Rows for which the condition `deleted` holds only remove. Nothing but the changes is
+        Rows for which the SQL condition `deleted` holds only remove. Nothing but the changes is
         written, so a merge costs as much as they do and not as much as the table. They may have
         further columns, which the table ignores.
         """
         if not self.exists():
-            return self.replace(changes.where(f"NOT ({deleted})"), token)
+            return self.replace(changes.where(~F.expr(deleted)), token)
         if self.was_written_by(token):
             return changes.limit(0)
         version = self.version()
         if list(version.key) != list(key) or len(version.change_folders) >= MAX_PENDING_MERGES:
-            version = self._folded(version)
+            version = self._without_pending_changes(version)
         pending = version.change_folders
-        folder = self._write(extend(changes, _deleted=deleted, _merge_no=str(len(pending))))
+        marks = {"_deleted": F.expr(deleted), "_merge_no": F.lit(len(pending))}
+        folder = self._write(changes.withColumns(marks))
         self._commit(replace(version, change_folders=[*pending, folder], key=key), token)
         return self._scan([folder], changes.schema)
 
+    def compact(self) -> str:
+        """Gather appended and merged rows into one plain Parquet folder, and return its path."""
+        version = self.version()
+        if version.change_folders or len(version.folders) > 1:
+            version = self._rewritten(version)
+            self._commit(version, version.token)
+        return f"{self.path}/{version.folders[0]}"
+
+    def register(self, name: str) -> None:
+        """Point the catalog view `name` at the table as it now stands, with its descriptions."""
+        folder, version = self.compact(), self.version()
+        columns = ", ".join(
+            f"{_identifier(column.name)} COMMENT {_literal(column.metadata.get('comment', ''))}"
+            for column in StructType.fromJson(version.schema)
+        )
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW IDENTIFIER({_literal(name)}) ({columns}) "
+            f"COMMENT {_literal(version.description)} "
+            f"AS SELECT * FROM parquet.{_identifier(folder)}"
+        )
+
     def _rows(self, version: Version) -> DataFrame:
         schema = StructType.fromJson(version.schema)
         rows = self._scan(version.folders, schema)
@@ -120,16 +142,16 @@ class Table:
             return rows
         marked = StructType(list(schema)).add("_deleted", "boolean").add("_merge_no", "integer")
         changes = self._scan(version.change_folders, marked)
-        untouched = join_null_safe(rows, changes.selectExpr(*version.key), version.key, "left_anti")
+        untouched = join_null_safe(rows, changes.select(*version.key), version.key, "left_anti")
         if len(version.change_folders) > 1:
-            newest_first = over(version.key, ["_merge_no DESC"])
-            changes = extend(changes, _age=f"rank() {newest_first}").where("_age = 1")
-        return untouched.unionByName(changes.where("NOT _deleted").selectExpr(*schema.names))
+            newest_first = Window.partitionBy(*version.key).orderBy(F.desc("_merge_no"))
+            changes = changes.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
+        return untouched.unionByName(changes.where("NOT _deleted").select(*schema.names))
 
-    def _folded(self, version: Version) -> Version:
-        """The same content without pending changes."""
-        if not version.change_folders:
-            return version
+    def _without_pending_changes(self, version: Version) -> Version:
+        return self._rewritten(version) if version.change_folders else version
+
+    def _rewritten(self, version: Version) -> Version:
         return replace(version, folders=[self._write(self._rows(version))], change_folders=())
 
     def _described(self, rows: DataFrame) -> DataFrame:
@@ -151,3 +173,11 @@ class Table:
 
     def _version_path(self, number: int) -> str:
         return f"{self.path}/versions/{number:010d}.json"
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _identifier(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

@@ -4,14 +4,12 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.classifier.filling import is_confident
 from tallyhouse.classifier.hyperparameters import CONFIDENCE_THRESHOLD
 from tallyhouse.classifier.inputs import unlabelled_rows
 from tallyhouse.classifier.model import Classifier
-from tallyhouse.functions.frames import extend, project, summarise, union_all
-from tallyhouse.functions.money import money_sum
-from tallyhouse.functions.sql import literal
 from tallyhouse.operators import balances, exports, statements
 from tallyhouse.operators.holdings import HOLDING_SHEETS
 from tallyhouse.operators.positions import POSITION
@@ -20,40 +18,10 @@ from tallyhouse.quality.checks import faults_per_load, with_cell_faults
 from tallyhouse.reports import investments, spending
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.banks import ACTIVE_SHEETS, layouts_named
-from tallyhouse.sources.scratch import pinned
 from tallyhouse.sources.tables import Table
 from tallyhouse.streaming.runner import Sink, StreamJob
 
 
-def _table(warehouse: Warehouse, name: str, description: str) -> Table:
-    return warehouse.side_table(f"live/{name}", description)
-
-
-def _checkpoint(warehouse: Warehouse, name: str) -> str:
-    return f"{warehouse.folder}/checkpoints/{name}"
-
-
-def _live_view(warehouse: Warehouse, fixed: Sequence[str], **streams: str) -> Warehouse:
-    """The warehouse's models over streams. `streams` says which input table feeds which name.
-
-    The models in `fixed` are computed once now, and not again for every batch.
-    """
-    live = Warehouse(warehouse.inputs, warehouse.period, warehouse.folder)
-    stored = side_by_side(warehouse.spark, (partial(pinned, warehouse[name], name) for name in fixed))
-    for name, frame in zip(fixed, stored, strict=True):
-        live[name] = frame
-    for name, source in streams.items():
-        live[name] = warehouse.inputs.stream(source)
-    return live
-
-
-def _upsert_job(
-    warehouse: Warehouse, name: str, description: str, totals: DataFrame, key: Sequence[str]
-) -> StreamJob:
-    sink = Sink(_table(warehouse, name, description), key=key)
-    return StreamJob(totals, _checkpoint(warehouse, name), [sink])
-
-
 def ledger_job(warehouse: Warehouse) -> StreamJob:
     """Book statement rows as they arrive. The sinks are the ledger and its quarantine."""
     normalised = statements.normalise_statements(warehouse.inputs.stream("statement_rows"))
@@ -69,16 +37,11 @@ def statement_files_job(warehouse: Warehouse) -> StreamJob:
     The state holds a digest of each file and not its text. The sinks are the ledger, its
     quarantine, and each batch's sums per account, which `account_totals` adds up.
     """
-    first_deliveries = extend(
-        warehouse.inputs.stream("statement_files"), _digest="unhex(sha2(csv_text, 256))"
-    ).dropDuplicates(["household_id", "layout", "_digest"])
-
-    def read_records(batch: DataFrame) -> DataFrame:
-        without_text = project(
-            batch.where("csv_text IS NULL"), "file_id", "household_id", "layout", outcome="'no_text'"
-        )
-        return union_all([statements.normalise_statements(exports.raw_rows(batch)), without_text])
-
+    first_deliveries = (
+        warehouse.inputs.stream("statement_files")
+        .withColumn("digest", F.unhex(F.sha2("csv_text", 256)))
+        .dropDuplicates(["household_id", "layout", "digest"])
+    )
     entries = partial(statements.ledger_entries, ids=exports.RECORD_IDS)
     sinks = [
         Sink(_table(warehouse, "exported_ledger", "The transactions of all exports."), entries),
@@ -91,7 +54,8 @@ def statement_files_job(warehouse: Warehouse) -> StreamJob:
             lambda records: balances.account_subtotals(entries(records)),
         ),
     ]
-    return StreamJob(first_deliveries, _checkpoint(warehouse, "statement_files"), sinks, read_records)
+    checkpoint = _checkpoint(warehouse, "statement_files")
+    return StreamJob(first_deliveries, checkpoint, sinks, exports.normalise_exports)
 
 
 def monthly_spending_job(warehouse: Warehouse) -> StreamJob:
@@ -109,24 +73,14 @@ def monthly_spending_job(warehouse: Warehouse) -> StreamJob:
 def account_balances_job(warehouse: Warehouse) -> StreamJob:
     """Keep each account's closing balance, SGD value and currency gain current."""
     live = _live_view(warehouse, ["sgd_daily_rates"], ledger="ledger_entries")
-    last_day = literal(warehouse.period.last_day)
-    counts = f"local_date <= {last_day}"
-    closing = (
-        summarise(
-            live["sgd_entries"],
-            balances.ACCOUNT,
-            n_entries=f"count_if({counts})",
-            last_date=f"max(if({counts}, local_date, NULL))",
-            local_balance=money_sum(f"if({counts}, local_amount, NULL)"),
-            historical_value=money_sum(f"if({counts}, sgd_amount, NULL)"),
-        )
-        .transform(extend, local_date=last_day)
-        .transform(balances.revalue_balances, live["sgd_daily_rates"], "SGD")
-        .transform(balances.cash_fx_gains, "SGD")
-        .drop("local_date", "exchange_rate")
+    last_day = warehouse.period.last_day
+    return _upsert_job(
+        warehouse,
+        "account_balances",
+        "Each account's balance on the last day of the period.",
+        balances.closing_balances(live["sgd_entries"], live["sgd_daily_rates"], "SGD", last_day),
+        balances.ACCOUNT,
     )
-    description = "Each account's balance on the last day of the period."
-    return _upsert_job(warehouse, "account_balances", description, closing, balances.ACCOUNT)
 
 
 def latest_positions_job(warehouse: Warehouse) -> StreamJob:
@@ -164,8 +118,8 @@ def predictions_job(
     blank = unlabelled_rows(warehouse.inputs.stream("statement_rows"), layouts_named(sheets))
 
     def score(batch: DataFrame) -> DataFrame:
-        route = f"if({is_confident(threshold)}, 'write', 'review')"
-        return extend(classifier.predict(batch, ["row_id"]), route=route)
+        route = F.when(is_confident(threshold), "write").otherwise("review")
+        return classifier.predict(batch).withColumn("route", route)
 
     sinks = [
         Sink(
@@ -179,3 +133,32 @@ def predictions_job(
     ]
     inputs = blank.select("row_id", "description", "local_amount")
     return StreamJob(inputs, _checkpoint(warehouse, "predictions"), sinks, score)
+
+
+def _table(warehouse: Warehouse, name: str, description: str) -> Table:
+    return warehouse.side_table(f"live/{name}", description)
+
+
+def _checkpoint(warehouse: Warehouse, name: str) -> str:
+    return f"{warehouse.folder}/checkpoints/{name}"
+
+
+def _live_view(warehouse: Warehouse, fixed: Sequence[str], **streams: str) -> Warehouse:
+    """The warehouse's models over streams. `streams` says which input table feeds which name.
+
+    The models in `fixed` are computed once now, and not again for every batch.
+    """
+    live = Warehouse(warehouse.inputs, warehouse.period, warehouse.folder)
+    stored = side_by_side(warehouse.spark, (partial(warehouse.stored, name) for name in fixed))
+    for name, frame in zip(fixed, stored, strict=True):
+        live[name] = frame
+    for name, source in streams.items():
+        live[name] = warehouse.inputs.stream(source)
+    return live
+
+
+def _upsert_job(
+    warehouse: Warehouse, name: str, description: str, totals: DataFrame, key: Sequence[str]
+) -> StreamJob:
+    sink = Sink(_table(warehouse, name, description), key=key)
+    return StreamJob(totals, _checkpoint(warehouse, name), [sink])

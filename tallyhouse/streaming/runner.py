@@ -76,7 +76,8 @@ class StreamJob:
                 batch = _computed(batch, cached)
             if self.per_batch and waiting:
                 batch = _computed(self.per_batch(batch), cached)
-            side_by_side(batch.sparkSession, (partial(sink.write, batch, token) for sink in waiting))
+            writes = (partial(sink.write, batch, token) for sink in waiting)
+            side_by_side(batch.sparkSession, writes)
 
 
 def _computed(rows: DataFrame, cached: ExitStack) -> DataFrame:

@@ -38,7 +38,11 @@ FORTNIGHT = Period(as_of=january(15), start=january(1))
 
 def _arrow(name: str, rows: Iterable[Mapping]) -> pa.Table:
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
-    defaults = {"household_id": 1, "loaded_at": datetime(2024, 1, 1), "edited_at": datetime(2024, 1, 1)}
+    defaults = {
+        "household_id": 1,
+        "loaded_at": datetime(2024, 1, 1),
+        "edited_at": datetime(2024, 1, 1),
+    }
     id_columns = [column for column in schema.names[:1] if column.endswith(("_id", "_no"))]
     filled = [defaults | dict.fromkeys(id_columns, next(_ids)) | row for row in rows]
     return pa.Table.from_pylist(filled, schema)

@@ -31,13 +31,17 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 def _in_order(table: pa.Table) -> pa.Table:
     """Sorted by the exact columns first, so that rounding noise can't change the order."""
     exact = [f'"{field.name}"' for field in table.schema if not pa.types.is_floating(field.type)]
-    others = [f'round("{field.name}", 6)' for field in table.schema if pa.types.is_floating(field.type)]
+    others = [
+        f'round("{field.name}", 6)' for field in table.schema if pa.types.is_floating(field.type)
+    ]
     return duckdb.from_arrow(table).order(", ".join(exact + others)).to_arrow_table()
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Assert the same columns, types and rows, in any order. Doubles may differ by noise only."""
-    got, want = (_in_order(t if isinstance(t, pa.Table) else t.toArrow()) for t in (actual, expected))
+    got, want = (
+        _in_order(t if isinstance(t, pa.Table) else t.toArrow()) for t in (actual, expected)
+    )
     assert got.schema.names == want.schema.names
     assert got.schema.types == want.schema.types
     assert got.num_rows == want.num_rows
@@ -49,7 +53,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         elif ours.equals(theirs):
             continue
         else:
-            same = np.array([a == b for a, b in zip(ours.to_pylist(), theirs.to_pylist(), strict=True)])
+            same = np.array(
+                [a == b for a, b in zip(ours.to_pylist(), theirs.to_pylist(), strict=True)]
+            )
         wrong = np.flatnonzero(~same)
         assert not wrong.size, (
             f"{name} differs in {wrong.size} rows, such as "

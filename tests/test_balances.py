@@ -52,7 +52,11 @@ def test_early_entries_open_the_balance_and_late_or_undated_ones_never_count(spa
 
 def test_shares_keep_their_sign_and_vanish_with_the_total(spark, warehouse):
     card = {"bank_source": "gold-cc"}
-    entries = [entry(january(2), 30), entry(january(3), -10, **card), entry(january(4), -20, **card)]
+    entries = [
+        entry(january(2), 30),
+        entry(january(3), -10, **card),
+        entry(january(4), -20, **card),
+    ]
     warehouse["ledger"] = frame(spark, "ledger_entries", entries)
     allocation = wealth.asset_allocation(warehouse["sgd_consolidated_balances"])
     found = values(allocation, "account_type", "local_date", "sgd_balance", "share")

@@ -5,12 +5,12 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tallyhouse.classifier import evaluation, solver
+from tallyhouse.classifier import evaluation, examples, term_table
 from tallyhouse.classifier.features import amount_feature, term_vocabulary
 from tallyhouse.classifier.hyperparameters import DEFAULTS, Hyperparameters
 from tallyhouse.classifier.inputs import unlabelled_entries
 from tallyhouse.classifier.model import Classifier
-from tallyhouse.classifier.training import ENTRY_ID, NoTrainingDataError, stratified_folds, training_set
+from tallyhouse.classifier.training import NoTrainingDataError, stratified_folds, training_set
 from tallyhouse.queries import definitions
 from tallyhouse.settings import DENSE_WEIGHTS_SETTING, GROUP_ROWS_SETTING, LOOKUP_ROWS_SETTING
 from tallyhouse.sources.inputs import Inputs
@@ -27,6 +27,10 @@ def ledger(spark, *rows):
     return frame(spark, "ledger_entries", entries)
 
 
+def known_terms(classifier):
+    return classifier.features.frame().selectExpr("term", "idf[0] AS idf").where("idf > 0")
+
+
 @pytest.fixture(scope="module")
 def training(spark, small_data):
     return training_set(Inputs(spark, small_data).read("ledger_entries"))
@@ -69,7 +73,9 @@ class DenseProblem:
         """The lowest objective, by many steps of plain gradient descent with momentum."""
         velocity = np.zeros_like(weights)
         for _ in range(600):
-            gradient = DEFAULTS.c * self.features.to_numpy().T @ (self.probabilities(weights) - self.labels)
+            gradient = DEFAULTS.c * self.features.to_numpy().T @ (
+                self.probabilities(weights) - self.labels
+            )
             gradient[:-1] += weights[:-1]
             velocity = 0.93 * velocity - 2e-3 * gradient
             weights = weights + velocity
@@ -89,38 +95,44 @@ def test_the_fit_is_within_a_percent_of_the_minimum(fitted, problem):
 
 def test_predictions_are_the_softmax_of_the_published_weights(fitted, training, problem):
     probabilities = problem.probabilities(problem.matrix(fitted))
-    scored = fitted.predict(training, ENTRY_ID).toArrow().to_pandas().set_index("entry_id")
+    scored = fitted.predict(training).toArrow().to_pandas().set_index("entry_id")
     scored = scored.loc[problem.features.index]
-    assert list(scored["predicted_category"]) == [problem.categories[i] for i in probabilities.argmax(1)]
+    assert list(scored["predicted_category"]) == [
+        problem.categories[i] for i in probabilities.argmax(1)
+    ]
     np.testing.assert_allclose(scored["confidence"], probabilities.max(axis=1), rtol=1e-9)
 
 
-def test_a_model_too_large_to_broadcast_is_fitted_in_shards(training, fitted, problem, configure):
+def test_a_model_too_large_to_broadcast_is_fitted_alike(training, fitted, problem, configure):
     configure(DENSE_WEIGHTS_SETTING, problem.labels.shape[1] * problem.features.shape[1] // 2)
-    sharded = problem.objective(problem.matrix(Classifier.fit(training)))
-    assert sharded == pytest.approx(problem.objective(problem.matrix(fitted)), rel=1e-3)
+    large = Classifier.fit(training)
+    assert isinstance(large.features, term_table.LargeTermTable)
+    found, expected = (problem.objective(problem.matrix(model)) for model in (large, fitted))
+    assert found == pytest.approx(expected, rel=1e-3)
 
 
-def test_slopes_can_be_added_up_in_a_tree(training, fitted, problem, monkeypatch):
-    monkeypatch.setattr("tallyhouse.classifier.examples._MAX_BLOCK_SCORES", 8000)
-    monkeypatch.setattr(solver, "_MAX_FETCHED_BYTES", 0)
-    in_a_tree = problem.objective(problem.matrix(Classifier.fit(training)))
-    assert in_a_tree == pytest.approx(problem.objective(problem.matrix(fitted)), rel=1e-3)
+def test_many_blocks_add_up_their_slopes_on_the_executors(training, fitted, problem, monkeypatch):
+    monkeypatch.setattr(examples, "_MAX_BLOCK_SCORES", 2000)
+    monkeypatch.setattr(term_table, "_FETCHED_PARTS", 0)
+    found = problem.objective(problem.matrix(Classifier.fit(training)))
+    assert found == pytest.approx(problem.objective(problem.matrix(fitted)), rel=1e-3)
 
 
-def test_a_model_too_large_to_broadcast_scores_by_a_join(spark, fitted, training, configure):
+def test_a_model_too_large_to_broadcast_scores_alike(spark, fitted, training, configure, tmp_path):
     odd = unlabelled_entries(ledger(spark, (None, None, None), ("zzz qqq", 1e6, " "), ("a", 0, "")))
     rows = training.drop("category").union(odd)
-    in_tasks = fitted.predict(rows, ENTRY_ID)
+    fitted.save(str(tmp_path))
     configure(DENSE_WEIGHTS_SETTING, 100)
-    assert_same_rows(fitted.predict(rows, ENTRY_ID), in_tasks)
+    large = Classifier.load(spark, str(tmp_path))
+    assert isinstance(large.features, term_table.LargeTermTable)
+    assert values(large.predict(rows)) == values(fitted.predict(rows))
 
 
 def test_a_saved_model_scores_like_the_original(spark, fitted, training, tmp_path):
     fitted.save(str(tmp_path))
     loaded = Classifier.load(spark, str(tmp_path))
-    assert values(loaded.predict(training.repartition(3), ENTRY_ID)) == values(
-        fitted.predict(training, ENTRY_ID)
+    assert values(loaded.predict(training.repartition(3))) == values(
+        fitted.predict(training)
     )
     with pytest.raises(FileExistsError):
         fitted.save(str(tmp_path))
@@ -128,9 +140,14 @@ def test_a_saved_model_scores_like_the_original(spark, fitted, training, tmp_pat
 
 def test_blank_and_single_labels_are_not_learnt(spark):
     labels = ["A", "A", "A ", "B", " ", " ", None]
-    rows = ledger(spark, *((" CAFÉ\t", 1, label) for label in labels), (None, 1, "B"), ("x", None, "B"))
+    rows = ledger(
+        spark, *((" CAFÉ\t", 1, label) for label in labels), (None, 1, "B"), ("x", None, "B")
+    )
     assert values(training_set(rows)) == [(0, "café", 1, "A"), (1, "café", 1, "A")]
-    assert values(amount_feature(rows).where("entry_id IN (0, 8)")) == [(0, True, 0), (8, False, -0.1)]
+    assert values(amount_feature(rows).where("entry_id IN (0, 8)")) == [
+        (0, True, 0),
+        (8, False, -0.1),
+    ]
     with pytest.raises(NoTrainingDataError):
         training_set(rows.where("entry_id > 0"))
 
@@ -145,13 +162,13 @@ def test_terms_skip_single_characters_and_overly_common_words(spark):
 
 def test_a_model_without_any_term_goes_by_the_amount(spark):
     rows = training_set(ledger(spark, *[("", -900, "Rent"), ("", 900, "Wages")] * 20))
-    scored = Classifier.fit(rows).predict(rows, ENTRY_ID)
+    scored = Classifier.fit(rows).predict(rows)
     assert scored.where("predicted_category != category").isEmpty()
 
 
 def test_a_single_category_is_predicted_with_certainty(spark):
     rows = training_set(ledger(spark, ("tea shop", 1, "A"), ("tea room", 1, "A"), ("inn", 1, "A")))
-    scored = Classifier.fit(rows).predict(rows, ENTRY_ID)
+    scored = Classifier.fit(rows).predict(rows)
     assert set(values(scored, "predicted_category", "confidence")) == {("A", 1.0)}
 
 
@@ -183,9 +200,11 @@ def test_a_variant_knows_nothing_of_its_held_out_fold(training):
     folded, _ = stratified_folds(training)
     together = Classifier.fit(folded, held_out=[0, 1]).variant(1)
     alone = Classifier.fit(folded.where("fold != 1"))
-    assert_same_rows(together.terms.select("term", "idf"), alone.terms.select("term", "idf"))
-    assert together.baselines[0][:2] == pytest.approx(alone.baselines[0][:2])
-    confidences = [values(model.predict(folded, ENTRY_ID), "entry_id", "confidence") for model in (together, alone)]
+    assert_same_rows(known_terms(together), known_terms(alone))
+    assert together.variants[0][1:] == pytest.approx(alone.variants[0][1:])
+    confidences = [
+        values(model.predict(folded), "entry_id", "confidence") for model in (together, alone)
+    ]
     np.testing.assert_allclose(*confidences, rtol=0, atol=0.02)
 
 
@@ -195,12 +214,16 @@ def test_held_out_accuracy_and_its_trade_off_with_coverage(spark, medium_data):
     reviewed = evaluation.suspect_labels(predictions).toArrow().to_pandas()
     correct = reviewed["category"] == reviewed["predicted_category"]
     assert list(reviewed["is_suspect"]) == list(~correct & (reviewed["confidence"] >= 0.8))
-    assert reviewed.groupby(["fold", "description", "local_amount"])["confidence"].nunique().max() == 1
+    assert reviewed.groupby(
+        ["fold", "description", "local_amount"]
+    )["confidence"].nunique().max() == 1
 
     accuracies = correct.groupby(reviewed["fold"]).mean()
     for row in evaluation.fold_accuracies(predictions).collect():
         assert row.n_train + row.n_test == len(reviewed)
-        assert row[-3:] == pytest.approx((accuracies[row.fold], accuracies.mean(), accuracies.std(ddof=0)))
+        assert row[-3:] == pytest.approx(
+            (accuracies[row.fold], accuracies.mean(), accuracies.std(ddof=0))
+        )
     assert accuracies.mean() > 0.9
 
     for row in evaluation.threshold_tradeoff(predictions).collect():
@@ -209,20 +232,20 @@ def test_held_out_accuracy_and_its_trade_off_with_coverage(spark, medium_data):
         assert row.threshold != 0.8 or (row.coverage > 0.8 and row.accuracy > 0.95)
 
 
-def test_selection_skips_failures_and_stops_at_the_target(training):
+def test_selection_skips_failures_and_stops_at_the_target(spark, training):
     broken, blind = Hyperparameters(c=0), Hyperparameters(min_df=10_000)
     selection = evaluation.select_classifier(training, 0.7, [broken, blind, DEFAULTS, blind])
-    failed, weak, chosen = values(selection.as_table(), "trial", "mean_accuracy", "is_chosen")
+    failed, weak, chosen = values(selection.as_table(spark), "trial", "mean_accuracy", "is_chosen")
     assert failed == (1, None, False)
     assert weak[1] < 0.7 <= chosen[1]
     assert (weak[2], chosen[2]) == (False, True)
-    assert selection.classifier.terms.count() == term_vocabulary(training).count()
+    assert_same_rows(known_terms(selection.classifier), term_vocabulary(training).drop("doc_freq"))
 
 
 def test_selection_takes_the_earliest_of_equals_if_the_target_is_missed(spark):
     rows = training_set(ledger(spark, *[("tea shop", 1, "A"), ("bus fare", 1, "B")] * 10))
     selection = evaluation.select_classifier(rows, 1.1, [DEFAULTS, Hyperparameters(min_df=1)])
-    assert values(selection.as_table(), "trial", "mean_accuracy", "is_chosen") == [
+    assert values(selection.as_table(spark), "trial", "mean_accuracy", "is_chosen") == [
         (1, 1.0, True),
         (2, 1.0, False),
     ]

@@ -14,20 +14,35 @@ from tallyhouse.queries import categories, definitions
 from tallyhouse.queries.context import WAREHOUSE_SETTING
 from tallyhouse.sources.backups import restore_sheets
 from tallyhouse.sources.tables import Table
-from tests.builders import REPAYMENT, entry, frame, interrupt, reopened, statement, values, warehouse_with
+from tests.builders import (
+    REPAYMENT,
+    entry,
+    frame,
+    interrupt,
+    reopened,
+    statement,
+    values,
+    warehouse_with,
+)
 from tests.compare import run_sql
 
 STAMP = "2024-01-15_00-00-00"
 
 
 def card(row_id, description, category):
-    return statement("b23", row_id, description=description, transaction_amount_local="5", category=category)
+    return statement(
+        "b23", row_id, description=description, transaction_amount_local="5", category=category
+    )
 
 
 LABELLED = [
     row
     for _ in range(30)
-    for row in (card(None, "Tea Shop", "Drinks"), card(None, "Bus Fare", "Travel"), statement("b05", **REPAYMENT))
+    for row in (
+        card(None, "Tea Shop", "Drinks"),
+        card(None, "Bus Fare", "Travel"),
+        statement("b05", **REPAYMENT),
+    )
 ]
 OTHERS = [
     card(1, " TEA shop", "\t"),
@@ -42,7 +57,9 @@ OTHERS = [
 @pytest.fixture(scope="module")
 def warehouse(spark, tmp_path_factory):
     """Its tests share the stamp, and so the model."""
-    return warehouse_with(spark, tmp_path_factory.mktemp("sheets"), statement_rows=LABELLED + OTHERS)
+    return warehouse_with(
+        spark, tmp_path_factory.mktemp("sheets"), statement_rows=LABELLED + OTHERS
+    )
 
 
 def test_a_dry_run_exports_the_predictions_and_changes_nothing(warehouse, tmp_path):
@@ -64,7 +81,9 @@ def test_the_full_cycle_survives_a_stop(spark, warehouse, tmp_path, monkeypatch)
     backups, original_replace = str(tmp_path), Table.replace
 
     def stop_at_the_sheets(table, *arguments):
-        return (interrupt if table == sheets_table(warehouse) else original_replace)(table, *arguments)
+        return (
+            interrupt if table == sheets_table(warehouse) else original_replace
+        )(table, *arguments)
 
     with monkeypatch.context() as stopped, pytest.raises(InterruptedError):
         stopped.setattr(Table, "replace", stop_at_the_sheets)
@@ -73,7 +92,9 @@ def test_the_full_cycle_survives_a_stop(spark, warehouse, tmp_path, monkeypatch)
 
     monkeypatch.setattr(Classifier, "fit", interrupt)
     for _ in range(2):
-        rebuilt = Categoriser(reopened(warehouse), STAMP).rebuild_ledger(backups).where("row_id < 10")
+        rebuilt = Categoriser(
+            reopened(warehouse), STAMP
+        ).rebuild_ledger(backups).where("row_id < 10")
         assert values(rebuilt, "row_id", "bank_source", "category", "is_predicted") == [
             (1, "umbrin-cc", "Drinks", True),
             (2, "umbrin-cc", None, False),
@@ -117,10 +138,12 @@ def test_the_threshold_applies_to_the_unrounded_confidence(spark):
 def test_earlier_fills_teach_the_next_cycle_and_a_restart_resumes(spark, tmp_path, monkeypatch):
     kinds = [("tea", "Drinks"), ("bus", "Travel"), ("tea oolong", None)] * 60
     rows = [("oolong", None), ("unheard of", None), *kinds]
-    entries = [entry(None, 1, entry_id=n, description=d, category=c) for n, (d, c) in enumerate(rows)]
+    entries = [
+        entry(None, 1, entry_id=n, description=d, category=c) for n, (d, c) in enumerate(rows)
+    ]
     warehouse = warehouse_with(spark, tmp_path)
     warehouse["ledger"] = frame(spark, "ledger_entries", entries)
-    columns = ("entry_id", "filled_in_round", "predicted_category")
+    columns = ("entry_id", "filled_in_cycle", "predicted_category")
 
     first = write_back_repeatedly(warehouse, times=1).where("entry_id < 5")
     assert values(first, *columns) == [(0, None, None), (1, None, None), (4, 1, "Drinks")]
@@ -134,7 +157,8 @@ def test_familiar_descriptions_get_their_usual_category(spark, medium_data, tmp_
     familiar = run_sql(
         medium_data,
         f"""
-        SELECT description, mode(category) AS category FROM ({definitions.statement("training_set")})
+        SELECT description, mode(category) AS category
+        FROM ({definitions.statement("training_set")})
         GROUP BY description
         HAVING count(*) >= 5 AND list_max(map_values(histogram(category))) >= 0.8 * count(*)
         """,

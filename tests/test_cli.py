@@ -5,7 +5,7 @@ import pytest
 
 from tallyhouse import cli
 from tallyhouse.plans.loading import exported_rows_table, sheets_table
-from tests.builders import entry, january, statement, values, warehouse_with
+from tests.builders import entry, frame, january, statement, values, warehouse_with
 
 
 @pytest.fixture
@@ -13,7 +13,10 @@ def warehouse(spark, tmp_path):
     return warehouse_with(
         spark,
         tmp_path,
-        statement_rows=[statement("b05", 1, date="2/1/2024", amount_eur="-1"), statement("b05", 2, date="?")],
+        statement_rows=[
+            statement("b05", 1, date="2/1/2024", amount_eur="-1"),
+            statement("b05", 2, date="?"),
+        ],
         cell_edits=[{"row_id": 2, "cell_name": "date", "new_value": "3/1/2024"}],
         ledger_entries=[entry(january(2), 5)],
     )
@@ -39,7 +42,9 @@ def test_the_exit_status_tells_failed_checks_from_misuse(run, capsys):
 def test_building_correcting_and_querying_a_ledger(run, tmp_path):
     assert run("build", "ledger") == 0
     assert run("refresh-ledger") == 0
-    assert run("sql", "SELECT max(local_date) AS day FROM ledger", "--output", str(tmp_path / "out")) == 0
+    assert run(
+        "sql", "SELECT max(local_date) AS day FROM ledger", "--output", str(tmp_path / "out")
+    ) == 0
     assert pq.read_table(tmp_path / "out").to_pylist() == [{"day": january(3)}]
 
 
@@ -57,7 +62,36 @@ def test_ingesting_a_folder_of_exports(run, warehouse, tmp_path):
     folder.mkdir(parents=True)
     (folder / "2024.csv").write_text("header\n2024-1,5\n")
     assert run("ingest", "--exports", str(tmp_path / "exports")) == 0
-    assert values(exported_rows_table(warehouse).read(), "cells") == [(["2024-1", "5", None, None],)]
+    assert values(exported_rows_table(warehouse).read(), "cells") == [
+        (["2024-1", "5", None, None],)
+    ]
+
+
+def test_a_warehouse_from_csv_files_alone(spark, run, tmp_path):
+    texts = {
+        "exports/household_id=3/layout=b05/2024.csv": "header\n2/1/2024,Inn,,,,-10,,,,Food\n",
+        "holdings/household_id=3/layout=sgd_holdings/fund.csv": "header\n2/1/2024,9\n2/1/2024,70\n",
+        "quotes.csv": "source_currency,target_currency,quote_date,amount\nEUR,SGD,2024-01-04,2\n",
+        "categories.csv": "header\nFood,Meals,Expense,Variable\n",
+    }
+    for name, text in texts.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(text)
+    sources = [
+        f"--holdings={tmp_path}/holdings",
+        f"--quotes={tmp_path}/quotes.csv",
+        f"--category-list={tmp_path}/categories.csv",
+    ]
+    assert run("ingest", f"--exports={tmp_path}/exports", "--as-sheets") == 0
+    assert run("build", "--strict", "--stored-sheets", "--catalog=home", *sources) == 0
+    closing = spark.table("home_marts.sgd_consolidated_balances").where("is_latest_date")
+    assert values(closing, "account_type", "sgd_balance") == [("cash", -20), ("investment", 70)]
+
+
+def test_an_input_can_be_a_table_of_the_catalog(spark, run):
+    frame(spark, "categories", [{"category": "Food"}] * 2).createOrReplaceTempView("listed_twice")
+    assert run("check", "unique", "--table", "categories", "listed_twice") == 1
+    assert run("check", "unique", "--table", "nonsense", "listed_twice") == 2
 
 
 def test_balances_are_started_and_then_rolled_forward(run, warehouse):
@@ -71,4 +105,5 @@ def test_ready_made_jobs_and_streams(run, warehouse, capsys):
     assert "exchange_rate" in capsys.readouterr().out
     assert warehouse.table("eur_daily_rates").read().count() == 5 * 7
     assert run("stream", "ledger") == 0
+    assert run("compact", "live/ledger") == 0
     assert warehouse.side_table("live/ledger", "").read().count() == 1

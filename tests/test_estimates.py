@@ -14,7 +14,9 @@ def test_quantiles_are_within_one_percent_in_rank(spark, medium_data):
             sizes[row["category"]].append(round(1e-9 - row["sgd_amount"], 2))
 
     found = spending.approx_spending_quantiles(spark, medium_data).collect()
-    assert sorted(row[:2] for row in found) == [(c, q) for c in sorted(sizes) for q in (0.5, 0.9, 0.99)]
+    assert sorted(row[:2] for row in found) == [
+        (c, q) for c in sorted(sizes) for q in (0.5, 0.9, 0.99)
+    ]
     for category, quantile, n, size in found:
         assert n == len(sizes[category])
         assert size in sizes[category]
@@ -34,5 +36,7 @@ def test_distinct_counts_are_within_five_percent(spark, medium_data):
     assert len(found) == len(groups)
     for category, year, n_entries, *estimates in found:
         assert n_entries == len(groups[category, year])
-        for estimate, column in zip(estimates, zip(*groups[category, year], strict=True), strict=True):
+        for estimate, column in zip(
+            estimates, zip(*groups[category, year], strict=True), strict=True
+        ):
             assert abs(estimate - len(set(column))) <= max(2, 0.05 * len(set(column)))

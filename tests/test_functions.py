@@ -10,12 +10,12 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.csv_text import csv_fields, csv_records
-from tallyhouse.functions.dates import iso_weekday, month_label, parse_date
+from tallyhouse.functions.dates import iso_weekday, month_label, parse_date, wall_clock
 from tallyhouse.functions.frames import join_null_safe, literal_table, lookup_table
-from tallyhouse.functions.money import money_sum, to_cents
-from tallyhouse.functions.sql import literal
+from tallyhouse.functions.money import money_sum, round_to_cents
 from tallyhouse.functions.text import folded, is_blank, parse_flag, parse_number, trimmed
 from tallyhouse.settings import LOOKUP_ROWS_SETTING, Period
 from tests.builders import values
@@ -26,7 +26,7 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 def evaluate(spark, expression, inputs, kind="STRING"):
     """Each input with what `expression` makes of it as the column `x`."""
     rows = literal_table(spark, [(value,) for value in inputs], f"x {kind}")
-    return dict(rows.selectExpr("x", expression).collect())
+    return dict(rows.select("x", expression).collect())
 
 
 def test_only_plain_numbers_are_numbers(spark):
@@ -61,7 +61,11 @@ def test_white_space_is_that_of_unicode(spark):
         ("d.M.yyyy", {"3.4.2024": date(2024, 4, 3)}, ["3x4x2024"]),
         (
             "d-MMM-yy",
-            {"1-jan-68": date(2068, 1, 1), "01-MARCH-69": date(1969, 3, 1), "9-May-99": date(1999, 5, 9)},
+            {
+                "1-jan-68": date(2068, 1, 1),
+                "01-MARCH-69": date(1969, 3, 1),
+                "9-May-99": date(1999, 5, 9),
+            },
             ["1-Sept-20", "1-Marc-20", "1-03-20", "1-Mar-2020", "31-Apr-20"],
         ),
         ("MMM d, yyyy", {"July 4, 2021": date(2021, 7, 4)}, ["Jul 4 2021", "Jul  4, 2021"]),
@@ -84,7 +88,10 @@ def test_unsupported_date_patterns_are_refused(pattern):
 def test_calendar_parts(spark):
     monday, sunday = date(2024, 1, 1), date(2023, 12, 31)
     assert evaluate(spark, iso_weekday("x"), [monday, sunday], "DATE") == {monday: 1, sunday: 7}
-    assert evaluate(spark, month_label("x"), [monday, None], "DATE") == {monday: "2024-01", None: None}
+    assert evaluate(spark, month_label("x"), [monday, None], "DATE") == {
+        monday: "2024-01",
+        None: None,
+    }
 
 
 def test_a_period_needs_at_least_one_day():
@@ -97,26 +104,27 @@ def test_halves_of_a_cent_round_away_from_zero(spark):
     amounts = [Decimal(generator.randrange(-(10**11), 10**11)) / 1000 for _ in range(3000)]
     amounts += map(Decimal, ["1.005", "-1.005", "2.675", "0.004999", "100000000.125"])
     expected = {float(a): float(a.quantize(Decimal("0.01"), ROUND_HALF_UP)) for a in amounts}
-    assert evaluate(spark, to_cents("x"), expected, "DOUBLE") == expected
+    assert evaluate(spark, round_to_cents("x"), expected, "DOUBLE") == expected
 
 
 def test_rounding_gives_no_negative_zero(spark):
-    (rounded,) = evaluate(spark, to_cents("x"), [-0.001], "DOUBLE").values()
+    (rounded,) = evaluate(spark, round_to_cents("x"), [-0.001], "DOUBLE").values()
     assert math.copysign(1, rounded) == 1
 
 
 def test_sums_keep_cents_beside_huge_amounts(spark):
     rows = literal_table(spark, [(1e15,), *[(0.01,)] * 1000, (None,), (-1e15,)], "x DOUBLE")
-    assert rows.coalesce(1).selectExpr(money_sum("x")).first()[0] == pytest.approx(10, abs=1e-9)
+    assert rows.coalesce(1).select(money_sum("x")).first()[0] == pytest.approx(10, abs=1e-9)
 
 
-def test_literals_survive_the_sql_parser(spark):
-    given_values = ["it's \\ \n \x00 ${x} 🎁 é", -1.5e-9, 7, date(1, 1, 1), datetime(2024, 1, 2, 3, 4, 5, 6)]
-    assert list(spark.range(1).selectExpr(*map(literal, given_values)).first()) == given_values
+def test_wall_clock_times_keep_their_digits(spark):
+    moment = datetime(2024, 3, 31, 2, 30, 5, 6)
+    found = spark.range(1).select(wall_clock(moment), wall_clock(moment.date()))
+    assert values(found) == [(moment, datetime(2024, 3, 31))]
 
 
 def split_csv(spark, texts):
-    return evaluate(spark, f"transform({csv_records('x')}, r -> {csv_fields('r')})", texts)
+    return evaluate(spark, F.transform(csv_records("x"), csv_fields), texts)
 
 
 def test_csv_text_with_odd_lines(spark):

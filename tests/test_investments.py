@@ -19,10 +19,17 @@ def fund(day, market, cost, redeemed=None, name="Fund"):
 
 
 def test_a_gain_is_split_into_price_and_currency(spark, tmp_path):
-    snapshot = {"snapshot_date": "3/1/2024", "market_usd": "110", "base_usd": "100", "base_sgd": "125"}
+    snapshot = {
+        "snapshot_date": "3/1/2024",
+        "market_usd": "110",
+        "base_usd": "100",
+        "base_sgd": "125",
+    }
     without_rate = snapshot | {"snapshot_date": "14/1/2024"}
     warehouse = warehouse_with(
-        spark, tmp_path, usd_holdings=[snapshot, without_rate], eur_quotes=quotes(january(3), USD=1, SGD=2)
+        spark, tmp_path, usd_holdings=[snapshot, without_rate], eur_quotes=quotes(
+            january(3), USD=1, SGD=2
+        )
     )
     columns = ("local_date", "sgd_market", "sgd_invm_gain_loss", "sgd_fx_gain_loss")
     assert values(warehouse["valued_positions"], *columns) == [
@@ -50,7 +57,12 @@ def test_redemption_freezes_the_gain_and_reopening_adds_to_it(spark, tmp_path):
 
 
 def test_a_pooled_cost_is_shared_by_each_legs_own_cost(spark, tmp_path):
-    pooled = {"snapshot_date": "2/1/2024", "base_hkd": "1000", "base_usd": "400", "base_sgd": "1000"}
+    pooled = {
+        "snapshot_date": "2/1/2024",
+        "base_hkd": "1000",
+        "base_usd": "400",
+        "base_sgd": "1000",
+    }
     snapshots = [
         pooled | {"snapshot_id": 1},
         pooled | {"snapshot_id": 2, "base_hkd": "n/a"},
@@ -59,7 +71,9 @@ def test_a_pooled_cost_is_shared_by_each_legs_own_cost(spark, tmp_path):
     ]
     sheet = [{"cells": [None] * 23 + ["2/1/2024", "0.2", usd]} for usd in ("1", "2")]
     warehouse = warehouse_with(spark, tmp_path, dual_holdings=snapshots, sgd_rate_sheet=sheet)
-    assert values(warehouse["dual_positions"], "snapshot_id", "local_currency_market", "sgd_base") == [
+    assert values(
+        warehouse["dual_positions"], "snapshot_id", "local_currency_market", "sgd_base"
+    ) == [
         (1, "HKD", 250),
         (1, "USD", 750),
         (2, "HKD", 0),
@@ -78,7 +92,9 @@ def test_snapshots_are_filtered_before_they_are_rejected(spark, tmp_path):
     ]
     warehouse = warehouse_with(spark, tmp_path, lending_holdings=lending)
     assert values(warehouse["lending_positions"], "snapshot_id", "local_market") == [(4, 0)]
-    rejected = values(warehouse["rejected_snapshots"], "snapshot_id", "reason", "cells.snapshot_date")
+    rejected = values(
+        warehouse["rejected_snapshots"], "snapshot_id", "reason", "cells.snapshot_date"
+    )
     assert rejected == [(2, "unreadable_amount", "10/1/2020"), (3, "unreadable_date", "2020-01-10")]
 
 
@@ -118,11 +134,17 @@ def test_every_return_is_a_root_of_the_compounded_payments(spark, medium_data):
     positions = defaultdict(list)
     for row in run_sql(medium_data, ordered).to_pylist():
         if row["local_date"] and row["local_date"] <= date(2022, 6, 30):
-            positions[row["household_id"], row["investment_source"], row["local_currency_market"]].append(row)
+            positions[
+                row["household_id"],
+                row["investment_source"],
+                row["local_currency_market"],
+            ].append(row)
     expected = {}
     for position, rows in positions.items():
         usable = [row for row in rows if None not in (row["sgd_base"], row["sgd_market"])]
-        if len({row["local_date"] for row in usable}) > 1 and not any(r["is_redeemed"] for r in rows):
+        if len({row["local_date"] for row in usable}) > 1 and not any(
+            r["is_redeemed"] for r in rows
+        ):
             expected[position] = usable
 
     found = {row[:3]: row for row in money_weighted_returns(spark, medium_data).collect()}

@@ -41,7 +41,9 @@ def test_loading_a_file_again_replaces_its_rows(spark, tmp_path):
     loading.ingest_exports(warehouse)
     again = [export(1, HEADER + "f"), export(2, HEADER)]
     warehouse["statement_files"] = frame(spark, "statement_files", again)
-    assert values(loading.ingest_exports(warehouse), "file_id", "record_no", "n_fields", "cells") == [
+    assert values(
+        loading.ingest_exports(warehouse), "file_id", "record_no", "n_fields", "cells"
+    ) == [
         (1, 1, 1, ["f", None, None, None]),
         (3, 1, 5, ["d", None, None, None]),
     ]
@@ -63,7 +65,9 @@ def test_exports_can_lie_in_a_folder(spark, tmp_path):
 
 def test_columns_are_found_by_header_for_scoring(spark):
     files = [
-        export(1, "Category,Payee,Debit Amount,local_amount,payee\n ,Shop,1,-2,x\nFood,Inn,3,4", "b05"),
+        export(
+            1, "Category,Payee,Debit Amount,local_amount,payee\n ,Shop,1,-2,x\nFood,Inn,3,4", "b05"
+        ),
         export(2, "description,Credit,amount,category\n Inn ,n/a,5"),
         export(3, "category\n\t"),
         export(4, "description\nInn"),
@@ -79,9 +83,9 @@ def test_columns_are_found_by_header_for_scoring(spark):
 
 
 def test_the_category_list_can_be_a_csv_file(spark, tmp_path, caplog):
-    listed = 'category,group,class,type\r\n"Rail, Long",Trips,Expense,\r\nFuel,A,,\r\nFuel,B,,\r\n,C,,'
+    lines = ["category,group,class", '"Rail, Long",Trips,Expense,', "Fuel,A,,", "Fuel,B,,", ",C,,"]
     path = tmp_path / "categories.csv"
-    path.write_bytes(listed.encode("utf-8-sig"))
+    path.write_bytes("\r\n".join(lines).encode("utf-8-sig"))
     warehouse = warehouse_with(spark, tmp_path)
     warehouse["categories"] = csv_files.read_category_list(spark, str(path))
     assert values(loading.load_categories(warehouse)) == [
@@ -92,15 +96,37 @@ def test_the_category_list_can_be_a_csv_file(spark, tmp_path, caplog):
 
 
 def test_a_backup_restores_every_character(spark, tmp_path):
-    awkward = [" a ", "\t", '"', '""', 'a\\"b\\', "\r", "x\r\ny\n", "#", "\\N", "null", "食🎁", "y" * 90_000]
+    awkward = [
+        " a ",
+        "\t",
+        '"',
+        '""',
+        'a\\"b\\',
+        "\r",
+        "x\r\ny\n",
+        "#",
+        "\\N",
+        "null",
+        "食🎁",
+        "y" * 90_000,
+    ]
     awkward += ["\x00", "\x01 z", f"{BYTE_ORDER_MARK}z", ",", "\n\n"]
-    cells = [[text] * 6 for text in awkward] + [[], ["", None], [None, "a", ""], [*[None] * 5, "far", ""]]
+    cells = [[text] * 6 for text in awkward] + [
+        [],
+        ["", None],
+        [None, "a", ""],
+        [*[None] * 5, "far", ""],
+    ]
     rows = [{"row_id": n, "layout": ("b17", "b14")[n % 2], "cells": c} for n, c in enumerate(cells)]
     backups.back_up_sheets(frame(spark, "statement_rows", rows), str(tmp_path), STAMP)
 
     expected = [*cells[:-3], [], [None, "a"], [*[None] * 5, "far"]]
-    restored = values(backups.restore_sheets(spark, str(tmp_path), STAMP), "row_id", "layout", "cells")
-    assert restored == [(row["row_id"], row["layout"], c) for row, c in zip(rows, expected, strict=True)]
+    restored = values(
+        backups.restore_sheets(spark, str(tmp_path), STAMP), "row_id", "layout", "cells"
+    )
+    assert restored == [
+        (row["row_id"], row["layout"], c) for row, c in zip(rows, expected, strict=True)
+    ]
     with next((tmp_path / f"{STAMP}_b14.csv").glob("*.csv")).open(newline="") as written:
         assert next(csv.reader(written))[2:6] == ["yyyymm", "amount", "category", "remarks"]
 
@@ -135,7 +161,10 @@ def test_the_latest_edit_of_each_cell_wins_however_often_it_is_merged(spark, tmp
         edit(6, "Amount", "misspelt", 9),
         edit(7, "amount", "of no row", 9, row_id=99),
     ]
-    rows = [statement("b17", 1) | {"cells": ["d", "x"]}, statement("b17", 2) | {"cells": [*"abcde"]}]
+    rows = [
+        statement("b17", 1) | {"cells": ["d", "x"]},
+        statement("b17", 2) | {"cells": [*"abcde"]},
+    ]
     warehouse = warehouse_with(spark, tmp_path, statement_rows=rows, cell_edits=corrections * 2)
     expected = [(1, [None, "x", "latest", None], 2), (2, [*"abcd"], 0)]
     for _ in range(2):

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from tallyhouse.functions.frames import literal_table
-from tallyhouse.operators.ordered import last_before, look_back, sum_before
+from tallyhouse.operators.ordered import LastBefore, SumBefore, look_back
 from tallyhouse.queries import definitions, investments, quality
 from tallyhouse.settings import GROUP_ROWS_SETTING
 from tests.compare import assert_same_rows, run_sql
@@ -30,11 +30,17 @@ def test_look_back_matches_a_loop(spark, configure, keys, limit):
     configure(GROUP_ROWS_SETTING, limit)
     generator.shuffle(rows)
     table = literal_table(spark, rows, "key STRING, place INT, value INT")
-    found = look_back(table, keys, ["place"], last=last_before("value"), total=sum_before("value"))
-    assert sorted((row.place, (row.last, row.total)) for row in found.collect()) == [*expected.items()]
+    found = look_back(table, keys, ["place"], last=LastBefore("value"), total=SumBefore("value"))
+    assert sorted(
+        (row.place, (row.last, row.total)) for row in found.collect()
+    ) == [*expected.items()]
 
 
-@pytest.mark.parametrize("job", [investments.sgd_position_movements, quality.reconcile_stated_balances])
+@pytest.mark.parametrize(
+    "job", [investments.sgd_position_movements, quality.reconcile_stated_balances]
+)
 def test_jobs_are_unaffected_by_slicing(spark, configure, small_data, job):
     configure(GROUP_ROWS_SETTING, 5)
-    assert_same_rows(job(spark, small_data), run_sql(small_data, definitions.statement(job.__name__)))
+    assert_same_rows(
+        job(spark, small_data), run_sql(small_data, definitions.statement(job.__name__))
+    )

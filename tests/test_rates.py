@@ -12,11 +12,18 @@ TWO_QUOTED_DAYS = quotes(january(1), USD=1.2, SGD=1.5) + quotes(january(12), USD
 
 def dollar_rates(spark, quoted, currency):
     rates = daily_rates(frame(spark, "eur_quotes", quoted), FORTNIGHT, currency)
-    return [rate for _, rate in values(rates.where("currency = 'USD'"), "local_date", "exchange_rate")]
+    return [
+        rate for _, rate in values(rates.where("currency = 'USD'"), "local_date", "exchange_rate")
+    ]
 
 
 def test_euro_rates_are_filled_from_up_to_four_days_ahead(spark):
-    assert dollar_rates(spark, TWO_QUOTED_DAYS, "EUR") == [1.2, *[None] * 6, *[1.0] * 5, *[None] * 3]
+    assert dollar_rates(spark, TWO_QUOTED_DAYS, "EUR") == [
+        1.2,
+        *[None] * 6,
+        *[1.0] * 5,
+        *[None] * 3,
+    ]
 
 
 def test_cross_rates_are_also_filled_from_up_to_five_days_back(spark):
@@ -40,8 +47,14 @@ def test_an_unquoted_reporting_currency_is_refused(spark):
 
 
 def test_gaps_count_the_entries_that_they_leave_untranslated(spark):
-    rates = rates_by_reporting_currency(frame(spark, "eur_quotes", TWO_QUOTED_DAYS), FORTNIGHT, ["EUR"])
-    entries = [entry(january(2), 1, "USD"), entry(january(7), 1, "USD"), entry(january(7), None, "USD")]
+    rates = rates_by_reporting_currency(
+        frame(spark, "eur_quotes", TWO_QUOTED_DAYS), FORTNIGHT, ["EUR"]
+    )
+    entries = [
+        entry(january(2), 1, "USD"),
+        entry(january(7), 1, "USD"),
+        entry(january(7), None, "USD"),
+    ]
     gaps = rate_gaps(rates, frame(spark, "ledger_entries", entries)).where("currency = 'USD'")
     assert values(gaps, "first_date", "last_date", "n_days", "n_entries", "n_households") == [
         (january(2), january(7), 6, 2, 1),
@@ -50,8 +63,17 @@ def test_gaps_count_the_entries_that_they_leave_untranslated(spark):
 
 
 def test_one_unreadable_cell_rejects_a_line_of_the_rate_sheet(spark):
-    blocks = [["Date"], ["Date", "HKD"], ["14/1/2024", "0.2", "0"], ["2/1/2024", "0.2", "n/a"], ["?"], []]
-    sheet = [{"line_no": n, "cells": [None] * 23 + block} for n, block in enumerate(blocks, start=1)]
+    blocks = [
+        ["Date"],
+        ["Date", "HKD"],
+        ["14/1/2024", "0.2", "0"],
+        ["2/1/2024", "0.2", "n/a"],
+        ["?"],
+        [],
+    ]
+    sheet = [
+        {"line_no": n, "cells": [None] * 23 + block} for n, block in enumerate(blocks, start=1)
+    ]
     lines = rate_sheet.parse_rate_lines(frame(spark, "sgd_rate_sheet", sheet))
     assert values(rate_sheet.unpivot_rates(lines, FORTNIGHT)) == [
         (3, january(14), 1, 5.0, "HKD"),

@@ -5,7 +5,9 @@ from datetime import date
 import pytest
 
 from tallyhouse.operators import statements
+from tallyhouse.operators.cells import as_raw_rows
 from tallyhouse.sources.banks import LAYOUTS, layouts_named
+from tallyhouse.sources.csv_files import read_sheet_export
 from tallyhouse.sources.layouts import Amount, Layout
 from tests.builders import REPAYMENT, frame, statement, values
 
@@ -15,7 +17,10 @@ EXAMPLES = [
     (statement("b03", amount="-1.234,56", processed_on="x"), {"local_amount": -1234.56}),
     (statement("b03", authorised_on="nonsense"), {"outcome": "filtered"}),
     (statement("b04", voucher_date="3/4/2024"), {"local_date": date(2024, 3, 4)}),
-    (statement("b04", reason_for_payment="\tshop "), {"description": "shop", "outcome": "filtered"}),
+    (
+        statement("b04", reason_for_payment="\tshop "),
+        {"description": "shop", "outcome": "filtered"},
+    ),
     (statement("b05", payment_reference="rent", account_number="X1"), {"description": "rent  X1"}),
     (statement("b05"), {"description": "", "local_date": None, "outcome": "booked"}),
     (statement("b05", date="31/02/2024"), {"outcome": "unreadable_date"}),
@@ -27,7 +32,10 @@ EXAMPLES = [
     (statement("b07", credit="n/a", operation="n/a"), {"outcome": "unreadable_date"}),
     (statement("b09", target_amount_after_fees="40", direction="Out"), {"local_amount": -40}),
     (statement("b09", target_amount_after_fees="40", direction="NEUTRAL"), {"local_amount": None}),
-    (statement("b11", paid_out_eur="3", paid_in_eur="5", category2="A"), {"local_amount": 2, "category": "A"}),
+    (
+        statement("b11", paid_out_eur="3", paid_in_eur="5", category2="A"),
+        {"local_amount": 2, "category": "A"},
+    ),
     (statement("b13", currency="usd"), {"local_currency": "usd", "outcome": "booked"}),
     (statement("b13"), {"local_currency": None, "outcome": "booked"}),
     (statement("b14", yyyymm="2024-02"), {"local_date": date(2024, 2, 29)}),
@@ -83,12 +91,24 @@ def test_a_new_bank_needs_only_a_layout(spark):
         amount=Amount("sum", group_mark="'"),
     )
     row = {"layout": "o'neil", "cells": ["2024/1/2", "-1'000.5", "Skis", "Sport"]}
-    read = statements.normalise_statements(frame(spark, "statement_rows", [row]), [*LAYOUTS, layout])
+    read = statements.normalise_statements(
+        frame(spark, "statement_rows", [row]), [*LAYOUTS, layout]
+    )
     assert values(statements.ledger_entries(read, ids=[])) == [
         ("savings", date(2024, 1, 2), "CHF", -1000.5, "Sport", "Skis")
     ]
 
 
+def test_a_sheet_with_named_columns_can_be_booked(spark, tmp_path):
+    (layout,) = layouts_named(["b22"])
+    path = tmp_path / "sheet.csv"
+    path.write_text('any header\n2-Jan-24,"Tea, green",4.5,,95.5,Drinks\n')
+    rows = as_raw_rows(read_sheet_export(spark, str(path), layout.cells), layout)
+    assert values(statements.ledger_entries(statements.normalise_statements(rows), ids=[])) == [
+        ("umbrin", date(2024, 1, 2), "SGD", -4.5, "Drinks", "Tea, green")
+    ]
+
+
 def test_unknown_layout_names_are_refused():
     with pytest.raises(ValueError, match="b99"):
         layouts_named(["b01", "b99"])

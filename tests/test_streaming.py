@@ -72,7 +72,9 @@ def run_with_a_crash(warehouse, small_data, monkeypatch):
         (jobs.latest_positions_job, [x.name for x in HOLDING_SHEETS], ["stream_latest_positions"]),
     ],
 )
-def test_a_crash_loses_and_doubles_nothing(run_with_a_crash, small_data, make_job, sources, results):
+def test_a_crash_loses_and_doubles_nothing(
+    run_with_a_crash, small_data, make_job, sources, results
+):
     for table, name in zip(run_with_a_crash(make_job, *sources), results, strict=True):
         assert_same_rows(table, run_sql(small_data, definitions.statement(name)))
 
@@ -93,11 +95,13 @@ def test_files_are_recognised_after_a_restart(run_with_a_crash, warehouse, small
 def test_streamed_predictions_equal_those_of_a_batch(spark, run_with_a_crash, small_data):
     inputs = Inputs(spark, small_data)
     classifier = Classifier.fit(training_set(inputs.read("ledger_entries")))
-    confident, unsure = run_with_a_crash(lambda w: jobs.predictions_job(w, classifier), "statement_rows")
+    confident, unsure = run_with_a_crash(
+        lambda w: jobs.predictions_job(w, classifier), "statement_rows"
+    )
 
     blank = unlabelled_rows(inputs.read("statement_rows"), layouts_named(ACTIVE_SHEETS))
     columns = ("row_id", "predicted_category", "confidence")
-    expected = values(classifier.predict(blank, ["row_id"]), *columns)
+    expected = values(classifier.predict(blank), *columns)
     assert values(confident, *columns) == [row for row in expected if row[-1] >= 0.8]
     assert values(unsure, *columns) == [row for row in expected if row[-1] < 0.8]
 

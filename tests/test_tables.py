@@ -68,6 +68,26 @@ def test_merges_insert_update_and_delete_in_order(table, rows, monkeypatch, pend
     assert values(table.read()) == [*expected, ("d", 5)]
 
 
+def test_compacting_keeps_the_rows_and_the_token(spark, table, rows):
+    table.append(rows(("a", 1), ("b", 1)))
+    table.append(rows(("c", 1)))
+    table.merge(rows(("a", 2)), ["item"], token="last")
+    assert values(spark.read.parquet(table.compact())) == [("a", 2), ("b", 1), ("c", 1)]
+    assert table.was_written_by("last")
+    assert (table.compact(), table.latest_number()) == (table.compact(), 4)
+
+
+def test_a_catalog_view_shows_the_version_that_was_registered(spark, table, rows):
+    table.replace(rows(("a", 1)))
+    table.register("default.stock")
+    table.replace(rows(("b", 2)))
+    assert values(spark.table("stock")) == [("a", 1)]
+    table.register("default.stock")
+    assert values(spark.table("stock")) == [("b", 2)]
+    assert spark.catalog.getTable("stock").description == "What is in stock."
+    assert spark.catalog.listColumns("stock")[1].description == "How much."
+
+
 def test_working_storage_lies_in_the_checkpoint_folder(spark, rows):
     stored = pinned(rows(("a", 1)), "test")
     assert all(spark.conf.get(CHECKPOINT_SETTING) in path for path in stored.inputFiles())

@@ -59,8 +59,12 @@ def matched(spark, legs):
 )
 def test_pairing_within_a_task(drawn):
     names = ("account", "day", "cents", "is_outflow", "entry_id")
-    block = pa.Table.from_pylist([dict(zip(names, (*leg, n), strict=True)) for n, leg in enumerate(drawn)])
-    legs = [(n, 1, account, day, -c if out else c) for n, (account, day, c, out) in enumerate(drawn)]
+    block = pa.Table.from_pylist(
+        [dict(zip(names, (*leg, n), strict=True)) for n, leg in enumerate(drawn)]
+    )
+    legs = [
+        (n, 1, account, day, -c if out else c) for n, (account, day, c, out) in enumerate(drawn)
+    ]
     found = sorted(tuple(row.values()) for row in pair_block(block, Tolerance()).to_pylist())
     assert found == [pair for pair in greedy_pairs(legs) if pair[1] is not None]
 

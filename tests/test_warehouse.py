@@ -40,7 +40,9 @@ def test_a_build_writes_every_layer_with_descriptions(built):
     warehouse, report = built
     assert (report.passed, len(report.checks), report.skipped) == (True, 22, [])
     layers = [warehouse.models[name].layer for name in report.written]
-    assert [layers.count(layer) for layer in (Layer.DIMENSIONS, Layer.FACTS, Layer.MARTS)] == [2, 6, 9]
+    assert [
+        layers.count(layer) for layer in (Layer.DIMENSIONS, Layer.FACTS, Layer.MARTS)
+    ] == [2, 6, 9]
     for name in report.written:
         table = warehouse.table(name)
         assert table.version().description
@@ -58,7 +60,9 @@ def test_staging_results_and_tables_can_be_queried_in_sql(spark, built):
 def test_a_strict_build_holds_back_only_what_depends_on_a_failed_check(spark, tmp_path):
     row = statement("b05", 1, date="2/1/2024", amount_eur="-10", category="Food")
     warehouse = warehouse_with(
-        spark, tmp_path, statement_rows=[row], categories=[FOOD], eur_quotes=quotes(january(2), SGD=2)
+        spark, tmp_path, statement_rows=[row], categories=[FOOD], eur_quotes=quotes(
+            january(2), SGD=2
+        )
     )
     warehouse.build(["stacked_transactions"], strict=True)
     without_rate = statement("b05", 2, date="14/1/2024", amount_eur="-1", category="Food")
@@ -97,7 +101,9 @@ def test_a_missing_table_fails_its_own_checks_only(spark, tmp_path):
 
 def test_samples_are_the_first_twenty_distinct_values(spark, tmp_path):
     unknown = [f"x{number:02}" for number in range(25)]
-    rows = [statement("b02", datum=text, category=text) for text in unknown * 2] + [statement("b02")]
+    rows = [
+        statement("b02", datum=text, category=text) for text in unknown * 2
+    ] + [statement("b02")]
     warehouse = warehouse_with(spark, tmp_path, statement_rows=rows, categories=[{}, {}])
     samples = "|".join(unknown[:20])
     assert warehouse.check(checks_matching(["b02", "unique"])) == [
