@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tallyhouse.classifier.features import FIXED_FEATURES
-from tallyhouse.classifier.matrices import SparsePattern, as_matrix
+from tallyhouse.classifier.matrices import SparsePattern, from_lists
 
 # A block as one row: its number, the names of its features in order, and the pickled `Block`.
 PACKED = "block BIGINT, terms ARRAY<STRING>, matrices BINARY"
@@ -129,7 +129,7 @@ def pack_block(
     fixed_feature, fixed_example = np.indices((len(FIXED_FEATURES), len(first_of_example)))
     entry_example = np.concatenate([fixed_example.ravel(), term_example])
     entry_feature = np.concatenate([fixed_feature.ravel(), len(FIXED_FEATURES) + term_feature])
-    idf, doc_freq = as_matrix(vocabulary["idf"]), as_matrix(vocabulary["doc_freq"])
+    idf, doc_freq = from_lists(vocabulary["idf"]), from_lists(vocabulary["doc_freq"])
 
     def seen_by(number: int, variant: Variant) -> tuple[np.ndarray, ...]:
         seen = fold != variant.held_out

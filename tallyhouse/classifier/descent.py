@@ -12,7 +12,6 @@ from typing import NamedTuple, Self
 import numpy as np
 
 MEMORY = 3
-READING_SIZE = 1 + (2 * MEMORY + 1) * (MEMORY + 1)
 
 # The search ends once this many steps together improve the objective by less than the tolerance.
 _STEPS_WATCHED = 4
@@ -66,10 +65,10 @@ class Shard:
         return replace(self, gradients=[*changes, gradient - previous, gradient])
 
     def reading(self, loss: float) -> np.ndarray:
-        """This shard's part of the objective and of the dot products: `READING_SIZE` numbers."""
+        """This shard's part of the objective, followed by its part of the dot products."""
         objective = loss + 0.5 * np.sum(self.penalty * self.weights**2, dtype=float)
         rows = [*self.steps, *(self.scale * gradient for gradient in self.gradients)]
-        return np.array([objective, *(np.vdot(a, b) for a in rows for b in self.gradients)])
+        return np.array([objective, *(_dot(a, b) for a in rows for b in self.gradients)])
 
 
 def minimise(visit: Callable[[Move], np.ndarray], tolerance: float, max_steps: int) -> int:
@@ -121,6 +120,11 @@ def _direction(by_steps: np.ndarray, by_gradients: np.ndarray) -> Move:
     return Move(-of_steps, -of_gradients)
 
 
+def _dot(left: np.ndarray, right: np.ndarray) -> float:
+    """Unlike `vdot`, this starts no threads, so that shards can be read side by side."""
+    return np.einsum("i,i", left.ravel(), right.ravel())
+
+
 def _combination(factors: Sequence[float], matrices: Sequence[np.ndarray]) -> np.ndarray:
     return sum(float(factor) * matrix for factor, matrix in zip(factors, matrices, strict=True))
 

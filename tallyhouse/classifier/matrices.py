@@ -1,4 +1,4 @@
-"""Dense matrices as Arrow columns of lists, and products with sparse ones."""
+"""Dense matrices as Arrow columns, and products with sparse ones."""
 
 import numpy as np
 import pyarrow as pa
@@ -6,15 +6,34 @@ import pyarrow as pa
 _ENTRIES_PER_BATCH = 8192
 
 
-def as_matrix(lists: pa.ChunkedArray) -> np.ndarray:
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    """One flat list for each entry of the first axis."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix[0].size, matrix.ravel())
+
+
+def from_lists(lists: pa.ChunkedArray) -> np.ndarray:
     """A column of equally long lists, with a row for each."""
-    whole = lists.chunk(0) if lists.num_chunks == 1 else lists.combine_chunks()
-    return whole.flatten().to_numpy().reshape(len(lists), -1)
+    return _in_one_piece(lists).flatten().to_numpy().reshape(len(lists), -1)
 
 
-def as_lists(matrix: np.ndarray) -> pa.ListArray:
-    """One flat list for each entry of the first axis."""
-    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix[0].size, matrix.ravel())
+def as_bytes(matrix: np.ndarray) -> pa.Array:
+    """The floats of each entry of the first axis as bytes, which Spark moves faster than lists."""
+    floats = np.ascontiguousarray(matrix, np.float32)
+    offsets = np.arange(len(floats) + 1, dtype=np.int32) * floats[0].nbytes
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(floats)]
+    return pa.Array.from_buffers(pa.binary(), len(floats), buffers)
+
+
+def from_bytes(rows: pa.ChunkedArray) -> np.ndarray:
+    """A column of `as_bytes`, with a row for each value."""
+    whole = _in_one_piece(rows)
+    _, offsets, data = whole.buffers()
+    bounds = np.frombuffer(offsets, np.int32, whole.offset + len(whole) + 1)[whole.offset :]
+    return np.frombuffer(data[bounds[0] : bounds[-1]], np.float32).reshape(len(whole), -1)
+
+
+def _in_one_piece(column: pa.ChunkedArray) -> pa.Array:
+    return column.chunk(0) if column.num_chunks == 1 else column.combine_chunks()
 
 
 class SparsePattern:

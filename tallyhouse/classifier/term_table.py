@@ -5,9 +5,10 @@ A large one stays distributed, and each block of rows is sent only the terms tha
 offer the same operations, so fitting and scoring are written once.
 """
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
@@ -18,21 +19,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.classifier.features import each_feature
-from tallyhouse.classifier.matrices import SparsePattern, as_lists, as_matrix
+from tallyhouse.classifier.matrices import SparsePattern, as_bytes, from_bytes
 from tallyhouse.functions.frames import fetch_if_small
 from tallyhouse.session import ship_package
 from tallyhouse.settings import max_dense_weights
-from tallyhouse.sources.scratch import pinned
+from tallyhouse.sources.scratch import pinned, scratch_folder
 
 # What blocks contribute to their terms, to be added up by `with_sums`.
-PARTS = "term STRING, loss DOUBLE, values ARRAY<FLOAT>"
+PARTS = "term STRING, loss DOUBLE, values BINARY"
 
 # Work on a block of rows with `terms`, given at least the entries of those terms, sorted by term.
 BlockWork = Callable[[pa.Table, pa.Table], pa.Table]
 
 # Parts are fetched as they are up to this multiple of the largest small table, and else summed.
-_FETCHED_PARTS = 4
-_TERMS_PER_THREAD = 2048
+_FETCHED_PARTS = 3
+_THREADS = 8
 
 
 def block_number(block_rows: int) -> Column:
@@ -42,9 +43,14 @@ def block_number(block_rows: int) -> Column:
 
 @dataclass(frozen=True)
 class LargeTermTable:
-    """A table that stays on the executors."""
+    """A table that stays on the executors.
+
+    Each result of `with_sums` is stored, to cut the lineage. The two working `folders` take turns
+    in that, so only the latest two results of a series of them stay readable.
+    """
 
     rows: DataFrame
+    folders: Sequence[str]
 
     def frame(self) -> DataFrame:
         """The table as a DataFrame."""
@@ -52,20 +58,22 @@ class LargeTermTable:
 
     def select(self, *columns: str) -> Self:
         """The terms with only these columns."""
-        return LargeTermTable(self.rows.select("term", *columns))
+        return replace(self, rows=self.rows.select("term", *columns))
 
     def map(self, work: Callable[[pa.Table], pa.Table], schema: str) -> Self:
         """Apply `work`, which keeps the terms and treats each on its own."""
-        return LargeTermTable(map_tables(self.rows, work, schema))
+        return replace(self, rows=map_tables(self.rows, work, schema))
 
-    def total(self, measure: Callable[[pa.Table], np.ndarray], size: int) -> np.ndarray:
-        """Add up the `size` numbers that `measure` gives for each piece of the table."""
+    def total(self, measure: Callable[[pa.Table], np.ndarray]) -> np.ndarray:
+        """Add up the few numbers that `measure` gives for each piece of the table."""
 
-        def as_row(piece: pa.Table) -> pa.Table:
-            return pa.table({"values": as_lists(measure(piece)[None])})
+        def numbered(piece: pa.Table) -> pa.Table:
+            numbers = measure(piece)
+            return pa.table({"position": np.arange(len(numbers)), "number": numbers})
 
-        measured = map_tables(self.rows, as_row, "values ARRAY<DOUBLE>")
-        return np.array(measured.agg(_sum_of_values(size)).first()[0])
+        measured = map_tables(self.rows, numbered, "position BIGINT, number DOUBLE")
+        sums = measured.groupBy("position").sum("number").collect()
+        return np.array([number for _, number in sorted(sums)])
 
     def map_blocks(
         self, rows: DataFrame, work: BlockWork, schema: StructType | str, block_rows: int = 1
@@ -82,14 +90,18 @@ class LargeTermTable:
         ship_package(rows.sparkSession)
         return rows.groupBy("block").cogroup(entries).applyInArrow(with_entries, schema)
 
-    def with_sums(self, parts: DataFrame, width: int, _n_parts: int) -> Self:
-        """Add each term's summed `loss` and `values`, of which each part has `width`."""
-        return LargeTermTable(pinned(self.rows.join(_summed(parts, width), "term"), "terms"))
+    def with_sums(self, parts: DataFrame, _n_values: int) -> Self:
+        """Add each term's summed `loss` and `values`, from `PARTS` with that many values in all."""
+        folder, other = self.folders
+        joined = self.rows.join(_summed(parts), "term")
+        joined.write.parquet(folder, mode="overwrite", compression="none")
+        stored = joined.sparkSession.read.schema(joined.schema).parquet(folder)
+        return LargeTermTable(stored, (other, folder))
 
 
 @dataclass(frozen=True)
 class SmallTermTable:
-    """A table of a checked size, with the same operations as `LargeTermTable`."""
+    """A table of a checked size, sorted by term, with the same operations as `LargeTermTable`."""
 
     spark: SparkSession
     rows: pa.Table
@@ -100,14 +112,14 @@ class SmallTermTable:
 
     def select(self, *columns: str) -> Self:
         """The terms with only these columns."""
-        return SmallTermTable(self.spark, self.rows.select(["term", *columns]))
+        return replace(self, rows=self.rows.select(["term", *columns]))
 
     def map(self, work: Callable[[pa.Table], pa.Table], _schema: str) -> Self:
         """Apply `work`, which keeps the terms and treats each on its own."""
-        return SmallTermTable(self.spark, pa.concat_tables(self._in_threads(work)))
+        return replace(self, rows=pa.concat_tables(self._in_threads(work)))
 
-    def total(self, measure: Callable[[pa.Table], np.ndarray], _size: int) -> np.ndarray:
-        """Add up the numbers that `measure` gives for each piece of the table."""
+    def total(self, measure: Callable[[pa.Table], np.ndarray]) -> np.ndarray:
+        """Add up the few numbers that `measure` gives for each piece of the table."""
         return sum(self._in_threads(measure))
 
     def map_blocks(
@@ -117,21 +129,19 @@ class SmallTermTable:
         entries = self.spark.sparkContext.broadcast(self.rows.combine_chunks())
         return map_tables(rows, lambda block: work(block, entries.value), schema, block_rows)
 
-    def with_sums(self, parts: DataFrame, width: int, n_parts: int) -> Self:
-        """Add each term's summed `loss` and `values`, of which each part has `width`."""
-        if n_parts * width > _FETCHED_PARTS * max_dense_weights(self.spark):
-            parts = _summed(parts, width)
-        found = parts.toArrow()
-        term = pc.index_in(found["term"], self.rows["term"]).to_numpy()
-        adding = SparsePattern(term, np.arange(len(term)))
-        values = adding.times(np.ones(len(term), np.float32), as_matrix(found["values"]))
-        rows = self.rows.append_column("loss", [np.bincount(term, found["loss"].to_numpy())])
-        return SmallTermTable(self.spark, rows.append_column("values", as_lists(values)))
+    def with_sums(self, parts: DataFrame, n_values: int) -> Self:
+        """Add each term's summed `loss` and `values`, from `PARTS` with that many values in all."""
+        if n_values > _FETCHED_PARTS * max_dense_weights(self.spark):
+            parts = _summed(parts)
+        sums = _added_up(parts.toArrow(), self.rows["term"])
+        rows = self.rows.append_column("loss", sums["loss"]).append_column("values", sums["values"])
+        return replace(self, rows=rows)
 
     def _in_threads(self, work: Callable[[pa.Table], object]) -> list:
-        starts = range(0, self.rows.num_rows, _TERMS_PER_THREAD)
-        with ThreadPoolExecutor() as threads:
-            return list(threads.map(work, (self.rows.slice(i, _TERMS_PER_THREAD) for i in starts)))
+        size = math.ceil(self.rows.num_rows / _THREADS)
+        pieces = (self.rows.slice(start, size) for start in range(0, self.rows.num_rows, size))
+        with ThreadPoolExecutor(_THREADS) as threads:
+            return list(threads.map(work, pieces))
 
 
 TermTable = SmallTermTable | LargeTermTable
@@ -141,7 +151,9 @@ def term_table(rows: DataFrame, weights_per_term: int) -> TermTable:
     """A small table if its terms have few enough weights between them, and else a large one."""
     spark = rows.sparkSession
     found = fetch_if_small(rows, max_dense_weights(spark) // weights_per_term)
-    return LargeTermTable(rows) if found is None else SmallTermTable(spark, found.sort_by("term"))
+    if found is None:
+        return LargeTermTable(rows, [scratch_folder(spark, "terms") for _ in range(2)])
+    return SmallTermTable(spark, found.sort_by("term"))
 
 
 def map_tables(
@@ -166,11 +178,25 @@ def map_tables(
     return rows.mapInArrow(run, schema)
 
 
-def _sum_of_values(size: int) -> Column:
-    sums = ", ".join(f"sum(values[{index}])" for index in range(size))
-    return F.expr(f"array({sums})")
+def _added_up(parts: pa.Table, terms: pa.Array | pa.ChunkedArray) -> pa.Table:
+    """One part for each of `terms`, which are those that occur, in their order."""
+    term = pc.index_in(parts["term"], terms).to_numpy()
+    adding = SparsePattern(term, np.arange(len(term)))
+    values = adding.times(np.ones(len(term), np.float32), from_bytes(parts["values"]))
+    loss = np.bincount(term, parts["loss"].to_numpy())
+    return pa.table({"term": terms, "loss": loss, "values": as_bytes(values)})
+
 
+def _summed(parts: DataFrame) -> DataFrame:
+    """One part per term. A term's parts stream through a task and are never all held at once."""
+
+    def add_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = []
+        for batch in filter(len, batches):
+            found = pa.Table.from_batches([*unfinished, batch])
+            sums = _added_up(found, found["term"].unique())
+            yield from sums[:-1].to_batches()
+            unfinished = sums[-1:].to_batches()
+        yield from unfinished
 
-def _summed(parts: DataFrame, width: int) -> DataFrame:
-    values = _sum_of_values(width).cast("array<float>")
-    return parts.groupBy("term").agg(F.sum("loss").alias("loss"), values.alias("values"))
+    return parts.repartition("term").sortWithinPartitions("term").mapInArrow(add_neighbours, PARTS)

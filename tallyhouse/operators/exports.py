@@ -26,25 +26,28 @@ def header_names() -> Column:
     return F.transform(header, lambda name: F.translate(folded(name), " ", "_"))
 
 
-def data_records(exports: DataFrame) -> DataFrame:
+def data_records(exports: DataFrame, spread: bool = True) -> DataFrame:
     """Replace each export by its records after the header: `record_no`, from 1, and `fields`.
 
     Splitting fields costs several times as much as moving a record, so the records of a long export
-    are first spread over the tasks.
+    are first `spread` over the tasks.
     """
     records = (
         exports.select("*", F.posexplode(csv_records("csv_text")).alias("record_no", "_record"))
         .drop("csv_text")
         .where("record_no > 0")
-        .repartition("file_id", F.floor(F.col("record_no") / _RECORDS_PER_PIECE))
     )
+    if spread:
+        records = records.repartition("file_id", F.floor(F.col("record_no") / _RECORDS_PER_PIECE))
     return with_columns_once(records, {"fields": csv_fields("_record")}).drop("_record")
 
 
-def raw_rows(exports: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
+def raw_rows(
+    exports: DataFrame, layouts: Sequence[Layout] = LAYOUTS, spread: bool = True
+) -> DataFrame:
     """One raw statement row per record, with the fields taken by position as the layout's cells."""
     declared_width = per_layout(layouts, lambda layout: len(layout.cells), "INT")
-    return data_records(exports.withColumn("_width", declared_width)).select(
+    return data_records(exports.withColumn("_width", declared_width), spread).select(
         *RECORD_IDS,
         "layout",
         F.size("fields").alias("n_fields"),
@@ -53,11 +56,15 @@ def raw_rows(exports: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFra
 
 
 def normalise_exports(exports: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """`normalise_statements` of all records, and a rejected row for each export without text."""
+    """`normalise_statements` of all records, and a rejected row for each export without text.
+
+    Nothing is shuffled by `file_id`, so it does no harm if a retried task has kept another copy
+    of a file that was sent twice.
+    """
     without_text = exports.where("csv_text IS NULL").select(
         "file_id", "household_id", "layout", F.lit(NO_TEXT).alias("outcome")
     )
-    records = normalise_statements(raw_rows(exports, layouts), layouts)
+    records = normalise_statements(raw_rows(exports, layouts, spread=False), layouts)
     return records.unionByName(without_text, allowMissingColumns=True)
 
 

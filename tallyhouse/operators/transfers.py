@@ -84,7 +84,9 @@ def _pair_in_tasks(legs: DataFrame, block: Sequence[str], tolerance: Tolerance)
         return pair_block(block_legs, tolerance)
 
     ship_package(legs.sparkSession)
-    return legs.groupBy(*block).applyInArrow(pair, _PAIRS)
+    # Sized by their few bytes, the partitions would be merged and a few tasks would do all pairing.
+    spread = legs.repartition(shuffle_partitions(legs.sparkSession), *block)
+    return spread.groupBy(*block).applyInArrow(pair, _PAIRS)
 
 
 def _with_blocks(legs: DataFrame, tolerance: Tolerance) -> DataFrame:

@@ -21,6 +21,8 @@ from tallyhouse.sources.banks import ACTIVE_SHEETS, layouts_named
 from tallyhouse.sources.tables import Table
 from tallyhouse.streaming.runner import Sink, StreamJob
 
+_DELIVERY_SALTS = 1024
+
 
 def ledger_job(warehouse: Warehouse) -> StreamJob:
     """Book statement rows as they arrive. The sinks are the ledger and its quarantine."""
@@ -34,13 +36,17 @@ def ledger_job(warehouse: Warehouse) -> StreamJob:
 def statement_files_job(warehouse: Warehouse) -> StreamJob:
     """Book CSV exports as they arrive, but not one that was sent before.
 
-    The state holds a digest of each file and not its text. The sinks are the ledger, its
-    quarantine, and each batch's sums per account, which `account_totals` adds up.
+    The state holds a digest of each file and not its text. Copies are first thinned out in salted
+    groups, so that a file that is sent over and over doesn't land on one task. The sinks are the
+    ledger, its quarantine, and each batch's sums per account, which `account_totals` adds up.
     """
+    content = ["household_id", "layout", "digest"]
     first_deliveries = (
         warehouse.inputs.stream("statement_files")
         .withColumn("digest", F.unhex(F.sha2("csv_text", 256)))
-        .dropDuplicates(["household_id", "layout", "digest"])
+        .withColumn("salt", F.pmod(F.xxhash64("file_id"), _DELIVERY_SALTS))
+        .dropDuplicates([*content, "salt"])
+        .dropDuplicates(content)
     )
     entries = partial(statements.ledger_entries, ids=exports.RECORD_IDS)
     sinks = [

@@ -131,6 +131,14 @@ def test_a_backup_restores_every_character(spark, tmp_path):
         assert next(csv.reader(written))[2:6] == ["yyyymm", "amount", "category", "remarks"]
 
 
+def test_a_sheet_without_rows_is_backed_up_as_its_header(spark, tmp_path):
+    nothing = frame(spark, "statement_rows", [])
+    backups.back_up_sheets(nothing, str(tmp_path), STAMP, layouts_named(["b17"]))
+    (written,) = (tmp_path / f"{STAMP}_b17.csv").glob("*.csv")
+    assert HEADER.strip() in written.read_text()
+    assert backups.restore_sheets(spark, str(tmp_path), STAMP).isEmpty()
+
+
 def test_a_backup_is_never_overwritten(spark, tmp_path):
     def back_up(text, names, **options):
         rows = [statement("b17", 1, date=text), statement("b18", 2, transaction_date=text)]
