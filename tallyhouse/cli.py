@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from tallyhouse import commands
-from tallyhouse.classifier.hyperparameters import CONFIDENCE_THRESHOLD
+from tallyhouse.classifier.hyperparameters import CONFIDENCE_THRESHOLD, TARGET_ACCURACY
 from tallyhouse.plans.loading import holdings_from_exports, sheets_table
 from tallyhouse.plans.warehouse import DataQualityError, Warehouse
 from tallyhouse.session import start_session
@@ -125,7 +125,8 @@ def _parser() -> argparse.ArgumentParser:
 
     add = command("classify", commands.classify)
     add("--sheets", nargs="+", default=ACTIVE_SHEETS, metavar="LAYOUT")
-    add("--threshold", type=float, default=CONFIDENCE_THRESHOLD)
+    add("--threshold", type=float, default=CONFIDENCE_THRESHOLD, help="the confidence needed")
+    add("--target-accuracy", type=float, default=TARGET_ACCURACY, help="ends the model search")
     add("--dry-run", action="store_true", help="export the predictions and change nothing")
     add("--rebuild", action="store_true", help="store the ledger before and after the write-back")
     add("--output", metavar="FOLDER", help="for the dry run; the default is within the warehouse")

@@ -56,7 +56,9 @@ def check(warehouse: Warehouse, options: Namespace) -> None:
 
 def classify(warehouse: Warehouse, options: Namespace) -> None:
     """Train on the ledger and fill the sheets' blank categories."""
-    categoriser = Categoriser(warehouse, options.stamp, options.sheets, options.threshold)
+    categoriser = Categoriser(
+        warehouse, options.stamp, options.sheets, options.threshold, options.target_accuracy
+    )
     if options.dry_run:
         categoriser.dry_run(options.output or f"{warehouse.folder}/predictions")
     elif options.rebuild:

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.columns import aliased, all_of
 from tallyhouse.settings import max_lookup_rows
+from tallyhouse.sources.scratch import pinned
 
 _MAX_LOOKUP_BYTES = 64 * 2**20
 
@@ -61,10 +62,10 @@ def fetch_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
 def lookup_table(rows: DataFrame) -> DataFrame:
     """Prepare the result of an aggregation for joining to a large table.
 
-    A result that proves small is computed once and broadcast, so the large side is not shuffled.
-    One that does not comes back as it is and takes part in a shuffle join.
+    A result that proves small is broadcast, so the large side is not shuffled. One that does not is
+    stored and takes part in a shuffle join. Either way it is cheap to read again.
     """
     found = fetch_if_small(rows, max_lookup_rows(rows.sparkSession))
     if found is None or found.nbytes > _MAX_LOOKUP_BYTES:
-        return rows
+        return pinned(rows, "lookup")
     return F.broadcast(rows.sparkSession.createDataFrame(found, rows.schema))

@@ -76,19 +76,18 @@ def running_totals(
     make up the opening balance; undated and later ones only make their key appear. A sum is null
     until there is something to add. `since` may name a key that holds the first date wanted.
     """
-    flows = events.groupBy(*keys, dates.step_of("local_date").alias("_step")).agg(
+    first_step = dates.step_of(since) if since else F.lit(0)
+    step = F.greatest(dates.step_of("local_date"), first_step)
+    flows = events.groupBy(*keys, step.alias("_step")).agg(
         *(money_sum(amount).alias(name) for name, amount in amounts.items())
     )
     in_order = Window.partitionBy(*keys).orderBy("_step")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     # A key's first row also stands for the dates before it, on which its sums are still null.
-    start = F.when(F.row_number().over(in_order) == 1, 0).otherwise(F.col("_step"))
+    start = F.when(F.row_number().over(in_order) == 1, first_step).otherwise(F.col("_step"))
     stretches = _with_next_step(flows, keys, dates).withColumns(
-        {
-            "_start": F.greatest(start, dates.step_of(since)) if since else start,
-            **{name: money_sum(name, so_far) for name in amounts},
-        }
+        {"_start": start, **{name: money_sum(name, so_far) for name in amounts}}
     )
     has_begun = F.col("_at") >= F.col("_step")
     return _repeat_until_stop(stretches, F.col("_start")).select(

@@ -6,7 +6,12 @@ from tallyhouse.classifier import evaluation, features, inputs, training
 from tallyhouse.classifier.filling import fill_ledger
 from tallyhouse.classifier.hyperparameters import CONFIDENCE_THRESHOLD
 from tallyhouse.operators.transactions import enrich_categories
-from tallyhouse.plans.classify import Categoriser, saved_classifier, write_back_repeatedly
+from tallyhouse.plans.classify import (
+    Categoriser,
+    saved_classifier,
+    select_and_save,
+    write_back_repeatedly,
+)
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.queries.context import as_of_stamp, from_ledger, from_statements
 from tallyhouse.reports import descriptions, spending
@@ -83,8 +88,9 @@ def cross_validate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The settings that were tried until the classifier was accurate enough."""
-    return evaluation.select_classifier(training_set(spark, data_dir)).as_table(spark)
+    """Try settings until the classifier is accurate enough, save it, and list the trials."""
+    warehouse = from_ledger(spark, data_dir)
+    return select_and_save(warehouse, as_of_stamp(warehouse)).as_table(spark)
 
 
 def threshold_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:

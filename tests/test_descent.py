@@ -1,0 +1,56 @@
+"""The arithmetic of a fit, against dense linear algebra."""
+
+import numpy as np
+import pyarrow as pa
+import pytest
+
+from tallyhouse.classifier import matrices
+from tallyhouse.classifier.descent import Shard, minimise
+
+
+@pytest.fixture
+def generator():
+    return np.random.default_rng(4)
+
+
+def test_a_sparse_product_equals_the_dense_one(generator, monkeypatch):
+    monkeypatch.setattr(matrices, "_ENTRIES_PER_BATCH", 7)
+    sparse = generator.normal(size=(40, 9)) * (generator.random((40, 9)) < 0.3)
+    sparse[3], sparse[-1] = 0, 1
+    dense = generator.normal(size=(9, 4))
+    rows, columns = generator.permutation(np.argwhere(sparse)).T
+    product = matrices.SparsePattern(rows, columns).times(sparse[rows, columns], dense)
+    np.testing.assert_allclose(product, sparse @ dense, atol=1e-6)
+
+
+@pytest.mark.parametrize(
+    ("write", "read"),
+    [(matrices.as_bytes, matrices.from_bytes), (matrices.as_lists, matrices.from_lists)],
+)
+def test_matrices_survive_slicing_and_chunking(generator, write, read):
+    matrix = generator.random((6, 5), np.float32)
+    column = write(matrix)
+    np.testing.assert_array_equal(read(pa.chunked_array([column[2:5]])), matrix[2:5])
+    np.testing.assert_array_equal(read(pa.chunked_array([column[:1], column[1:]])), matrix)
+
+
+@pytest.mark.parametrize("n_shards", [1, 5])
+@pytest.mark.parametrize("scale", [0.01, 1e4], ids=["fitting", "overshooting"])
+def test_ridge_regression_is_solved_however_its_weights_are_split(generator, n_shards, scale):
+    inputs, targets = generator.normal(size=(60, 10)), generator.normal(size=(60, 3))
+    targets -= targets.mean(axis=1, keepdims=True)
+    zeros = np.zeros((10 // n_shards, 3))
+    shards = [Shard.starting_at(zeros, zeros + 2, zeros + scale)] * n_shards
+
+    def weights():
+        return np.vstack([shard.weights for shard in shards])
+
+    def visit(move):
+        shards[:] = [shard.moved(move) for shard in shards]
+        errors = inputs @ weights() - targets
+        shards[:] = map(Shard.observed, shards, np.split(inputs.T @ errors, n_shards))
+        return sum(shard.reading((errors**2).sum() / 2 / n_shards) for shard in shards)
+
+    assert minimise(visit, tolerance=0, max_steps=100) < 30
+    exact = np.linalg.solve(inputs.T @ inputs + 2 * np.eye(10), inputs.T @ targets)
+    np.testing.assert_allclose(weights(), exact, atol=1e-3)

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.csv_text import csv_fields, csv_records
 from tallyhouse.functions.dates import iso_weekday, month_label, parse_date, wall_clock
-from tallyhouse.functions.frames import join_null_safe, literal_table, lookup_table
+from tallyhouse.functions.frames import join_null_safe, literal_table, numbered_in_order
 from tallyhouse.functions.money import money_sum, round_to_cents
 from tallyhouse.functions.text import folded, is_blank, parse_flag, parse_number, trimmed
-from tallyhouse.settings import LOOKUP_ROWS_SETTING, Period
+from tallyhouse.settings import Period
 from tests.builders import values
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -160,9 +160,7 @@ def test_null_keys_match_each_other(spark):
     assert values(join_null_safe(left, right, ["key"], "left")) == [(None, 1, 3), ("a", 2, None)]
 
 
-def test_a_lookup_is_broadcast_only_if_it_is_small(spark, configure):
-    configure(LOOKUP_ROWS_SETTING, 3)
-    small, large = spark.range(3), spark.range(4)
-    assert lookup_table(large) is large
-    assert lookup_table(small) is not small
-    assert values(lookup_table(small)) == values(small)
+def test_ids_rise_in_the_given_order(spark):
+    rows = spark.range(500).selectExpr("hash(id) AS key").repartition(5)
+    ids = [number for _, number in values(numbered_in_order(rows, "id", ["key"]))]
+    assert ids == sorted(set(ids))

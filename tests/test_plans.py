@@ -6,8 +6,10 @@ import re
 
 import pytest
 
+from tallyhouse.functions.frames import lookup_table
 from tallyhouse.queries import balances, investments, rates, spending
 from tallyhouse.queries.context import from_ledger, from_statements
+from tallyhouse.settings import LOOKUP_ROWS_SETTING
 
 # The JVM doesn't compile a method with more bytes of code than this.
 HUGE_METHOD = 8000
@@ -34,6 +36,15 @@ def test_lookups_are_broadcast_and_unused_columns_are_not_read(spark, small_data
     assert "description" not in plan
 
 
+@pytest.mark.parametrize(("size", "join"), [(3, "BroadcastHashJoin"), (4, "SortMergeJoin")])
+def test_a_lookup_is_broadcast_only_if_it_is_small(spark, configure, size, join):
+    configure(LOOKUP_ROWS_SETTING, 3)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    joined = spark.range(9).join(lookup_table(spark.range(size)), "id")
+    assert join in explained(joined)
+    assert joined.count() == size
+
+
 def test_balances_pair_no_days_with_entries(spark, small_data):
     plan = explained(from_ledger(spark, small_data)["sgd_cash_balances"])
     assert len(re.findall(r"\w*Join ", plan)) == plan.count("BroadcastHashJoin ") == 2

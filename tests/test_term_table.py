@@ -1,0 +1,48 @@
+"""A term table behaves the same whether it is broadcast or distributed."""
+
+import numpy as np
+import pyarrow as pa
+import pytest
+
+from tallyhouse.classifier.matrices import as_bytes, from_bytes
+from tallyhouse.classifier.term_table import PARTS, LargeTermTable, SmallTermTable, term_table
+from tallyhouse.functions.frames import literal_table
+from tallyhouse.settings import DENSE_WEIGHTS_SETTING
+from tests.builders import values
+
+SIZES = {"hot": 300, "inn": 1, "tea": 2, "é": 5}
+
+
+@pytest.fixture(params=[(8, SmallTermTable), (7, LargeTermTable)], ids=["small", "large"])
+def table(request, spark, configure):
+    limit, kind = request.param
+    configure(DENSE_WEIGHTS_SETTING, limit)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    made = term_table(literal_table(spark, SIZES.items(), "term STRING, size BIGINT"), 2)
+    assert isinstance(made, kind)
+    return made
+
+
+@pytest.mark.parametrize("n_values", [0, 1000], ids=["fetched", "summed"])
+def test_the_parts_of_a_term_add_up_across_batches(spark, table, n_values):
+    terms = [term for term, size in SIZES.items() for _ in range(size)]
+    columns = [terms, [0.5] * len(terms), as_bytes(np.tile([1, -2], (len(terms), 1)))]
+    parts = spark.createDataFrame(pa.table(columns, ["term", "loss", "values"]), PARTS)
+    summed = table.with_sums(parts.repartition(3), n_values)
+
+    found = summed.frame().toArrow().sort_by("term")
+    assert from_bytes(found["values"]).tolist() == [[size, -2 * size] for size in SIZES.values()]
+    totals = summed.total(lambda piece: np.array([len(piece), piece["loss"].to_numpy().sum()]))
+    assert totals.tolist() == [len(SIZES), len(terms) / 2]
+
+
+def test_every_block_gets_the_entries_of_its_terms(spark, table):
+    def add_sizes(block, entries):
+        sizes = {entry["term"]: entry["size"] for entry in entries.to_pylist()}
+        sums = [sum(sizes.get(term, 0) for term in terms) for terms in block["terms"].to_pylist()]
+        return pa.table({"sum": sums})
+
+    texts = [["hot", "tea", "tea"], ["unknown"], [], ["é"]] * 5
+    rows = literal_table(spark, zip(texts), "terms ARRAY<STRING>")
+    found = table.map_blocks(rows, add_sizes, "sum BIGINT", block_rows=2)
+    assert values(found) == sorted([(304,), (0,), (0,), (5,)] * 5)
