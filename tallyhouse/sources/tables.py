@@ -13,7 +13,7 @@ from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.frames import join_null_safe
 from tallyhouse.sources import files
@@ -156,8 +156,7 @@ class Table:
 
     def _described(self, rows: DataFrame) -> DataFrame:
         notes = {name: {"comment": text} for name, text in self.column_descriptions.items()}
-        fields = [StructField(f.name, f.dataType, True, notes.get(f.name)) for f in rows.schema]
-        return rows.to(StructType(fields))
+        return rows.select(*(rows[x].alias(x, metadata=notes.get(x)) for x in rows.columns))
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))

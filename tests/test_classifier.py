@@ -5,7 +5,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tallyhouse.classifier import evaluation, examples, term_table
+from tallyhouse.classifier import evaluation, examples, solver, term_table
+from tallyhouse.classifier.descent import minimise
 from tallyhouse.classifier.features import amount_feature, term_vocabulary
 from tallyhouse.classifier.hyperparameters import DEFAULTS, Hyperparameters
 from tallyhouse.classifier.inputs import unlabelled_entries
@@ -118,6 +119,18 @@ def test_many_blocks_add_up_their_slopes_on_the_executors(training, fitted, prob
     assert found == pytest.approx(problem.objective(problem.matrix(fitted)), rel=1e-3)
 
 
+def test_a_fit_survives_the_loss_of_its_cached_blocks(spark, training, fitted, monkeypatch):
+    def minimise_with_losses(visit, *limits):
+        def lose_and_visit(move):
+            spark.catalog.clearCache()
+            return visit(move)
+
+        return minimise(lose_and_visit, *limits)
+
+    monkeypatch.setattr(solver, "minimise", minimise_with_losses)
+    assert_same_rows(Classifier.fit(training).weights(), fitted.weights())
+
+
 def test_a_model_too_large_to_broadcast_scores_alike(spark, fitted, training, configure, tmp_path):
     odd = unlabelled_entries(ledger(spark, (None, None, None), ("zzz qqq", 1e6, " "), ("a", 0, "")))
     rows = training.drop("category").union(odd)
@@ -242,6 +255,14 @@ def test_selection_skips_failures_and_stops_at_the_target(spark, training):
     assert_same_rows(known_terms(selection.classifier), term_vocabulary(training).drop("doc_freq"))
 
 
+def test_selection_works_with_models_too_large_to_broadcast(spark, configure):
+    configure(DENSE_WEIGHTS_SETTING, 1)
+    rows = training_set(ledger(spark, *[("tea shop", 1, "A"), ("bus fare", 1, "B")] * 10))
+    selection = evaluation.select_classifier(rows)
+    assert [trial.mean_accuracy for trial in selection.trials] == [1]
+    assert selection.classifier.predict(rows).where("predicted_category = category").count() == 20
+
+
 def test_selection_takes_the_earliest_of_equals_if_the_target_is_missed(spark):
     rows = training_set(ledger(spark, *[("tea shop", 1, "A"), ("bus fare", 1, "B")] * 10))
     selection = evaluation.select_classifier(rows, 1.1, [DEFAULTS, Hyperparameters(min_df=1)])

@@ -1,9 +1,14 @@
 """Sketched reports stay within their error bounds of the exact answers."""
 
 from collections import defaultdict
+from datetime import date
 
+from tallyhouse.functions.frames import literal_table
 from tallyhouse.functions.text import WHITE_SPACE
 from tallyhouse.queries import categories, definitions, spending
+from tallyhouse.reports.descriptions import distinct_descriptions
+from tallyhouse.reports.spending import spending_quantiles
+from tests.builders import entry, frame, january, values
 from tests.compare import run_sql
 
 
@@ -40,3 +45,28 @@ def test_distinct_counts_are_within_five_percent(spark, medium_data):
             estimates, zip(*groups[category, year], strict=True), strict=True
         ):
             assert abs(estimate - len(set(column))) <= max(2, 0.05 * len(set(column)))
+
+
+def test_quantiles_are_of_payments_only(spark):
+    amounts = [-1.004, -2.0, -2.0, -2.0, -30.005, 0.0, 99.0, None]
+    rows = [*(("Food", "Expense", amount) for amount in amounts), ("Loan", None, -5.0)]
+    transactions = literal_table(
+        spark, rows, "category STRING, category3 STRING, sgd_amount DOUBLE"
+    )
+    assert values(spending_quantiles(transactions, [0.1, 0.5, 0.99])) == [
+        ("Food", 0.1, 5, 1),
+        ("Food", 0.5, 5, 2),
+        ("Food", 0.99, 5, 30.01),
+    ]
+
+
+def test_spellings_and_years_of_a_description_count_once(spark):
+    counted = [(january(1), " CAFÉ\t"), (january(2), "café"), (date(2023, 1, 1), "Café")]
+    ignored = [(None, "undated"), (january(1), " "), (january(1), None)]
+    entries = [entry(day, 1, description=text, category="Food") for day, text in counted + ignored]
+    entries.append(entry(january(1), 1, description="inn", category=" "))
+    assert values(distinct_descriptions(frame(spark, "ledger_entries", entries))) == [
+        ("Food", None, 3, 1, 1),
+        ("Food", 2023, 1, 1, 1),
+        ("Food", 2024, 2, 1, 1),
+    ]
