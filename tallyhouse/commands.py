@@ -60,7 +60,8 @@ def classify(warehouse: Warehouse, options: Namespace) -> None:
         warehouse, options.stamp, options.sheets, options.threshold, options.target_accuracy
     )
     if options.dry_run:
-        categoriser.dry_run(options.output or f"{warehouse.folder}/predictions")
+        review = categoriser.dry_run(options.output or f"{warehouse.folder}/predictions")
+        review.groupBy("layout", "will_write").count().orderBy("layout", "will_write").show(100)
     elif options.rebuild:
         categoriser.rebuild_ledger(_backup_folder(warehouse, options))
     else:
@@ -106,7 +107,7 @@ def refresh_balances(warehouse: Warehouse, options: Namespace) -> None:
     """Roll the stored cash balances forward from ledger_entries, restating late ones."""
     mart = refresh.CashBalanceRefresh(warehouse, options.currency)
     entries, dates = warehouse["ledger_entries"], ReportingDates.daily(warehouse.period)
-    if mart.flows.exists():
+    if mart.is_started():
         mart.refresh(entries, dates).groupBy("change").count().show()
     else:
         mart.start(entries, dates)

@@ -56,7 +56,7 @@ class Warehouse:
         self._given: dict[str, DataFrame] = {}
         self._frames: dict[str, DataFrame] = {}
         self._on_disk: set[str] = set()
-        # Tables are written side by side, and what they share is planned only once.
+        # Models are planned and written side by side, and what they share is planned only once.
         self._locks = {name: threading.RLock() for name in (*SCHEMAS, *self.models)}
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -146,9 +146,11 @@ class Warehouse:
         if name not in self.models:
             return self.inputs.read(name)
         model = self.models[name]
-        for source in model.rereads:
-            self.stored(source)
-        return model.build(*(self[source] for source in model.inputs))
+        inputs = (
+            partial(self.stored if source in model.rereads else self.__getitem__, source)
+            for source in model.inputs
+        )
+        return model.build(*side_by_side(self.spark, inputs))
 
     def _keep(self, name: str, from_disk: DataFrame) -> None:
         self._frames[name] = from_disk

@@ -74,9 +74,8 @@ class DenseProblem:
         """The lowest objective, by many steps of plain gradient descent with momentum."""
         velocity = np.zeros_like(weights)
         for _ in range(600):
-            gradient = DEFAULTS.c * self.features.to_numpy().T @ (
-                self.probabilities(weights) - self.labels
-            )
+            excess = self.probabilities(weights) - self.labels
+            gradient = DEFAULTS.c * self.features.to_numpy().T @ excess
             gradient[:-1] += weights[:-1]
             velocity = 0.93 * velocity - 2e-3 * gradient
             weights = weights + velocity
@@ -144,9 +143,7 @@ def test_a_model_too_large_to_broadcast_scores_alike(spark, fitted, training, co
 def test_a_saved_model_scores_like_the_original(spark, fitted, training, tmp_path):
     fitted.save(str(tmp_path))
     loaded = Classifier.load(spark, str(tmp_path))
-    assert values(loaded.predict(training.repartition(3))) == values(
-        fitted.predict(training)
-    )
+    assert values(loaded.predict(training.repartition(3))) == values(fitted.predict(training))
     with pytest.raises(FileExistsError):
         fitted.save(str(tmp_path))
 
@@ -227,9 +224,8 @@ def test_held_out_accuracy_and_its_trade_off_with_coverage(spark, medium_data):
     reviewed = evaluation.suspect_labels(predictions).toArrow().to_pandas()
     correct = reviewed["category"] == reviewed["predicted_category"]
     assert list(reviewed["is_suspect"]) == list(~correct & (reviewed["confidence"] >= 0.8))
-    assert reviewed.groupby(
-        ["fold", "description", "local_amount"]
-    )["confidence"].nunique().max() == 1
+    equal_inputs = reviewed.groupby(["fold", "description", "local_amount"])
+    assert equal_inputs["confidence"].nunique().max() == 1
 
     accuracies = correct.groupby(reviewed["fold"]).mean()
     for row in evaluation.fold_accuracies(predictions).collect():

@@ -81,9 +81,9 @@ def test_the_full_cycle_survives_a_stop(spark, warehouse, tmp_path, monkeypatch)
     backups, original_replace = str(tmp_path), Table.replace
 
     def stop_at_the_sheets(table, *arguments):
-        return (
-            interrupt if table == sheets_table(warehouse) else original_replace
-        )(table, *arguments)
+        if table == sheets_table(warehouse):
+            interrupt()
+        return original_replace(table, *arguments)
 
     with monkeypatch.context() as stopped, pytest.raises(InterruptedError):
         stopped.setattr(Table, "replace", stop_at_the_sheets)
@@ -92,9 +92,8 @@ def test_the_full_cycle_survives_a_stop(spark, warehouse, tmp_path, monkeypatch)
 
     monkeypatch.setattr(Classifier, "fit", interrupt)
     for _ in range(2):
-        rebuilt = Categoriser(
-            reopened(warehouse), STAMP
-        ).rebuild_ledger(backups).where("row_id < 10")
+        ledger = Categoriser(reopened(warehouse), STAMP).rebuild_ledger(backups)
+        rebuilt = ledger.where("row_id < 10")
         assert values(rebuilt, "row_id", "bank_source", "category", "is_predicted") == [
             (1, "umbrin-cc", "Drinks", True),
             (2, "umbrin-cc", None, False),

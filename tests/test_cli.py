@@ -42,9 +42,7 @@ def test_the_exit_status_tells_failed_checks_from_misuse(run, capsys):
 def test_building_correcting_and_querying_a_ledger(run, tmp_path):
     assert run("build", "ledger") == 0
     assert run("refresh-ledger") == 0
-    assert run(
-        "sql", "SELECT max(local_date) AS day FROM ledger", "--output", str(tmp_path / "out")
-    ) == 0
+    assert run("sql", "SELECT max(local_date) AS day FROM ledger", f"--output={tmp_path}/out") == 0
     assert pq.read_table(tmp_path / "out").to_pylist() == [{"day": january(3)}]
 
 
@@ -100,6 +98,13 @@ def test_balances_are_started_and_then_rolled_forward(run, warehouse):
     assert warehouse.table("sgd_cash_balances").read().count() == 7
 
 
+def test_balances_are_started_anew_after_a_build_has_replaced_them(run, warehouse):
+    assert run("refresh-balances") == 0
+    assert run("build", "sgd_cash_balances") == 0
+    assert run("refresh-balances") == 0
+    assert values(warehouse.table("sgd_cash_balances").read(), "bank_source") == [("main",)] * 4
+
+
 def test_ready_made_jobs_and_streams(run, warehouse, capsys):
     assert run("run", "eur_daily_rates") == 0
     assert "exchange_rate" in capsys.readouterr().out

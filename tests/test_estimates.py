@@ -41,9 +41,8 @@ def test_distinct_counts_are_within_five_percent(spark, medium_data):
     assert len(found) == len(groups)
     for category, year, n_entries, *estimates in found:
         assert n_entries == len(groups[category, year])
-        for estimate, column in zip(
-            estimates, zip(*groups[category, year], strict=True), strict=True
-        ):
+        columns = zip(*groups[category, year], strict=True)
+        for estimate, column in zip(estimates, columns, strict=True):
             assert abs(estimate - len(set(column))) <= max(2, 0.05 * len(set(column)))
 
 

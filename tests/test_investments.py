@@ -27,9 +27,10 @@ def test_a_gain_is_split_into_price_and_currency(spark, tmp_path):
     }
     without_rate = snapshot | {"snapshot_date": "14/1/2024"}
     warehouse = warehouse_with(
-        spark, tmp_path, usd_holdings=[snapshot, without_rate], eur_quotes=quotes(
-            january(3), USD=1, SGD=2
-        )
+        spark,
+        tmp_path,
+        usd_holdings=[snapshot, without_rate],
+        eur_quotes=quotes(january(3), USD=1, SGD=2),
     )
     columns = ("local_date", "sgd_market", "sgd_invm_gain_loss", "sgd_fx_gain_loss")
     assert values(warehouse["valued_positions"], *columns) == [
@@ -71,9 +72,8 @@ def test_a_pooled_cost_is_shared_by_each_legs_own_cost(spark, tmp_path):
     ]
     sheet = [{"cells": [None] * 23 + ["2/1/2024", "0.2", usd]} for usd in ("1", "2")]
     warehouse = warehouse_with(spark, tmp_path, dual_holdings=snapshots, sgd_rate_sheet=sheet)
-    assert values(
-        warehouse["dual_positions"], "snapshot_id", "local_currency_market", "sgd_base"
-    ) == [
+    legs = warehouse["dual_positions"]
+    assert values(legs, "snapshot_id", "local_currency_market", "sgd_base") == [
         (1, "HKD", 250),
         (1, "USD", 750),
         (2, "HKD", 0),
@@ -134,17 +134,13 @@ def test_every_return_is_a_root_of_the_compounded_payments(spark, medium_data):
     positions = defaultdict(list)
     for row in run_sql(medium_data, ordered).to_pylist():
         if row["local_date"] and row["local_date"] <= date(2022, 6, 30):
-            positions[
-                row["household_id"],
-                row["investment_source"],
-                row["local_currency_market"],
-            ].append(row)
+            position = row["household_id"], row["investment_source"], row["local_currency_market"]
+            positions[position].append(row)
     expected = {}
     for position, rows in positions.items():
         usable = [row for row in rows if None not in (row["sgd_base"], row["sgd_market"])]
-        if len({row["local_date"] for row in usable}) > 1 and not any(
-            r["is_redeemed"] for r in rows
-        ):
+        is_open = not any(row["is_redeemed"] for row in rows)
+        if is_open and len({row["local_date"] for row in usable}) > 1:
             expected[position] = usable
 
     found = {row[:3]: row for row in money_weighted_returns(spark, medium_data).collect()}

@@ -41,9 +41,8 @@ def test_loading_a_file_again_replaces_its_rows(spark, tmp_path):
     loading.ingest_exports(warehouse)
     again = [export(1, HEADER + "f"), export(2, HEADER)]
     warehouse["statement_files"] = frame(spark, "statement_files", again)
-    assert values(
-        loading.ingest_exports(warehouse), "file_id", "record_no", "n_fields", "cells"
-    ) == [
+    stored = loading.ingest_exports(warehouse)
+    assert values(stored, "file_id", "record_no", "n_fields", "cells") == [
         (1, 1, 1, ["f", None, None, None]),
         (3, 1, 5, ["d", None, None, None]),
     ]

@@ -31,9 +31,8 @@ def test_look_back_matches_a_loop(spark, configure, keys, limit):
     generator.shuffle(rows)
     table = literal_table(spark, rows, "key STRING, place INT, value INT")
     found = look_back(table, keys, ["place"], last=LastBefore("value"), total=SumBefore("value"))
-    assert sorted(
-        (row.place, (row.last, row.total)) for row in found.collect()
-    ) == [*expected.items()]
+    by_place = [(row.place, (row.last, row.total)) for row in found.collect()]
+    assert sorted(by_place) == list(expected.items())
 
 
 @pytest.mark.parametrize(
