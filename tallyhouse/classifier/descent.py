@@ -13,8 +13,9 @@ import numpy as np
 
 MEMORY = 3
 
-# The search ends once this many steps together improve the objective by less than the tolerance.
-_STEPS_WATCHED = 4
+# The search ends once the last third of its steps, and at least this many, together improve the
+# objective by less than the tolerance. So a slow descent is not mistaken for a finished one.
+_MIN_STEPS_WATCHED = 4
 
 _FIRST_LENGTH = 0.02
 _SUFFICIENT_DECREASE = 1e-4
@@ -80,7 +81,7 @@ def minimise(visit: Callable[[Move], np.ndarray], tolerance: float, max_steps: i
     objectives = [reading[0]]
     while len(objectives) <= max_steps and (reading := _step(visit, reading)) is not None:
         objectives.append(reading[0])
-        earlier = objectives[:-_STEPS_WATCHED]
+        earlier = objectives[: -max(_MIN_STEPS_WATCHED, len(objectives) // 3)]
         if earlier and earlier[-1] - reading[0] <= tolerance * reading[0]:
             break
     return len(objectives) - 1

@@ -31,8 +31,8 @@ PARTS = "term STRING, loss DOUBLE, values BINARY"
 # Work on a block of rows with `terms`, given at least the entries of those terms, sorted by term.
 BlockWork = Callable[[pa.Table, pa.Table], pa.Table]
 
-# Parts are fetched as they are up to this multiple of the largest small table, and else summed.
-_FETCHED_PARTS = 3
+# Parts with more values than this between them are added up before they are fetched.
+_MAX_FETCHED_VALUES = 40_000_000
 _THREADS = 8
 
 
@@ -131,7 +131,7 @@ class SmallTermTable:
 
     def with_sums(self, parts: DataFrame, n_values: int) -> Self:
         """Add each term's summed `loss` and `values`, from `PARTS` with that many values in all."""
-        if n_values > _FETCHED_PARTS * max_dense_weights(self.spark):
+        if n_values > _MAX_FETCHED_VALUES:
             parts = _summed(parts)
         sums = _added_up(parts.toArrow(), self.rows["term"])
         rows = self.rows.append_column("loss", sums["loss"]).append_column("values", sums["values"])

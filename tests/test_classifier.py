@@ -112,12 +112,29 @@ def test_a_model_too_large_to_broadcast_is_fitted_alike(training, fitted, proble
 
 
 def test_many_blocks_add_up_their_slopes_on_the_executors(training, fitted, problem, monkeypatch):
+    monkeypatch.setattr(examples, "_MIN_BLOCK_ROWS", 10)
     monkeypatch.setattr(examples, "_MAX_BLOCK_SCORES", 2000)
-    monkeypatch.setattr(term_table, "_FETCHED_PARTS", 0)
+    monkeypatch.setattr(term_table, "_MAX_FETCHED_VALUES", 0)
     found = problem.objective(problem.matrix(Classifier.fit(training)))
     assert found == pytest.approx(problem.objective(problem.matrix(fitted)), rel=1e-3)
 
 
+def test_fitting_twice_gives_the_same_model(spark, medium_data):
+    rows = training_set(Inputs(spark, medium_data).read("ledger_entries"))
+    assert_same_rows(Classifier.fit(rows).weights(), Classifier.fit(rows.repartition(3)).weights())
+
+
+@pytest.mark.parametrize("opening", ["", "card "])
+def test_texts_are_spread_over_blocks_even_if_they_begin_alike(
+    spark, configure, monkeypatch, opening
+):
+    monkeypatch.setattr(examples, "_MIN_BLOCK_ROWS", 10)
+    configure(GROUP_ROWS_SETTING, 10)
+    rows = training_set(ledger(spark, *((f"{opening}shop{n // 2}", 1, "A") for n in range(400))))
+    blocks = examples.prepare_examples(rows, DEFAULTS, [None]).blocks
+    assert max(len(terms) for (terms,) in values(blocks, "terms")) < 100
+
+
 def test_a_fit_survives_the_loss_of_its_cached_blocks(spark, training, fitted, monkeypatch):
     def minimise_with_losses(visit, *limits):
         def lose_and_visit(move):

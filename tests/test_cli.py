@@ -1,10 +1,14 @@
 """The command line."""
 
+import re
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse import cli
 from tallyhouse.plans.loading import exported_rows_table, sheets_table
+from tallyhouse.queries.catalogue import READY_MADE_JOBS
 from tests.builders import entry, frame, january, statement, values, warehouse_with
 
 
@@ -112,3 +116,8 @@ def test_ready_made_jobs_and_streams(run, warehouse, capsys):
     assert run("stream", "ledger") == 0
     assert run("compact", "live/ledger") == 0
     assert warehouse.side_table("live/ledger", "").read().count() == 1
+
+
+def test_the_manual_lists_every_ready_made_job():
+    manual = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"(?m)^\| `(\w+)`", manual)) == sorted(READY_MADE_JOBS)

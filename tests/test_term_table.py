@@ -23,7 +23,7 @@ def table(request, spark, configure):
     return made
 
 
-@pytest.mark.parametrize("n_values", [0, 1000], ids=["fetched", "summed"])
+@pytest.mark.parametrize("n_values", [0, 10**9], ids=["fetched", "summed"])
 def test_the_parts_of_a_term_add_up_across_batches(spark, table, n_values):
     terms = [term for term, size in SIZES.items() for _ in range(size)]
     columns = [terms, [0.5] * len(terms), as_bytes(np.tile([1, -2], (len(terms), 1)))]
