@@ -30,6 +30,7 @@ PARTS = "term STRING, loss DOUBLE, values BINARY"
 
 # Work on a block of rows with `terms`, given at least the entries of those terms, sorted by term.
 BlockWork = Callable[[pa.Table, pa.Table], pa.Table]
+Schema = StructType | str
 
 # Parts with more values than this between them are added up before they are fetched.
 _MAX_FETCHED_VALUES = 40_000_000
@@ -76,9 +77,9 @@ class LargeTermTable:
         return np.array([number for _, number in sorted(sums)])
 
     def map_blocks(
-        self, rows: DataFrame, work: BlockWork, schema: StructType | str, block_rows: int = 1
+        self, rows: DataFrame, work: BlockWork, schema: Schema, block_rows: int | None = None
     ) -> DataFrame:
-        """Apply `work` to each `block` of `rows`. Rows without one are dealt into blocks first."""
+        """Apply `work` to each `block` of `rows`. Without that column, give `block_rows`."""
         if "block" not in rows.columns:
             rows = pinned(rows.withColumn("block", block_number(block_rows)), "blocks")
         used = rows.select(F.col("block").alias("used_by"), each_feature()).distinct()
@@ -123,7 +124,7 @@ class SmallTermTable:
         return sum(self._in_threads(measure))
 
     def map_blocks(
-        self, rows: DataFrame, work: BlockWork, schema: StructType | str, block_rows: int = 1
+        self, rows: DataFrame, work: BlockWork, schema: Schema, block_rows: int | None = None
     ) -> DataFrame:
         """Apply `work` to about `block_rows` rows at a time, where they lie."""
         entries = self.spark.sparkContext.broadcast(self.rows.combine_chunks())
@@ -159,25 +160,34 @@ def term_table(rows: DataFrame, weights_per_term: int) -> TermTable:
 def map_tables(
     rows: DataFrame,
     work: Callable[[pa.Table], pa.Table],
-    schema: StructType | str,
-    min_rows: int = 1,
+    schema: Schema,
+    block_rows: int | None = None,
 ) -> DataFrame:
-    """Apply `work` to each task's Arrow batches, gathered until they have `min_rows`."""
+    """Apply `work` to about `block_rows` of a task's rows at a time, or else to each batch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gathered = []
-        for batch in filter(len, batches):
-            gathered.append(batch)
-            if sum(map(len, gathered)) >= min_rows:
-                yield from work(pa.Table.from_batches(gathered)).to_batches()
-                gathered = []
-        if gathered:
-            yield from work(pa.Table.from_batches(gathered)).to_batches()
+        for block in _regrouped(batches, block_rows):
+            yield from work(pa.Table.from_batches(block)).to_batches()
 
     ship_package(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
+def _regrouped(
+    batches: Iterator[pa.RecordBatch], block_rows: int | None
+) -> Iterator[list[pa.RecordBatch]]:
+    gathered = []
+    for batch in filter(len, batches):
+        size = block_rows or len(batch)
+        for start in range(0, len(batch), size):
+            gathered.append(batch.slice(start, size))
+            if sum(map(len, gathered)) >= size:
+                yield gathered
+                gathered = []
+    if gathered:
+        yield gathered
+
+
 def _added_up(parts: pa.Table, terms: pa.Array | pa.ChunkedArray) -> pa.Table:
     """One part for each of `terms`, which are those that occur, in their order."""
     term = pc.index_in(parts["term"], terms).to_numpy()

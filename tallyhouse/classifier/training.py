@@ -57,17 +57,19 @@ def stratified_folds(
     folds differ by at most one row, in every category and overall, however the input is split.
 
     A row's place in that order is found without sorting a whole category in one task: the leading
-    bits of the hash cut each category into buckets, whose sizes say where each bucket starts.
+    bits of the hash cut each category into buckets, whose sizes say where in the one deck
+    each bucket starts.
     """
     bits = max(1, (shuffle_partitions(training.sparkSession) - 1).bit_length())
     shuffled = training.withColumn("_hash", F.xxhash64(F.lit(seed), *ids))
     bucketed = shuffled.withColumn("_bucket", F.shiftright("_hash", 64 - bits))
     bucket = ["category", "_bucket"]
-    sizes = lookup_table(bucketed.groupBy(*bucket).agg(F.count("*").alias("_size")))
+    sizes = bucketed.groupBy(*bucket).agg(F.count("*").alias("_size"))
+    sizes = lookup_table(sizes.withColumn("_deck", F.lit(0)))
     (n_rows,) = sizes.agg(or_zero(F.sum("_size"))).first()
     n_folds = max(1, min(MAX_FOLDS, n_rows // 2))
 
-    starts = lookup_table(look_back(sizes, [], bucket, _start=SumBefore("_size")))
+    starts = lookup_table(look_back(sizes, ["_deck"], bucket, _start=SumBefore("_size")))
     in_bucket = F.row_number().over(Window.partitionBy(*bucket).orderBy("_hash", *ids)) - 1
     fold = ((or_zero("_start") + in_bucket) % n_folds).cast("int")
     return bucketed.join(starts, bucket).select(*training.columns, fold.alias("fold")), n_folds

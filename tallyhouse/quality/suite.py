@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.frames import literal_table, union_all
+from tallyhouse.functions.frames import literal_table, union_all, with_columns_once
 from tallyhouse.operators.cells import has_layout
 from tallyhouse.quality.checks import check_not_null, check_unique, with_cell_faults
 from tallyhouse.session import SPARK_ERRORS
@@ -136,9 +136,11 @@ def _sheet_violations(rows: DataFrame, categories: DataFrame, checks: Sequence[C
 
 def _column_violations(rows: DataFrame, check: Check) -> DataFrame:
     offending = {"unique": check_unique, "not_null": check_not_null}[check.name]
-    return (
+    counted = (
         offending(rows, [check.target])
         .groupBy(F.col(check.target).cast("string").alias("value"))
         .agg(F.count("*").alias("weight"))
-        .withColumns({"check_name": F.lit(check.name), "target": F.lit(check.target)})
     )
+    # As plain literals these would be folded away, and the summary would join without a key.
+    names = {"check_name": F.lit(check.name), "target": F.lit(check.target)}
+    return with_columns_once(counted, names)
