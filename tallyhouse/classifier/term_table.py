@@ -22,7 +22,7 @@ from tallyhouse.classifier.features import each_feature
 from tallyhouse.classifier.matrices import SparsePattern, as_bytes, from_bytes
 from tallyhouse.functions.frames import fetch_if_small
 from tallyhouse.session import ship_package
-from tallyhouse.settings import max_dense_weights
+from tallyhouse.settings import fetchable_floats, max_dense_weights
 from tallyhouse.sources.scratch import pinned, scratch_folder
 
 # What blocks contribute to their terms, to be added up by `with_sums`.
@@ -132,7 +132,7 @@ class SmallTermTable:
 
     def with_sums(self, parts: DataFrame, n_values: int) -> Self:
         """Add each term's summed `loss` and `values`, from `PARTS` with that many values in all."""
-        if n_values > _MAX_FETCHED_VALUES:
+        if n_values > min(_MAX_FETCHED_VALUES, fetchable_floats(self.spark)):
             parts = _summed(parts)
         sums = _added_up(parts.toArrow(), self.rows["term"])
         rows = self.rows.append_column("loss", sums["loss"]).append_column("values", sums["values"])

@@ -1,5 +1,7 @@
 """The reporting period, the supported currencies and the sizing settings read from the session."""
 
+import re
+import sys
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -22,6 +24,7 @@ MAX_CALENDAR_DAYS = 36_525
 GROUP_ROWS_SETTING = "spark.tallyhouse.maxGroupRows"
 LOOKUP_ROWS_SETTING = "spark.tallyhouse.maxLookupRows"
 DENSE_WEIGHTS_SETTING = "spark.tallyhouse.maxDenseWeights"
+RESULT_SIZE_SETTING = "spark.driver.maxResultSize"
 
 
 @dataclass(frozen=True)
@@ -60,5 +63,17 @@ def max_lookup_rows(spark: SparkSession) -> int:
 
 
 def max_dense_weights(spark: SparkSession) -> int:
-    """The most classifier weights (terms times categories) that are held as one matrix."""
-    return int(spark.conf.get(DENSE_WEIGHTS_SETTING, "25000000"))
+    """The most classifier weights (terms times categories) that are held as one matrix.
+
+    Fitting such a matrix fetches up to two floats per weight at once.
+    """
+    wanted = int(spark.conf.get(DENSE_WEIGHTS_SETTING, "25000000"))
+    return min(wanted, fetchable_floats(spark) // 2)
+
+
+def fetchable_floats(spark: SparkSession) -> int:
+    """How many four-byte floats fill half of the largest result that Spark lets a job return."""
+    size = spark.conf.get(RESULT_SIZE_SETTING, "1g").strip().lower()
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size).groups()
+    limit = int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+    return (limit or sys.maxsize) // 8

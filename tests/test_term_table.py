@@ -1,5 +1,7 @@
 """A term table behaves the same whether it is broadcast or distributed."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -7,7 +9,7 @@ import pytest
 from tallyhouse.classifier.matrices import as_bytes, from_bytes
 from tallyhouse.classifier.term_table import PARTS, LargeTermTable, SmallTermTable, term_table
 from tallyhouse.functions.frames import literal_table
-from tallyhouse.settings import DENSE_WEIGHTS_SETTING
+from tallyhouse.settings import DENSE_WEIGHTS_SETTING, RESULT_SIZE_SETTING, max_dense_weights
 from tests.builders import values
 
 SIZES = {"hot": 300, "inn": 1, "tea": 2, "é": 5}
@@ -46,3 +48,10 @@ def test_every_block_gets_the_entries_of_its_terms(spark, table):
     rows = literal_table(spark, zip(texts), "terms ARRAY<STRING>")
     found = table.map_blocks(rows, add_sizes, "sum BIGINT", block_rows=2)
     assert values(found) == sorted([(304,), (0,), (0,), (5,)] * 5)
+
+
+@pytest.mark.parametrize(
+    ("size", "weights"), [("1600", 100), ("16MB", 2**20), ("1g", 25_000_000), ("0", 25_000_000)]
+)
+def test_a_small_table_fits_the_largest_result_that_spark_allows(size, weights):
+    assert max_dense_weights(SimpleNamespace(conf={RESULT_SIZE_SETTING: size})) == weights
