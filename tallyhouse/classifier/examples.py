@@ -98,6 +98,7 @@ def _variant(groups: pd.DataFrame, held_out: int | None) -> Variant:
     seen = groups[groups["fold"] != held_out]
     if seen.empty:
         raise NoTrainingDataError("There are too few labelled rows to fit a model to.")
+    # Measured from the lowest, amounts that are all equal have a deviation of exactly 0.
     n_rows, lowest = int(seen["n_rows"].sum()), seen["mean"].min()
     mean = float(lowest + seen["n_rows"] @ (seen["mean"] - lowest) / n_rows)
     variance = seen["n_rows"] @ (seen["variance"] + (seen["mean"] - mean) ** 2) / n_rows

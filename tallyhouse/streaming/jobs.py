@@ -41,9 +41,11 @@ def statement_files_job(warehouse: Warehouse) -> StreamJob:
     ledger, its quarantine, and each batch's sums per account, which `account_totals` adds up.
     """
     content = ["household_id", "layout", "digest"]
+    # Files without text are no copies of each other: each must reach the quarantine.
+    digest = F.coalesce(F.sha2("csv_text", 256), F.col("file_id").cast("string"))
     first_deliveries = (
         warehouse.inputs.stream("statement_files")
-        .withColumn("digest", F.unhex(F.sha2("csv_text", 256)))
+        .withColumn("digest", digest)
         .withColumn("salt", F.pmod(F.xxhash64("file_id"), _DELIVERY_SALTS))
         .dropDuplicates([*content, "salt"])
         .dropDuplicates(content)

@@ -58,7 +58,9 @@ def deliver(warehouse: Warehouse, name: str, rows: Iterable[Mapping] | pa.Table)
     folder = Path(warehouse.inputs.path(name))
     folder.mkdir(parents=True, exist_ok=True)
     table = rows if isinstance(rows, pa.Table) else _arrow(name, rows)
-    pq.write_table(table, folder / f"{uuid.uuid4().hex}.parquet")
+    # A running stream must not see the file before it is whole.
+    pq.write_table(table, folder / "_draft")
+    (folder / "_draft").rename(folder / f"{uuid.uuid4().hex}.parquet")
 
 
 def warehouse_with(

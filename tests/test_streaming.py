@@ -18,7 +18,7 @@ from tallyhouse.sources.banks import ACTIVE_SHEETS, layouts_named
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.streaming import jobs
 from tallyhouse.streaming.runner import Sink
-from tests.builders import deliver, interrupt, reopened, values, warehouse_with
+from tests.builders import deliver, entry, interrupt, reopened, values, warehouse_with
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -82,14 +82,15 @@ def test_a_crash_loses_and_doubles_nothing(
 def test_files_are_recognised_after_a_restart(run_with_a_crash, warehouse, small_data):
     run_with_a_crash(jobs.statement_files_job, "statement_files")
     sent_before = pq.read_table(f"{small_data}/statement_files.parquet").drop_columns("file_id")
-    without_text = {"file_id": 7, "household_id": -1, "layout": "b17"}
-    deliver(warehouse, "statement_files", [*sent_before.to_pylist(), without_text])
+    without_text = [{"file_id": n, "household_id": -1, "layout": "b17"} for n in (7, 8)]
+    deliver(warehouse, "statement_files", [*sent_before.to_pylist(), *without_text])
 
     ledger, quarantine, subtotals = jobs.statement_files_job(reopened(warehouse)).catch_up()
     expected = run_sql(small_data, definitions.statement("stream_statement_files"))
     assert_same_rows(account_totals(subtotals), expected)
     assert ledger.count() == sum(expected["n_entries"].to_pylist())
-    assert values(quarantine.where("household_id = -1"), "file_id", "reason") == [(7, "no_text")]
+    set_aside = values(quarantine.where("household_id = -1"), "file_id", "reason")
+    assert set_aside == [(7, "no_text"), (8, "no_text")]
 
 
 def test_streamed_predictions_equal_those_of_a_batch(spark, run_with_a_crash, small_data):
@@ -111,3 +112,15 @@ def test_a_stream_without_any_file_gives_an_empty_table(spark, warehouse, tmp_pa
     (tmp_path / "landing" / "statement_rows.parquet").mkdir(parents=True)
     ledger, quarantine = jobs.ledger_job(warehouse).catch_up()
     assert (ledger.count(), quarantine.columns[-1]) == (0, "reason")
+
+
+def test_a_running_stream_picks_up_new_files(warehouse):
+    job = jobs.account_balances_job(warehouse)
+    running = job.start(every="100 milliseconds")
+    try:
+        for balance in (5, 10):
+            deliver(warehouse, "ledger_entries", [entry(date(2020, 1, 1), 5)])
+            running.processAllAvailable()
+            assert values(job.sinks[0].table.read(), "local_balance") == [(balance,)]
+    finally:
+        running.stop()

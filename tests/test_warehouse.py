@@ -8,9 +8,11 @@ from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.quality import checks
 from tallyhouse.quality.suite import CHECKS, checks_matching
 from tallyhouse.sources.inputs import Inputs
+from tallyhouse.sources.tables import Table
 from tests.builders import (
     FORTNIGHT,
     deliver,
+    interrupt,
     january,
     quotes,
     reopened,
@@ -79,6 +81,23 @@ def test_a_strict_build_holds_back_only_what_depends_on_a_failed_check(spark, tm
     assert warehouse.table("stacked_transactions").read().count() == 4
 
 
+def test_a_stopped_build_is_made_good_by_the_next(built, tmp_path, monkeypatch):
+    finished, _ = built
+    warehouse, replace = Warehouse(finished.inputs, FORTNIGHT, str(tmp_path)), Table.replace
+
+    def stop_at_the_marts(table, *arguments):
+        if Layer.MARTS in table.path:
+            interrupt()
+        return replace(table, *arguments)
+
+    with monkeypatch.context() as stopped, pytest.raises(InterruptedError):
+        stopped.setattr(Table, "replace", stop_at_the_marts)
+        warehouse.build(["sgd_cash_balances"])
+    assert not warehouse.table("sgd_cash_balances").exists()
+    for name in reopened(warehouse).build(["sgd_cash_balances"]).written:
+        assert values(warehouse.table(name).read()) == values(finished.table(name).read())
+
+
 def test_unknown_tables_and_checks_are_refused(built):
     with pytest.raises(ValueError, match="nothing"):
         built[0].build(["nothing"])
