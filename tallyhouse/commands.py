@@ -107,7 +107,7 @@ def refresh_balances(warehouse: Warehouse, options: Namespace) -> None:
     """Roll the stored cash balances forward from ledger_entries, restating late ones."""
     mart = refresh.CashBalanceRefresh(warehouse, options.currency)
     entries, dates = warehouse["ledger_entries"], ReportingDates.daily(warehouse.period)
-    if mart.is_started():
+    if mart.stored_through():
         mart.refresh(entries, dates).groupBy("change").count().show()
     else:
         mart.start(entries, dates)

@@ -99,6 +99,7 @@ def test_an_input_can_be_a_table_of_the_catalog(spark, run):
 def test_balances_are_started_and_then_rolled_forward(run, warehouse):
     assert run("refresh-balances") == 0
     assert run("refresh-balances", "--as-of", "2024-01-08") == 0
+    assert run("refresh-balances", "--as-of", "2024-01-07") == 2
     assert warehouse.table("sgd_cash_balances").read().count() == 7
 
 
