@@ -6,13 +6,15 @@ The folder holds `documents`, `labels`, `pages` and `embeddings`, each as `<name
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import curriculum
+from tallyhouse.llm import curriculum, licences
 from tallyhouse.llm.credentials import RULES, find_credentials
 from tallyhouse.llm.embedding_dedup import cosine_classes
+from tallyhouse.llm.extraction import ContentModel, extract_main_text
 from tallyhouse.llm.jaccard import jaccard_classes
 from tallyhouse.llm.packing import pack_documents
 from tallyhouse.llm.pivot_search import PivotIndex, quantised
 from tallyhouse.llm.quality import KEEP_THRESHOLD, QualityModel, score_quality
+from tallyhouse.llm.starter_pages import starter_pages
 from tallyhouse.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
 
 URL_RULES = (
@@ -88,6 +90,14 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return PivotIndex.build(vectors).search(queries, k=20, skip_own_id=True)
 
 
+def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence families that each document's paragraphs are confirmed to grant or name."""
+    documents = read_table(spark, folder, "documents")
+    model = licences.LicenceModel.fit(licences.starter_examples(documents))
+    found = licences.document_licences(documents, model)
+    return found.withColumn("families", F.array_join("families", ","))
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality, and whether it would be kept."""
     documents = read_table(spark, folder, "documents")
@@ -99,6 +109,13 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each web page as plain text."""
+    model = ContentModel.fit(starter_pages(spark))
+    extracted = extract_main_text(read_table(spark, folder, "pages"), model)
+    return extracted.select("page_id", "url", "text", "n_chars")
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
     return piece_digests(pack_documents(read_table(spark, folder, "documents")))
