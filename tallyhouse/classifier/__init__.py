@@ -4,6 +4,5 @@ The model is multinomial logistic regression on TF-IDF term weights and the stan
 
 - `training`, `features` and `inputs` choose rows and describe them, in plain DataFrame operations.
 - `model` is the fitted classifier; `evaluation` judges it and `filling` applies its predictions.
-- `examples`, `solver` and `term_table` are the Spark jobs of a fit.
-- `blocks`, `descent`, `scoring` and `matrices` are the arithmetic within their tasks.
+- `scoring` is the arithmetic within a task, and `solver` fits the weights by passes over the rows.
 """

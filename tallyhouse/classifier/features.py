@@ -2,17 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.classifier.hyperparameters import DEFAULTS, Hyperparameters
 from tallyhouse.classifier.training import ENTRY_ID, with_training_flag
-from tallyhouse.functions.frames import with_columns_once
+from tallyhouse.functions.frames import is_small, salted_join, with_columns_once
 from tallyhouse.functions.money import or_zero
-from tallyhouse.settings import shuffle_partitions
+from tallyhouse.sources.scratch import pinned
 
 # The features that every row has. No term can look like them.
-INTERCEPT, AMOUNT = FIXED_FEATURES = ("<intercept>", "<amount>")
+FIXED_FEATURES = ("<intercept>", "<amount>")
 
 # A word is a run of at least two letters, digits or underscores, in any script.
 _WORD = r"[\p{L}\p{N}_]{2,}+"
@@ -29,20 +29,17 @@ def with_terms(rows: DataFrame, ngram: int) -> DataFrame:
     return with_columns_once(worded, {"terms": F.concat(*runs)}).drop("_words")
 
 
-def each_feature() -> Column:
-    """A row for each distinct one of a row's `terms`, and for each fixed feature, as `term`."""
-    return F.explode(F.array_union(F.lit(list(FIXED_FEATURES)), "terms")).alias("term")
-
-
 def inverse_document_frequency(doc_freq: Column, n_rows: int, settings: Hyperparameters) -> Column:
     """The weight of a term found in `doc_freq` of `n_rows`; null if it's too rare or too common."""
     is_kept = doc_freq.between(settings.min_df, settings.max_df * n_rows)
     return F.when(is_kept, F.ln((1.0 + n_rows) / (1 + doc_freq)) + 1)
 
 
-def term_vocabulary(training: DataFrame, settings: Hyperparameters = DEFAULTS) -> DataFrame:
+def term_vocabulary(
+    training: DataFrame, settings: Hyperparameters = DEFAULTS, n_rows: int | None = None
+) -> DataFrame:
     """Every term that is neither too rare nor too common, with its `doc_freq` and `idf`."""
-    idf = inverse_document_frequency(F.col("doc_freq"), training.count(), settings)
+    idf = inverse_document_frequency(F.col("doc_freq"), n_rows or training.count(), settings)
     return (
         with_terms(training.groupBy("description").count(), settings.ngram)
         .select("count", F.explode(F.array_distinct("terms")).alias("term"))
@@ -61,17 +58,31 @@ def tfidf_features(
 ) -> DataFrame:
     """Each row's known terms with a `weight`. The squares of a row's weights add up to 1.
 
-    Whole rows are shuffled by id first, after which their many terms are regrouped in place.
+    Each distinct description is weighed once. The vocabulary, and then the weights, are broadcast
+    if they prove small. Otherwise the join is salted, since one word or text may be on most rows.
     """
-    raw = (1 + F.ln("term_count")) * F.col("idf")
-    length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy(*ids)))
-    return (
-        with_terms(rows.repartition(shuffle_partitions(rows.sparkSession), *ids), ngram)
-        .select(*ids, F.explode("terms").alias("term"))
-        .groupBy(*ids, "term")
+
+    def look_up(large: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+        table = pinned(table, "lookup")
+        if is_small(table):
+            return large.join(F.broadcast(table), key)
+        return salted_join(large, table, key, spread_by)
+
+    counts = (
+        with_terms(rows.select("description").distinct(), ngram)
+        .select(F.unhex(F.md5("description")).alias("text"), F.explode("terms").alias("term"))
+        .groupBy("text", "term")
         .agg(F.count("*").alias("term_count"))
-        .join(vocabulary, "term")
-        .select(*ids, "term", "term_count", (raw / length).alias("weight"))
+    )
+    known = look_up(counts, vocabulary.select("term", "idf"), "term", "text")
+    term = F.struct("term", "term_count", ((1 + F.ln("term_count")) * F.col("idf")).alias("raw"))
+    squares = F.aggregate("terms", F.lit(0.0), lambda total, each: total + each["raw"] ** 2)
+    weights = known.groupBy("text").agg(F.array_sort(F.collect_list(term)).alias("terms"))
+    entries = rows.select(*ids, F.unhex(F.md5("description")).alias("text"))
+    return (
+        look_up(entries, weights.withColumn("length", F.sqrt(squares)), "text", ids[0])
+        .select(*ids, "length", F.inline("terms"))
+        .select(*ids, "term", "term_count", (F.col("raw") / F.col("length")).alias("weight"))
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.columns import aliased, all_of
-from tallyhouse.settings import max_lookup_rows
+from tallyhouse.settings import max_lookup_rows, shuffle_partitions
 from tallyhouse.sources.scratch import pinned
 
 _MAX_LOOKUP_BYTES = 64 * 2**20
@@ -37,15 +37,6 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
-def numbered_in_order(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
-    """Add ids that rise, with gaps, along the unique `order`. Store the result before using it.
-
-    The ids depend on sampled range boundaries, so every evaluation may choose others.
-    """
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return ordered.withColumn(name, F.monotonically_increasing_id())
-
-
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A frame of a few known rows, which reaches the JVM without starting a Python worker."""
     fields = StructType.fromDDL(schema)
@@ -53,19 +44,32 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
-def fetch_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
-    """All of `rows` if there are at most `max_rows`, and otherwise None."""
-    found = rows.limit(max_rows + 1).toArrow()
-    return found if found.num_rows <= max_rows else None
+def is_small(rows: DataFrame) -> bool:
+    """Whether a count of the rows and their bytes shows that they may be broadcast."""
+    size = F.sum(F.octet_length(F.struct("*").cast("string")))
+    n_rows, n_bytes = rows.agg(F.count("*"), F.zeroifnull(size)).first()
+    return n_rows <= max_lookup_rows(rows.sparkSession) and n_bytes <= _MAX_LOOKUP_BYTES
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
-    """Prepare the result of an aggregation for joining to a large table.
+    """Store the result of an aggregation, for joining to a large table.
+
+    A result that proves small is broadcast, so the large side is not shuffled. One that does not
+    takes part in a shuffle join. Either way it is computed once, and is cheap to read again.
+    """
+    stored = pinned(rows, "lookup")
+    return F.broadcast(stored) if is_small(stored) else stored
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join to a table with one row per key, however often a key occurs in `rows`.
 
-    A result that proves small is broadcast, so the large side is not shuffled. One that does not is
-    stored and takes part in a shuffle join. Either way it is cheap to read again.
+    The rows of a key are spread by the hash of `spread_by`. A row of `table` is copied only to the
+    salts that its key really has, so a rare key costs one row and no key needs detecting.
     """
-    found = fetch_if_small(rows, max_lookup_rows(rows.sparkSession))
-    if found is None or found.nbytes > _MAX_LOOKUP_BYTES:
-        return pinned(rows, "lookup")
-    return F.broadcast(rows.sparkSession.createDataFrame(found, rows.schema))
+    salts = F.lit(4 * shuffle_partitions(rows.sparkSession))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
+    copies = salted.select(key, "_salt").distinct().join(table, key)
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")

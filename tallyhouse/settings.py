@@ -1,7 +1,5 @@
 """The reporting period, the supported currencies and the sizing settings read from the session."""
 
-import re
-import sys
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -23,8 +21,7 @@ MAX_CALENDAR_DAYS = 36_525
 
 GROUP_ROWS_SETTING = "spark.tallyhouse.maxGroupRows"
 LOOKUP_ROWS_SETTING = "spark.tallyhouse.maxLookupRows"
-DENSE_WEIGHTS_SETTING = "spark.tallyhouse.maxDenseWeights"
-RESULT_SIZE_SETTING = "spark.driver.maxResultSize"
+TRAINING_ROWS_SETTING = "spark.tallyhouse.maxTrainingRows"
 
 
 @dataclass(frozen=True)
@@ -46,6 +43,11 @@ class Period:
         """The last complete day, on which balances close."""
         return self.as_of - timedelta(days=1)
 
+    @property
+    def year_start(self) -> date:
+        """The first day of the year in which balances close."""
+        return self.last_day.replace(month=1, day=1)
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of pieces into which the session cuts a shuffle."""
@@ -62,18 +64,6 @@ def max_lookup_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(LOOKUP_ROWS_SETTING, "500000"))
 
 
-def max_dense_weights(spark: SparkSession) -> int:
-    """The most classifier weights (terms times categories) that are held as one matrix.
-
-    Fitting such a matrix fetches up to two floats per weight at once.
-    """
-    wanted = int(spark.conf.get(DENSE_WEIGHTS_SETTING, "25000000"))
-    return min(wanted, fetchable_floats(spark) // 2)
-
-
-def fetchable_floats(spark: SparkSession) -> int:
-    """How many four-byte floats fill half of the largest result that Spark lets a job return."""
-    size = spark.conf.get(RESULT_SIZE_SETTING, "1g").strip().lower()
-    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size).groups()
-    limit = int(number) * 1024 ** ["", *"kmgtp"].index(unit)
-    return (limit or sys.maxsize) // 8
+def max_training_rows(spark: SparkSession) -> int:
+    """The most labelled rows that one classifier is fitted to, which bounds the model's size."""
+    return int(spark.conf.get(TRAINING_ROWS_SETTING, "2000000"))

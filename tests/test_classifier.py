@@ -4,16 +4,16 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tallyhouse.classifier import evaluation, examples, solver, term_table
-from tallyhouse.classifier.descent import minimise
-from tallyhouse.classifier.features import amount_feature, term_vocabulary
+from tallyhouse.classifier import evaluation, model, solver
+from tallyhouse.classifier.features import amount_feature, term_vocabulary, tfidf_features
 from tallyhouse.classifier.hyperparameters import DEFAULTS, Hyperparameters
 from tallyhouse.classifier.inputs import unlabelled_entries
 from tallyhouse.classifier.model import Classifier
 from tallyhouse.classifier.training import NoTrainingDataError, stratified_folds, training_set
 from tallyhouse.queries import definitions
-from tallyhouse.settings import DENSE_WEIGHTS_SETTING, GROUP_ROWS_SETTING, LOOKUP_ROWS_SETTING
+from tallyhouse.settings import GROUP_ROWS_SETTING, LOOKUP_ROWS_SETTING, TRAINING_ROWS_SETTING
 from tallyhouse.sources.inputs import Inputs
 from tests.builders import entry, frame, values
 from tests.compare import assert_same_rows, run_sql
@@ -28,10 +28,6 @@ def ledger(spark, *rows):
     return frame(spark, "ledger_entries", entries)
 
 
-def known_terms(classifier):
-    return classifier.features.frame().selectExpr("term", "idf[0] AS idf").where("idf > 0")
-
-
 @pytest.fixture(scope="module")
 def training(spark, small_data):
     return training_set(Inputs(spark, small_data).read("ledger_entries"))
@@ -70,13 +66,16 @@ class DenseProblem:
         loss = -np.log(self.probabilities(weights)[self.labels]).sum()
         return DEFAULTS.c * loss + (weights[:-1] ** 2).sum() / 2
 
+    def gradient(self, weights):
+        gradient = DEFAULTS.c * self.features.to_numpy().T @ (self.probabilities(weights) - self.labels)
+        gradient[:-1] += weights[:-1]
+        return gradient
+
     def minimum(self, weights):
         """The lowest objective, by many steps of plain gradient descent with momentum."""
         velocity = np.zeros_like(weights)
         for _ in range(600):
-            excess = self.probabilities(weights) - self.labels
-            gradient = DEFAULTS.c * self.features.to_numpy().T @ excess
-            gradient[:-1] += weights[:-1]
+            gradient = self.gradient(weights)
             velocity = 0.93 * velocity - 2e-3 * gradient
             weights = weights + velocity
         assert np.abs(gradient).max() < 1e-3
@@ -88,9 +87,20 @@ def problem(small_data):
     return DenseProblem(small_data)
 
 
-def test_the_fit_is_within_a_percent_of_the_minimum(fitted, problem):
+def test_the_fit_reaches_the_minimum(fitted, problem):
     weights = problem.matrix(fitted)
-    assert problem.objective(weights) < 1.01 * problem.minimum(weights)
+    assert problem.objective(weights) < 1.00001 * problem.minimum(weights)
+
+
+def test_the_fit_converges_on_exact_amounts_however_the_rows_are_split(spark, medium_data, monkeypatch):
+    rows, large = training_set(Inputs(spark, medium_data).read("ledger_entries")), DenseProblem(medium_data)
+    weights = large.matrix(Classifier.fit(rows))
+    monkeypatch.setattr(model, "_ROWS_PER_TASK", 1500)
+    split = large.matrix(Classifier.fit(rows.repartition(3)))
+    assert np.abs(large.probabilities(weights) - large.probabilities(split)).max() < 1e-4
+
+    # The penalty curves by 1, so the objective can fall by no more than half the squared gradient.
+    assert (large.gradient(weights) ** 2).sum() / 2 < 1e-4 * large.objective(weights)
 
 
 def test_predictions_are_the_softmax_of_the_published_weights(fitted, training, problem):
@@ -103,58 +113,42 @@ def test_predictions_are_the_softmax_of_the_published_weights(fitted, training,
     np.testing.assert_allclose(scored["confidence"], probabilities.max(axis=1), rtol=1e-9)
 
 
-def test_a_model_too_large_to_broadcast_is_fitted_alike(training, fitted, problem, configure):
-    configure(DENSE_WEIGHTS_SETTING, problem.labels.shape[1] * problem.features.shape[1] // 2)
-    large = Classifier.fit(training)
-    assert isinstance(large.features, term_table.LargeTermTable)
-    found, expected = (problem.objective(problem.matrix(model)) for model in (large, fitted))
-    assert found == pytest.approx(expected, rel=1e-3)
+def test_fitting_twice_gives_the_same_model(training, fitted):
+    assert_same_rows(Classifier.fit(training.repartition(3)).weights(), fitted.weights())
 
 
-def test_many_blocks_add_up_their_slopes_on_the_executors(training, fitted, problem, monkeypatch):
-    monkeypatch.setattr(examples, "_MIN_BLOCK_ROWS", 10)
-    monkeypatch.setattr(examples, "_MAX_BLOCK_SCORES", 2000)
-    monkeypatch.setattr(term_table, "_MAX_FETCHED_VALUES", 0)
-    found = problem.objective(problem.matrix(Classifier.fit(training)))
-    assert found == pytest.approx(problem.objective(problem.matrix(fitted)), rel=1e-3)
-
+def test_a_fit_survives_the_loss_of_its_cached_blocks(spark, training, fitted, monkeypatch):
+    minimise = solver.minimise
 
-def test_fitting_twice_gives_the_same_model(spark, medium_data):
-    rows = training_set(Inputs(spark, medium_data).read("ledger_entries"))
-    assert_same_rows(Classifier.fit(rows).weights(), Classifier.fit(rows.repartition(3)).weights())
+    def minimise_with_losses(objective, start):
+        def lose_and_evaluate(weights):
+            for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+                cached.unpersist()
+            return objective(weights)
 
+        return minimise(lose_and_evaluate, start)
 
-@pytest.mark.parametrize("opening", ["", "card "])
-def test_texts_are_spread_over_blocks_even_if_they_begin_alike(
-    spark, configure, monkeypatch, opening
-):
-    monkeypatch.setattr(examples, "_MIN_BLOCK_ROWS", 10)
-    configure(GROUP_ROWS_SETTING, 10)
-    rows = training_set(ledger(spark, *((f"{opening}shop{n // 2}", 1, "A") for n in range(400))))
-    blocks = examples.prepare_examples(rows, DEFAULTS, [None]).blocks
-    assert max(len(terms) for (terms,) in values(blocks, "terms")) < 100
+    monkeypatch.setattr(solver, "minimise", minimise_with_losses)
+    assert_same_rows(Classifier.fit(training).weights(), fitted.weights())
 
 
-def test_a_fit_survives_the_loss_of_its_cached_blocks(spark, training, fitted, monkeypatch):
-    def minimise_with_losses(visit, *limits):
-        def lose_and_visit(move):
-            spark.catalog.clearCache()
-            return visit(move)
+def test_the_number_of_categories_has_no_cap(spark):
+    rows = spark.range(10_001).selectExpr("'' AS description", "1D AS local_amount", "string(id) AS category")
+    assert Classifier.fit(rows).predict(rows.limit(1)).first().confidence == pytest.approx(1 / 10_001)
 
-        return minimise(lose_and_visit, *limits)
 
-    monkeypatch.setattr(solver, "minimise", minimise_with_losses)
-    assert_same_rows(Classifier.fit(training).weights(), fitted.weights())
+def test_a_setting_bounds_the_rows_that_are_learnt_from(training, fitted, configure):
+    configure(TRAINING_ROWS_SETTING, training.count() // 2)
+    bounded = Classifier.fit(training)
+    assert bounded.vocabulary.num_rows < 0.8 * fitted.vocabulary.num_rows
+    assert bounded.predict(training).where("category = predicted_category").count() > 0.7 * training.count()
 
 
-def test_a_model_too_large_to_broadcast_scores_alike(spark, fitted, training, configure, tmp_path):
-    odd = unlabelled_entries(ledger(spark, (None, None, None), ("zzz qqq", 1e6, " "), ("a", 0, "")))
-    rows = training.drop("category").union(odd)
-    fitted.save(str(tmp_path))
-    configure(DENSE_WEIGHTS_SETTING, 100)
-    large = Classifier.load(spark, str(tmp_path))
-    assert isinstance(large.features, term_table.LargeTermTable)
-    assert values(large.predict(rows)) == values(fitted.predict(rows))
+def test_term_weights_are_the_same_without_any_broadcast(training, small_data, configure):
+    configure(LOOKUP_ROWS_SETTING, 0)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    expected = run_sql(small_data, definitions.statement("tfidf_features"))
+    assert_same_rows(tfidf_features(training, term_vocabulary(training)), expected)
 
 
 def test_a_saved_model_scores_like_the_original(spark, fitted, training, tmp_path):
@@ -223,16 +217,17 @@ def test_few_rows_make_few_folds(spark):
     assert (n_folds, sorted(Counter(values(folded, "fold")).values())) == (3, [2, 2, 3])
 
 
-def test_a_variant_knows_nothing_of_its_held_out_fold(training):
-    folded, _ = stratified_folds(training)
-    together = Classifier.fit(folded, held_out=[0, 1]).variant(1)
-    alone = Classifier.fit(folded.where("fold != 1"))
-    assert_same_rows(known_terms(together), known_terms(alone))
-    assert together.variants[0][1:] == pytest.approx(alone.variants[0][1:])
-    confidences = [
-        values(model.predict(folded), "entry_id", "confidence") for model in (together, alone)
-    ]
-    np.testing.assert_allclose(*confidences, rtol=0, atol=0.02)
+def test_the_labels_of_a_fold_have_no_say_in_its_predictions(training):
+    folded = training.withColumn("fold", F.col("entry_id") % 2)
+    relabelled = folded.withColumn("category", F.expr("if(fold = 0, 'Other', category)"))
+    before, after = (
+        values(
+            evaluation.predict_each_fold(rows, 2, DEFAULTS).where("fold = 0"),
+            *("entry_id", "predicted_category", "confidence"),
+        )
+        for rows in (folded, relabelled)
+    )
+    assert before == after
 
 
 def test_held_out_accuracy_and_its_trade_off_with_coverage(spark, medium_data):
@@ -265,15 +260,7 @@ def test_selection_skips_failures_and_stops_at_the_target(spark, training):
     assert failed == (1, None, False)
     assert weak[1] < 0.7 <= chosen[1]
     assert (weak[2], chosen[2]) == (False, True)
-    assert_same_rows(known_terms(selection.classifier), term_vocabulary(training).drop("doc_freq"))
-
-
-def test_selection_works_with_models_too_large_to_broadcast(spark, configure):
-    configure(DENSE_WEIGHTS_SETTING, 1)
-    rows = training_set(ledger(spark, *[("tea shop", 1, "A"), ("bus fare", 1, "B")] * 10))
-    selection = evaluation.select_classifier(rows)
-    assert [trial.mean_accuracy for trial in selection.trials] == [1]
-    assert selection.classifier.predict(rows).where("predicted_category = category").count() == 20
+    assert_same_rows(selection.classifier.vocabulary, term_vocabulary(training).drop("doc_freq"))
 
 
 def test_selection_takes_the_earliest_of_equals_if_the_target_is_missed(spark):

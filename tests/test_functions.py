@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.csv_text import csv_fields, csv_records
 from tallyhouse.functions.dates import iso_weekday, month_label, parse_date, wall_clock
-from tallyhouse.functions.frames import join_null_safe, literal_table, numbered_in_order
+from tallyhouse.functions.frames import join_null_safe, literal_table, salted_join
 from tallyhouse.functions.money import money_sum, round_to_cents
 from tallyhouse.functions.text import folded, is_blank, parse_flag, parse_number, trimmed
 from tallyhouse.settings import Period
@@ -160,7 +160,12 @@ def test_null_keys_match_each_other(spark):
     assert values(join_null_safe(left, right, ["key"], "left")) == [(None, 1, 3), ("a", 2, None)]
 
 
-def test_ids_rise_in_the_given_order(spark):
-    rows = spark.range(500).selectExpr("hash(id) AS key").repartition(5)
-    ids = [number for _, number in values(numbered_in_order(rows, "id", ["key"]))]
-    assert ids == sorted(set(ids))
+def test_a_salted_join_spreads_a_hot_key_and_loses_nothing(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.enabled", False)
+    rows = spark.range(9000).selectExpr("id", "if(id % 3 = 0, 0, nullif(id % 500, 7)) AS key")
+    table = spark.range(400).selectExpr("id AS key", "-id AS value")
+    joined = salted_join(rows, table, "key", "id", "left")
+    assert values(joined) == values(rows.join(table, "key", "left"))
+    sizes = joined.groupBy(F.spark_partition_id()).count()
+    assert max(size for _, size in sizes.collect()) < 9000 / 5
