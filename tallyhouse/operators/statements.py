@@ -85,6 +85,11 @@ def rejected_rows(normalised: DataFrame, ids: Sequence[str] = ROW_IDS) -> DataFr
     return normalised.where(is_rejected()).selectExpr(*ids, "layout", "cells", "outcome AS reason")
 
 
+def without_spare_cells(normalised: DataFrame) -> DataFrame:
+    """Normalised rows as they are worth storing: only a rejected row still needs its cells."""
+    return normalised.withColumn("cells", F.when(is_rejected(), F.col("cells")))
+
+
 def load_audit(normalised: DataFrame) -> DataFrame:
     """Count what became of the raw rows of each household and layout."""
     booked = has_outcome(BOOKED)

@@ -11,6 +11,7 @@ from tallyhouse.functions.frames import union_all
 from tallyhouse.operators import (
     balances,
     dimensions,
+    exports,
     holdings,
     positions,
     rate_sheet,
@@ -37,7 +38,8 @@ class Layer(StrEnum):
 class Model:
     """A named result. `build` takes the frames of `inputs`, which are models or input tables.
 
-    `rereads` names those inputs that `build` goes over more than once.
+    `rereads` names those inputs that `build` goes over more than once. `partitions` are those of
+    its `Table`.
     """
 
     name: str
@@ -47,6 +49,32 @@ class Model:
     build: Callable[..., DataFrame]
     columns: Mapping[str, str] = field(default_factory=lambda: COLUMN_DESCRIPTIONS)
     rereads: tuple[str, ...] = ()
+    partitions: Mapping[str, str] = field(default_factory=dict)
+
+
+def _in_each_currency(*names: str) -> list[str]:
+    return [f"{currency.lower()}_{name}" for name in names for currency in REPORTING_CURRENCIES]
+
+
+# The tables in the order in which they are written. Those of one step don't read each other.
+BUILD_ORDER = (
+    (
+        "date_dimension",
+        "category_dimension",
+        "ledger",
+        "rejected_statement_rows",
+        "rejected_snapshots",
+        "rejected_rate_lines",
+        *_in_each_currency("daily_rates"),
+    ),
+    ("valued_positions", *_in_each_currency("transactions", "cash_balances")),
+    ("stacked_transactions", *_in_each_currency("position_movements")),
+    tuple(_in_each_currency("investment_balances")),
+    tuple(_in_each_currency("consolidated_balances")),
+)
+TABLES = tuple(name for step in BUILD_ORDER for name in step)
+
+_BY_MONTH = {"month": "trunc(local_date, 'MONTH')"}
 
 
 def all_models(spark: SparkSession, period: Period) -> dict[str, Model]:
@@ -81,6 +109,20 @@ def _by_currency(frames: Sequence[DataFrame]) -> dict[str, DataFrame]:
 
 def _bank_models() -> list[Model]:
     return [
+        Model(
+            "export_files",
+            Layer.STAGING,
+            "The CSV exports, each with a digest of its content.",
+            ("statement_files",),
+            exports.file_digests,
+        ),
+        Model(
+            "export_records",
+            Layer.STAGING,
+            "The records of the CSV exports, as lists of fields.",
+            ("statement_files",),
+            exports.data_records,
+        ),
         Model(
             "normalised_statements",
             Layer.STAGING,
@@ -88,18 +130,25 @@ def _bank_models() -> list[Model]:
             ("statement_rows",),
             statements.normalise_statements,
         ),
+        Model(
+            "parsed_statements",
+            Layer.STAGING,
+            "The same without the cells that are no longer needed.",
+            ("normalised_statements",),
+            statements.without_spare_cells,
+        ),
         Model(
             "rejected_statement_rows",
             Layer.QUARANTINE,
             "Statement rows that could not be booked.",
-            ("normalised_statements",),
+            ("parsed_statements",),
             statements.rejected_rows,
         ),
         Model(
             "ledger",
             Layer.FACTS,
             "Every transaction of every account, signed and in its own currency.",
-            ("normalised_statements",),
+            ("parsed_statements",),
             statements.ledger_entries,
         ),
         Model(
@@ -236,6 +285,7 @@ def _currency_models(currency: str, period: Period) -> list[Model]:
             f"Every bank account's balance and currency gain on every day, in {currency}.",
             (f"{code}_entries", f"{code}_daily_rates"),
             partial(balances.cash_balances, currency=currency, dates=daily),
+            partitions=_BY_MONTH,
         ),
         Model(
             f"{code}_investment_balances",
@@ -243,6 +293,7 @@ def _currency_models(currency: str, period: Period) -> list[Model]:
             f"Every position's value and cumulative gains on every day, in {currency}.",
             (f"{code}_position_movements",),
             partial(balances.investment_balances, currency=currency, dates=daily),
+            partitions=_BY_MONTH,
         ),
         Model(
             f"{code}_consolidated_balances",
@@ -250,5 +301,6 @@ def _currency_models(currency: str, period: Period) -> list[Model]:
             f"Cash, card and investment balances on every day, in {currency}.",
             (f"{code}_cash_balances", f"{code}_investment_balances"),
             partial(balances.consolidate_balances, currency=currency, dates=daily),
+            partitions={"is_latest_date": "is_latest_date", **_BY_MONTH},
         ),
     ]

@@ -1,16 +1,15 @@
 """Building the warehouse's tables from a folder of inputs."""
 
 import logging
-import threading
 from collections import ChainMap
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.plans.glossary import COLUMN_DESCRIPTIONS
-from tallyhouse.plans.models import Layer, all_models
+from tallyhouse.plans.models import BUILD_ORDER, TABLES, Layer, all_models
 from tallyhouse.quality.suite import CHECKS, Check, CheckResult, check_table
 from tallyhouse.session import side_by_side
 from tallyhouse.settings import Period
@@ -53,49 +52,49 @@ class Warehouse:
         self.period = period
         self.folder = folder
         self.models = all_models(self.spark, period)
-        self._given: dict[str, DataFrame] = {}
+        self.given: dict[str, DataFrame] = {}
         self._frames: dict[str, DataFrame] = {}
-        self._on_disk: set[str] = set()
-        # Models are planned and written side by side, and what they share is planned only once.
-        self._locks = {name: threading.RLock() for name in (*SCHEMAS, *self.models)}
+        self._on_disk: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        with self._locks[name]:
-            if name not in self._frames:
-                self._frames[name] = self._plan(name)
-            return self._frames[name]
+        if name in self._on_disk:
+            return self._on_disk[name]
+        if name not in self._frames:
+            self._frames[name] = self._plan(name)
+        return self._frames[name]
 
     def __setitem__(self, name: str, frame: DataFrame) -> None:
-        if name not in self._locks:
+        if name not in SCHEMAS and name not in self.models:
             raise ValueError(f"{name!r} is neither an input table nor a model.")
-        self._given[name] = frame
+        self.given[name] = frame
         self._forget_plans()
 
+    def copy(self, period: Period | None = None, folder: str | None = None) -> "Warehouse":
+        """A new run's view of the same sources, perhaps for another period or folder."""
+        other = Warehouse(self.inputs, period or self.period, folder or self.folder)
+        other.given.update(self.given)
+        return other
+
     def stored(self, name: str) -> DataFrame:
         """A model's rows from disk: its published table, or else a copy in the working storage."""
-        with self._locks[name]:
-            if name not in self._on_disk:
-                self._keep(name, pinned(self[name], name))
-            return self[name]
+        if name not in self._on_disk:
+            self._on_disk[name] = pinned(self[name], name)
+        return self._on_disk[name]
 
     def table(self, name: str) -> Table:
         """The stored table of a model."""
         model = self.models[name]
         path = f"{self.folder}/{model.layer}/{name}"
-        return Table(self.spark, path, model.description, model.columns)
+        return Table(self.spark, path, model.description, model.columns, model.partitions)
 
-    def side_table(self, path: str, description: str = "") -> Table:
+    def side_table(self, path: str, description: str = "", **partitions: str) -> Table:
         """A stored table that is no model, at `path` within the warehouse's folder."""
-        return Table(self.spark, f"{self.folder}/{path}", description, COLUMN_DESCRIPTIONS)
-
-    def table_names(self) -> list[str]:
-        """The names of the models that are kept as tables."""
-        return [name for name, model in self.models.items() if model.layer is not Layer.STAGING]
+        return Table(self.spark, f"{self.folder}/{path}", description, COLUMN_DESCRIPTIONS, partitions)
 
     def publish(self, *names: str) -> DataFrame:
         """Replace the tables of these models, and only these, and return the last of them."""
-        for wave in self._waves(names):
-            self._write(wave)
+        for step in BUILD_ORDER:
+            self._write([name for name in step if name in names])
         return self[names[-1]]
 
     def build(self, tables: Sequence[str] = (), strict: bool = False) -> BuildReport:
@@ -105,15 +104,26 @@ class Warehouse:
         that is read are run. If `strict`, a failed check holds back what depends on its table;
         those tables stay as they were.
         """
-        all_tables = self.table_names()
-        if unknown := sorted(set(tables) - set(all_tables)):
-            raise ValueError(f"Unknown tables {unknown}; there are {', '.join(all_tables)}.")
+        if unknown := sorted(set(tables) - set(TABLES)):
+            raise ValueError(f"Unknown tables {unknown}; there are {', '.join(TABLES)}.")
         self._forget_plans()
-        needed = self._with_sources(tables or all_tables)
-        waves = self._waves([name for name in all_tables if name in needed])
-        checks = [check for check in CHECKS if check.table in needed]
-        report = (self._build_strictly if strict else self._build_leniently)(waves, checks)
-        for name in needed.intersection(self.models).difference(all_tables):
+        needed, report, failed = self._with_sources(tables or TABLES), BuildReport(), set()
+        unwritten, checks = needed.intersection(TABLES), [c for c in CHECKS if c.table in needed]
+        for step in BUILD_ORDER:
+            if strict:
+                due = [c for c in checks if unwritten.isdisjoint(self._with_sources([c.table]))]
+                checks = [check for check in checks if check not in due]
+                results = self.check(due)
+                failed |= {c.table for c, result in zip(due, results, strict=True) if not result.passed}
+                report.checks += results
+            sound = [name for name in step if name in needed and failed.isdisjoint(self._sources(name))]
+            self._write(sound)
+            unwritten.difference_update(sound)
+            report.written += sound
+        report.skipped = [name for name in TABLES if name in unwritten]
+        if not strict:
+            report.checks = self.check(checks)
+        for name in needed.intersection(self.models).difference(TABLES):
             self[name].createOrReplaceTempView(f"{Layer.STAGING}_{name}")
         return report
 
@@ -143,75 +153,31 @@ class Warehouse:
             self.table(name).register(f"{schema}.{name}")
 
     def _plan(self, name: str) -> DataFrame:
+        if name in self.given:
+            return self.given[name]
         if name not in self.models:
             return self.inputs.read(name)
         model = self.models[name]
-        inputs = (
-            partial(self.stored if source in model.rereads else self.__getitem__, source)
-            for source in model.inputs
-        )
-        return model.build(*side_by_side(self.spark, inputs))
-
-    def _keep(self, name: str, from_disk: DataFrame) -> None:
-        self._frames[name] = from_disk
-        self._on_disk.add(name)
+        return model.build(*(self.stored(x) if x in model.rereads else self[x] for x in model.inputs))
 
     def _forget_plans(self) -> None:
-        self._frames, self._on_disk = dict(self._given), set()
+        self._frames, self._on_disk = {}, {}
 
     def _written_names(self) -> list[str]:
-        return [name for name in self.table_names() if self.table(name).exists()]
+        return [name for name in TABLES if self.table(name).exists()]
 
     def _sources(self, name: str) -> set[str]:
         """The models and input tables that `name` is made from, directly or not."""
-        if name not in self.models or name in self._given:
+        if name not in self.models or name in self.given:
             return set()
         return self._with_sources(self.models[name].inputs)
 
     def _with_sources(self, names: Collection[str]) -> set[str]:
         return set(names).union(*map(self._sources, names))
 
-    def _waves(self, names: Iterable[str]) -> list[list[str]]:
-        """These tables in groups, each of which is made only from those before it."""
-        waiting, waves = list(names), []
-        while waiting:
-            waves.append([name for name in waiting if self._sources(name).isdisjoint(waiting)])
-            waiting = [name for name in waiting if name not in waves[-1]]
-        return waves
-
-    def _write(self, wave: Sequence[str]) -> None:
-        def write(name: str) -> None:
-            self._keep(name, self.table(name).replace(self[name]))
-
-        side_by_side(self.spark, (partial(write, name) for name in wave))
-
-    def _with_due_checks(
-        self, waves: list[list[str]], checks: Sequence[Check]
-    ) -> Iterable[tuple[list[str], list[Check]]]:
-        """Each wave, and an empty one at the end, with the checks that can first run before it."""
-        for number, wave in enumerate([*waves, []]):
-            unwritten = {name for later in waves[number:] for name in later}
-            due = [c for c in checks if unwritten.isdisjoint(self._with_sources([c.table]))]
-            checks = [check for check in checks if check not in due]
-            yield wave, due
-
-    def _build_leniently(self, waves: list[list[str]], checks: Sequence[Check]) -> BuildReport:
-        report = BuildReport()
-        for wave, due in self._with_due_checks(waves, checks):
-            jobs = [partial(self._write, wave), partial(self.check, due)]
-            report.checks += side_by_side(self.spark, jobs)[-1]
-            report.written += wave
-        return report
-
-    def _build_strictly(self, waves: list[list[str]], checks: Sequence[Check]) -> BuildReport:
-        report, failed = BuildReport(), set()
-        for wave, due in self._with_due_checks(waves, checks):
-            due = [check for check in due if failed.isdisjoint(self._sources(check.table))]
-            results = self.check(due)
-            failed |= {c.table for c, result in zip(due, results, strict=True) if not result.passed}
-            sound = [name for name in wave if failed.isdisjoint(self._sources(name))]
-            self._write(sound)
-            report.checks += results
-            report.written += sound
-            report.skipped += [name for name in wave if name not in sound]
-        return report
+    def _write(self, names: Sequence[str]) -> None:
+        """Write the tables of one step side by side. Statements that two read are parsed once."""
+        if {"ledger", "rejected_statement_rows"} <= set(names) - self.given.keys():
+            self.stored("parsed_statements")
+        writes = [partial(self.table(name).replace, self[name]) for name in names]
+        self._on_disk.update(zip(names, side_by_side(self.spark, writes), strict=True))

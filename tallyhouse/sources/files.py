@@ -1,6 +1,8 @@
 """Listing, reading and renaming on whatever file system Spark itself is configured for."""
 
+import json
 import uuid
+from dataclasses import dataclass
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
@@ -69,3 +71,28 @@ def create(spark: SparkSession, path: str, content: bytes) -> None:
     finally:
         stream.close()
     put_in_place(spark, draft, path)
+
+
+@dataclass(frozen=True)
+class Journal:
+    """A folder of small JSON records, numbered from 1, of which the latest counts."""
+
+    spark: SparkSession
+    folder: str
+
+    def latest_number(self) -> int:
+        """The number of the latest record; 0 before the first."""
+        names = list_names(self.spark, self.folder)
+        return int(names[-1].removesuffix(".json")) if names else 0
+
+    def read(self, number: int | None = None) -> dict:
+        """The given record, or the latest."""
+        return json.loads(read_text(self.spark, self._path(number or self.latest_number())))
+
+    def append(self, record: dict) -> None:
+        """Add a record, which appears whole or not at all."""
+        content = json.dumps(record, indent=1).encode()
+        create(self.spark, self._path(self.latest_number() + 1), content)
+
+    def _path(self, number: int) -> str:
+        return f"{self.folder}/{number:010d}.json"

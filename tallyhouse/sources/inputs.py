@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.frames import literal_table
 from tallyhouse.sources import files
 
 # The cells of each sheet of investment snapshots, in order. All are typed by hand.
@@ -74,17 +75,24 @@ SCHEMAS = {
 
 @dataclass(frozen=True)
 class Inputs:
-    """A folder that holds each input table as `<name>.parquet`, be it one file or a folder."""
+    """A folder that holds each input table as `<name>.parquet`, be it one file or a folder.
+
+    Without a folder, every input table is empty.
+    """
 
     spark: SparkSession
-    folder: str
+    folder: str | None
 
     def path(self, name: str) -> str:
         """Where an input table lies."""
+        if self.folder is None:
+            raise ValueError(f"A folder of inputs is needed for {name}.")
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
         """An input table as it stands."""
+        if self.folder is None:
+            return literal_table(self.spark, [], SCHEMAS[name])
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:

@@ -2,24 +2,25 @@
 
 Overwriting a Parquet folder in place loses the table if the job stops halfway. So every write goes
 to a new folder under `data/`, and a numbered JSON file under `versions/` then names the folders
-that make up the table. Readers take the highest number. Nothing is ever deleted here, so earlier
-versions stay readable. A table has one writer at a time.
+that make up the table. Reading is a plain Parquet scan of the folders under the highest number.
+Nothing is ever deleted here, so earlier versions stay readable. A table has one writer at a time.
 """
 
-import json
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.frames import join_null_safe
+from tallyhouse.functions.columns import all_of
+from tallyhouse.functions.frames import union_all
 from tallyhouse.sources import files
+from tallyhouse.sources.scratch import pinned
 
-# Merged changes are applied when the table is read. After this many they are folded in for good.
-MAX_PENDING_MERGES = 16
+# Each write has a folder of this name, which Spark takes for the outermost partition.
+_WRITE = "write=w"
 
 
 @dataclass(frozen=True)
@@ -29,8 +30,6 @@ class Version:
     schema: dict
     description: str
     folders: Sequence[str]
-    change_folders: Sequence[str] = ()
-    key: Sequence[str] = ()
     token: str | None = None
 
 
@@ -38,6 +37,9 @@ class Version:
 class Table:
     """A stored table, with the descriptions that are written along with it.
 
+    `partitions` maps each partition column to its SQL expression. One that the rows don't have
+    themselves only shapes the folders, and readers don't see it.
+
     Each write takes an optional `token`, such as a batch number. A write whose token is that of
     the latest version has already happened and is skipped, which makes it safe to repeat.
     """
@@ -46,11 +48,11 @@ class Table:
     path: str
     description: str = ""
     column_descriptions: Mapping[str, str] = field(default_factory=dict)
+    partitions: Mapping[str, str] = field(default_factory=dict)
 
     def latest_number(self) -> int:
         """The number of the latest version; 0 before the first write."""
-        names = files.list_names(self.spark, f"{self.path}/versions")
-        return int(names[-1].removesuffix(".json")) if names else 0
+        return self._versions.latest_number()
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -61,7 +63,7 @@ class Table:
         number = number or self.latest_number()
         if not number:
             raise FileNotFoundError(f"No table has been written at {self.path}.")
-        return Version(**json.loads(files.read_text(self.spark, self._version_path(number))))
+        return Version(**self._versions.read(number))
 
     def was_written_by(self, token: str | None) -> bool:
         """Whether the latest write carried `token`."""
@@ -73,20 +75,19 @@ class Table:
 
     def replace(self, rows: DataFrame, token: str | None = None) -> DataFrame:
         """Make `rows` the table's whole content and return them as stored."""
-        if self.was_written_by(token):
-            return self.read()
-        rows = self._described(rows)
-        version = Version(rows.schema.jsonValue(), self.description, [self._write(rows)])
-        self._commit(version, token)
-        return self._rows(version)
+        if not self.was_written_by(token):
+            notes = {name: {"comment": text} for name, text in self.column_descriptions.items()}
+            rows = rows.select(*(rows[x].alias(x, metadata=notes.get(x)) for x in rows.columns))
+            self._commit(Version(rows.schema.jsonValue(), self.description, self._write(rows), token))
+        return self.read()
 
     def append(self, rows: DataFrame, token: str | None = None) -> None:
         """Add `rows` to the table."""
         if not self.exists():
             self.replace(rows, token)
         elif not self.was_written_by(token):
-            version = self._without_pending_changes(self.version())
-            self._commit(replace(version, folders=[*version.folders, self._write(rows)]), token)
+            version = self.version()
+            self._commit(replace(version, folders=[*version.folders, *self._write(rows)], token=token))
 
     def merge(
         self,
@@ -97,81 +98,107 @@ class Table:
     ) -> DataFrame:
         """Let `changes` take the place of all stored rows with the same `key`, and return them.
 
-        Rows for which the SQL condition `deleted` holds only remove. Nothing but the changes is
-        written, so a merge costs as much as they do and not as much as the table. They may have
-        further columns, which the table ignores.
+        Rows for which the SQL condition `deleted` holds only remove. The changes may have further
+        columns, which the table ignores.
         """
         if not self.exists():
             return self.replace(changes.where(~F.expr(deleted)), token)
         if self.was_written_by(token):
             return changes.limit(0)
+        changes = pinned(changes, "changes")
+        self.overwrite(changes.where(~F.expr(deleted)), changes.select(*key), key, token=token)
+        return changes
+
+    def overwrite(
+        self,
+        rows: DataFrame,
+        stale: DataFrame,
+        key: Sequence[str],
+        where: Column | None = None,
+        token: str | None = None,
+    ) -> DataFrame:
+        """Add `rows`, and remove the stored ones that match a row of `stale` by `key` and `where`.
+
+        Only the folders that hold such a row are rewritten. Returns the rows that were removed.
+        """
         version = self.version()
-        if list(version.key) != list(key) or len(version.change_folders) >= MAX_PENDING_MERGES:
-            version = self._without_pending_changes(version)
-        pending = version.change_folders
-        marks = {"_deleted": F.expr(deleted), "_merge_no": F.lit(len(pending))}
-        folder = self._write(changes.withColumns(marks))
-        self._commit(replace(version, change_folders=[*pending, folder], key=key), token)
-        return self._scan([folder], changes.schema)
+        stale = stale.withColumnsRenamed({name: f"_stale_{name}" for name in key})
+        matches = all_of(F.col(name).eqNullSafe(F.col(f"_stale_{name}")) for name in key)
+        matches = matches if where is None else matches & where
+
+        folder = F.regexp_extract("_metadata.file_path", f".*/({_WRITE}.*)/", 1).alias("_folder")
+        hit = self._rows(version, folder).join(stale, matches, "left_semi").select("_folder")
+        touched = {name for (name,) in hit.distinct().collect()}
+        kept = self._rows(replace(version, folders=sorted(touched) or version.folders[:1]))
+        kept = kept if touched else kept.limit(0)
+        remaining = kept.join(stale, matches, "left_anti")
+        written = self._write(union_all([remaining, rows]).select(*kept.columns))
+        untouched = [name for name in version.folders if name not in touched]
+        self._commit(replace(version, folders=[*untouched, *written], token=token))
+        return kept.join(stale, matches, "left_semi")
+
+    def restore(self, number: int) -> None:
+        """Make an earlier version the latest again. No row is copied."""
+        if number != self.latest_number():
+            self._commit(self.version(number))
 
     def compact(self) -> str:
-        """Gather appended and merged rows into one plain Parquet folder, and return its path."""
+        """Gather the rows of several writes into one Parquet folder, and return its path."""
         version = self.version()
-        if version.change_folders or len(version.folders) > 1:
-            version = self._rewritten(version)
-            self._commit(version, version.token)
-        return f"{self.path}/{version.folders[0]}"
+        writes = {name.partition("/")[0] for name in version.folders}
+        if len(writes) != 1 or self._folders_in(*writes) != sorted(version.folders):
+            version = replace(version, folders=self._write(self._rows(version)))
+            self._commit(version)
+        return f"{self.path}/data/{version.folders[0].partition('/')[0]}"
 
     def register(self, name: str) -> None:
         """Point the catalog view `name` at the table as it now stands, with its descriptions."""
         folder, version = self.compact(), self.version()
+        schema = StructType.fromJson(version.schema)
         columns = ", ".join(
             f"{_identifier(column.name)} COMMENT {_literal(column.metadata.get('comment', ''))}"
-            for column in StructType.fromJson(version.schema)
+            for column in schema
         )
+        typed = ", ".join(f"CAST({_identifier(c.name)} AS {c.dataType.simpleString()})" for c in schema)
         self.spark.sql(
             f"CREATE OR REPLACE VIEW IDENTIFIER({_literal(name)}) ({columns}) "
             f"COMMENT {_literal(version.description)} "
-            f"AS SELECT * FROM parquet.{_identifier(folder)}"
+            f"AS SELECT {typed} FROM parquet.{_identifier(folder)}"
         )
 
-    def _rows(self, version: Version) -> DataFrame:
-        schema = StructType.fromJson(version.schema)
-        rows = self._scan(version.folders, schema)
-        if not version.change_folders:
-            return rows
-        marked = StructType(list(schema)).add("_deleted", "boolean").add("_merge_no", "integer")
-        changes = self._scan(version.change_folders, marked)
-        untouched = join_null_safe(rows, changes.select(*version.key), version.key, "left_anti")
-        if len(version.change_folders) > 1:
-            newest_first = Window.partitionBy(*version.key).orderBy(F.desc("_merge_no"))
-            changes = changes.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
-        return untouched.unionByName(changes.where("NOT _deleted").select(*schema.names))
-
-    def _without_pending_changes(self, version: Version) -> Version:
-        return self._rewritten(version) if version.change_folders else version
-
-    def _rewritten(self, version: Version) -> Version:
-        return replace(version, folders=[self._write(self._rows(version))], change_folders=())
-
-    def _described(self, rows: DataFrame) -> DataFrame:
-        notes = {name: {"comment": text} for name, text in self.column_descriptions.items()}
-        return rows.select(*(rows[x].alias(x, metadata=notes.get(x)) for x in rows.columns))
-
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
-
-    def _write(self, rows: DataFrame) -> str:
-        folder = f"data/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{folder}")
-        return folder
-
-    def _commit(self, version: Version, token: str | None) -> None:
-        text = json.dumps(asdict(replace(version, token=token)), indent=1)
-        files.create(self.spark, self._version_path(self.latest_number() + 1), text.encode())
-
-    def _version_path(self, number: int) -> str:
-        return f"{self.path}/versions/{number:010d}.json"
+    def _rows(self, version: Version, *more: Column) -> DataFrame:
+        schema, base = StructType.fromJson(version.schema), f"{self.path}/data"
+        reader = self.spark.read.schema(schema).option("basePath", base)
+        scan = reader.parquet(*(f"{base}/{name}" for name in version.folders))
+        return scan.select(*(F.col(c.name).alias(c.name, metadata=c.metadata) for c in schema), *more)
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        name = f"{_WRITE}{uuid.uuid4().hex}"
+        placed = rows.withColumns({column: F.expr(sql) for column, sql in self.partitions.items()})
+        placed.write.partitionBy(*self.partitions).parquet(f"{self.path}/data/{name}")
+        if folders := self._folders_in(name):
+            return folders
+        # Partitioned, no rows leave no file. One without rows keeps the folder readable.
+        empty = "/".join([name, *(f"{column}=__HIVE_DEFAULT_PARTITION__" for column in self.partitions)])
+        placed.drop(*self.partitions).limit(0).write.parquet(f"{self.path}/data/{empty}")
+        return [empty]
+
+    def _folders_in(self, write: str) -> list[str]:
+        folders = [write]
+        for _ in self.partitions:
+            folders = [
+                f"{folder}/{name}"
+                for folder in folders
+                for name in files.list_names(self.spark, f"{self.path}/data/{folder}")
+            ]
+        return folders
+
+    def _commit(self, version: Version) -> None:
+        self._versions.append(asdict(version))
+
+    @property
+    def _versions(self) -> files.Journal:
+        return files.Journal(self.spark, f"{self.path}/versions")
 
 
 def _literal(text: str) -> str:

@@ -64,3 +64,13 @@ def test_balances_pair_no_days_with_entries(spark, small_data):
 def test_reports_need_no_python_no_product_and_no_single_task(spark, small_data, job):
     plan = explained(job(spark, small_data))
     assert not re.findall("EvalPython|CartesianProduct|NestedLoop|SinglePartition", plan)
+
+
+def test_the_latest_date_is_one_partition_and_a_read_joins_nothing(spark, small_data):
+    warehouse = from_ledger(spark, small_data)
+    latest = warehouse.publish("sgd_consolidated_balances").where("is_latest_date")
+    table = warehouse.table("sgd_consolidated_balances")
+    table.merge(latest, ["household_id", "local_date"])
+    plan = explained(table.read().where("is_latest_date"), "formatted")
+    assert re.search(r"PartitionFilters: \[.*is_latest_date", plan)
+    assert "Join" not in plan

@@ -1,12 +1,12 @@
 """Stored tables change all at once, keep their history, and take each write only once."""
 
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
 
 from tallyhouse.functions.frames import literal_table
 from tallyhouse.session import SPARK_ERRORS
-from tallyhouse.sources import tables
 from tallyhouse.sources.scratch import CHECKPOINT_SETTING, pinned, scratch_folder
 from tallyhouse.sources.tables import Table
 from tests.builders import values
@@ -52,9 +52,9 @@ def test_a_repeated_token_is_ignored(table, rows):
     assert values(table.read()) == [("first", 1), ("second", 1)]
 
 
-@pytest.mark.parametrize("pending", [1, 16])
-def test_merges_insert_update_and_delete_in_order(table, rows, monkeypatch, pending):
-    monkeypatch.setattr(tables, "MAX_PENDING_MERGES", pending)
+@pytest.mark.parametrize("partitions", [{}, {"is_even": "amount % 2 = 0"}])
+def test_merges_insert_update_and_delete_in_order(table, rows, partitions):
+    table = replace(table, partitions=partitions)
     for changes in (
         rows(("a", 1), ("b", 1), ("c", 1), (None, 1), ("gone", 0)),
         rows(("a", 2), ("b", 0), ("d", 2), ("d", 3)),
@@ -63,11 +63,21 @@ def test_merges_insert_update_and_delete_in_order(table, rows, monkeypatch, pend
         table.merge(changes, ["item"], deleted="amount = 0")
     expected = [(None, 4), ("b", 4), ("c", 1), ("d", 2), ("d", 3)]
     assert values(table.read()) == expected
-    assert len(table.version().change_folders) <= pending
     table.append(rows(("d", 5)))
     assert values(table.read()) == [*expected, ("d", 5)]
 
 
+def test_a_merge_rewrites_only_the_partitions_that_it_touches(table, rows):
+    table = replace(table, partitions={"item": "item"})
+    assert table.replace(rows()).isEmpty()
+    before = table.replace(rows(("a", 1), ("b", 1))).inputFiles()
+    table.merge(rows(("b", 2), ("c", 3)), ["item"])
+    assert values(table.read()) == [("a", 1), ("b", 2), ("c", 3)]
+    assert set(before) & set(table.read().inputFiles()) == {x for x in before if "item=a" in x}
+    table.restore(2)
+    assert values(table.read()) == [("a", 1), ("b", 1)]
+
+
 def test_compacting_keeps_the_rows_and_the_token(spark, table, rows):
     table.append(rows(("a", 1), ("b", 1)))
     table.append(rows(("c", 1)))
