@@ -1,10 +1,13 @@
-"""Pairing the transfer legs of one block within a task. `transfers` decides what a block is."""
+"""Pairing contested transfer legs within a task. `transfers` decides what a block of them is."""
 
 import heapq
 from bisect import bisect_left
 from collections import defaultdict, deque
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 
 _RESULT = pa.schema(
@@ -33,6 +36,22 @@ class _Copies(NamedTuple):
     ids: deque[int]
 
 
+def pair_blocks(
+    batches: Iterator[pa.RecordBatch], block: Sequence[str], tolerance: Tolerance
+) -> Iterator[pa.RecordBatch]:
+    """Pair legs that are sorted by the columns `block`, however the batches cut through them."""
+    held = None
+    for batch in batches:
+        legs = pa.table(batch) if held is None else pa.concat_tables([held, pa.table(batch)])
+        keys = np.column_stack([legs[name].to_numpy() for name in block])
+        starts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1)]
+        if found := [pair_block(legs[start:stop], tolerance) for start, stop in pairwise(starts)]:
+            yield from pa.concat_tables(found).combine_chunks().to_batches()
+        held = legs[starts[-1] :]
+    if held is not None:
+        yield from pair_block(held, tolerance).to_batches()
+
+
 def pair_block(legs: pa.Table, tolerance: Tolerance) -> pa.Table:
     """Accept candidate pairs from the closest on, without ever listing all of them.
 

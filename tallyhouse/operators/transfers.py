@@ -1,25 +1,27 @@
 """Pairing the two legs of transfers between a household's own accounts.
 
 The matching is greedy: candidate pairs are accepted in order of difference in amount, days apart,
-outflow id and inflow id, as long as both legs are free. Candidate pairs are never listed.
+outflow id and inflow id, as long as both legs are free.
 
-A household whose legs fit a task is paired there. A larger one is cut into blocks that can't
-affect each other. What is still too large is thinned out by distributed passes, which accept the
-pairs that are each other's best choice: no earlier pair can take a leg from those.
+Legs are cut into blocks that can't affect each other. Nearly all blocks have a handful of legs, and
+an expression pairs those. Only the contested legs of larger blocks go to Python. A block that is
+too large for a task is thinned out by distributed passes, which accept the pairs that are each
+other's best choice: no earlier pair can take a leg from those.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from functools import partial
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import any_of
 from tallyhouse.functions.frames import lookup_table, union_all
 from tallyhouse.functions.money import from_whole_cents, whole_cents
 from tallyhouse.operators.ordered import LastBefore, SumBefore, look_back
-from tallyhouse.operators.pairing import Tolerance, pair_block
+from tallyhouse.operators.pairing import Tolerance, pair_blocks
 from tallyhouse.session import ship_package
-from tallyhouse.settings import max_group_rows, shuffle_partitions
+from tallyhouse.settings import GROUP_ROWS_SETTING, max_group_rows, shuffle_partitions
 from tallyhouse.sources.scratch import pinned
 
 DEFAULT_TOLERANCE = Tolerance()
@@ -30,10 +32,11 @@ _PAIRS = "out_entry_id BIGINT, in_entry_id BIGINT, days_apart INT, gap_cents BIG
 _COPIES = ["household_id", "is_outflow", "day", "cents", "account"]
 _BLOCK = ["household_id", "band", "spell"]
 
-# A pass that settles less than this share of the legs has run into a long chain of ties. Each pair
-# of such a chain depends on the one before, so larger blocks, up to a limit, are left to a task.
-_MIN_PROGRESS = 0.1
-_MAX_STRETCH = 16
+# The candidate pairs of a block with at most so many legs are listed within its row.
+_FEW_LEGS = 32
+
+# Only a chain of ties, in which each pair depends on the one before, takes more than a few passes.
+_MAX_PASSES = 100
 
 
 def match_transfers(transactions: DataFrame, tolerance: Tolerance = DEFAULT_TOLERANCE) -> DataFrame:
@@ -57,36 +60,66 @@ def match_transfers(transactions: DataFrame, tolerance: Tolerance = DEFAULT_TOLE
 
 
 def _pairs(legs: DataFrame, tolerance: Tolerance) -> Iterator[DataFrame]:
-    """All pairs: first those of ordinary households, then those of crowded ones, pass by pass."""
-    budget = usual_budget = max_group_rows(legs.sparkSession)
-    crowded = lookup_table(legs.groupBy("household_id").count().where(F.col("count") > budget))
-    ordinary = legs.join(crowded, "household_id", "left_anti")
-    yield _pair_in_tasks(ordinary, ["household_id"], tolerance)
-    if crowded.isEmpty():
-        return
-
-    pending = pinned(legs.join(crowded, "household_id", "left_semi"), "transfer-legs")
-    while True:
-        blocked = pinned(_with_blocks(pending, tolerance), "transfer-blocks")
-        fits = F.col("block_legs") <= budget
-        yield _pair_in_tasks(blocked.where(fits), _BLOCK, tolerance)
-        oversized = blocked.where(~fits).select(*legs.columns)
-        if not (before := oversized.count()):
+    """All pairs: those of the blocks that fit a task, and then, pass by pass, those of the rest."""
+    budget, size = max_group_rows(legs.sparkSession), F.col("block_legs")
+    few = min(_FEW_LEGS, budget)
+    for _ in range(_MAX_PASSES):
+        blocked = pinned(_with_blocks(legs, tolerance).where(size > 1), "transfer-blocks")
+        (largest,) = blocked.agg(F.zeroifnull(F.max(size))).first()
+        yield _pair_in_rows(blocked.where(size <= few), tolerance)
+        if largest > few:
+            yield _pair_in_tasks(blocked.where(size.between(few + 1, budget)), tolerance)
+        if largest <= budget:
             return
-        pairs, pending = _accept_mutual_choices(oversized, tolerance)
+        oversized = blocked.where(size > budget).select(*legs.columns)
+        pairs, legs = _accept_mutual_choices(oversized, tolerance)
         yield pairs
-        if pending.count() > before * (1 - _MIN_PROGRESS):
-            budget = min(2 * budget, _MAX_STRETCH * usual_budget)
+    raise ValueError(f"{largest} transfer legs depend on each other; raise {GROUP_ROWS_SETTING}.")
+
+
+def _pair_in_rows(legs: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """Gather each block into a row, sort its candidates, and accept those whose legs are free."""
+
+    def side(is_wanted: Column) -> Column:
+        return F.collect_list(F.when(is_wanted, F.struct("entry_id", "day", "cents", "account")))
+
+    def candidates(sent: Column) -> Column:
+        others = F.filter("inflows", lambda got: got["account"] != sent["account"])
+        pairs = F.transform(
+            others,
+            lambda got: F.struct(
+                F.abs(got["cents"] - sent["cents"]).alias("gap_cents"),
+                (got["day"] - sent["day"]).alias("days_apart"),
+                sent["entry_id"].alias("out_entry_id"),
+                got["entry_id"].alias("in_entry_id"),
+            ),
+        )
+        return F.filter(
+            pairs,
+            lambda pair: pair["days_apart"].between(0, tolerance.days)
+            & (pair["gap_cents"] <= sent["cents"] / tolerance.parts),
+        )
+
+    def accept(taken: Column, pair: Column) -> Column:
+        is_used = any_of(F.array_contains(taken[x], pair[x]) for x in ("out_entry_id", "in_entry_id"))
+        return F.when(is_used, taken).otherwise(F.array_append(taken, pair))
 
+    is_outflow = F.col("is_outflow")
+    return (
+        legs.groupBy(*_BLOCK)
+        .agg(side(is_outflow).alias("outflows"), side(~is_outflow).alias("inflows"))
+        .select(F.sort_array(F.flatten(F.transform("outflows", candidates))).alias("ranked"))
+        .select(F.inline(F.aggregate("ranked", F.slice("ranked", 1, 0), accept)))
+        .select("out_entry_id", "in_entry_id", "days_apart", "gap_cents")
+    )
 
-def _pair_in_tasks(legs: DataFrame, block: Sequence[str], tolerance: Tolerance) -> DataFrame:
-    def pair(block_legs: pa.Table) -> pa.Table:
-        return pair_block(block_legs, tolerance)
 
+def _pair_in_tasks(legs: DataFrame, tolerance: Tolerance) -> DataFrame:
     ship_package(legs.sparkSession)
     # Sized by their few bytes, the partitions would be merged and a few tasks would do all pairing.
-    spread = legs.repartition(shuffle_partitions(legs.sparkSession), *block)
-    return spread.groupBy(*block).applyInArrow(pair, _PAIRS)
+    spread = legs.repartition(shuffle_partitions(legs.sparkSession), *_BLOCK)
+    pair = partial(pair_blocks, block=_BLOCK, tolerance=tolerance)
+    return spread.sortWithinPartitions(*_BLOCK).mapInArrow(pair, _PAIRS)
 
 
 def _with_blocks(legs: DataFrame, tolerance: Tolerance) -> DataFrame:

@@ -107,26 +107,33 @@ def reconcile_stated_balances(rows: DataFrame, layouts: Sequence[Layout] = LAYOU
     """The printed balances that don't follow from the one before and the amounts in between.
 
     The amounts in between are the difference of two running totals. Those are kept as decimals, so
-    that the difference is exact however long the statement is.
+    that the difference is exact however long the statement is. An amount that is too large for a
+    decimal is summed apart, as a double, and so still shows.
     """
     stating = [layout for layout in layouts if layout.balance_cell]
     statement = ["household_id", "layout", "local_currency"]
+    amount = or_zero("local_amount").try_cast("decimal(27, 9)")
     lines = _booked_rows(rows, stating).select(
         "row_id",
         *statement,
         parse_number(cell(stating, lambda layout: layout.balance_cell)).alias("stated_balance"),
-        or_zero("local_amount").try_cast("decimal(27, 9)").alias("amount"),
+        or_zero(amount).alias("amount"),
+        F.when(amount.isNull(), F.col("local_amount")).otherwise(0.0).alias("huge"),
     )
     stated, total = F.col("stated_balance"), or_zero("earlier_total") + F.col("amount")
-    checkpoint = F.when(stated.isNotNull(), F.struct("row_id", stated, total.alias("total")))
+    huge = or_zero("earlier_huge") + F.col("huge")
+    totals = F.struct("row_id", stated, total.alias("total"), huge.alias("huge"))
+    checkpoint = F.when(stated.isNotNull(), totals)
     paired = look_back(
         pinned(lines, "statement-lines"),
         statement,
         ["row_id"],
         earlier_total=SumBefore("amount"),
+        earlier_huge=SumBefore("huge"),
         previous=LastBefore(checkpoint),
     )
-    expected = F.col("previous.stated_balance") + (total - F.col("previous.total"))
+    between = (total - F.col("previous.total")) + (huge - F.col("previous.huge"))
+    expected = F.col("previous.stated_balance") + between
     return (
         paired.where("stated_balance IS NOT NULL AND previous IS NOT NULL")
         .select(
