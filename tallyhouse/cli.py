@@ -7,8 +7,11 @@ from datetime import date, datetime
 
 from tallyhouse import commands
 from tallyhouse.classifier.hyperparameters import CONFIDENCE_THRESHOLD, TARGET_ACCURACY
-from tallyhouse.plans.loading import holdings_from_exports, sheets_table
+from tallyhouse.operators.exports import record_digests
+from tallyhouse.plans.loading import holdings_from_records
+from tallyhouse.plans.sheets import sheets_table
 from tallyhouse.plans.warehouse import DataQualityError, Warehouse
+from tallyhouse.reports.stored import REPORTS
 from tallyhouse.session import start_session
 from tallyhouse.settings import CALENDAR_START, HOME_CURRENCY, REPORTING_CURRENCIES, Period
 from tallyhouse.sources import csv_files
@@ -39,8 +42,7 @@ def _open_warehouse(options: argparse.Namespace) -> Warehouse:
     spark = start_session()
     period = Period(options.as_of, options.calendar_start)
     warehouse = Warehouse(Inputs(spark, options.inputs), period, options.warehouse)
-    if options.command is not commands.run:
-        _attach_other_sources(warehouse, options)
+    _attach_other_sources(warehouse, options)
     return warehouse
 
 
@@ -50,18 +52,24 @@ def _attach_other_sources(warehouse: Warehouse, options: argparse.Namespace) ->
         ("categories", options.category_list, csv_files.read_category_list),
         ("eur_quotes", options.quotes, csv_files.read_quotes),
         ("sgd_rate_sheet", options.rate_sheet, csv_files.read_numbered_sheet),
-        ("statement_files", options.exports, csv_files.read_export_folder),
     ):
         if path:
             warehouse[name] = read(spark, path)
+    if options.exports:
+        records = csv_files.read_export_records(spark, options.exports)
+        warehouse["export_files"] = record_digests(records)
+        warehouse["export_records"] = records.where("record_no > 0")
     if options.holdings:
-        exported = holdings_from_exports(csv_files.read_export_folder(spark, options.holdings))
+        exported = holdings_from_records(csv_files.read_export_records(spark, options.holdings))
         for name, snapshots in exported.items():
             warehouse[name] = snapshots
     for name, table in options.table:
         warehouse[name] = spark.table(table)
-    if options.stored_sheets:
-        warehouse["statement_rows"] = sheets_table(warehouse).read()
+    reads_input = options.input_sheets or options.command is commands.load
+    stored = sheets_table(warehouse)
+    if stored.exists() and not reads_input and "statement_rows" not in warehouse.given:
+        log.info("Statement rows are read from the stored sheets, with their corrections.")
+        warehouse["statement_rows"] = stored.read()
     if options.ledger == "entries":
         warehouse["ledger"] = warehouse["ledger_entries"]
     elif options.ledger == "stored":
@@ -70,7 +78,7 @@ def _attach_other_sources(warehouse: Warehouse, options: argparse.Namespace) ->
 
 def _add_places_and_dates(parser: argparse.ArgumentParser) -> None:
     add = parser.add_argument_group("places and dates").add_argument
-    add("--inputs", required=True, metavar="FOLDER", help="the folder of input tables")
+    add("--inputs", metavar="FOLDER", help="the folder of input tables; without it they are empty")
     add("--warehouse", required=True, metavar="FOLDER", help="the folder to write tables under")
     add("--as-of", type=date.fromisoformat, default=date.today(), help="the default is today")
     add("--calendar-start", type=date.fromisoformat, default=CALENDAR_START)
@@ -91,7 +99,7 @@ def _add_other_sources(parser: argparse.ArgumentParser) -> None:
         metavar=("INPUT", "TABLE"),
         help="read an input from a table of the catalog",
     )
-    add("--stored-sheets", action="store_true", help="read the latest stored statement sheets")
+    add("--input-sheets", action="store_true", help="read statement_rows, not the stored sheets")
     add(
         "--ledger",
         choices=["statements", "entries", "stored"],
@@ -108,8 +116,7 @@ def _parser() -> argparse.ArgumentParser:
         added = choices.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(command=run)
         _add_places_and_dates(added)
-        if run is not commands.run:
-            _add_other_sources(added)
+        _add_other_sources(added)
         return added.add_argument
 
     add = command("build", commands.build)
@@ -131,7 +138,6 @@ def _parser() -> argparse.ArgumentParser:
     add("--rebuild", action="store_true", help="store the ledger before and after the write-back")
     add("--output", metavar="FOLDER", help="for the dry run; the default is within the warehouse")
     add("--backups", metavar="FOLDER", help="the default is within the warehouse")
-    add("--stamp", default=now, help="that of a stopped run, to resume it")
 
     add = command("backup", commands.backup)
     add("--backups", metavar="FOLDER", help="the default is within the warehouse")
@@ -141,9 +147,8 @@ def _parser() -> argparse.ArgumentParser:
     add("--backups", metavar="FOLDER", help="the default is within the warehouse")
     add("--stamp", required=True)
 
-    add = command("ingest", commands.ingest)
-    add("--as-sheets", action="store_true", help="make all records so far the stored sheets")
-
+    command("ingest", commands.ingest)
+    command("load", commands.load)
     command("categories", commands.categories)
     command("merge-edits", commands.merge_edits)
     command("refresh-ledger", commands.refresh_ledger)
@@ -151,6 +156,13 @@ def _parser() -> argparse.ArgumentParser:
     add = command("refresh-balances", commands.refresh_balances)
     add("--currency", choices=REPORTING_CURRENCIES, default=HOME_CURRENCY)
 
+    command("roll-forward", commands.roll_forward)
+
+    add = command("report", commands.report)
+    add("reports", nargs="+", choices=list(REPORTS), metavar="REPORT", help="%(choices)s")
+    add("--household", type=int, help="only this household's lines")
+    add("--output", metavar="FOLDER", help="a folder for the whole reports, instead of previews")
+
     add = command("stream", commands.stream)
     add("job", choices=list(commands.STREAM_JOBS))
     add("--every", metavar="INTERVAL", help="such as '1 minute'; without it, catch up and stop")

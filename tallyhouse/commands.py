@@ -3,16 +3,20 @@
 import logging
 from argparse import Namespace
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.operators.timeline import ReportingDates
-from tallyhouse.plans import loading, refresh
-from tallyhouse.plans.classify import Categoriser, saved_classifier
+from tallyhouse.functions.columns import ColumnOrName
+from tallyhouse.plans import loading, refresh, sheets
+from tallyhouse.plans.classify import Categoriser, resumable_run, train_and_save
 from tallyhouse.plans.warehouse import DataQualityError, Warehouse
 from tallyhouse.quality.suite import CHECKS, checks_matching, results_table
 from tallyhouse.queries.catalogue import READY_MADE_JOBS
-from tallyhouse.queries.context import AS_OF_SETTING, START_SETTING, WAREHOUSE_SETTING
+from tallyhouse.queries.context import working_in
+from tallyhouse.reports.stored import REPORTS
+from tallyhouse.settings import REPORTING_CURRENCIES
 from tallyhouse.sources import backups
 from tallyhouse.streaming import jobs
 
@@ -27,7 +31,7 @@ STREAM_JOBS = {
     "account-balances": jobs.account_balances_job,
     "latest-positions": jobs.latest_positions_job,
     "load-checks": jobs.load_checks_job,
-    "predictions": lambda house: jobs.predictions_job(house, saved_classifier(house, "stream")),
+    "predictions": lambda house: jobs.predictions_job(house, train_and_save(house, datetime.now())),
 }
 
 
@@ -56,16 +60,17 @@ def check(warehouse: Warehouse, options: Namespace) -> None:
 
 def classify(warehouse: Warehouse, options: Namespace) -> None:
     """Train on the ledger and fill the sheets' blank categories."""
-    categoriser = Categoriser(
-        warehouse, options.stamp, options.sheets, options.threshold, options.target_accuracy
-    )
-    if options.dry_run:
-        review = categoriser.dry_run(options.output or f"{warehouse.folder}/predictions")
-        review.groupBy("layout", "will_write").count().orderBy("layout", "will_write").show(100)
-    elif options.rebuild:
-        categoriser.rebuild_ledger(_backup_folder(warehouse, options))
-    else:
-        categoriser.write_back(_backup_folder(warehouse, options))
+    job = "dry-run" if options.dry_run else "rebuild" if options.rebuild else "write-back"
+    choices = options.sheets, options.threshold, options.target_accuracy
+    with resumable_run(warehouse, f"{job} {choices}", datetime.now()) as stamp:
+        categoriser = Categoriser(warehouse, stamp, *choices)
+        if options.dry_run:
+            review = categoriser.dry_run(options.output or f"{warehouse.folder}/predictions")
+            review.groupBy("layout", "will_write").count().orderBy("layout", "will_write").show(100)
+        elif options.rebuild:
+            categoriser.rebuild_ledger(_backup_folder(warehouse, options))
+        else:
+            categoriser.write_back(_backup_folder(warehouse, options))
 
 
 def backup(warehouse: Warehouse, options: Namespace) -> None:
@@ -77,7 +82,7 @@ def backup(warehouse: Warehouse, options: Namespace) -> None:
 
 def restore(warehouse: Warehouse, options: Namespace) -> None:
     """Store a version of the statement sheets with the rows of a backup put back."""
-    loading.restore_backup(warehouse, _backup_folder(warehouse, options), options.stamp)
+    sheets.restore_backup(warehouse, _backup_folder(warehouse, options), options.stamp)
 
 
 def categories(warehouse: Warehouse, _options: Namespace) -> None:
@@ -85,17 +90,20 @@ def categories(warehouse: Warehouse, _options: Namespace) -> None:
     loading.load_categories(warehouse)
 
 
-def ingest(warehouse: Warehouse, options: Namespace) -> None:
-    """Store the records of CSV statement exports as raw rows."""
-    if options.as_sheets:
-        loading.sheets_from_exports(warehouse)
-    else:
-        loading.ingest_exports(warehouse)
+def ingest(warehouse: Warehouse, _options: Namespace) -> None:
+    """Store the records of CSV statement exports as raw rows, exactly as they were sent."""
+    loading.ingest_exports(warehouse)
+
+
+def load(warehouse: Warehouse, _options: Namespace) -> None:
+    """Add new statement rows and CSV exports to the stored sheets, whose rows stay as they are."""
+    sheets.load_statement_rows(warehouse, warehouse["statement_rows"])
+    sheets.load_exports(warehouse)
 
 
 def merge_edits(warehouse: Warehouse, _options: Namespace) -> None:
     """Store a version of the statement sheets with the hand corrections merged in."""
-    loading.merge_cell_edits(warehouse)
+    sheets.merge_cell_edits(warehouse)
 
 
 def refresh_ledger(warehouse: Warehouse, _options: Namespace) -> None:
@@ -104,13 +112,24 @@ def refresh_ledger(warehouse: Warehouse, _options: Namespace) -> None:
 
 
 def refresh_balances(warehouse: Warehouse, options: Namespace) -> None:
-    """Roll the stored cash balances forward from ledger_entries, restating late ones."""
-    mart = refresh.CashBalanceRefresh(warehouse, options.currency)
-    entries, dates = warehouse["ledger_entries"], ReportingDates.daily(warehouse.period)
-    if mart.stored_through():
-        mart.refresh(entries, dates).groupBy("change").count().show()
-    else:
-        mart.start(entries, dates)
+    """Roll one currency's stored cash balances forward, restating the days that have changed."""
+    _bring_up_to_date(refresh.BalanceRefresh(warehouse, options.currency, cash_only=True))
+
+
+def roll_forward(warehouse: Warehouse, _options: Namespace) -> None:
+    """Advance the stored rates and all daily balances to the as-of date."""
+    for currency in REPORTING_CURRENCIES:
+        _bring_up_to_date(refresh.BalanceRefresh(warehouse, currency))
+
+
+def report(warehouse: Warehouse, options: Namespace) -> None:
+    """Show reports, each in its order, from the marts of an earlier build. No source is read."""
+    for name in options.reports:
+        mart = warehouse.table(REPORTS[name].mart).read()
+        if options.household is not None:
+            mart = mart.where(F.col("household_id") == options.household)
+        folder = options.output and f"{options.output}/{name}"
+        _deliver(REPORTS[name].lines(mart), folder, "household_id", "position")
 
 
 def stream(warehouse: Warehouse, options: Namespace) -> None:
@@ -125,30 +144,36 @@ def compact(warehouse: Warehouse, options: Namespace) -> None:
 
 
 def run(warehouse: Warehouse, options: Namespace) -> None:
-    """Run a ready-made job or report on the input tables."""
-    spark, period = warehouse.spark, warehouse.period
-    spark.conf.set(AS_OF_SETTING, period.as_of.isoformat())
-    spark.conf.set(START_SETTING, period.start.isoformat())
-    spark.conf.set(WAREHOUSE_SETTING, warehouse.folder)
-    try:
-        _deliver(READY_MADE_JOBS[options.job](spark, warehouse.inputs.folder), options)
-    finally:
-        for setting in (AS_OF_SETTING, START_SETTING, WAREHOUSE_SETTING):
-            spark.conf.unset(setting)
+    """Run a ready-made job or report on the chosen sources."""
+    with working_in(warehouse):
+        result = READY_MADE_JOBS[options.job](warehouse.spark, warehouse.inputs.folder)
+    if options.job in REPORTS:
+        order = ["household_id", *REPORTS[options.job].sort_keys()]
+    else:
+        order = [F.desc(name) for name in result.columns if name == "occurrences"] + result.columns
+    _deliver(result, options.output, *order)
 
 
 def sql(warehouse: Warehouse, options: Namespace) -> None:
     """Query the stored tables in SQL, by their names."""
     warehouse.create_views()
-    _deliver(warehouse.spark.sql(options.statement), options)
+    _deliver(warehouse.spark.sql(options.statement), options.output)
 
 
 def _backup_folder(warehouse: Warehouse, options: Namespace) -> str:
     return options.backups or f"{warehouse.folder}/backups"
 
 
-def _deliver(result: DataFrame, options: Namespace) -> None:
-    if options.output:
-        result.write.parquet(options.output)
+def _bring_up_to_date(marts: refresh.BalanceRefresh) -> None:
+    if marts.stored_through():
+        marts.advance()
+    else:
+        marts.start()
+
+
+def _deliver(result: DataFrame, folder: str | None, *order: ColumnOrName) -> None:
+    """Write a result to a new folder, or without one show its first rows in `order`."""
+    if folder:
+        result.write.parquet(folder)
     else:
-        result.show()
+        (result.orderBy(*order) if order else result).show()

@@ -35,10 +35,12 @@ def account_totals(subtotals: DataFrame) -> DataFrame:
     )
 
 
-def running_balances(translated: DataFrame, currency: str, dates: ReportingDates) -> DataFrame:
+def running_balances(
+    translated: DataFrame, currency: str, dates: ReportingDates, since: str | None = None
+) -> DataFrame:
     """Each account's unrounded `local_balance`, and `historical_value` at its entries' rates."""
     amounts = {"local_balance": "local_amount", "historical_value": f"{currency.lower()}_amount"}
-    return running_totals(translated, ACCOUNT, amounts, dates)
+    return running_totals(translated, ACCOUNT, amounts, dates, since)
 
 
 def rounded_values(balance: str, historical: str, currency: str) -> dict[str, Column]:
@@ -75,12 +77,19 @@ def cash_fx_gains(revalued: DataFrame, currency: str) -> DataFrame:
 
 
 def cash_balances(
-    translated: DataFrame, rates: DataFrame, currency: str, dates: ReportingDates
+    translated: DataFrame,
+    rates: DataFrame,
+    currency: str,
+    dates: ReportingDates,
+    since: str | None = None,
 ) -> DataFrame:
-    """Every bank account's balance, value and currency gain on every reporting date."""
+    """Every bank account's balance, value and currency gain on every reporting date.
+
+    `since` may name a column that holds the first date wanted of the entry's account.
+    """
     code = currency.lower()
     return (
-        running_balances(translated, currency, dates)
+        running_balances(translated, currency, dates, since)
         .transform(revalue_balances, rates, currency)
         .transform(cash_fx_gains, currency)
         .select(
@@ -118,7 +127,9 @@ def closing_balances(
     )
 
 
-def investment_balances(movements: DataFrame, currency: str, dates: ReportingDates) -> DataFrame:
+def investment_balances(
+    movements: DataFrame, currency: str, dates: ReportingDates, since: str | None = None
+) -> DataFrame:
     """Every position's value and cumulative gains on every reporting date.
 
     These are sums of the movements and not the latest snapshot, because a redeemed position keeps
@@ -131,7 +142,7 @@ def investment_balances(movements: DataFrame, currency: str, dates: ReportingDat
         f"cumulative_{code}_invm_gain_loss": f"change_{code}_invm_gain_loss",
         f"cumulative_{code}_fx_gain_loss": f"change_{code}_fx_gain_loss",
     }
-    return running_totals(movements, POSITION, amounts, dates).select(
+    return running_totals(movements, POSITION, amounts, dates, since).select(
         "household_id",
         "local_date",
         "investment_source",

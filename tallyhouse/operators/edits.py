@@ -16,24 +16,29 @@ def apply_cell_edits(
 ) -> DataFrame:
     """Put each cell's latest edit into the rows, fit them to their layout, add `n_cells_edited`.
 
-    The order of the edits and repeated deliveries don't matter.
+    The order of the edits and repeated deliveries don't matter. `applied_edits` notes the edits
+    that a row has had. None is applied twice, so none undoes what was written to its cell since.
     """
     names, latest = F.col("_names"), F.col("_latest")
+    if "applied_edits" not in rows.columns:
+        rows = rows.withColumn("applied_edits", F.lit(None).cast("array<bigint>"))
 
     def corrected(name: Column, index: Column) -> Column:
-        is_edited = F.array_contains(F.map_keys(latest), name)
-        return F.when(is_edited, latest[name]).otherwise(F.get("cells", index))
+        applied = F.coalesce("applied_edits", F.array())
+        is_new = ~F.array_contains(applied, latest[name]["edit_id"])
+        return F.when(is_new, latest[name]["new_value"]).otherwise(F.get("cells", index))
 
     cells = (
         F.when(names.isNull(), F.col("cells"))
         .when(latest.isNull(), fitted("cells", F.size(names)))
         .otherwise(F.transform(names, corrected))
     )
-    n_edited = or_zero(F.array_size(F.array_intersect(F.map_keys(latest), names)))
+    own = F.map_values(F.map_filter(latest, lambda name, _: F.array_contains(names, name)))
+    noted = {"n_cells_edited": or_zero(F.array_size(own)), "applied_edits": own["edit_id"]}
     return (
         rows.join(_latest_values(edits, layouts), "row_id", "left")
         .withColumn("_names", cell_names(layouts))
-        .withColumns({"cells": cells, "n_cells_edited": n_edited})
+        .withColumns({"cells": cells, **noted})
         .drop("_names", "_latest")
     )
 
@@ -67,15 +72,16 @@ def row_changes(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame
 
 
 def _latest_values(edits: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-    """Per row, `_latest` maps each cell name to the value of its latest edit.
+    """Per row, `_latest` maps each cell name to its latest edit.
 
     Names that no layout has are dropped first, which bounds the map however often a row is edited.
     """
     names = sorted({name for layout in layouts for name in layout.cells})
+    edit = F.max_by(F.struct("edit_id", "new_value"), F.struct("edited_at", "edit_id"))
     return (
         edits.where(F.col("cell_name").isin(names))
         .groupBy("row_id", "cell_name")
-        .agg(F.max_by("new_value", F.struct("edited_at", "edit_id")).alias("value"))
+        .agg(edit.alias("edit"))
         .groupBy("row_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("cell_name", "value"))).alias("_latest"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("cell_name", "edit"))).alias("_latest"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.csv_text import csv_fields, csv_records, first_csv_record
-from tallyhouse.functions.frames import with_columns_once
+from tallyhouse.functions.frames import union_all, with_columns_once
 from tallyhouse.functions.money import or_zero
 from tallyhouse.functions.text import folded
 from tallyhouse.operators.cells import cell_names, fitted, per_layout
@@ -17,6 +17,9 @@ from tallyhouse.sources.layouts import Layout
 
 RECORD_IDS = ("file_id", "record_no", "household_id")
 
+_FILE = ("file_id", "household_id", "layout", "loaded_at")
+_CONTENT = ["household_id", "layout", "digest"]
+
 _RECORDS_PER_PIECE = 1000
 
 
@@ -26,46 +29,62 @@ def header_names() -> Column:
     return F.transform(header, lambda name: F.translate(folded(name), " ", "_"))
 
 
-def data_records(exports: DataFrame, spread: bool = True) -> DataFrame:
+def file_digests(exports: DataFrame) -> DataFrame:
+    """Each export with a `digest` in the place of its text; null if it has none."""
+    return exports.select(*_FILE, F.sha2("csv_text", 256).alias("digest"))
+
+
+def record_digests(records: DataFrame) -> DataFrame:
+    """`file_digests` for exports that were read record by record."""
+    hashes = (F.xxhash64(F.lit(seed), "record_no", F.to_json("fields")) for seed in range(2))
+    digest = F.concat_ws("-", *(F.hex(F.bit_xor(code)) for code in hashes))
+    return records.groupBy(*_FILE).agg(digest.alias("digest"))
+
+
+def first_deliveries(files: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Of `file_digests` with equal household, layout and text the earliest, unless it is `known`."""
+    earliest = F.min(F.struct("loaded_at", "file_id")).alias("earliest")
+    firsts = files.dropna(subset="digest").groupBy(*_CONTENT).agg(earliest)
+    firsts = firsts if known is None else firsts.join(known, _CONTENT, "left_anti")
+    return firsts.select("earliest.*", *_CONTENT)
+
+
+def files_without_text(files: DataFrame) -> DataFrame:
+    """Those `file_digests` that have nothing to read, with the `reason`."""
+    reason = F.lit(NO_TEXT).alias("reason")
+    return files.where("digest IS NULL").select("file_id", "household_id", "layout", reason)
+
+
+def data_records(exports: DataFrame) -> DataFrame:
     """Replace each export by its records after the header: `record_no`, from 1, and `fields`.
 
     Splitting fields costs several times as much as moving a record, so the records of a long export
-    are first `spread` over the tasks.
+    are first spread over the tasks.
     """
     records = (
         exports.select("*", F.posexplode(csv_records("csv_text")).alias("record_no", "_record"))
         .drop("csv_text")
         .where("record_no > 0")
+        .repartition("file_id", F.floor(F.col("record_no") / _RECORDS_PER_PIECE))
     )
-    if spread:
-        records = records.repartition("file_id", F.floor(F.col("record_no") / _RECORDS_PER_PIECE))
     return with_columns_once(records, {"fields": csv_fields("_record")}).drop("_record")
 
 
-def raw_rows(
-    exports: DataFrame, layouts: Sequence[Layout] = LAYOUTS, spread: bool = True
-) -> DataFrame:
+def raw_rows(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """One raw statement row per record, with the fields taken by position as the layout's cells."""
     declared_width = per_layout(layouts, lambda layout: len(layout.cells), "INT")
-    return data_records(exports.withColumn("_width", declared_width), spread).select(
+    return records.select(
         *RECORD_IDS,
         "layout",
         F.size("fields").alias("n_fields"),
-        fitted("fields", F.coalesce("_width", F.size("fields"))).alias("cells"),
+        fitted("fields", F.coalesce(declared_width, F.size("fields"))).alias("cells"),
     )
 
 
-def normalise_exports(exports: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """`normalise_statements` of all records, and a rejected row for each export without text.
-
-    Nothing is shuffled by `file_id`, so it does no harm if a retried task has kept another copy
-    of a file that was sent twice.
-    """
-    without_text = exports.where("csv_text IS NULL").select(
-        "file_id", "household_id", "layout", F.lit(NO_TEXT).alias("outcome")
-    )
-    records = normalise_statements(raw_rows(exports, layouts, spread=False), layouts)
-    return records.unionByName(without_text, allowMissingColumns=True)
+def normalise_exports(records: DataFrame, booked: DataFrame, files: DataFrame) -> DataFrame:
+    """`normalise_statements` of the records of the `booked` files, and a row for each without text."""
+    rows = normalise_statements(raw_rows(records.join(booked, "file_id", "left_semi")))
+    return union_all([rows, files_without_text(files).withColumnRenamed("reason", "outcome")])
 
 
 def check_headers(exports: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:

@@ -13,7 +13,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import ColumnOrName
+from tallyhouse.functions.columns import ColumnOrName, as_column
 from tallyhouse.functions.money import money_sum
 from tallyhouse.settings import Period, shuffle_partitions
 
@@ -74,8 +74,13 @@ def running_totals(
 
     `amounts` maps each result column to the amount that it sums. Events before the first date
     make up the opening balance; undated and later ones only make their key appear. A sum is null
-    until there is something to add. `since` may name a key that holds the first date wanted.
+    until there is something to add. `since` may name a column with each key's first date.
     """
+    if dates.count == 1 and not since:
+        counts = F.col("local_date") <= dates.last
+        sums = (money_sum(F.when(counts, as_column(x))).alias(name) for name, x in amounts.items())
+        return events.groupBy(*keys, F.lit(dates.last).alias("local_date")).agg(*sums)
+    keys = [*keys, since] if since else keys
     first_step = dates.step_of(since) if since else F.lit(0)
     step = F.greatest(dates.step_of("local_date"), first_step)
     flows = events.groupBy(*keys, step.alias("_step")).agg(

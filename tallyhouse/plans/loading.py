@@ -1,4 +1,4 @@
-"""Jobs that bring raw data in: exports, hand corrections, the category list and the ledger."""
+"""Jobs that bring raw data in: exports, snapshots, the category list and the ledger."""
 
 import logging
 from collections.abc import Sequence
@@ -6,13 +6,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.frames import numbered_in_order
-from tallyhouse.operators import edits, exports, holdings, statements
+from tallyhouse.functions.frames import lookup_table
+from tallyhouse.operators import exports, holdings, statements
 from tallyhouse.operators.cells import has_layout
 from tallyhouse.plans.warehouse import DataQualityError, Warehouse
 from tallyhouse.quality.suite import checks_matching
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.backups import restore_sheets
 from tallyhouse.sources.inputs import HOLDING_CELLS
 from tallyhouse.sources.layouts import Layout
 from tallyhouse.sources.scratch import pinned
@@ -21,11 +20,9 @@ from tallyhouse.sources.tables import Table
 log = logging.getLogger(__name__)
 
 
-def sheets_table(warehouse: Warehouse) -> Table:
-    """The statement sheets as corrected and categorised, in one version per change."""
-    return warehouse.side_table(
-        "raw/statement_sheets", "The raw statement rows with corrections and predicted categories."
-    )
+def quarantine(warehouse: Warehouse, name: str) -> Table:
+    """The table of one kind of rows that were set aside."""
+    return warehouse.side_table(f"quarantine/rejected_{name}", "Rows that were set aside, and why.")
 
 
 def exported_rows_table(warehouse: Warehouse) -> Table:
@@ -41,8 +38,8 @@ def build_ledger(warehouse: Warehouse, strict: bool = False) -> DataFrame:
     if not strict:
         return warehouse.publish("rejected_statement_rows", "ledger")
     if rejected := warehouse.publish("rejected_statement_rows").count():
-        quarantine = warehouse.table("rejected_statement_rows").path
-        raise DataQualityError(f"{rejected} statement rows could not be booked; see {quarantine}.")
+        path = warehouse.table("rejected_statement_rows").path
+        raise DataQualityError(f"{rejected} statement rows could not be booked; see {path}.")
     return warehouse.publish("ledger")
 
 
@@ -50,15 +47,15 @@ def stage_statements(warehouse: Warehouse, layouts: Sequence[Layout]) -> DataFra
     """Quarantine the unreadable rows of some layouts and return a view of their booked entries."""
     rows = warehouse["statement_rows"].where(has_layout(layouts))
     normalised = statements.normalise_statements(rows, layouts)
-    quarantine = _quarantine(warehouse, "_".join(layout.name for layout in layouts))
-    quarantine.replace(statements.rejected_rows(normalised))
+    set_aside = quarantine(warehouse, "_".join(layout.name for layout in layouts))
+    set_aside.replace(statements.rejected_rows(normalised))
     return statements.booked_entries(normalised)
 
 
 def quarantine_snapshots(warehouse: Warehouse, *sheets: holdings.HoldingSheet) -> None:
     """Set aside the unreadable rows of some sheets of investment snapshots."""
     rejected = holdings.rejected_snapshots({sheet: warehouse[sheet.name] for sheet in sheets})
-    _quarantine(warehouse, "_".join(sheet.name for sheet in sheets)).replace(rejected)
+    quarantine(warehouse, "_".join(sheet.name for sheet in sheets)).replace(rejected)
 
 
 def load_categories(warehouse: Warehouse) -> DataFrame:
@@ -87,12 +84,12 @@ def publish_transactions(warehouse: Warehouse, currency: str) -> tuple[DataFrame
 
 
 def ingest_exports(warehouse: Warehouse) -> DataFrame:
-    """Store the records of `statement_files` as raw rows, and return all that are stored.
+    """Store the records of the CSV exports as raw rows, and return all that are stored.
 
     A file that was loaded before loses its earlier rows, even if it now has fewer or none.
     """
-    files, table = warehouse["statement_files"], exported_rows_table(warehouse)
-    rows = exports.raw_rows(files)
+    files, table = warehouse["export_files"], exported_rows_table(warehouse)
+    rows = exports.raw_rows(warehouse["export_records"])
     if not table.exists():
         return table.replace(rows)
     changes = rows.unionByName(files.select("file_id"), allowMissingColumns=True)
@@ -101,68 +98,28 @@ def ingest_exports(warehouse: Warehouse) -> DataFrame:
 
 
 def book_exports(warehouse: Warehouse) -> DataFrame:
-    """Ingest the exports, and replace the ledger of all that are stored and its quarantine."""
-    normalised = statements.normalise_statements(ingest_exports(warehouse))
+    """Replace the ledger of the CSV exports, and its quarantine. A re-sent file counts once."""
+    files = warehouse.stored("export_files")
+    booked = lookup_table(exports.first_deliveries(files))
+    normalised = exports.normalise_exports(warehouse["export_records"], booked, files)
+    normalised = pinned(statements.without_spare_cells(normalised), "records")
+    rejected = statements.rejected_rows(normalised, exports.RECORD_IDS)
+    quarantine(warehouse, "records").replace(rejected)
     ledger = warehouse.side_table("facts/exported_ledger", "The transactions of all CSV exports.")
-    quarantine = _quarantine(warehouse, "records")
-    entries, _ = side_by_side(
-        warehouse.spark,
-        [
-            lambda: ledger.replace(statements.ledger_entries(normalised, exports.RECORD_IDS)),
-            lambda: quarantine.replace(statements.rejected_rows(normalised, exports.RECORD_IDS)),
-        ],
-    )
-    return entries
+    return ledger.replace(statements.ledger_entries(normalised, exports.RECORD_IDS))
 
 
-def sheets_from_exports(warehouse: Warehouse) -> DataFrame:
-    """Ingest the exports, and store all their records as a new version of the statement sheets.
+def holdings_from_records(records: DataFrame) -> dict[str, DataFrame]:
+    """The input tables of snapshots, from exported records whose `layout` names their table.
 
-    Each record gets a `row_id`, so that it can be booked, corrected and categorised like any row.
+    A snapshot's id follows from its file and record, so it lasts, and it rises along the file.
     """
-    rows = numbered_in_order(ingest_exports(warehouse), "row_id", ["file_id", "record_no"])
-    return sheets_table(warehouse).replace(rows.drop("n_fields"))
-
-
-def holdings_from_exports(files: DataFrame) -> dict[str, DataFrame]:
-    """The input tables of snapshots, from CSV exports whose `layout` is the name of their table."""
-    records = exports.data_records(files.where(F.col("layout").isin(*HOLDING_CELLS)))
-    records = numbered_in_order(records, "snapshot_id", ["file_id", "record_no"])
-    stored = pinned(records, "snapshots")
     return {
-        table: stored.where(F.col("layout") == table).select(
-            "snapshot_id",
+        table: records.where((F.col("layout") == table) & (F.col("record_no") > 0)).select(
+            (F.shiftright("file_id", 1) + F.col("record_no")).alias("snapshot_id"),
             "household_id",
             *(F.get("fields", position).alias(name) for position, name in enumerate(cells)),
             "loaded_at",
         )
         for table, cells in HOLDING_CELLS.items()
     }
-
-
-def restore_backup(warehouse: Warehouse, folder: str, stamp: str) -> DataFrame:
-    """Store the statement rows, with those of a backup put back, as a new version of the sheets."""
-    restored = restore_sheets(warehouse.spark, folder, stamp)
-    others = warehouse["statement_rows"].join(restored, "row_id", "left_anti")
-    return sheets_table(warehouse).replace(others.select(*restored.columns).unionByName(restored))
-
-
-def merge_cell_edits(warehouse: Warehouse) -> DataFrame:
-    """Store the corrected statement rows as a new version of the sheets, and return it.
-
-    Edits that name an unknown row or cell go to a quarantine.
-    """
-    rows, corrections = warehouse["statement_rows"], warehouse["cell_edits"]
-    quarantine = _quarantine(warehouse, "edits")
-    merged, _ = side_by_side(
-        warehouse.spark,
-        [
-            lambda: sheets_table(warehouse).replace(edits.apply_cell_edits(rows, corrections)),
-            lambda: quarantine.replace(edits.inapplicable_edits(rows, corrections)),
-        ],
-    )
-    return merged
-
-
-def _quarantine(warehouse: Warehouse, name: str) -> Table:
-    return warehouse.side_table(f"quarantine/rejected_{name}", "Rows that were set aside, and why.")

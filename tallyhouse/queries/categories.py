@@ -1,6 +1,7 @@
 """Learning spending categories from the labelled transactions, and filling in the others."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.classifier import evaluation, features, inputs, training
 from tallyhouse.classifier.filling import fill_ledger
@@ -8,15 +9,23 @@ from tallyhouse.classifier.hyperparameters import CONFIDENCE_THRESHOLD
 from tallyhouse.operators.transactions import enrich_categories
 from tallyhouse.plans.classify import (
     Categoriser,
-    saved_classifier,
+    keep_books,
+    resumable_run,
     select_and_save,
+    train_and_save,
     write_back_repeatedly,
 )
+from tallyhouse.plans.sheets import sheets_table
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.queries.context import as_of_stamp, from_ledger, from_statements
+from tallyhouse.queries.context import (
+    as_it_was,
+    as_of_moment,
+    for_replay,
+    from_ledger,
+    from_statements,
+)
 from tallyhouse.reports import descriptions, spending
 from tallyhouse.sources.banks import ACTIVE_SHEETS, layouts_named
-from tallyhouse.sources.scratch import pinned
 
 
 def approx_distinct_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +56,7 @@ def term_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sublinear, unit-length TF-IDF weights of every training description."""
     rows = training_set(spark, data_dir)
-    return features.tfidf_features(rows, pinned(features.term_vocabulary(rows), "vocabulary"))
+    return features.tfidf_features(rows, features.term_vocabulary(rows))
 
 
 def amount_feature(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +87,7 @@ def inference_inputs_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the classifier to all training rows, save it, and return its weights."""
     warehouse = from_ledger(spark, data_dir)
-    return saved_classifier(warehouse, as_of_stamp(warehouse)).weights()
+    return train_and_save(warehouse, as_of_moment(warehouse)).weights()
 
 
 def cross_validate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +99,8 @@ def cross_validate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try settings until the classifier is accurate enough, save it, and list the trials."""
     warehouse = from_ledger(spark, data_dir)
-    return select_and_save(warehouse, as_of_stamp(warehouse)).as_table(spark)
+    with resumable_run(warehouse, "select", as_of_moment(warehouse)) as stamp:
+        return select_and_save(warehouse, stamp).as_table(spark)
 
 
 def threshold_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +116,7 @@ def out_of_fold_label_review(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scored_entries(warehouse: Warehouse) -> DataFrame:
-    classifier = saved_classifier(warehouse, as_of_stamp(warehouse))
+    classifier = train_and_save(warehouse, as_of_moment(warehouse))
     return classifier.predict(inputs.unlabelled_entries(warehouse["ledger"]))
 
 
@@ -124,7 +134,10 @@ def spending_with_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_write_back(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill blank ledger categories several times over, each time learning from earlier fills."""
-    return write_back_repeatedly(from_ledger(spark, data_dir)).selectExpr(
+    warehouse = from_ledger(spark, data_dir)
+    with resumable_run(warehouse, "repeat", as_of_moment(warehouse)) as stamp:
+        filled = write_back_repeatedly(warehouse, stamp)
+    return filled.selectExpr(
         "entry_id",
         "filled_in_cycle AS filled_in_round",
         "predicted_category AS category",
@@ -135,19 +148,44 @@ def repeated_write_back(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the predictions for the active sheets for review, and change no sheet."""
     warehouse = from_ledger(spark, data_dir)
-    run = Categoriser(warehouse, as_of_stamp(warehouse))
-    return run.dry_run(f"{warehouse.folder}/predictions").drop("cells")
+    with resumable_run(warehouse, "dry-run", as_of_moment(warehouse)) as stamp:
+        review = Categoriser(warehouse, stamp).dry_run(f"{warehouse.folder}/predictions")
+    return review.drop("cells")
 
 
 def classify_write_back(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back up the active sheets and fill their blank categories with confident predictions."""
     warehouse = from_ledger(spark, data_dir)
-    run = Categoriser(warehouse, as_of_stamp(warehouse))
-    return run.outcomes(run.write_back(f"{warehouse.folder}/backups").rows)
+    with resumable_run(warehouse, "write-back", as_of_moment(warehouse)) as stamp:
+        run = Categoriser(warehouse, stamp)
+        return run.outcomes(run.write_back(f"{warehouse.folder}/backups").rows)
 
 
 def classify_and_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the ledger, learn from it, fill the sheets, and build the ledger again."""
     warehouse = from_statements(spark, data_dir)
-    run = Categoriser(warehouse, as_of_stamp(warehouse))
-    return run.rebuild_ledger(f"{warehouse.folder}/backups")
+    with resumable_run(warehouse, "rebuild", as_of_moment(warehouse)) as stamp:
+        return Categoriser(warehouse, stamp).rebuild_ledger(f"{warehouse.folder}/backups")
+
+
+def bookkeeping_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the books from CSV exports, first those of earlier years and then all, on one warehouse.
+
+    Returns the final SGD transactions, each with the run, if any, that filled in its category.
+    """
+    warehouse = for_replay(spark, data_dir)
+    earlier = as_it_was(warehouse, warehouse.period.year_start, ["export_files"])
+    stamps = [keep_books(run, as_of_moment(run)) for run in (earlier, warehouse)]
+    filled_in = F.array_position(F.lit(stamps), F.col("predicted_by")).cast("int")
+    origins = sheets_table(warehouse).read().drop("household_id")
+    return (
+        warehouse.table("sgd_transactions")
+        .read()
+        .join(origins, "row_id")
+        .select(
+            *("file_id", "record_no", "household_id", "bank_source", "local_date", "local_currency"),
+            *("local_amount", "category", "description", "category3", "sgd_amount"),
+            filled_in.alias("filled_in_run"),
+            F.when(filled_in.isNotNull(), F.col("confidence")).alias("confidence"),
+        )
+    )

@@ -1,12 +1,18 @@
 """Opening the warehouse that a ready-made job works in."""
 
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import date, datetime, time
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import wall_clock
+from tallyhouse.operators.balances import CARD_SUFFIX
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.settings import CALENDAR_START, Period
-from tallyhouse.sources.backups import stamp_of
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.scratch import scratch_folder
 
@@ -16,9 +22,23 @@ WAREHOUSE_SETTING = "spark.tallyhouse.warehouse"
 
 DEFAULT_AS_OF = "2022-07-01"
 
+_chosen: ContextVar[Warehouse | None] = ContextVar("warehouse", default=None)
+
+
+@contextmanager
+def working_in(warehouse: Warehouse) -> Iterator[None]:
+    """Let ready-made jobs use this warehouse's folder, period and sources, whatever the settings."""
+    token = _chosen.set(warehouse)
+    try:
+        yield
+    finally:
+        _chosen.reset(token)
+
 
 def from_statements(spark: SparkSession, data_dir: str) -> Warehouse:
     """A warehouse whose ledger is built from the raw statement rows."""
+    if chosen := _chosen.get():
+        return chosen.copy()
     period = Period(
         date.fromisoformat(spark.conf.get(AS_OF_SETTING, DEFAULT_AS_OF)),
         date.fromisoformat(spark.conf.get(START_SETTING, CALENDAR_START.isoformat())),
@@ -28,12 +48,36 @@ def from_statements(spark: SparkSession, data_dir: str) -> Warehouse:
 
 
 def from_ledger(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A warehouse whose ledger is the input table `ledger_entries`."""
+    """A warehouse whose ledger has an `entry_id`: the input `ledger_entries`, or that of `working_in`.
+
+    An entry of a statement row takes an id from that row's, with a second one for its mirror.
+    """
     warehouse = from_statements(spark, data_dir)
-    warehouse["ledger"] = warehouse["ledger_entries"]
+    ledger = warehouse["ledger" if _chosen.get() else "ledger_entries"]
+    if "entry_id" not in ledger.columns:
+        is_card = F.col("bank_source").endswith(CARD_SUFFIX).cast("long")
+        ledger = ledger.withColumn("entry_id", F.shiftleft("row_id", 1) + is_card)
+    warehouse["ledger"] = ledger
     return warehouse
 
 
-def as_of_stamp(warehouse: Warehouse) -> str:
-    """The stamp of a run at the very start of the as-of date."""
-    return stamp_of(datetime.combine(warehouse.period.as_of, time.min))
+def for_replay(spark: SparkSession, data_dir: str) -> Warehouse:
+    """An empty warehouse within the usual one, for a job that plays through several runs."""
+    warehouse = from_statements(spark, data_dir)
+    return warehouse.copy(folder=f"{warehouse.folder}/replays/{uuid.uuid4().hex}")
+
+
+def as_it_was(warehouse: Warehouse, before: date, names: Sequence[str]) -> Warehouse:
+    """The warehouse without those rows of some tables that arrived on the day `before` or later."""
+    earlier = warehouse.copy()
+    for name in names:
+        arrival = "edited_at" if name == "cell_edits" else "loaded_at"
+        if arrival not in warehouse[name].columns:
+            raise ValueError(f"This {name} doesn't say when its rows arrived.")
+        earlier[name] = warehouse[name].where(F.col(arrival) < wall_clock(before))
+    return earlier
+
+
+def as_of_moment(warehouse: Warehouse) -> datetime:
+    """The very start of the as-of date."""
+    return datetime.combine(warehouse.period.as_of, time.min)

@@ -6,6 +6,7 @@ as `{name: argument}`.
 """
 
 import re
+from datetime import date, timedelta
 from functools import cache
 from importlib import resources
 
@@ -29,7 +30,10 @@ _SHORTHANDS = {
 _INNERMOST_SHORTHAND = re.compile(rf"\{{({'|'.join(_SHORTHANDS)}): ([^{{}}]*)\}}")
 
 # `{whole: name}` inserts a complete statement, whose input tables a surrounding WITH may replace.
-_WHOLE_STATEMENT = re.compile(r"\{whole: (\w+)\}")
+# With `as of <date>` after the name, that date takes the place of the default one.
+_WHOLE_STATEMENT = re.compile(r"\{whole: (\w+)(?: as of ([\d-]+))?\}")
+
+_AS_OF = date(2022, 7, 1)
 
 
 @cache
@@ -58,4 +62,10 @@ def _steps(name: str) -> list[str]:
 def _expanded(text: str) -> str:
     while _INNERMOST_SHORTHAND.search(text):
         text = _INNERMOST_SHORTHAND.sub(lambda use: _SHORTHANDS[use[1]].replace("@", use[2]), text)
-    return _WHOLE_STATEMENT.sub(lambda use: statement(use[1]), text)
+    return _WHOLE_STATEMENT.sub(lambda use: _dated(statement(use[1]), use[2]), text)
+
+
+def _dated(sql: str, as_of: str | None) -> str:
+    shift = date.fromisoformat(as_of) - _AS_OF if as_of else timedelta()
+    moved = {str(day): str(day + shift) for day in (_AS_OF, _AS_OF - timedelta(days=1))}
+    return re.sub("|".join(moved), lambda found: moved[found[0]], sql)

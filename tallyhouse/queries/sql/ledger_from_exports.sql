@@ -1,5 +1,5 @@
 WITH statement_rows AS (
     SELECT struct_pack(file_id, record_no) AS row_id, household_id, layout, cells
-    FROM ingest_statement_files
+    FROM booked_records
 )
 SELECT unnest(row_id), * EXCLUDE (row_id) FROM ({whole: build_ledger})

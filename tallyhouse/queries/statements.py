@@ -2,13 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.frames import union_all
 from tallyhouse.operators import statements
 from tallyhouse.operators.cells import has_layout
-from tallyhouse.plans import loading, refresh
-from tallyhouse.queries.context import as_of_stamp, from_statements
+from tallyhouse.plans import loading, refresh, sheets
+from tallyhouse.queries.context import as_it_was, as_of_moment, for_replay, from_statements
 from tallyhouse.sources import backups
 from tallyhouse.sources.banks import LAYOUTS, layouts_named
 
+_CORRECTED_ROW = ("row_id", "household_id", "layout", "cells", "n_cells_edited")
+
 
 def _stage(spark: SparkSession, data_dir: str, *layouts: str) -> DataFrame:
     return loading.stage_statements(from_statements(spark, data_dir), layouts_named(layouts))
@@ -77,21 +80,39 @@ def ingest_statement_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a ledger of whole CSV exports, in which every entry names its file and record."""
+    """Store a ledger of CSV exports, re-sent ones once. Every entry names its file and record."""
     return loading.book_exports(from_statements(spark, data_dir))
 
 
 def backup_and_restore_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back up every statement sheet as CSV, and return what those files alone restore."""
     warehouse = from_statements(spark, data_dir)
-    folder, stamp = f"{warehouse.folder}/backups", as_of_stamp(warehouse)
+    folder, stamp = f"{warehouse.folder}/backups", backups.stamp_of(as_of_moment(warehouse))
     backups.back_up_sheets(warehouse["statement_rows"], folder, stamp)
     return backups.restore_sheets(spark, folder, stamp)
 
 
 def apply_cell_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the statement rows with the latest hand correction of each cell merged in."""
-    return loading.merge_cell_edits(from_statements(spark, data_dir)).drop("loaded_at")
+    return sheets.merge_cell_edits(from_statements(spark, data_dir)).select(*_CORRECTED_ROW)
+
+
+def maintain_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sheets after loading the rows, exports and edits of earlier years, and then the rest."""
+    warehouse = for_replay(spark, data_dir)
+    sources = ["statement_rows", "export_files", "cell_edits"]
+    earlier = as_it_was(warehouse, warehouse.period.year_start, sources)
+    warehouse["cell_edits"] = warehouse["cell_edits"].subtract(earlier["cell_edits"])
+    return union_all(
+        sheets.take_in_everything(run).selectExpr(
+            f"{number} AS run",
+            "if(file_id IS NULL, 'statement_rows', 'statement_files') AS source",
+            "coalesce(file_id, row_id) AS source_id",
+            "record_no",
+            *_CORRECTED_ROW,
+        )
+        for number, run in enumerate((earlier, warehouse), start=1)
+    )
 
 
 def refresh_ledger_after_edits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.frames import union_all
 from tallyhouse.operators.balances import account_totals
-from tallyhouse.plans.classify import saved_classifier
-from tallyhouse.queries.context import as_of_stamp, from_ledger, from_statements
+from tallyhouse.plans.classify import train_and_save
+from tallyhouse.queries.context import as_of_moment, from_ledger, from_statements
 from tallyhouse.streaming import jobs
 
 
@@ -44,5 +44,5 @@ def stream_load_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_category_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions of a saved model for blank statement rows, and where each was sent."""
     warehouse = from_ledger(spark, data_dir)
-    classifier = saved_classifier(warehouse, as_of_stamp(warehouse))
+    classifier = train_and_save(warehouse, as_of_moment(warehouse))
     return union_all(jobs.predictions_job(warehouse, classifier).catch_up())

@@ -10,6 +10,7 @@ from tallyhouse.classifier.filling import is_confident
 from tallyhouse.classifier.hyperparameters import CONFIDENCE_THRESHOLD
 from tallyhouse.classifier.inputs import unlabelled_rows
 from tallyhouse.classifier.model import Classifier
+from tallyhouse.functions.frames import lookup_table, union_all
 from tallyhouse.operators import balances, exports, statements
 from tallyhouse.operators.holdings import HOLDING_SHEETS
 from tallyhouse.operators.positions import POSITION
@@ -21,8 +22,6 @@ from tallyhouse.sources.banks import ACTIVE_SHEETS, layouts_named
 from tallyhouse.sources.tables import Table
 from tallyhouse.streaming.runner import Sink, StreamJob
 
-_DELIVERY_SALTS = 1024
-
 
 def ledger_job(warehouse: Warehouse) -> StreamJob:
     """Book statement rows as they arrive. The sinks are the ledger and its quarantine."""
@@ -36,20 +35,20 @@ def ledger_job(warehouse: Warehouse) -> StreamJob:
 def statement_files_job(warehouse: Warehouse) -> StreamJob:
     """Book CSV exports as they arrive, but not one that was sent before.
 
-    The state holds a digest of each file and not its text. Copies are first thinned out in salted
-    groups, so that a file that is sent over and over doesn't land on one task. The sinks are the
+    Copies are found by their digests, so no file's text is shuffled as a whole. The sinks are the
     ledger, its quarantine, and each batch's sums per account, which `account_totals` adds up.
     """
-    content = ["household_id", "layout", "digest"]
-    # Files without text are no copies of each other: each must reach the quarantine.
-    digest = F.coalesce(F.sha2("csv_text", 256), F.col("file_id").cast("string"))
-    first_deliveries = (
-        warehouse.inputs.stream("statement_files")
-        .withColumn("digest", digest)
-        .withColumn("salt", F.pmod(F.xxhash64("file_id"), _DELIVERY_SALTS))
-        .dropDuplicates([*content, "salt"])
-        .dropDuplicates(content)
-    )
+    booked = _table(warehouse, "booked_files", "The digests of the exports that have been booked.")
+
+    def book(batch: DataFrame) -> DataFrame:
+        files = exports.file_digests(batch)
+        new = lookup_table(exports.first_deliveries(files, booked.read() if booked.exists() else None))
+        records = exports.normalise_exports(exports.data_records(batch), new, files)
+        return union_all([records, new])
+
+    def receipts(rows: DataFrame) -> DataFrame:
+        return rows.dropna(subset="digest").select("household_id", "layout", "digest")
+
     entries = partial(statements.ledger_entries, ids=exports.RECORD_IDS)
     sinks = [
         Sink(_table(warehouse, "exported_ledger", "The transactions of all exports."), entries),
@@ -63,7 +62,8 @@ def statement_files_job(warehouse: Warehouse) -> StreamJob:
         ),
     ]
     checkpoint = _checkpoint(warehouse, "statement_files")
-    return StreamJob(first_deliveries, checkpoint, sinks, exports.normalise_exports)
+    stream = warehouse.inputs.stream("statement_files")
+    return StreamJob(stream, checkpoint, sinks, book, Sink(booked, receipts))
 
 
 def monthly_spending_job(warehouse: Warehouse) -> StreamJob:

@@ -38,12 +38,14 @@ class StreamJob:
 
     `per_batch` is work that only a batch can do, such as a self-join. It is done once for all
     sinks. Without it, each sink reads the batch for itself, so a stream with state has just one.
+    The `receipt` is written after all sinks, so `per_batch` may look up earlier batches in it.
     """
 
     stream: DataFrame
     checkpoint: str
     sinks: Sequence[Sink]
     per_batch: Callable[[DataFrame], DataFrame] | None = None
+    receipt: Sink | None = None
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new data at the interval `every`; without one, stop once all is read."""
@@ -69,15 +71,18 @@ class StreamJob:
 
     def _write(self, batch: DataFrame, number: int) -> None:
         token = f"batch-{number}"
-        waiting = [sink for sink in self.sinks if not sink.table.was_written_by(token)]
+        sinks = filter(None, [*self.sinks, self.receipt])
+        waiting = [sink for sink in sinks if not sink.table.was_written_by(token)]
         with ExitStack() as cached:
             if self.per_batch or not waiting:
                 # A batch must be computed for its state to be kept, even if every table has it.
                 batch = _computed(batch, cached)
             if self.per_batch and waiting:
                 batch = _computed(self.per_batch(batch), cached)
-            writes = (partial(sink.write, batch, token) for sink in waiting)
+            writes = (partial(sink.write, batch, token) for sink in waiting if sink != self.receipt)
             side_by_side(batch.sparkSession, writes)
+            if self.receipt in waiting:
+                self.receipt.write(batch, token)
 
 
 def _computed(rows: DataFrame, cached: ExitStack) -> DataFrame:

@@ -1,6 +1,7 @@
 """Filling blank categories in sheets and in the ledger."""
 
 import csv
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -8,14 +9,15 @@ import pytest
 from tallyhouse.classifier.filling import review_predictions
 from tallyhouse.classifier.model import Classifier
 from tallyhouse.classifier.training import NoTrainingDataError
-from tallyhouse.plans.classify import Categoriser, write_back_repeatedly
-from tallyhouse.plans.loading import sheets_table
+from tallyhouse.plans.classify import Categoriser, resumable_run, write_back_repeatedly
+from tallyhouse.plans.sheets import sheets_table
 from tallyhouse.queries import categories, definitions
 from tallyhouse.queries.context import WAREHOUSE_SETTING
 from tallyhouse.sources.backups import restore_sheets
 from tallyhouse.sources.tables import Table
 from tests.builders import (
     REPAYMENT,
+    deliver,
     entry,
     frame,
     interrupt,
@@ -113,6 +115,32 @@ def test_the_full_cycle_survives_a_stop(spark, warehouse, tmp_path, monkeypatch)
     assert values(result.rows, "row_id", "cells") == sorted(expected.items())
 
 
+def test_only_a_stopped_run_is_resumed(spark, tmp_path):
+    warehouse, stamps = warehouse_with(spark, tmp_path), []
+
+    def run(job, day, action=lambda: None):
+        with resumable_run(warehouse, job, datetime(2024, 1, day)) as stamp:
+            stamps.append(stamp[8:])
+            action()
+
+    for job, day in (("fill", 1), ("fill", 2), ("review", 2)):
+        with pytest.raises(InterruptedError):
+            run(job, day, interrupt)
+    run("review", 3)
+    run("review", 2)
+    assert stamps == ["01_00-00-00", "01_00-00-00", "02_00-00-00", "02_00-00-00", "02_00-00-01"]
+
+
+def test_a_second_run_learns_from_the_changed_ledger(spark, tmp_path, configure):
+    warehouse = warehouse_with(spark, tmp_path)
+    configure(WAREHOUSE_SETTING, warehouse.folder)
+    for added, known in (("AB", "AB"), ("C", "ABC")):
+        entries = [entry(None, 1, description=label * 2, category=label) for label in added * 2]
+        deliver(warehouse, "ledger_entries", entries)
+        weights = categories.fit_classifier(spark, warehouse.inputs.folder)
+        assert set(values(weights, "category")) == set(zip(known))
+
+
 def test_mistakes_are_caught_before_training(spark, tmp_path):
     empty = warehouse_with(spark, tmp_path, statement_rows=OTHERS)
     with pytest.raises(ValueError, match="b99"):
@@ -144,12 +172,12 @@ def test_earlier_fills_teach_the_next_cycle_and_a_restart_resumes(spark, tmp_pat
     warehouse["ledger"] = frame(spark, "ledger_entries", entries)
     columns = ("entry_id", "filled_in_cycle", "predicted_category")
 
-    first = write_back_repeatedly(warehouse, times=1).where("entry_id < 5")
+    first = write_back_repeatedly(warehouse, STAMP, times=1).where("entry_id < 5")
     assert values(first, *columns) == [(0, None, None), (1, None, None), (4, 1, "Drinks")]
-    finished = values(write_back_repeatedly(warehouse, times=9), *columns)
+    finished = values(write_back_repeatedly(warehouse, STAMP, times=9), *columns)
     assert finished[:3] == [(0, 2, "Drinks"), (1, None, None), (4, 1, "Drinks")]
     monkeypatch.setattr(Classifier, "fit", interrupt)
-    assert values(write_back_repeatedly(warehouse, times=9), *columns) == finished
+    assert values(write_back_repeatedly(warehouse, STAMP, times=9), *columns) == finished
 
 
 def test_familiar_descriptions_get_their_usual_category(spark, medium_data, tmp_path, configure):

@@ -7,7 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse import cli
-from tallyhouse.plans.loading import exported_rows_table, sheets_table
+from tallyhouse.plans.loading import exported_rows_table
+from tallyhouse.plans.sheets import sheets_table
 from tallyhouse.queries.catalogue import READY_MADE_JOBS
 from tests.builders import entry, frame, january, statement, values, warehouse_with
 
@@ -54,8 +55,8 @@ def test_a_backup_undoes_merged_edits(run, warehouse):
     assert run("backup", "--stamp", "before") == 0
     assert run("backup", "--stamp", "before") == 2
     assert run("merge-edits") == 0
-    assert run("ledger", "--strict", "--stored-sheets") == 0
-    assert run("restore", "--stamp", "before", "--stored-sheets") == 0
+    assert run("ledger", "--strict") == 0
+    assert run("restore", "--stamp", "before") == 0
     assert values(sheets_table(warehouse).read(), "row_id", "cells")[1] == (2, ["?"])
 
 
@@ -69,25 +70,39 @@ def test_ingesting_a_folder_of_exports(run, warehouse, tmp_path):
     ]
 
 
-def test_a_warehouse_from_csv_files_alone(spark, run, tmp_path):
+def test_from_csv_files_alone_through_the_classifier_to_reports(spark, tmp_path, capsys):
+    labelled = "2/1/2024,Inn,,,,-1,,,,Food\n2/1/2024,Firm,,,,1,,,,Pay\n" * 20
     texts = {
-        "exports/household_id=3/layout=b05/2024.csv": "header\n2/1/2024,Inn,,,,-10,,,,Food\n",
+        "exports/household_id=3/layout=b05/2024.csv": f"header\n{labelled}3/1/2024,Inn,,,,-10\n",
         "holdings/household_id=3/layout=sgd_holdings/fund.csv": "header\n2/1/2024,9\n2/1/2024,70\n",
         "quotes.csv": "source_currency,target_currency,quote_date,amount\nEUR,SGD,2024-01-04,2\n",
-        "categories.csv": "header\nFood,Meals,Expense,Variable\n",
+        "categories.csv": "header\nFood,Meals,Expense,Variable\nPay,Work,Income,Fixed\n",
     }
     for name, text in texts.items():
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_text(text)
+    places = [f"--warehouse={tmp_path}/warehouse", "--calendar-start=2024-01-01", "--as-of=2024-01-05"]
     sources = [
         f"--holdings={tmp_path}/holdings",
         f"--quotes={tmp_path}/quotes.csv",
         f"--category-list={tmp_path}/categories.csv",
     ]
-    assert run("ingest", f"--exports={tmp_path}/exports", "--as-sheets") == 0
-    assert run("build", "--strict", "--stored-sheets", "--catalog=home", *sources) == 0
+    for command in (
+        ["load", f"--exports={tmp_path}/exports"],
+        ["classify"],
+        ["build", "--strict", "--catalog=home", *sources],
+        ["run", "net_worth", f"--output={tmp_path}/worth", *sources],
+        ["report", "monthly_spending", "investment_summary", "net_worth", "--household=3"],
+    ):
+        assert cli.main([*command, *places]) == 0
+
     closing = spark.table("home_marts.sgd_consolidated_balances").where("is_latest_date")
     assert values(closing, "account_type", "sgd_balance") == [("cash", -20), ("investment", 70)]
+    worth = pq.read_table(tmp_path / "worth").sort_by("local_date")["total_net_worth_sgd"]
+    assert worth.to_pylist() == [None, 70, 50, 50]
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert "|3|2024-01|Meals|21|-60.0|1|" in shown
+    assert re.findall(r"2024-01-0(\d)", shown) == list("1234")
 
 
 def test_an_input_can_be_a_table_of_the_catalog(spark, run):
@@ -97,16 +112,16 @@ def test_an_input_can_be_a_table_of_the_catalog(spark, run):
 
 
 def test_balances_are_started_and_then_rolled_forward(run, warehouse):
-    assert run("refresh-balances") == 0
-    assert run("refresh-balances", "--as-of", "2024-01-08") == 0
-    assert run("refresh-balances", "--as-of", "2024-01-07") == 2
+    assert run("refresh-balances", "--ledger=entries") == 0
+    assert run("refresh-balances", "--ledger=entries", "--as-of", "2024-01-08") == 0
+    assert run("refresh-balances", "--ledger=entries", "--as-of", "2024-01-07") == 2
     assert warehouse.table("sgd_cash_balances").read().count() == 7
 
 
-def test_balances_are_started_anew_after_a_build_has_replaced_them(run, warehouse):
-    assert run("refresh-balances") == 0
+def test_a_refresh_is_not_misled_by_a_build_that_has_replaced_its_mart(run, warehouse):
+    assert run("refresh-balances", "--ledger=entries") == 0
     assert run("build", "sgd_cash_balances") == 0
-    assert run("refresh-balances") == 0
+    assert run("refresh-balances", "--ledger=entries") == 0
     assert values(warehouse.table("sgd_cash_balances").read(), "bank_source") == [("main",)] * 4
 
 

@@ -8,6 +8,7 @@ import pytest
 from tallyhouse.classifier.inputs import exports_without_category, unlabelled_records
 from tallyhouse.operators import exports
 from tallyhouse.plans import loading
+from tallyhouse.plans.sheets import merge_cell_edits, sheets_table
 from tallyhouse.plans.warehouse import DataQualityError
 from tallyhouse.sources import backups, csv_files
 from tallyhouse.sources.banks import layouts_named
@@ -56,8 +57,14 @@ def test_exports_can_lie_in_a_folder(spark, tmp_path):
     (folder / "notes.txt").write_text("not\nan export")
     cells = ["1/1/2024", 'two\nlines, "quoted"', " -1 ", None]
 
-    rows = exports.raw_rows(csv_files.read_export_folder(spark, str(tmp_path)))
-    assert values(rows, "household_id", "layout", "cells") == [(7, "b17", cells)]
+    (folder / "march.csv").write_bytes(b'header\r\n\r\n#a,"",,,e\r\n,,,\r\n')
+
+    rows = exports.raw_rows(csv_files.read_export_records(spark, str(tmp_path)))
+    assert values(rows.where("record_no > 0"), "record_no", "household_id", "layout", "cells") == [
+        (1, 7, "b17", ["#a", None, None, None]),
+        (1, 7, "b17", cells),
+        (2, 7, "b17", [None] * 4),
+    ]
     sheet = csv_files.read_sheet_export(spark, str(folder / "january.csv"), ["a", "b", "c", "d"])
     assert values(sheet) == [tuple(cells)]
 
@@ -175,9 +182,9 @@ def test_the_latest_edit_of_each_cell_wins_however_often_it_is_merged(spark, tmp
     warehouse = warehouse_with(spark, tmp_path, statement_rows=rows, cell_edits=corrections * 2)
     expected = [(1, [None, "x", "latest", None], 2), (2, [*"abcd"], 0)]
     for _ in range(2):
-        warehouse["statement_rows"] = loading.merge_cell_edits(warehouse)
+        warehouse["statement_rows"] = merge_cell_edits(warehouse)
         assert values(warehouse["statement_rows"], "row_id", "cells", "n_cells_edited") == expected
-    assert loading.sheets_table(warehouse).latest_number() == 2
+    assert sheets_table(warehouse).latest_number() == 2
     quarantine = warehouse.side_table("quarantine/rejected_edits", "").read()
     assert values(quarantine, "edit_id", "reason") == [
         (5, "unknown_cell"),
