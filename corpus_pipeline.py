@@ -19,7 +19,7 @@ from tallyhouse.sources.scratch import pinned
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality model rejects, as it does all without text."""
-    return keep_good_documents(docs, queries.fit_quality_model(docs, sf_dir))
+    return keep_good_documents(docs, queries.fit_quality_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

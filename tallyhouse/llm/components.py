@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.frames import salted_join
 from tallyhouse.llm.batches import Batches, map_batches
-from tallyhouse.llm.relations import salted_join
 from tallyhouse.settings import max_group_rows
 from tallyhouse.sources.scratch import pinned
 

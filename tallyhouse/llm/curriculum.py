@@ -15,8 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.frames import join_null_safe
-from tallyhouse.llm.relations import constant, salted_join, totals_before
+from tallyhouse.functions.frames import join_null_safe, salted_join
+from tallyhouse.llm.relations import constant, totals_before
 from tallyhouse.sources.scratch import pinned
 
 _WORD = r"[^\x20\x09-\x0D]+"

@@ -31,6 +31,7 @@ _NARROWEST_STRIP = 1 / 64
 
 _TILE_VALUES = 2**21
 _MAX_TILE_ROWS = 8192
+_GUEST_TILES = 8
 _GUESTS_AT_ONCE = 256
 
 # Bounds are loosened by far more than any rounding in the rotation, so they never drop a link.
@@ -66,11 +67,8 @@ def cosine_classes(
     reach = math.sqrt(2 * (1 - threshold + _SLACK))
     tile_rows = tile_rows or max(1, min(_MAX_TILE_ROWS, _TILE_VALUES // width))
     tiled = pinned(_tiled(distinct, reach, tile_rows), "tiles")
-    visits = (
-        vectors.join(tiled.select("node", "copies", "tile"), "node")
-        .join(_meetings(tiled, reach), "tile")
-        .select("block", (F.col("block") != F.col("tile")).alias("is_guest"), "node", "copies", "vector")
-    )
+    tiles = vectors.join(tiled.select("node", "copies", "tile"), "node")
+    visits = tiles.join(_schedule(_meetings(tiled, reach)), "tile").drop("tile")
     tallies = stream_past(visits, partial(_compare, axes, threshold), TALLY_SCHEMA)
     classes = label_classes(members, tallies)
     axes.destroy()
@@ -137,7 +135,7 @@ def _tiled(points: DataFrame, reach: float, tile_rows: int) -> DataFrame:
 
 
 def _meetings(tiled: DataFrame, reach: float) -> DataFrame:
-    """For each `tile`, itself and each later one (as `block`) whose box lies within `reach`.
+    """For each `tile`, itself and each later one (as `host`) whose box lies within `reach`.
 
     Linked vectors lie in the same strip or in neighbouring ones, so a tile looks no further than
     the last one that starts in the next strip. There are at most 130 strips.
@@ -152,8 +150,8 @@ def _meetings(tiled: DataFrame, reach: float) -> DataFrame:
     strips = range(int(3 / _NARROWEST_STRIP) + 3)
     furthest = F.lit(np.array(list(accumulate((starting.get(s, 0) for s in strips), max))))
     last = F.greatest("tile", F.get(furthest, (F.col("last_strip") + 1).cast("int")))
-    pairs = boxes.withColumn("block", F.explode(F.sequence("tile", last))).join(
-        boxes.select("tile", "low", "high").toDF("block", "other_low", "other_high"), "block"
+    pairs = boxes.withColumn("host", F.explode(F.sequence("tile", last))).join(
+        boxes.select("tile", "low", "high").toDF("host", "other_low", "other_high"), "host"
     )
     gaps = (
         F.greatest(
@@ -163,7 +161,19 @@ def _meetings(tiled: DataFrame, reach: float) -> DataFrame:
         )
         for axis in range(len(_LEADING))
     )
-    return pairs.where(sum(gap * gap for gap in gaps) <= reach**2).select("tile", "block")
+    return pairs.where(sum(gap * gap for gap in gaps) <= reach**2).select("tile", "host")
+
+
+def _schedule(meetings: DataFrame) -> DataFrame:
+    """Deal the meetings into blocks of one host and a few guests, so that no task grows with the table.
+
+    A host compares its own vectors in the one block where it is `at_home`.
+    """
+    tile, host = F.col("tile"), F.col("host")
+    meetings = meetings.withColumn("block", F.xxhash64(host, F.floor(tile / _GUEST_TILES)))
+    guests = meetings.where(tile != host).selectExpr("block", "tile", "false AS at_home")
+    hosts = meetings.groupBy("block", host.alias("tile")).agg(F.bool_or(tile == host))
+    return guests.withColumn("is_guest", F.lit(True)).union(hosts.select("*", F.lit(False)))
 
 
 @dataclass(frozen=True)
@@ -222,7 +232,7 @@ def _compare(
     axes: Broadcast, threshold: float, residents: pa.RecordBatch, guests: Batches
 ) -> Batches:
     tile, nodes = Tile.of(residents["vector"], axes.value), residents["node"].to_numpy()
-    for others in by_rows(chain([residents], guests), _GUESTS_AT_ONCE):
+    for others in by_rows(chain([residents.filter(residents["at_home"])], guests), _GUESTS_AT_ONCE):
         rows, columns = tile.links(Tile.of(others["vector"], axes.value), threshold)
         if not others["is_guest"][0].as_py():
             once = nodes[rows] < others["node"].to_numpy()[columns]

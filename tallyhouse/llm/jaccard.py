@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from tallyhouse.functions.frames import salted_join
 from tallyhouse.llm import partenum
 from tallyhouse.llm.batches import Batches, by_bytes, by_rows, map_batches, stream_past
 from tallyhouse.llm.components import TALLY_SCHEMA, label_classes, tally, with_representatives
-from tallyhouse.llm.relations import broadcast_if_few, salted_join, totals_before
+from tallyhouse.llm.relations import broadcast_if_few, totals_before
 from tallyhouse.llm.shingles import InvertedSets, shingle_sets
 from tallyhouse.sources.scratch import pinned
 

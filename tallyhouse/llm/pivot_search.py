@@ -9,6 +9,7 @@ a shard skips an annulus, whose bound lies below the k-th score that it already
 Queries and vectors both stay distributed. Only the pivots and one line per annulus are broadcast.
 """
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName
+from tallyhouse.functions.frames import union_all
 from tallyhouse.llm.batches import Batches, by_rows, map_batches, runs, stream_past
 from tallyhouse.llm.relations import bounded_sample, constant_rows
 from tallyhouse.llm.vectors import as_matrix, dimensions, finite, one_per_id, squared_lengths
@@ -31,6 +33,7 @@ _CLUSTERING_PASSES = 8
 _SAMPLE_ROWS_PER_PIVOT = 64
 _SCAN_ROWS = 1024
 _QUERIES_AT_ONCE = 1024
+_QUERIES_PER_TASK = 65_536
 _WAVE_GROWTH = 8
 
 
@@ -155,7 +158,7 @@ class PivotIndex:
         places = constant_rows(keyed.sparkSession, places, "annulus LONG, start LONG, count LONG")
         place = F.col("start") + F.pmod(F.xxhash64("node"), "count")
         entries = keyed.join(F.broadcast(places), "annulus").select(
-            F.floor(place / shard_rows).alias("block"), "node", "vector", "annulus", "distance"
+            F.floor(place / shard_rows).alias("shard"), "node", "vector", "annulus", "distance"
         )
         return cls(entries, _Directory(keys, numbers, annuli, *shards))
 
@@ -170,7 +173,13 @@ class PivotIndex:
         width = self.directory.keys.pivots.shape[1]
         queries = _usable(queries).withColumn("vector", F.slice("vector", 1, width))
         queries = pinned(queries, "queries")
-        residents = self.entries.withColumn("is_guest", F.lit(False))
+
+        # A shard meets the queries in shifts, so that no task grows with their number.
+        shifts = max(1, math.ceil(queries.count() / _QUERIES_PER_TASK))
+        residents = self.entries.withColumns(
+            {"shift": F.explode(F.sequence(F.lit(0), F.lit(shifts - 1))), "is_guest": F.lit(False)}
+        )
+        block = F.col("shard") * shifts + F.coalesce("shift", F.pmod(F.xxhash64("node"), F.lit(shifts)))
         scan = partial(_scan, self.directory.keys.pivots, k, skip_own_id)
         ranking = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
 
@@ -178,7 +187,7 @@ class PivotIndex:
         covered, reach = -1, 0
         while covered < self.directory.shards - 1:
             visits = self._visits(queries, best.where(F.col("rank") == k), covered, reach)
-            gathered = residents.unionByName(visits, allowMissingColumns=True)
+            gathered = union_all([residents, visits]).withColumn("block", block)
             hits = stream_past(gathered, scan, _HIT_SCHEMA, order=["annulus", "distance"])
             ranked = best.drop("rank").union(hits).withColumn("rank", F.row_number().over(ranking))
             best = pinned(ranked.where(F.col("rank") <= k), "best")
@@ -189,7 +198,7 @@ class PivotIndex:
         """Each query with the hit that it has to beat, once for each shard of this wave."""
         floors = last.select("query_id", "score", "vec_id").toDF("node", "floor", "floor_id")
         waiting = queries.join(floors, "node", "left")
-        schema = "node BIGINT, vector ARRAY<BIGINT>, floor BIGINT, floor_id BIGINT, block BIGINT"
+        schema = "node BIGINT, vector ARRAY<BIGINT>, floor BIGINT, floor_id BIGINT, shard BIGINT"
         routed = map_batches(waiting, partial(_route, self.directory, covered, reach), schema)
         return routed.withColumn("is_guest", F.lit(True))
 
@@ -229,7 +238,7 @@ def _route(directory: _Directory, covered: int, reach: int, batches: Batches) ->
             away = np.abs(home - shard)
             sent = (covered < away) & (away <= reach) & promising[:, start:stop].any(axis=1)
             if sent.any():
-                yield batch.filter(sent).append_column("block", pa.array(np.full(sent.sum(), shard)))
+                yield batch.filter(sent).append_column("shard", pa.array(np.full(sent.sum(), shard)))
 
 
 def _scan(

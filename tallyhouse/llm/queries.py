@@ -3,6 +3,8 @@
 The folder holds `documents`, `labels`, `pages` and `embeddings`, each as `<name>.parquet`.
 """
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,10 +39,15 @@ def is_held_out() -> Column:
     return F.coalesce(checksum % 5 == 0, F.lit(False))
 
 
-def fit_quality_model(documents: DataFrame, folder: str) -> QualityModel:
+def fit_quality_model(spark: SparkSession, folder: str) -> QualityModel:
     """A quality model of the documents whose labels are not held out."""
-    labels = read_table(documents.sparkSession, folder, "labels")
-    return QualityModel.fit(documents, labels.where(~is_held_out()))
+    labels = read_table(spark, folder, "labels").where(~is_held_out())
+    return QualityModel.fit(read_table(spark, folder, "documents"), labels)
+
+
+def plain_sql(name: str) -> str:
+    """The result of the query of that name, stated for DuckDB with no thought for scale."""
+    return resources.files(__package__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
 
 
 def piece_digests(pieces: DataFrame, *more: str) -> DataFrame:
@@ -101,7 +108,7 @@ def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality, and whether it would be kept."""
     documents = read_table(spark, folder, "documents")
-    return score_quality(documents, fit_quality_model(documents, folder)).select(
+    return score_quality(documents, fit_quality_model(spark, folder)).select(
         "doc_id",
         is_held_out().alias("held_out"),
         "score",

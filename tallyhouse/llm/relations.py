@@ -1,4 +1,4 @@
-"""Joins, running totals and samples that stay even when one key holds much of a table.
+"""Constants, samples and running totals that stay even when one key holds much of a table.
 
 Everything here is made of built-in DataFrame operations.
 """
@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from tallyhouse.functions.columns import ColumnOrName
 from tallyhouse.functions.frames import join_null_safe
-from tallyhouse.settings import max_lookup_rows, shuffle_partitions
+from tallyhouse.settings import max_lookup_rows
 from tallyhouse.sources.scratch import pinned
 
 
@@ -43,20 +43,6 @@ def bounded_sample(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataF
     return drawn.orderBy(draw, *keys).limit(max_rows)
 
 
-def salted_join(
-    rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner"
-) -> DataFrame:
-    """An inner or left join to a table with one row per key, however often a key occurs in `rows`.
-
-    The rows of a key are spread by the hash of `spread_by`. A row of `table` is copied only to the
-    salts that its key really has, so a rare key costs one row and no key needs detecting.
-    """
-    salts = F.lit(4 * shuffle_partitions(rows.sparkSession))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
-    copies = salted.select(key, "_salt").distinct().join(table, key)
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
-
-
 def totals_before(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **values: ColumnOrName
 ) -> DataFrame:
