@@ -102,11 +102,20 @@ class Page:
             parent.characters += node.characters
             parent.linked += node.linked
             parent.is_content |= node.is_content
-        kept = [number for number, node in enumerate(nodes) if node.characters or not number]
-        renumbered = {old: new for new, old in enumerate(kept)}
-        for number in kept:
-            nodes[number].parent = renumbered.get(nodes[number].parent, -1)
-        return cls([nodes[number] for number in kept])
+        # Empty elements go, as do nameless ones that only wrap another element.
+        wrappers = {
+            node.parent
+            for node in nodes[1:]
+            if node.tag != _TEXT and node.characters == nodes[node.parent].characters
+        }
+        kept, places = [], {-1: -1}
+        for number, node in enumerate(nodes):
+            is_telling = node.tag in _KIND_OF_TAG or node.named_content or node.named_furniture
+            places[number] = node.parent = places[node.parent]
+            if not number or node.characters and (is_telling or number not in wrappers):
+                places[number] = len(kept)
+                kept.append(node)
+        return cls(kept)
 
     def labels(self) -> np.ndarray:
         """Whether each node is, or holds, text that `LABEL_ATTRIBUTE` marks as content."""
@@ -139,12 +148,19 @@ class Page:
         holders = parents[texts]
         alone = (characters[holders] == characters[texts]) | (kinds[holders] == _KIND["paragraph"])
         holders = np.maximum(np.where(alone, parents[holders], holders), 0)
-        core = np.bincount(holders, plain[texts] * 0.05 ** doubts[texts], len(kinds)).argmax()
+        trust = 0.05 ** doubts * np.where(layout.within(story), 1, 0.2)
+        core = np.bincount(holders, (plain * trust)[texts], len(kinds)).argmax()
+
+        # An `article` among the comments or teasers is just a block.
+        is_article &= doubts <= doubts[core]
+        kinds[(kinds == _KIND["article"]) & ~is_article] = _KIND["other"]
 
         holds_headline, holds_core = layout.holds(headline), layout.holds(core)
         in_story, in_core = layout.within(story), layout.within(core)
         in_article, holds_article = layout.count_above(is_article) > 0, layout.holds_any(is_article)
-        off_path = ~(holds_headline | holds_core | in_story | in_core)
+        marked = np.flatnonzero(holds_core & (is_article | (named_content > 0)))
+        in_marked = layout.within(marked[-1] if len(marked) else None)
+        off_path = ~(holds_headline | holds_core | in_story | in_core | in_marked)
         columns = [
             named_content,
             named_furniture,
@@ -153,6 +169,11 @@ class Page:
             is_furniture & holds_core,
             is_furniture & holds_headline & holds_core,
             is_furniture & holds_headline & in_article,
+            is_furniture & holds_headline & (named_content > 0),
+            holds_headline & (plain == 0),
+            holds_headline & holds_core[story or 0],
+            in_core & (kinds == _KIND["other"]) & (kinds[parents] == _KIND["page"]),
+            (kinds == _KIND["heading"]) & holds_core[parents],
             linked / np.maximum(characters, 1),
             plain == 0,
             plain / max(plain[0], 1),
@@ -163,7 +184,10 @@ class Page:
             in_story,
             in_core,
             in_article,
+            in_marked,
             off_path,
+            off_path & ~off_path[parents],
+            off_path & (headline is None),
             is_article.any() & ~(in_article | holds_article),
             layout.before(headline),
         ]

@@ -52,15 +52,18 @@ class _Composer:
         self._style = self._random.choice((_SEMANTIC, _SEMANTIC, _NAMED, _NAMED, _BARE))
 
     def page(self) -> str:
-        middle = self._article() + self._some(0.3, self._advert, self._related, self._comments)
+        middle = self._some(0.95 if self._style != _BARE else 1, self._article)
+        middle += self._some(0.3, self._advert, self._related, self._comments)
         if self._chance(0.5):
             middle = self._part("main", self._some(0.15, self._menu, self._advert) + middle)
         columns = [middle, self._some(0.5, self._sidebar), self._some(0.2, self._comments)]
         if self._chance(0.4):
             columns[:2] = columns[1], columns[0]
         middle = "".join(columns)
-        if self._chance(0.08):
-            middle = f"<table><tr>{''.join(f'<td>{column}</td>' for column in columns)}</tr></table>"
+        if self._chance(0.1):
+            blurb = self._some(0.5, lambda: self._words(1, 6))
+            menu = f'<td {LABEL_ATTRIBUTE}="false">{self._links(2)}{blurb}</td>'
+            middle = f"<table><tr>{menu}{''.join(f'<td>{column}</td>' for column in columns)}</tr></table>"
         elif self._chance(0.4):
             middle = self._part("wrapper", middle)
         top = self._some(0.55, self._header, self._menu) + self._some(0.3, self._notice, self._advert)
@@ -68,7 +71,7 @@ class _Composer:
         body = top + middle + end
         if self._chance(0.3):
             body = f"<form>{body}</form>" if self._chance(0.15) else self._part("wrapper", body)
-        return f"<html><body>{body}</body></html>" if self._chance(0.9) else middle
+        return f'<html {LABEL_ATTRIBUTE}="true"><body>{body}</body></html>'
 
     def _article(self) -> str:
         is_brief = self._style != _BARE and self._chance(0.25)
@@ -81,10 +84,12 @@ class _Composer:
         if self._chance(0.25):
             title = self._part("heading", title + self._asides(0.5, self._byline))
         end = self._asides(0.15, self._byline, self._related, self._form, self._comments)
-        return self._part("article", title + body + end, label="true")
+        if self._style != _BARE and not is_brief and self._chance(0.15):
+            return title + body + end
+        return self._part("article", title + body + end)
 
     def _blocks(self) -> list[str]:
-        tag = "div" if self._chance(0.15) else "p"
+        tag = self._random.choices(("p", "div", "span"), (15, 4, 1))[0]
         kinds = (
             lambda: self._paragraph(15, 90, tag),
             lambda: self._paragraph(1, 10, tag),
@@ -93,19 +98,26 @@ class _Composer:
             lambda: f"<blockquote>{self._paragraph(5, 40)}</blockquote>",
             lambda: f"<table>{self._repeat(1, 3, self._table_row)}</table>",
             lambda: f"<section><h2>{self._words(1, 8)}</h2>{self._paragraphs(1, 4, 90)}</section>",
-            lambda: f"<div>{self._paragraphs(1, 4, 90)}</div>",
+            lambda: self._wrapped(self._paragraphs(1, 4, 90)),
             lambda: self._asides(0.35, self._advert, self._sidebar, self._notice, self._form),
             self._related,
         )
-        weights = (20, 8, 3, 2, 1, 1, 2, 1, 3, 1)
+        weights = (20, 8, 3, 2, 1, 1, 2, 3, 3, 1)
         chosen = self._random.choices(kinds, weights, k=self._random.randint(1, 10))
         return [self._paragraph(25, 90, tag), *(block() for block in chosen)]
 
+    def _wrapped(self, inner: str) -> str:
+        for tag in self._random.choices(("div", "section"), k=self._random.randint(1, 3)):
+            inner = f"<{tag}>{inner}</{tag}>"
+        return inner
+
     def _table_row(self) -> str:
         return f"<tr>{self._repeat(2, 3, lambda: f'<td>{self._words(1, 4)}</td>')}</tr>"
 
     def _header(self) -> str:
-        name = self._random.choice(("<h1>{}</h1>", "<div>{}</div>", "{}")).format(self._link(1, 3))
+        name = self._random.choice(("<h1>{}</h1>", "<div>{}</div>", "{}")).format(
+            self._link(1, 3) if self._chance(0.7) else self._words(1, 3)
+        )
         return self._furniture("header", name + self._some(0.5, self._menu, self._slogan))
 
     def _slogan(self) -> str:
@@ -118,8 +130,8 @@ class _Composer:
         return self._furniture("related", f"<h3>{self._words(1, 3)}</h3>{self._links(9)}")
 
     def _sidebar(self) -> str:
-        blurb = self._paragraphs(0, 2, 25 if self._style == _BARE else 80)
-        links = self._links(6) if self._style == _BARE or self._chance(0.6) else self._words(1, 20)
+        blurb = self._paragraphs(0, 2, 70)
+        links = self._links(6) if self._chance(0.7) else self._words(1, 20)
         return self._furniture("sidebar", f"<h3>{self._words(1, 3)}</h3>{blurb}{links}")
 
     def _footer(self) -> str:
@@ -138,9 +150,12 @@ class _Composer:
         return self._furniture("form", f"{self._blurb()}<label>{self._words(1, 3)}</label><input>")
 
     def _comments(self) -> str:
+        def author() -> str:
+            return f"<div>{self._link(1, 2) if self._chance(0.5) else self._words(1, 5)}</div>"
+
         def comment() -> str:
-            text = self._paragraphs(1, 2, 25 if self._style == _BARE else 90)
-            return self._furniture("comment", f"<div>{self._link(1, 2)}</div>{text}")
+            text = self._paragraphs(1, 2, 90)
+            return self._furniture("comment", self._some(0.7, author) + text)
 
         comments = self._repeat(1, 4, comment) if self._chance(0.8) else self._paragraphs(1, 3, 30)
         return self._furniture("comments", f"<h3>{self._words(1, 3)}</h3>{comments}")
@@ -150,24 +165,23 @@ class _Composer:
         return "" if self._style == _BARE else self._some(chance, *parts)
 
     def _furniture(self, part: str, inner: str) -> str:
-        return self._part(part, inner, label="false")
+        return self._part(part, inner, f' {LABEL_ATTRIBUTE}="false"')
 
-    def _part(self, part: str, inner: str, label: str | None = None) -> str:
+    def _part(self, part: str, inner: str, label: str = "") -> str:
         tag, names = _PARTS[part]
         if self._style != _SEMANTIC or self._chance(0.15):
             tag = "div"
-        needs_name = tag in ("div", "section") or part == "comment" or self._chance(0.25)
+        needs_name = tag in ("div", "section") or self._chance(0.25)
         name = self._random.choice(names.split()) if needs_name and self._style != _BARE else ""
-        marked = f' {LABEL_ATTRIBUTE}="{label}"' if label else ""
-        return f'<{tag} class="{name}"{marked}>{inner}</{tag}>'
+        return f'<{tag} class="{name}"{label}>{inner}</{tag}>'
 
     def _blurb(self) -> str:
-        longest = 20 if self._style == _BARE else 60
-        return self._prose(1, longest) if self._chance(0.5) else self._paragraphs(1, 2, longest)
+        return self._prose(1, 50) if self._chance(0.5) else self._paragraphs(1, 2, 50)
 
     def _links(self, most_words: int) -> str:
-        if self._chance(0.3):
-            return self._repeat(3, 6, lambda: f"{self._link(1, most_words)} ")
+        if self._chance(0.4):
+            separator = self._random.choice((" ", " | "))
+            return self._repeat(3, 6, lambda: self._link(1, most_words) + separator)
         return f"<ul>{self._repeat(3, 6, lambda: f'<li>{self._link(1, most_words)}</li>')}</ul>"
 
     def _paragraphs(self, fewest: int, most: int, most_words: int) -> str:
