@@ -34,6 +34,9 @@ _PIECE_SCHEMA = (
 _MAX_SECTIONS = 2**18
 _SEQUENCES_PER_SECTION = 2**32
 
+# A long sentence offers so many places for a cut within the length of a window.
+_TRUNCATIONS_PER_WINDOW = 256
+
 _LAST = 2**63 - 1
 
 
@@ -86,8 +89,11 @@ def pack_documents(
     firsts = spark.sparkContext.broadcast(_section_firsts(rows, packing.stretch_bytes))
     tokenizer = spark.sparkContext.broadcast(read_tokenizer(spark, tokenizer_path))
     placed = map_batches(rows, partial(_place, firsts), f"{rows.schema.toDDL()}, section BIGINT")
-    ordered = placed.repartition("section").sortWithinPartitions("section", "major", "minor", "text")
-    ordered = ordered.select("section", "doc_id", "position", "text")
+    ordered = (
+        placed.repartition("section")
+        .sortWithinPartitions("section", "major", "minor", "text")
+        .select("section", "doc_id", "position", "text")
+    )
     return map_batches(ordered, partial(_pack, packing, tokenizer), _PIECE_SCHEMA)
 
 
@@ -218,6 +224,8 @@ def _candidates(
     places = np.flatnonzero(penalties >= 0)
     lengths = np.diff(places)
     long = lengths > min(packing.long_sentence, packing.window)
-    penalties[ranges(places[:-1][long] + 1, lengths[long] - 1)] = packing.truncation_penalty
+    inside = ranges(places[:-1][long] + 1, lengths[long] - 1)
+    stride = max(1, packing.window // _TRUNCATIONS_PER_WINDOW)
+    penalties[inside[inside % stride == 0]] = packing.truncation_penalty
     places = np.flatnonzero(penalties >= 0)
     return places.tolist(), penalties[places].tolist()

@@ -16,11 +16,14 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from tallyhouse.llm.batches import by_bytes, byte_lengths
 from tallyhouse.sources import files
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_REMEMBERED_BYTES = 64 * 2**20
+# The table of known words has so many slots, each with room for this many bytes and ids.
+_SLOTS, _SLOT_BYTES, _SLOT_IDS = 2**21, 24, 10
+_BYTES_AT_ONCE = 2**20
 _WORDS_AT_ONCE = 10_000
 
 # The first bytes, in UTF-8, of all characters that are or might be white space.
@@ -45,19 +48,22 @@ def read_tokenizer(spark: SparkSession, path: str | None = None) -> str:
 @lru_cache(maxsize=1)
 def encoder_for(definition: str) -> "Encoder":
     """The encoder of this Python worker, which keeps its words from one task to the next."""
+    # A task has one core, so the tokenizer must not start threads of its own.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(definition)
 
 
 class Encoder:
-    """A tokenizer that remembers the ids of the first words it meets, up to a fixed size."""
+    """A tokenizer with a table of fixed size, in which it remembers the ids of short words."""
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._starts_word = _word_starts(json.loads(definition))
-        self._words = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.large_list(pa.uint32()))
+        id_type = np.min_scalar_type(self._tokenizer.get_vocab_size())
+        self._words = np.zeros(_SLOTS, f"S{_SLOT_BYTES}")
+        self._ids, self._counts = np.zeros((_SLOTS, _SLOT_IDS), id_type), np.zeros(_SLOTS, np.uint8)
 
         every_id = range(self._tokenizer.get_vocab_size())
         texts = [self._tokenizer.decode([token]) for token in every_id]
@@ -69,6 +75,16 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and where each text's ids end. Null is empty."""
+        pieces = by_bytes([pa.record_batch({"text": texts})], "text", _BYTES_AT_ONCE)
+        ids, counts = zip(*(self._encode(piece["text"]) for piece in pieces), strict=True)
+        return np.concatenate(ids), np.cumsum(np.concatenate(counts))
+
+    def sentence_starts(self, ids: np.ndarray) -> np.ndarray:
+        """The places in `ids` that follow a line break, or a full stop that ends a word."""
+        ended = self._ends[ids[:-1]] | (self._may_end[ids[:-1]] & self._opens[ids[1:]])
+        return np.flatnonzero(ended) + 1
+
+    def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         texts = pa.concat_arrays([texts.fill_null("").cast(pa.large_string())])
         _, offsets, content = texts.buffers()
         offsets = np.frombuffer(offsets, np.int64, len(texts) + 1)
@@ -79,27 +95,44 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
 
-        coded = pc.dictionary_encode(pa.concat_arrays([self._words, words]))
-        known = len(self._words)
-        table = pa.concat_arrays([self._ids, *self._look_up(coded.dictionary[known:])])
-        if table.nbytes + coded.dictionary.nbytes <= _REMEMBERED_BYTES:
-            self._words, self._ids = coded.dictionary, table
-        ids = table.take(coded.indices[known:])
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets[1:])]
-
-    def sentence_starts(self, ids: np.ndarray) -> np.ndarray:
-        """The places in `ids` that follow a line break, or a full stop that ends a word."""
-        ended = self._ends[ids[:-1]] | (self._may_end[ids[:-1]] & self._opens[ids[1:]])
-        return np.flatnonzero(ended) + 1
-
-    def _look_up(self, words: pa.Array) -> list[pa.Array]:
-        found = []
-        for start in range(0, len(words), _WORDS_AT_ONCE):
-            some = words[start : start + _WORDS_AT_ONCE].to_pylist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            offsets = np.searchsorted(np.array(encoding.word_ids, int), np.arange(len(some) + 1))
-            found.append(pa.LargeListArray.from_arrays(offsets, np.array(encoding.ids, np.uint32)))
-        return found
+        coded = pc.dictionary_encode(words)
+        ids = self._ids_of(coded.dictionary).take(coded.indices)
+        borders = ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
+        return ids.values.to_numpy(), np.diff(borders)
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. Each has two slots, and takes the second if the first is used."""
+        raw = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        keys, hashes = raw.astype(self._words.dtype), np.fromiter(map(hash, raw), np.int64)
+        fits = np.char.str_len(keys) == byte_lengths(words)
+        first, second = hashes % _SLOTS, (hashes >> 32) % _SLOTS
+        slots = np.where((self._counts[first] == 0) | (self._words[first] == keys), first, second)
+        is_known = fits & (self._words[slots] == keys)
+
+        counts = self._counts[slots[is_known]]
+        known = self._ids[slots[is_known]][np.arange(_SLOT_IDS) < counts[:, None]]
+        found = [_as_lists(known, counts)]
+        new = np.flatnonzero(~is_known)
+        for start in range(0, len(new), _WORDS_AT_ONCE):
+            some = new[start : start + _WORDS_AT_ONCE]
+            texts = words.take(some).to_pylist()
+            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            found.append(pa.array([each.ids for each in encodings], found[0].type))
+            counts = found[-1].value_lengths().to_numpy()
+
+            # Of several words that want one slot, the first gets it.
+            short = np.flatnonzero(fits[some] & (counts <= _SLOT_IDS))
+            taken, winners = np.unique(slots[some[short]], return_index=True)
+            winners, rows = short[winners], np.zeros((len(taken), _SLOT_IDS), self._ids.dtype)
+            rows[np.arange(_SLOT_IDS) < counts[winners, None]] = found[-1].take(winners).values
+            self._words[taken], self._ids[taken] = keys[some[winners]], rows
+            self._counts[taken] = counts[winners]
+        return pa.concat_arrays(found).take(np.argsort(np.argsort(~is_known, kind="stable")))
+
+
+def _as_lists(ids: np.ndarray, counts: np.ndarray) -> pa.Array:
+    offsets = np.append(0, np.cumsum(counts, dtype=np.int64))
+    return pa.LargeListArray.from_arrays(offsets, ids.astype(np.uint32))
 
 
 def _word_starts(definition: dict) -> np.ndarray:
