@@ -9,7 +9,7 @@ scope ends at a blank line or at a section header such as `[staging]`.
 Only the matches are shuffled, never the texts in which nothing is found.
 """
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -111,7 +111,9 @@ def find_credentials(documents: DataFrame, reach: int = 200) -> DataFrame:
     return found.union(suspects.where(F.col("text").isNull()).select("doc_id", nothing))
 
 
-def redact_credentials(documents: DataFrame, reach: int = 200, mark: str = "<redacted>") -> DataFrame:
+def redact_credentials(
+    documents: DataFrame, reach: int = 200, mark: str = "<redacted>"
+) -> DataFrame:
     """All rows and columns of `documents`, with each span of `find_credentials` replaced by `mark`.
 
     Spans that overlap or touch become one mark. Texts without spans, null too, stay as they are.
@@ -172,8 +174,8 @@ def _parts(rows: DataFrame) -> DataFrame:
     """Every candidate part, with its span and the number of its scope."""
     rules = (*RULES, _SCOPE_BORDER)
     facts = constant(
-        [{"kind": r.kind, "role": r.role, "strong": r.strong, "least": r.min_length} for r in rules],
-        "ARRAY<STRUCT<kind STRING, role STRING, strong BOOLEAN, least INT>>",
+        list(map(asdict, rules)),
+        "ARRAY<STRUCT<kind STRING, role STRING, strong BOOLEAN, min_length INT>>",
     )
     by_rule = F.array(*(_matches(F.col("text"), rule) for rule in rules))
     matches = (
@@ -187,7 +189,7 @@ def _parts(rows: DataFrame) -> DataFrame:
     borders = F.count_if(F.col("role") == _BORDER)
     return (
         matches.withColumns({"end": end, "facts": F.get(facts, "rule")})
-        .where(F.col("length") >= F.col("facts.least"))
+        .where(F.col("length") >= F.col("facts.min_length"))
         .select("place", "rule", (F.col("end") - F.col("length")).alias("start"), "end", "facts.*")
         .withColumn("scope", borders.over(so_far.partitionBy("place").orderBy("start", "rule")))
         .where(F.col("role") != _BORDER)

@@ -54,7 +54,7 @@ _TAG_KINDS = {
 }
 _KIND = {name: number for number, name in enumerate(_TAG_KINDS)}
 _KIND_OF_TAG = {tag: _KIND[name] for name, tags in _TAG_KINDS.items() for tag in tags.split()}
-_FURNITURE_KINDS = {_KIND[name] for name in ("navigation", "header", "footer", "aside", "form")}
+_IS_FURNITURE = np.isin(list(_KIND), ("navigation", "header", "footer", "aside", "form"))
 
 # Words in a class, id or role that commonly name the content of a page, and what surrounds it.
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
@@ -122,7 +122,7 @@ class Page:
         return np.array([node.is_content for node in self.nodes])
 
     def tree(self) -> Forest:
-        """The nodes with their features: what they are called, what they hold and where they lie."""
+        """The nodes with their features: their names, what they hold and where they lie."""
         facts = [
             (_KIND_OF_TAG.get(n.tag, _KIND["other"]), n.parent, n.characters, n.linked)
             + (n.named_content, n.named_furniture)
@@ -131,12 +131,12 @@ class Page:
         kinds, parents, characters, linked, named_content, named_furniture = np.array(facts).T
         layout = _Layout(parents)
         plain = characters - linked
-        is_furniture = np.array([kind in _FURNITURE_KINDS for kind in kinds]) | (named_furniture > 0)
+        is_furniture = _IS_FURNITURE[kinds] | (named_furniture > 0)
         is_article = (kinds == _KIND["article"]) & ~is_furniture
         doubts = layout.count_above(is_furniture)
 
         # The headline is the most promising `h1`, and the story the nearest block that adds prose.
-        promise = 2 * layout.count_above(is_article) + layout.count_above(named_content) - 2 * doubts
+        promise = layout.count_above(2 * is_article + named_content) - 2 * doubts
         titles = np.flatnonzero(kinds == _KIND["title"])
         headline = titles[np.argmax(promise[titles])] if len(titles) else None
         story = headline
@@ -148,7 +148,7 @@ class Page:
         holders = parents[texts]
         alone = (characters[holders] == characters[texts]) | (kinds[holders] == _KIND["paragraph"])
         holders = np.maximum(np.where(alone, parents[holders], holders), 0)
-        trust = 0.05 ** doubts * np.where(layout.within(story), 1, 0.2)
+        trust = 0.05**doubts * np.where(layout.within(story), 1, 0.2)
         core = np.bincount(holders, (plain * trust)[texts], len(kinds)).argmax()
 
         # An `article` among the comments or teasers is just a block.
@@ -259,7 +259,8 @@ class _TreeBuilder(HTMLParser):
             return
         given = dict(attrs)
         hints = _hints(" ".join([given.get(name) or "" for name in ("class", "id", "role")]))
-        hidden = tag in _UNSEEN or "hidden" in given or _HIDING_STYLE.search(given.get("style") or "")
+        style = given.get("style") or ""
+        hidden = tag in _UNSEEN or "hidden" in given or _HIDING_STYLE.search(style)
         self._in_link |= tag == "a" and "href" in given
         if tag in _INLINE and not (hints[1] or hidden or LABEL_ATTRIBUTE in given):
             return
@@ -304,5 +305,6 @@ class _TreeBuilder(HTMLParser):
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             parent, _, is_content = next(entry for entry in reversed(self._open) if not entry[1])
             linked = min(self._linked, len(text))
-            self.nodes.append(Node(_TEXT, parent, False, False, is_content, text, len(text), linked))
+            counts = {"characters": len(text), "linked": linked}
+            self.nodes.append(Node(_TEXT, parent, is_content=is_content, text=text, **counts))
         self._pieces, self._linked = [], 0

@@ -128,8 +128,8 @@ def _locate(axes: Broadcast, batches: Batches) -> Batches:
 
 def _tiled(points: DataFrame, reach: float, tile_rows: int) -> DataFrame:
     """Sort by strips of the first two axes and then along the third, and cut into tiles."""
-    strips = [F.floor((F.col(x) + 2) / max(reach, _NARROWEST_STRIP)) for x in _LEADING[:2]]
-    points = points.select("node", "copies", *_LEADING, strips[0].alias("strip"), strips[1].alias("row"))
+    strip, row = (F.floor((F.col(x) + 2) / max(reach, _NARROWEST_STRIP)) for x in _LEADING[:2])
+    points = points.select("node", "copies", *_LEADING, strip.alias("strip"), row.alias("row"))
     ranked = totals_before(points, [], ["strip", "row", _LEADING[2], "node"], rank=F.lit(1))
     return ranked.withColumn("tile", F.floor(F.col("rank") / tile_rows))
 
@@ -165,7 +165,7 @@ def _meetings(tiled: DataFrame, reach: float) -> DataFrame:
 
 
 def _schedule(meetings: DataFrame) -> DataFrame:
-    """Deal the meetings into blocks of one host and a few guests, so that no task grows with the table.
+    """Deal the meetings into blocks of one host and a few guests, which bounds every task.
 
     A host compares its own vectors in the one block where it is `at_home`.
     """

@@ -41,7 +41,7 @@ class ContentModel:
         The fit reads at most `max_pages` pages, chosen by hash, and `max_nodes` nodes of each.
         """
         chosen = bounded_sample(pages.select(F.col("html").cast("string")), ["html"], max_pages)
-        schema = "parents ARRAY<BIGINT>, features ARRAY<FLOAT>, labels ARRAY<BOOLEAN>"
+        schema = "parents ARRAY<BIGINT>, features ARRAY<DOUBLE>, labels ARRAY<BOOLEAN>"
         examples = map_batches(chosen, partial(_examples, max_nodes), schema).toArrow()
         if not examples.num_rows:
             raise ValueError("There are no labelled pages to learn from.")
@@ -93,7 +93,7 @@ def _examples(max_nodes: int, batches: Batches) -> Batches:
         yield pa.record_batch(
             {
                 "parents": [tree.parents[:max_nodes] for tree in trees],
-                "features": [tree.features[:max_nodes].astype(np.float32).ravel() for tree in trees],
+                "features": [tree.features[:max_nodes].ravel() for tree in trees],
                 "labels": [page.labels()[:max_nodes] for page in pages],
             }
         )

@@ -108,13 +108,13 @@ class LicenceModel:
     def similarity(self, paragraph: Column, family: Column) -> Column:
         """The greatest share of the word pairs of one of a family's templates in a paragraph."""
         known = {
-            name: [sorted(set(_template_pairs(text))) for text in texts]
+            name: [sorted({f" {pair} " for pair in _template_pairs(text)}) for text in texts]
             for name, texts in self.templates.items()
         }
         spaced = F.concat(F.lit(" "), F.array_join(_words(paragraph), " "), F.lit(" "))
 
         def share(pairs: Column, text: Column) -> Column:
-            found = F.filter(pairs, lambda pair: text.contains(F.concat(F.lit(" "), pair, F.lit(" "))))
+            found = F.filter(pairs, lambda pair: text.contains(pair))
             return F.try_divide(F.array_size(found), F.array_size(pairs))
 
         templates = constant(known, "MAP<STRING, ARRAY<ARRAY<STRING>>>")[family]
@@ -169,12 +169,14 @@ def starter_examples(
     )
 
 
-def find_notices(documents: DataFrame, model: LicenceModel, min_similarity: float = 0.6) -> DataFrame:
+def find_notices(
+    documents: DataFrame, model: LicenceModel, min_similarity: float = 0.6
+) -> DataFrame:
     """One row for each paragraph, of any whole `text`, for which the model names a family.
 
     It has the `doc_id`, the `paragraph` and its `paragraph_no` from 0, the `family`, the model's
-    `confidence`, the `similarity` to the family's nearest template, and whether that has `confirmed`
-    it. Null and empty texts have no paragraphs, and a repeated row's notices are repeated. Of
+    `confidence`, the `similarity` to the family's nearest template, and whether it is `confirmed`.
+    Null and empty texts have no paragraphs, and a repeated row's notices are repeated. Of
     equally likely families the first counts. Other columns are ignored.
     """
     words = sorted({word for gram in model.weights for word in gram.split()} - {*FUNCTION_WORDS})
@@ -251,4 +253,5 @@ def _with_grams(paragraphs: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
 
 def _log_sum_exp(odds: Column) -> Column:
     """The log-odds of any known family. Terms are capped where more would change nothing."""
-    return F.log(F.aggregate(odds, F.lit(1e-300), lambda total, x: total + F.exp(F.least(x, F.lit(600.0)))))
+    terms = F.transform(odds, lambda x: F.exp(F.least(x, F.lit(600.0))))
+    return F.log(F.aggregate(terms, F.lit(1e-300), lambda total, term: total + term))

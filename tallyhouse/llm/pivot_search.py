@@ -74,7 +74,7 @@ class Annuli:
 
 @dataclass(frozen=True)
 class _Keys:
-    """The pivots, and for each the distances at which one of its annuli ends and the next begins."""
+    """The pivots, and for each the distances that separate its annuli."""
 
     pivots: np.ndarray
     edges: np.ndarray
@@ -148,7 +148,8 @@ class PivotIndex:
         lines = keyed.groupBy("annulus").agg(
             F.count("*"), F.min("distance"), F.max("distance"), F.max("length")
         )
-        numbers, counts, *extent = (c.to_numpy() for c in lines.toArrow().sort_by("annulus").columns)
+        lines = lines.toArrow().sort_by("annulus")
+        numbers, counts, *extent = (column.to_numpy() for column in lines.columns)
         starts = np.cumsum(counts) - counts
         annuli = Annuli(keys.pivots, numbers // _RINGS, *extent)
         shards = starts // shard_rows, (starts + counts - 1) // shard_rows
@@ -179,7 +180,8 @@ class PivotIndex:
         residents = self.entries.withColumns(
             {"shift": F.explode(F.sequence(F.lit(0), F.lit(shifts - 1))), "is_guest": F.lit(False)}
         )
-        block = F.col("shard") * shifts + F.coalesce("shift", F.pmod(F.xxhash64("node"), F.lit(shifts)))
+        shift = F.coalesce("shift", F.pmod(F.xxhash64("node"), F.lit(shifts)))
+        block = F.col("shard") * shifts + shift
         scan = partial(_scan, self.directory.keys.pivots, k, skip_own_id)
         ranking = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
 
@@ -232,13 +234,13 @@ def _route(directory: _Directory, covered: int, reach: int, batches: Batches) ->
         home = first + batch["node"].to_numpy() % 1_000_003 % (last - first + 1)
         floors = batch["floor"].fill_null(_NO_SCORE).to_numpy()
         promising = directory.annuli.ceilings(matrix) >= floors[:, None]
-        for shard in range(max(0, home.min() - reach), min(directory.shards, home.max() + reach + 1)):
+        for shard in range(directory.shards)[max(0, home.min() - reach) : home.max() + reach + 1]:
             start = np.searchsorted(directory.last_shard, shard)
             stop = np.searchsorted(directory.first_shard, shard, side="right")
             away = np.abs(home - shard)
             sent = (covered < away) & (away <= reach) & promising[:, start:stop].any(axis=1)
-            if sent.any():
-                yield batch.filter(sent).append_column("shard", pa.array(np.full(sent.sum(), shard)))
+            if n_sent := sent.sum():
+                yield batch.filter(sent).append_column("shard", pa.array(np.full(n_sent, shard)))
 
 
 def _scan(

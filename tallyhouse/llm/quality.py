@@ -199,7 +199,7 @@ def _character_classes() -> np.ndarray:
 
 
 def _excerpts(max_lines: int, batches: Batches) -> Batches:
-    """The features of up to `max_lines` consecutive lines of each text, from a place drawn by hash."""
+    """The features of up to `max_lines` consecutive lines of each text, from a drawn place."""
     for batch in by_bytes(batches, "text", _BATCH_BYTES):
         lines = Lines.of(batch["text"].to_pylist())
         sizes = np.minimum(lines.counts, max_lines)

@@ -59,7 +59,7 @@ def piece_digests(pieces: DataFrame, *more: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's credentials as `kind:start:end`, with counts and a hash of the strong ones."""
+    """Each document's credentials as `kind:start:end`, and a digest of the strong ones."""
 
     def listed(spans: Column) -> Column:
         named = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
@@ -134,7 +134,7 @@ def text_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document are trained on when sources weigh 5, 2 and 1, and from when."""
+    """How much of each document is trained on, and from when, if sources weigh 5, 2 and 1."""
     documents = read_table(spark, folder, "documents")
     plan = curriculum.plan_curriculum(documents, curriculum.schedules_in_turn(documents))
     first = F.get("positions", 0).alias("position")

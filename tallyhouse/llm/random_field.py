@@ -76,7 +76,7 @@ class RandomField:
         return self._sum_product(forest)[1]
 
     def _sum_product(self, forest: Forest) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
-        """The log partition, the marginals, and P(1) given that the parent is 0 and that it is 1."""
+        """The log partition, the marginals, and P(1) under a parent of 0 and one of 1."""
         parents, is_root = forest.parents, forest.parents < 0
         odds = forest.features @ self.weights
         for level in reversed(forest.levels):

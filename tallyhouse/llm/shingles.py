@@ -44,7 +44,7 @@ def _shingles(text: bytes, words: int) -> np.ndarray:
 
 
 class InvertedSets:
-    """Some sets, listed by element: the `counts[i]` `owners` from `starts[i]` hold `elements[i]`."""
+    """Sets, listed by element: the `counts[i]` `owners` from `starts[i]` hold `elements[i]`."""
 
     def __init__(self, sets: Sequence[np.ndarray]) -> None:
         self.sizes = np.array([len(elements) for elements in sets])

@@ -63,10 +63,12 @@ class _Composer:
         if self._chance(0.1):
             blurb = self._some(0.5, lambda: self._words(1, 6))
             menu = f'<td {LABEL_ATTRIBUTE}="false">{self._links(2)}{blurb}</td>'
-            middle = f"<table><tr>{menu}{''.join(f'<td>{column}</td>' for column in columns)}</tr></table>"
+            cells = "".join(f"<td>{column}</td>" for column in columns)
+            middle = f"<table><tr>{menu}{cells}</tr></table>"
         elif self._chance(0.4):
             middle = self._part("wrapper", middle)
-        top = self._some(0.55, self._header, self._menu) + self._some(0.3, self._notice, self._advert)
+        top = self._some(0.55, self._header, self._menu)
+        top += self._some(0.3, self._notice, self._advert)
         end = self._some(0.25, self._form, self._notice) + self._some(0.85, self._footer)
         body = top + middle + end
         if self._chance(0.3):

@@ -1,8 +1,8 @@
 """Judging URLs by explicit rules and, where none fits, by a weighted vocabulary.
 
 One Aho-Corasick automaton finds all terms in one pass over a URL, whatever the size of the
-vocabulary. A hit counts only at word boundaries, so `essex` and `alphabets` are harmless; terms that
-are written together, as in `freecasino`, are boundaries for each other. Nothing is shuffled.
+vocabulary. A hit counts only at word boundaries, so `essex` and `alphabets` are harmless; terms
+written together, as in `freecasino`, are boundaries for each other. Nothing is shuffled.
 """
 
 from collections.abc import Mapping, Sequence
@@ -85,7 +85,8 @@ class Vocabulary:
 
     def _terms(self, text: str) -> dict[str, float | None]:
         """The hits that lie in a chain of hits from one word boundary to another."""
-        hits = [(last + 1 - len(entry[0]), last + 1, entry) for last, entry in self._automaton.iter(text)]
+        found = self._automaton.iter(text)
+        hits = [(last + 1 - len(entry[0]), last + 1, entry) for last, entry in found]
         opened, closed = set(), set()
         for start, end, _ in hits:
             if start in opened or not text[start - 1 : start].isalpha():
@@ -110,7 +111,7 @@ _JUDGEMENT = pa.struct(
 def judge_urls(
     pages: DataFrame, rules: Sequence[UrlRule] = (), vocabulary: Vocabulary = Vocabulary()
 ) -> DataFrame:
-    """Add the `host`, `path`, fitting `rule` and `verdict` of each `url`, and the terms found in it.
+    """Add the `host`, `path`, fitting `rule` and `verdict` of each `url`, and the terms in it.
 
     The host follows the first `://` and has A to Z lower-cased; the path ends before any query or
     fragment. Of the rules that fit, the one with the longest host and path decides; of equally long

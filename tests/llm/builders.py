@@ -24,7 +24,9 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 
 def embeddings(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """Embeddings from (vec_id, embedding)."""
-    return with_clashing_columns(literal_table(spark, rows, "vec_id BIGINT, embedding ARRAY<DOUBLE>"))
+    return with_clashing_columns(
+        literal_table(spark, rows, "vec_id BIGINT, embedding ARRAY<DOUBLE>")
+    )
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
@@ -35,7 +37,9 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 def prose(generator: random.Random, n_words: int) -> str:
     """Sentences of invented words."""
     syllables = "ba ce di fo gu ha ke li mo nu pa re si to vu".split()
-    words = ("".join(generator.choices(syllables, k=generator.randint(1, 4))) for _ in range(n_words))
+    words = (
+        "".join(generator.choices(syllables, k=generator.randint(1, 4))) for _ in range(n_words)
+    )
     text = " ".join(word + "." * (generator.random() < 0.1) for word in words)
     return f"{text.rstrip('.').capitalize()}."
 

@@ -1,4 +1,4 @@
-"""Running totals, samples, block streaming, components and random fields, against plain versions."""
+"""Running totals, samples, block streaming, components and random fields."""
 
 import itertools
 import random
@@ -20,7 +20,9 @@ from tests.llm.builders import smallest_reachable
 def test_running_totals_cross_the_slices_of_a_hot_group(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows = [(number, None if number % 2 else number % 7) for number in range(300)]
-    found = totals_before(literal_table(spark, rows, "n BIGINT, key INT"), ["key"], ["n"], total="n")
+    found = totals_before(
+        literal_table(spark, rows, "n BIGINT, key INT"), ["key"], ["n"], total="n"
+    )
     expected = [(n, sum(m for m, other in rows[:n] if other == key)) for n, key in rows]
     assert values(found, "n", "total") == expected
 
@@ -77,4 +79,6 @@ def test_a_fit_recovers_the_field_that_drew_the_labels():
     trees = [Forest(np.array([-1, 0, 0, 2]), generator.normal(size=(4, 2))) for _ in range(3000)]
     drawn = [generator.choice(x, p=p) for x, p in (labellings(truth, tree) for tree in trees)]
     fitted = RandomField.fit(Forest.side_by_side(trees), np.concatenate(drawn), penalty=0.01)
-    assert [*fitted.weights, fitted.enter, fitted.leave] == pytest.approx([1, -2, -1.5, -0.5], abs=0.15)
+    assert [*fitted.weights, fitted.enter, fitted.leave] == pytest.approx(
+        [1, -2, -1.5, -0.5], abs=0.15
+    )

@@ -13,7 +13,10 @@ from tests.builders import values
 from tests.llm.builders import documents
 
 STRONG_RULES = {
-    "assign": (r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 8),
+    "assign": (
+        r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""",
+        8,
+    ),
     "access": ("(AKIA[A-Z0-9]+)", 16),
     "hex": ("([0-9a-f]+)", 32),
 }
@@ -32,9 +35,21 @@ def strong_spans(text):
 
 def test_strong_spans_in_jumbled_and_odd_texts(spark):
     generator = random.Random(1)
-    pieces = [*"=: \"'\n🎁é-x", "ToKeN", "ſecret", "api_key", "passwd", "AKIA", "A" * 11, "a1" * 8, "secret="]
+    pieces = [
+        *"=: \"'\n🎁é-x",
+        "ToKeN",
+        "ſecret",
+        "api_key",
+        "passwd",
+        "AKIA",
+        "A" * 11,
+        "a1" * 8,
+        "secret=",
+    ]
     texts = ["".join(generator.choices(pieces, k=40)) for _ in range(600)]
-    texts += [None, "", HEX_KEY, "f" * 31, f"token={HEX_KEY} " * 3000, f"{'word ' * 200_000}{ACCESS_KEY}"]
+    texts += [
+        None, "", HEX_KEY, "f" * 31, f"token={HEX_KEY} " * 3000, f"{'word ' * 200_000}{ACCESS_KEY}"
+    ]
     rows = [*enumerate(texts), (0, texts[0]), (1, ACCESS_KEY), (None, HEX_KEY)]
     found = [
         (row.doc_id, [(span.kind, span.start, span.end) for span in row.spans if span.strong])
@@ -71,7 +86,9 @@ def test_redaction_merges_overlaps_and_keeps_everything_else(spark):
         "": "",
         "plain pwd=abc": "plain pwd=abc",
         HEX_KEY: "<redacted>",
-        f'🎁 token = "x{HEX_KEY}y" and {ACCESS_KEY}{HEX_KEY}.': '🎁 token = "<redacted>" and <redacted>.',
+        f'🎁 token = "x{HEX_KEY}y" and {ACCESS_KEY}{HEX_KEY}.': (
+            '🎁 token = "<redacted>" and <redacted>.'
+        ),
     }
     rows = [*enumerate(cases), (None, HEX_KEY), (3, HEX_KEY)]
     redacted = redact_credentials(documents(spark, rows))
@@ -89,5 +106,7 @@ def test_the_sample_corpus(spark, medium_data):
         spans = strong_spans(row["text"])
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = (sum(span[0] == kind for span in spans) for kind in STRONG_RULES)
-        expected.append((row["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
+        expected.append(
+            (row["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
+        )
     assert values(queries.secret_scan(spark, medium_data)) == sorted(expected)

@@ -39,26 +39,44 @@ def assert_meets_its_targets(plan):
     sizes = {source: sum(row.size for row in rows) for source, rows in sources.items()}
     for source, target in reshared(sizes).items():
         rows = sources[source]
-        assert all((row.source_size, row.target) == pytest.approx((sizes[source], target)) for row in rows)
-        assert abs(sum(row.taken for row in rows) - target) <= max(row.size for row in rows) / 2 + 1e-6
+        assert all(
+            (row.source_size, row.target) == pytest.approx((sizes[source], target)) for row in rows
+        )
+        assert abs(sum(row.taken for row in rows) - target) <= max(
+            row.size for row in rows
+        ) / 2 + 1e-6
 
 
 def test_caps_a_hot_source_and_odd_rows(spark, configure):
     generator = random.Random(1)
-    counts = {"B": 2, "a": 300, "b": 40, "é": 25, "\N{FULLWIDTH TILDE}": 90, "🎁": 3, None: 60, "": 8}
-    texts = [("w " * generator.randint(1, 40), source) for source, n in counts.items() for _ in range(n)]
-    texts += [(None, "blank"), (" \t\x0b", "blank"), ("", "a"), ("one\xa0word", "a"), ("w\n" * 9000, "a")]
+    counts = {
+        "B": 2, "a": 300, "b": 40, "é": 25, "\N{FULLWIDTH TILDE}": 90, "🎁": 3, None: 60, "": 8
+    }
+    texts = [
+        ("w " * generator.randint(1, 40), source) for source, n in counts.items() for _ in range(n)
+    ]
+    texts += [
+        (None, "blank"),
+        (" \t\x0b", "blank"),
+        ("", "a"),
+        ("one\xa0word", "a"),
+        ("w\n" * 9000, "a"),
+    ]
     rows = [*((n, *text) for n, text in enumerate(texts)), (0, *texts[0]), (None, "no id", "B")]
     table = documents(spark, rows)
     plan = plan_curriculum(table, schedules_in_turn(table))
     planned = plan.collect()
-    assert sorted(row.size for row in planned) == sorted(len((x or "").encode().split()) for _, x, _ in rows)
+    assert sorted(row.size for row in planned) == sorted(
+        len((x or "").encode().split()) for _, x, _ in rows
+    )
     assert_meets_its_targets(planned)
 
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     ordered = order_for_training(table.repartition(3), schedules_in_turn(table))
     assert ordered.columns == table.columns
-    times = sorted(((time, row.doc_id) for row in planned for time in row.positions), key=lambda x: x[0])
+    times = sorted(
+        ((time, row.doc_id) for row in planned for time in row.positions), key=lambda x: x[0]
+    )
     assert [row.doc_id for row in ordered.collect()] == [doc_id for _, doc_id in times]
 
 
@@ -68,7 +86,9 @@ def test_each_stretch_of_training_holds_the_scheduled_shares(spark):
     table = documents(spark, [(n, "word", names[n % 5]) for n in range(3000)])
     plan = plan_curriculum(table, schedules(spark, **given), Mix(share=0.5, max_epochs=2)).collect()
     quarters = {
-        source: np.histogram([t for x in plan if x.source == source for t in x.positions], 4, (0, 1))[0]
+        source: np.histogram(
+            [t for x in plan if x.source == source for t in x.positions], 4, (0, 1)
+        )[0]
         for source in names
     }
     assert {source: counts.tolist() for source, counts in quarters.items()} == {

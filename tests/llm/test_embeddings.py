@@ -19,13 +19,17 @@ def clustered(seed, n_rows, width, spread):
     """Vectors of many lengths around a few centres. A third of them are copies of one."""
     generator = np.random.default_rng(seed)
     centres = generator.normal(size=(12, width))
-    matrix = centres[generator.integers(12, size=n_rows)] + generator.normal(0, spread, (n_rows, width))
+    matrix = centres[generator.integers(12, size=n_rows)] + generator.normal(
+        0, spread, (n_rows, width)
+    )
     matrix *= generator.uniform(0.5, 1.5, (n_rows, 1))
     matrix[::3] = matrix[1]
     return matrix
 
 
-@pytest.mark.parametrize(("width", "spread", "tile_rows"), [(70, 0.27, 25), (3, 0.1, 12), (70, 0.2, None)])
+@pytest.mark.parametrize(
+    ("width", "spread", "tile_rows"), [(70, 0.27, 25), (3, 0.1, 12), (70, 0.2, None)]
+)
 def test_links_and_components(spark, width, spread, tile_rows):
     matrix = clustered(1, 450, width, spread)
     units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
@@ -38,7 +42,13 @@ def test_links_and_components(spark, width, spread, tile_rows):
 
 def test_odd_vectors_link_with_nothing_and_a_tie_with_the_threshold_links(spark):
     alone = [*UNUSABLE, [], [0.0, -0.0]] * 2
-    rows = [*enumerate(alone), (20, [1e300]), (21, [3.0, 4.0]), (22, [0, 1e-300]), (23, [-1.0, 0.0])]
+    rows = [
+        *enumerate(alone),
+        (20, [1e300]),
+        (21, [3.0, 4.0]),
+        (22, [0, 1e-300]),
+        (23, [-1.0, 0.0]),
+    ]
     found = cosine_classes(embeddings(spark, [*rows, rows[-2], (None, [1.0])]), threshold=0.6)
     assert values(found) == [
         *((number, 0, number, True) for number in range(len(alone))),
@@ -82,7 +92,15 @@ def test_a_search_over_many_shards_is_exact_and_its_bounds_prune(spark, monkeypa
 
 
 def test_a_search_among_odd_vectors(spark):
-    rows = [(-20, [0.5, -0.01]), (0, [0.0, 0.0]), (1, []), (2, [0.5]), (3, [0.5]), (4, [3e7, 0.1]), (5, [3e7, 0.2])]
+    rows = [
+        (-20, [0.5, -0.01]),
+        (0, [0.0, 0.0]),
+        (1, []),
+        (2, [0.5]),
+        (3, [0.5]),
+        (4, [3e7, 0.1]),
+        (5, [3e7, 0.2]),
+    ]
     odd = [*enumerate([*UNUSABLE, [1e30]], start=6), rows[0], (None, [1.0])]
     vectors = vectors_of(spark, rows + odd)
     index = PivotIndex.build(vectors)
@@ -99,4 +117,6 @@ def test_tables_without_a_vector(spark, rows):
 
 @pytest.mark.parametrize("query", [queries.embedding_duplicates, queries.nearest_embeddings])
 def test_the_sample_embeddings(spark, medium_data, query):
-    assert_same_rows(query(spark, medium_data), run_sql(medium_data, queries.plain_sql(query.__name__)))
+    assert_same_rows(
+        query(spark, medium_data), run_sql(medium_data, queries.plain_sql(query.__name__))
+    )

@@ -34,13 +34,16 @@ LAYOUTS = {
         <div class="x1"><div>{links}</div></div><div class="x2">{other}</div>
         <div class="x3"><div class="x4"><h1>{title}</h1><div>{one}</div><div>{two}</div>
         <div>{three}</div></div><div class="x5"><h3>{short}</h3><p>{other}</p>{links}</div></div>
-        <div class="x6"><div><b>{short}</b><p>{other} {other}</p></div><div><p>{other}</p></div></div>
-        <div class="x7">{short} {links}</div>""",
+        <div class="x6"><div><b>{short}</b><p>{other} {other}</p></div>
+        <div><p>{other}</p></div></div><div class="x7">{short} {links}</div>""",
     "table": """
         <table><tr><td colspan=2>{links}<tr><td>{links}<br>{short}
         <td><h2>{title}</h2>{one}<br><br>{two}<p>{three}<tr><td>{short}</table>""",
-    "no headline": "<div>{links}</div><div><p>{title} {one}</p><p>{two}</p><p>{three}</p></div><div>{short}</div>",
-    "no container": "<body><nav>{links}</nav><h1>{title}</h1><p>{one}<p>{two}<p>{three}<footer>{other}",
+    "no headline": """
+        <div>{links}</div><div><p>{title} {one}</p><p>{two}</p><p>{three}</p></div>
+        <div>{short}</div>""",
+    "no container": """
+        <body><nav>{links}</nav><h1>{title}</h1><p>{one}<p>{two}<p>{three}<footer>{other}""",
     "sections": """
         <div role="navigation">{links}</div><div role="main"><h1>{title}</h1><section><p>{one}</p>
         </section><aside>{other}</aside><section><div><p>{two}</p></div></section><pre>{three}</pre>
@@ -73,7 +76,9 @@ def test_held_out_pages(model):
     for number in range(300):
         page = Page.parse(compose_page(f"held out/{number}"))
         kept = model.field.marginals(page.tree()) >= model.threshold
-        right += sum(len(x.text) for x, keep in zip(page.nodes, kept, strict=True) if keep == x.is_content)
+        right += sum(
+            len(x.text) for x, keep in zip(page.nodes, kept, strict=True) if keep == x.is_content
+        )
         total += sum(len(node.text) for node in page.nodes)
     assert right / total > 0.98
 
@@ -92,7 +97,9 @@ def test_odd_pages(spark, model):
         "<div>" * 5000 + "deep down": "deep down",
     }
     pages = with_clashing_columns(literal_table(spark, zip([*cases, ""]), "html STRING"))
-    found = values(extract_main_text(pages.selectExpr("*", "1 AS text"), model), "html", "text", "n_chars")
+    found = values(
+        extract_main_text(pages.selectExpr("*", "1 AS text"), model), "html", "text", "n_chars"
+    )
     assert {page: text for page, text, _ in found} == cases
     assert [length for *_, length in found] == [len(text) for _, text, _ in found]
     assert len(found) == len(cases) + 1

@@ -31,7 +31,9 @@ def all_pairs(rows):
         if x and 5 * len(x & y) >= 4 * (len(x) + len(y) - len(x & y))
     ]
     components, degrees = smallest_reachable(sets, links), Counter(itertools.chain(*links))
-    return sorted((doc_id, len(x), components[doc_id], degrees[doc_id]) for doc_id, x in sets.items())
+    return sorted(
+        (doc_id, len(x), components[doc_id], degrees[doc_id]) for doc_id, x in sets.items()
+    )
 
 
 def edited(generator, text, n_edits):
@@ -42,7 +44,9 @@ def edited(generator, text, n_edits):
 
 
 @settings(max_examples=400, deadline=None, database=None)
-@given(st.integers(1, 300), st.floats(0, 1), st.sampled_from(["1/2", "4/5", "1"]), st.integers(0, 999))
+@given(
+    st.integers(1, 300), st.floats(0, 1), st.sampled_from(["1/2", "4/5", "1"]), st.integers(0, 999)
+)
 def test_sets_at_the_threshold_share_a_signature(n_common, split, threshold, seed):
     generator, threshold = np.random.default_rng(seed), Fraction(threshold)
     elements = generator.integers(2**64, size=int(n_common / threshold), dtype=np.uint64)
@@ -87,7 +91,21 @@ def test_hot_groups_chains_and_boilerplate_in_small_blocks(spark, configure):
 def test_odd_rows(spark):
     long = prose(random.Random(5), 150_000)
     nine = "a b c d e f g h i"
-    texts = [None, "", " \t\r\n", None, "One", "oNE\x0b", "É", "é", "a\xa0b", "a b", "b a", "x " * 9, "x " * 5]
+    texts = [
+        None,
+        "",
+        " \t\r\n",
+        None,
+        "One",
+        "oNE\x0b",
+        "É",
+        "é",
+        "a\xa0b",
+        "a b",
+        "b a",
+        "x " * 9,
+        "x " * 5,
+    ]
     rows = list(enumerate([*texts, nine, nine[:-2], nine[4:], long, f"{long} more"]))
     table = documents(spark, [*rows, rows[4], rows[5], (None, "One")])
     expected = all_pairs(rows)

@@ -65,7 +65,9 @@ def test_odd_rows(spark, model):
     two = "All rights reserved.\nReleased under the MIT License."
     long = f"{prose(random.Random(2), 100_000)[:-1]} released under the MIT License"
     rows = [(None, two), (1, None), (2, ""), (3, long), (4, two), (4, two)]
-    assert values(licences.document_licences(documents(spark, rows), model), "doc_id", "families") == [
+    assert values(
+        licences.document_licences(documents(spark, rows), model), "doc_id", "families"
+    ) == [
         (None, ["MIT", "proprietary"]),
         (1, []),
         (2, []),
@@ -76,9 +78,20 @@ def test_odd_rows(spark, model):
 
 
 def test_the_sample_corpus(spark, medium_data):
-    marks = {"MIT": "MIT", "Apache": "Apache", "GNU": "GPL", "BY-NC": "CC-BY-NC", "rights": "proprietary"}
+    marks = {
+        "MIT": "MIT",
+        "Apache": "Apache",
+        "GNU": "GPL",
+        "BY-NC": "CC-BY-NC",
+        "rights": "proprietary",
+    }
     expected = [
-        (row["doc_id"], ",".join(sorted(x for mark, x in marks.items() if f" {mark} " in row["text"])))
+        (
+            row["doc_id"],
+            ",".join(sorted(x for mark, x in marks.items() if f" {mark} " in row["text"])),
+        )
         for row in pq.read_table(f"{medium_data}/documents.parquet").to_pylist()
     ]
-    assert values(queries.licence_scan(spark, medium_data), "doc_id", "families") == sorted(expected)
+    assert values(
+        queries.licence_scan(spark, medium_data), "doc_id", "families"
+    ) == sorted(expected)

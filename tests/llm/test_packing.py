@@ -19,7 +19,13 @@ from tallyhouse.llm.tokens import encoder_for, read_tokenizer
 from tests.builders import values
 from tests.llm.builders import documents, prose
 
-AWKWARD = [*" \n\t\x85\xa0\x1c\N{EM SPACE}\N{IDEOGRAPHIC SPACE}.!'1é食🎁<", "  ", "'s", "word", "<|endoftext|>"]
+AWKWARD = [
+    *" \n\t\x85\xa0\x1c\N{EM SPACE}\N{IDEOGRAPHIC SPACE}.!'1é食🎁<",
+    "  ",
+    "'s",
+    "word",
+    "<|endoftext|>",
+]
 
 
 @pytest.fixture(scope="module")
@@ -37,10 +43,14 @@ def ids_of(tokenizer, text):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.none() | st.lists(st.sampled_from(AWKWARD), max_size=12).map("".join), min_size=1))
+@given(
+    st.lists(st.none() | st.lists(st.sampled_from(AWKWARD), max_size=12).map("".join), min_size=1)
+)
 def test_looking_up_words_gives_the_ids_of_the_tokenizer(definition, tokenizer, texts):
     ids, ends = encoder_for(definition).encode(pa.array(["skipped", *texts], pa.string())[1:])
-    assert [list(part) for part in np.split(ids, ends[:-1])] == [ids_of(tokenizer, x) for x in texts]
+    assert [list(part) for part in np.split(ids, ends[:-1])] == [
+        ids_of(tokenizer, x) for x in texts
+    ]
 
 
 @settings(max_examples=300, deadline=None, database=None)
@@ -52,7 +62,9 @@ def test_no_other_choice_of_cuts_costs_less(steps):
     def cost(cuts):
         spans = list(itertools.pairwise(cuts))
         fits = all(stop - start <= 10 for start, stop in spans)
-        return sum(10 - (stop - start) + penalties[stop] for start, stop in spans) if fits else np.inf
+        return sum(
+            10 - (stop - start) + penalties[stop] for start, stop in spans
+        ) if fits else np.inf
 
     inner = (itertools.combinations(places[1:-1], n) for n in range(len(places)))
     least = min(cost([0, *cuts, places[-1]]) for cuts in itertools.chain(*inner))
@@ -61,7 +73,9 @@ def test_no_other_choice_of_cuts_costs_less(steps):
 
 def test_odd_rows_come_back_whole_and_in_order_on_any_partitioning(spark, tokenizer, configure):
     generator = random.Random(1)
-    texts = [None, "", " ", "x" * 5000, "word " * 900, *(prose(generator, n * n) for n in range(1, 30))]
+    texts = [
+        None, "", " ", "x" * 5000, "word " * 900, *(prose(generator, n * n) for n in range(1, 30))
+    ]
     rows = [*enumerate(texts, start=-3), (50, "Twice."), (50, "Twice."), (None, "Last.")]
     packing = Packing(window=64, stretch_bytes=5000)
     pieces = pack_documents(documents(spark, rows[::-1]), packing=packing)
@@ -82,9 +96,13 @@ def test_odd_rows_come_back_whole_and_in_order_on_any_partitioning(spark, tokeni
 
 
 def test_cuts_fall_between_documents_or_else_between_sentences(spark, tokenizer):
-    rows = documents(spark, [(2, "One two. Three four"), (1, "So it is. Pi is 3.14 or so. The end is near")])
+    rows = documents(
+        spark, [(2, "One two. Three four"), (1, "So it is. Pi is 3.14 or so. The end is near")]
+    )
     pieces = pack_documents(rows, -rows.doc_id, Packing(window=9)).orderBy("sequence_id", "offset")
-    assert [(row.offset, tokenizer.decode(np.frombuffer(row.ids, "<u4"))) for row in pieces.collect()] == [
+    assert [
+        (row.offset, tokenizer.decode(np.frombuffer(row.ids, "<u4"))) for row in pieces.collect()
+    ] == [
         (0, 'One two. Three four"'),
         (0, "So it is."),
         (0, " Pi is 3.14 or so."),
@@ -97,7 +115,9 @@ def test_the_sample_corpus(spark, tokenizer, medium_data):
     table = pq.read_table(f"{medium_data}/documents.parquet").to_pylist()
     ids = {row["doc_id"]: np.array([*ids_of(tokenizer, row["text"]), 1], "<u4") for row in table}
     done, filled = defaultdict(int), defaultdict(int)
-    for piece in queries.packed_pieces(spark, medium_data).orderBy("sequence_id", "offset").collect():
+    for piece in queries.packed_pieces(spark, medium_data).orderBy(
+        "sequence_id", "offset"
+    ).collect():
         own = ids[piece.doc_id]
         assert (piece.start, piece.offset) == (done[piece.doc_id], filled[piece.sequence_id])
         assert piece.ids_crc32 == zlib.crc32(own[piece.start : piece.start + piece.length])

@@ -64,4 +64,6 @@ def test_the_sample_corpus(spark, small_data):
     packed = {doc_id for (doc_id,) in values(corpus_pipeline.run(spark, small_data), "doc_id")}
     labels = queries.read_table(spark, small_data, "labels")
     assert len(packed) > 80
-    assert len(packed & {doc_id for (doc_id,) in values(labels.where("quality = 0"), "doc_id")}) <= 1
+    assert len(
+        packed & {doc_id for (doc_id,) in values(labels.where("quality = 0"), "doc_id")}
+    ) <= 1

@@ -1,4 +1,4 @@
-"""The operators that promise built-in functions alone start no Python worker in any of their jobs."""
+"""The operators that promise built-in functions alone plan no Python in any of their jobs."""
 
 import re
 
@@ -20,4 +20,6 @@ def test_no_python_and_no_product(spark, small_data, monkeypatch, query):
 
     monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
     pinned(query(spark, small_data), "result")
-    assert not re.findall("Python|Pandas|Arrow|ExistingRDD|CartesianProduct|NestedLoop", "".join(plans))
+    assert not re.findall(
+        "Python|Pandas|Arrow|ExistingRDD|CartesianProduct|NestedLoop", "".join(plans)
+    )

@@ -25,9 +25,19 @@ def labels(spark, rows):
 def model(spark):
     generator = random.Random(1)
     kinds = [generator.choice([prose, prose, junk]) for _ in range(200)]
-    texts = ("\n".join(kind(generator, generator.randint(2, 60)) for _ in range(4)) for kind in kinds)
-    marks = [*enumerate(int(kind is prose) for kind in kinds), (None, 1), (0, None), (900, 0), (901, 1)]
-    return QualityModel.fit(documents(spark, [*enumerate(texts), (900, None)]), labels(spark, marks))
+    texts = (
+        "\n".join(kind(generator, generator.randint(2, 60)) for _ in range(4)) for kind in kinds
+    )
+    marks = [
+        *enumerate(int(kind is prose) for kind in kinds),
+        (None, 1),
+        (0, None),
+        (900, 0),
+        (901, 1),
+    ]
+    return QualityModel.fit(
+        documents(spark, [*enumerate(texts), (900, None)]), labels(spark, marks)
+    )
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, medium_data):
@@ -59,7 +69,9 @@ def test_odd_rows(spark, model):
     generator = random.Random(4)
     good = prose(generator, 30)
     late_junk = f"{good}\n" * 2000 + junk(generator, 150_000)
-    rows = documents(spark, [(1, None), (2, ""), (3, " \n"), (4, late_junk), (None, good), (5, good), (5, good)])
+    rows = documents(
+        spark, [(1, None), (2, ""), (3, " \n"), (4, late_junk), (None, good), (5, good), (5, good)]
+    )
     scores = [score for _, score in values(score_quality(rows, model), "doc_id", "score")]
     assert scores[1:4] == [0, 0, 0]
     assert scores[0] == pytest.approx(scores[-1])
@@ -69,4 +81,6 @@ def test_odd_rows(spark, model):
 
 def test_without_labels_every_text_scores_a_half(spark):
     rows = documents(spark, [(1, "Words.")])
-    assert values(score_quality(rows, QualityModel.fit(rows, labels(spark, []))), "score") == [(0.5,)]
+    assert values(
+        score_quality(rows, QualityModel.fit(rows, labels(spark, []))), "score"
+    ) == [(0.5,)]

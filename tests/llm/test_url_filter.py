@@ -63,4 +63,7 @@ def test_the_sample_pages(spark, medium_data):
     judged = queries.url_verdicts(spark, medium_data)
     assert judged.count() == queries.read_table(spark, medium_data, "pages").count()
     unruled = values(judged.where("rule IS NULL"), "host", "verdict")
-    assert {("-" in host, verdict) for host, verdict in unruled} == {(True, "block"), (False, "allow")}
+    assert {("-" in host, verdict) for host, verdict in unruled} == {
+        (True, "block"),
+        (False, "allow"),
+    }
