@@ -17,6 +17,8 @@ from tallyhouse.sources.layouts import Layout
 
 RECORD_IDS = ("file_id", "record_no", "household_id")
 
+CONTENT_SCHEMA = "household_id BIGINT, layout STRING, digest STRING"
+
 _FILE = ("file_id", "household_id", "layout", "loaded_at")
 _CONTENT = ["household_id", "layout", "digest"]
 
@@ -42,7 +44,7 @@ def record_digests(records: DataFrame) -> DataFrame:
 
 
 def first_deliveries(files: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """Of `file_digests` with equal household, layout and text the earliest, unless it is `known`."""
+    """The earliest of the `file_digests` with one household, layout and text, unless `known`."""
     earliest = F.min(F.struct("loaded_at", "file_id")).alias("earliest")
     firsts = files.dropna(subset="digest").groupBy(*_CONTENT).agg(earliest)
     firsts = firsts if known is None else firsts.join(known, _CONTENT, "left_anti")
@@ -82,7 +84,7 @@ def raw_rows(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFra
 
 
 def normalise_exports(records: DataFrame, booked: DataFrame, files: DataFrame) -> DataFrame:
-    """`normalise_statements` of the records of the `booked` files, and a row for each without text."""
+    """`normalise_statements` of the `booked` files' records, and a row per file without text."""
     rows = normalise_statements(raw_rows(records.join(booked, "file_id", "left_semi")))
     return union_all([rows, files_without_text(files).withColumnRenamed("reason", "outcome")])
 

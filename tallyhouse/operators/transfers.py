@@ -101,7 +101,8 @@ def _pair_in_rows(legs: DataFrame, tolerance: Tolerance) -> DataFrame:
         )
 
     def accept(taken: Column, pair: Column) -> Column:
-        is_used = any_of(F.array_contains(taken[x], pair[x]) for x in ("out_entry_id", "in_entry_id"))
+        ends = ("out_entry_id", "in_entry_id")
+        is_used = any_of(F.array_contains(taken[end], pair[end]) for end in ends)
         return F.when(is_used, taken).otherwise(F.array_append(taken, pair))
 
     is_outflow = F.col("is_outflow")

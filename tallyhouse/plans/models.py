@@ -74,7 +74,8 @@ BUILD_ORDER = (
 )
 TABLES = tuple(name for step in BUILD_ORDER for name in step)
 
-_BY_MONTH = {"month": "trunc(local_date, 'MONTH')"}
+# Every task writes a file to every partition. A month of a task's accounts would make a tiny one.
+_BY_YEAR = {"year": "year(local_date)"}
 
 
 def all_models(spark: SparkSession, period: Period) -> dict[str, Model]:
@@ -285,7 +286,7 @@ def _currency_models(currency: str, period: Period) -> list[Model]:
             f"Every bank account's balance and currency gain on every day, in {currency}.",
             (f"{code}_entries", f"{code}_daily_rates"),
             partial(balances.cash_balances, currency=currency, dates=daily),
-            partitions=_BY_MONTH,
+            partitions=_BY_YEAR,
         ),
         Model(
             f"{code}_investment_balances",
@@ -293,7 +294,7 @@ def _currency_models(currency: str, period: Period) -> list[Model]:
             f"Every position's value and cumulative gains on every day, in {currency}.",
             (f"{code}_position_movements",),
             partial(balances.investment_balances, currency=currency, dates=daily),
-            partitions=_BY_MONTH,
+            partitions=_BY_YEAR,
         ),
         Model(
             f"{code}_consolidated_balances",
@@ -301,6 +302,6 @@ def _currency_models(currency: str, period: Period) -> list[Model]:
             f"Cash, card and investment balances on every day, in {currency}.",
             (f"{code}_cash_balances", f"{code}_investment_balances"),
             partial(balances.consolidate_balances, currency=currency, dates=daily),
-            partitions={"is_latest_date": "is_latest_date", **_BY_MONTH},
+            partitions={"is_latest_date": "is_latest_date", **_BY_YEAR},
         ),
     ]

@@ -89,7 +89,8 @@ class Warehouse:
 
     def side_table(self, path: str, description: str = "", **partitions: str) -> Table:
         """A stored table that is no model, at `path` within the warehouse's folder."""
-        return Table(self.spark, f"{self.folder}/{path}", description, COLUMN_DESCRIPTIONS, partitions)
+        path = f"{self.folder}/{path}"
+        return Table(self.spark, path, description, COLUMN_DESCRIPTIONS, partitions)
 
     def publish(self, *names: str) -> DataFrame:
         """Replace the tables of these models, and only these, and return the last of them."""
@@ -114,9 +115,9 @@ class Warehouse:
                 due = [c for c in checks if unwritten.isdisjoint(self._with_sources([c.table]))]
                 checks = [check for check in checks if check not in due]
                 results = self.check(due)
-                failed |= {c.table for c, result in zip(due, results, strict=True) if not result.passed}
+                failed |= {c.table for c, x in zip(due, results, strict=True) if not x.passed}
                 report.checks += results
-            sound = [name for name in step if name in needed and failed.isdisjoint(self._sources(name))]
+            sound = [x for x in step if x in needed and failed.isdisjoint(self._sources(x))]
             self._write(sound)
             unwritten.difference_update(sound)
             report.written += sound
@@ -158,7 +159,8 @@ class Warehouse:
         if name not in self.models:
             return self.inputs.read(name)
         model = self.models[name]
-        return model.build(*(self.stored(x) if x in model.rereads else self[x] for x in model.inputs))
+        inputs = (self.stored(x) if x in model.rereads else self[x] for x in model.inputs)
+        return model.build(*inputs)
 
     def _forget_plans(self) -> None:
         self._frames, self._on_disk = {}, {}

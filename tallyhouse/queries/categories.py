@@ -183,8 +183,15 @@ def bookkeeping_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
         .read()
         .join(origins, "row_id")
         .select(
-            *("file_id", "record_no", "household_id", "bank_source", "local_date", "local_currency"),
-            *("local_amount", "category", "description", "category3", "sgd_amount"),
+            *("file_id", "record_no", "household_id", "bank_source", "local_date"),
+            *(
+                "local_currency",
+                "local_amount",
+                "category",
+                "description",
+                "category3",
+                "sgd_amount",
+            ),
             filled_in.alias("filled_in_run"),
             F.when(filled_in.isNotNull(), F.col("confidence")).alias("confidence"),
         )

@@ -27,7 +27,7 @@ _chosen: ContextVar[Warehouse | None] = ContextVar("warehouse", default=None)
 
 @contextmanager
 def working_in(warehouse: Warehouse) -> Iterator[None]:
-    """Let ready-made jobs use this warehouse's folder, period and sources, whatever the settings."""
+    """Let ready-made jobs use this warehouse's folder, period and sources."""
     token = _chosen.set(warehouse)
     try:
         yield
@@ -48,9 +48,9 @@ def from_statements(spark: SparkSession, data_dir: str) -> Warehouse:
 
 
 def from_ledger(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A warehouse whose ledger has an `entry_id`: the input `ledger_entries`, or that of `working_in`.
+    """A warehouse whose ledger is the input `ledger_entries`, or else that of `working_in`.
 
-    An entry of a statement row takes an id from that row's, with a second one for its mirror.
+    An entry of a statement row takes its `entry_id` from that row's id. So does its mirror.
     """
     warehouse = from_statements(spark, data_dir)
     ledger = warehouse["ledger" if _chosen.get() else "ledger_entries"]

@@ -1,4 +1,4 @@
-"""The main reports, answered from the marts of a warehouse that was built earlier, in their order."""
+"""The main reports, in their order, from the marts of a warehouse that was built earlier."""
 
 from collections.abc import Callable
 from dataclasses import dataclass

@@ -9,18 +9,20 @@ Nothing is ever deleted here, so earlier versions stay readable. A table has one
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.columns import all_of
-from tallyhouse.functions.frames import union_all
+from tallyhouse.functions.frames import literal_table, union_all
 from tallyhouse.sources import files
 from tallyhouse.sources.scratch import pinned
 
 # Each write has a folder of this name, which Spark takes for the outermost partition.
 _WRITE = "write=w"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -73,12 +75,17 @@ class Table:
         """The rows of the given version, or of the latest. Later writes don't affect the frame."""
         return self._rows(self.version(number))
 
+    def read_or_empty(self, schema: str) -> DataFrame:
+        """The latest rows, or before the first write no rows of `schema`."""
+        return self.read() if self.exists() else literal_table(self.spark, [], schema)
+
     def replace(self, rows: DataFrame, token: str | None = None) -> DataFrame:
         """Make `rows` the table's whole content and return them as stored."""
         if not self.was_written_by(token):
             notes = {name: {"comment": text} for name, text in self.column_descriptions.items()}
             rows = rows.select(*(rows[x].alias(x, metadata=notes.get(x)) for x in rows.columns))
-            self._commit(Version(rows.schema.jsonValue(), self.description, self._write(rows), token))
+            folders = self._write(rows)
+            self._commit(Version(rows.schema.jsonValue(), self.description, folders, token))
         return self.read()
 
     def append(self, rows: DataFrame, token: str | None = None) -> None:
@@ -86,8 +93,8 @@ class Table:
         if not self.exists():
             self.replace(rows, token)
         elif not self.was_written_by(token):
-            version = self.version()
-            self._commit(replace(version, folders=[*version.folders, *self._write(rows)], token=token))
+            version, added = self.version(), self._write(rows)
+            self._commit(replace(version, folders=[*version.folders, *added], token=token))
 
     def merge(
         self,
@@ -128,7 +135,7 @@ class Table:
 
         folder = F.regexp_extract("_metadata.file_path", f".*/({_WRITE}.*)/", 1).alias("_folder")
         hit = self._rows(version, folder).join(stale, matches, "left_semi").select("_folder")
-        touched = {name for (name,) in hit.distinct().collect()}
+        touched = {unquote(name) for (name,) in hit.distinct().collect()}
         kept = self._rows(replace(version, folders=sorted(touched) or version.folders[:1]))
         kept = kept if touched else kept.limit(0)
         remaining = kept.join(stale, matches, "left_anti")
@@ -159,7 +166,10 @@ class Table:
             f"{_identifier(column.name)} COMMENT {_literal(column.metadata.get('comment', ''))}"
             for column in schema
         )
-        typed = ", ".join(f"CAST({_identifier(c.name)} AS {c.dataType.simpleString()})" for c in schema)
+        typed = ", ".join(
+            f"CAST({_identifier(column.name)} AS {column.dataType.simpleString()})"
+            for column in schema
+        )
         self.spark.sql(
             f"CREATE OR REPLACE VIEW IDENTIFIER({_literal(name)}) ({columns}) "
             f"COMMENT {_literal(version.description)} "
@@ -170,7 +180,8 @@ class Table:
         schema, base = StructType.fromJson(version.schema), f"{self.path}/data"
         reader = self.spark.read.schema(schema).option("basePath", base)
         scan = reader.parquet(*(f"{base}/{name}" for name in version.folders))
-        return scan.select(*(F.col(c.name).alias(c.name, metadata=c.metadata) for c in schema), *more)
+        described = (F.col(x.name).alias(x.name, metadata=x.metadata) for x in schema)
+        return scan.select(*described, *more)
 
     def _write(self, rows: DataFrame) -> list[str]:
         name = f"{_WRITE}{uuid.uuid4().hex}"
@@ -179,7 +190,7 @@ class Table:
         if folders := self._folders_in(name):
             return folders
         # Partitioned, no rows leave no file. One without rows keeps the folder readable.
-        empty = "/".join([name, *(f"{column}=__HIVE_DEFAULT_PARTITION__" for column in self.partitions)])
+        empty = "/".join([name, *(f"{column}={_NULL_PARTITION}" for column in self.partitions)])
         placed.drop(*self.partitions).limit(0).write.parquet(f"{self.path}/data/{empty}")
         return [empty]
 

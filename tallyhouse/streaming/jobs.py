@@ -41,8 +41,8 @@ def statement_files_job(warehouse: Warehouse) -> StreamJob:
     booked = _table(warehouse, "booked_files", "The digests of the exports that have been booked.")
 
     def book(batch: DataFrame) -> DataFrame:
-        files = exports.file_digests(batch)
-        new = lookup_table(exports.first_deliveries(files, booked.read() if booked.exists() else None))
+        files, known = exports.file_digests(batch), booked.read_or_empty(exports.CONTENT_SCHEMA)
+        new = lookup_table(exports.first_deliveries(files, known))
         records = exports.normalise_exports(exports.data_records(batch), new, files)
         return union_all([records, new])
 
@@ -75,6 +75,7 @@ def monthly_spending_job(warehouse: Warehouse) -> StreamJob:
         "Each household's expenses per month and category group, in SGD.",
         spending.monthly_spending(live["sgd_transactions"]),
         ["household_id", "month", "category2"],
+        year="left(month, 4)",
     )
 
 
@@ -113,6 +114,7 @@ def load_checks_job(warehouse: Warehouse) -> StreamJob:
         "The faults in the statement rows of each day of arrival and layout.",
         faults_per_load(flagged),
         ["load_date", "layout"],
+        year="year(load_date)",
     )
 
 
@@ -143,8 +145,8 @@ def predictions_job(
     return StreamJob(inputs, _checkpoint(warehouse, "predictions"), sinks, score)
 
 
-def _table(warehouse: Warehouse, name: str, description: str) -> Table:
-    return warehouse.side_table(f"live/{name}", description)
+def _table(warehouse: Warehouse, name: str, description: str, **partitions: str) -> Table:
+    return warehouse.side_table(f"live/{name}", description, **partitions)
 
 
 def _checkpoint(warehouse: Warehouse, name: str) -> str:
@@ -166,7 +168,12 @@ def _live_view(warehouse: Warehouse, fixed: Sequence[str], **streams: str) -> Wa
 
 
 def _upsert_job(
-    warehouse: Warehouse, name: str, description: str, totals: DataFrame, key: Sequence[str]
+    warehouse: Warehouse,
+    name: str,
+    description: str,
+    totals: DataFrame,
+    key: Sequence[str],
+    **partitions: str,
 ) -> StreamJob:
-    sink = Sink(_table(warehouse, name, description), key=key)
+    sink = Sink(_table(warehouse, name, description, **partitions), key=key)
     return StreamJob(totals, _checkpoint(warehouse, name), [sink])

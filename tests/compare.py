@@ -30,7 +30,8 @@ def _in_order(table: pa.Table) -> pa.Table:
     others = [
         f'round("{field.name}", 6)' for field in table.schema if pa.types.is_floating(field.type)
     ]
-    return duckdb.from_arrow(table).order(", ".join(exact + others)).to_arrow_table()
+    with duckdb.connect() as connection:
+        return connection.from_arrow(table).order(", ".join(exact + others)).to_arrow_table()
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:

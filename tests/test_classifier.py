@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tallyhouse.classifier import evaluation, model, solver
 from tallyhouse.classifier.features import amount_feature, term_vocabulary, tfidf_features
 from tallyhouse.classifier.hyperparameters import DEFAULTS, Hyperparameters
-from tallyhouse.classifier.inputs import unlabelled_entries
 from tallyhouse.classifier.model import Classifier
 from tallyhouse.classifier.training import NoTrainingDataError, stratified_folds, training_set
 from tallyhouse.queries import definitions
@@ -67,7 +66,9 @@ class DenseProblem:
         return DEFAULTS.c * loss + (weights[:-1] ** 2).sum() / 2
 
     def gradient(self, weights):
-        gradient = DEFAULTS.c * self.features.to_numpy().T @ (self.probabilities(weights) - self.labels)
+        gradient = DEFAULTS.c * self.features.to_numpy().T @ (
+            self.probabilities(weights) - self.labels
+        )
         gradient[:-1] += weights[:-1]
         return gradient
 
@@ -92,8 +93,11 @@ def test_the_fit_reaches_the_minimum(fitted, problem):
     assert problem.objective(weights) < 1.00001 * problem.minimum(weights)
 
 
-def test_the_fit_converges_on_exact_amounts_however_the_rows_are_split(spark, medium_data, monkeypatch):
-    rows, large = training_set(Inputs(spark, medium_data).read("ledger_entries")), DenseProblem(medium_data)
+def test_the_fit_converges_on_exact_amounts_however_the_rows_are_split(
+    spark, medium_data, monkeypatch
+):
+    rows = training_set(Inputs(spark, medium_data).read("ledger_entries"))
+    large = DenseProblem(medium_data)
     weights = large.matrix(Classifier.fit(rows))
     monkeypatch.setattr(model, "_ROWS_PER_TASK", 1500)
     split = large.matrix(Classifier.fit(rows.repartition(3)))
@@ -133,15 +137,20 @@ def test_a_fit_survives_the_loss_of_its_cached_blocks(spark, training, fitted, m
 
 
 def test_the_number_of_categories_has_no_cap(spark):
-    rows = spark.range(10_001).selectExpr("'' AS description", "1D AS local_amount", "string(id) AS category")
-    assert Classifier.fit(rows).predict(rows.limit(1)).first().confidence == pytest.approx(1 / 10_001)
+    rows = spark.range(10_001).selectExpr(
+        "'' AS description", "1D AS local_amount", "string(id) AS category"
+    )
+    assert (
+        Classifier.fit(rows).predict(rows.limit(1)).first().confidence == pytest.approx(1 / 10_001)
+    )
 
 
 def test_a_setting_bounds_the_rows_that_are_learnt_from(training, fitted, configure):
     configure(TRAINING_ROWS_SETTING, training.count() // 2)
     bounded = Classifier.fit(training)
     assert bounded.vocabulary.num_rows < 0.8 * fitted.vocabulary.num_rows
-    assert bounded.predict(training).where("category = predicted_category").count() > 0.7 * training.count()
+    correct = bounded.predict(training).where("category = predicted_category")
+    assert correct.count() > 0.7 * training.count()
 
 
 def test_term_weights_are_the_same_without_any_broadcast(training, small_data, configure):

@@ -81,7 +81,11 @@ def test_from_csv_files_alone_through_the_classifier_to_reports(spark, tmp_path,
     for name, text in texts.items():
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_text(text)
-    places = [f"--warehouse={tmp_path}/warehouse", "--calendar-start=2024-01-01", "--as-of=2024-01-05"]
+    places = [
+        f"--warehouse={tmp_path}/warehouse",
+        "--calendar-start=2024-01-01",
+        "--as-of=2024-01-05",
+    ]
     sources = [
         f"--holdings={tmp_path}/holdings",
         f"--quotes={tmp_path}/quotes.csv",

@@ -83,7 +83,9 @@ def test_the_review_and_the_trade_off_rest_on_the_same_predictions(result):
     correct = review["category"] == review["predicted_category"]
     assert correct.sum() == result("cross_validate_classifier")["n_correct"].sum()
     tradeoff = result("threshold_tradeoff").set_index("threshold")
-    assert tradeoff.loc[0.8, "n_written"] - tradeoff.loc[0.8, "n_correct"] == review.is_suspect.sum()
+    assert tradeoff.loc[0.8, "n_written"] - tradeoff.loc[
+        0.8, "n_correct"
+    ] == review.is_suspect.sum()
     assert tradeoff.loc[0, "coverage"] == 1
     assert tradeoff.loc[0.8, "coverage"] >= 0.4
     assert tradeoff.loc[0.8, "accuracy"] >= 0.85
@@ -93,7 +95,9 @@ def test_the_write_back_does_what_the_dry_run_shows(result, stated):
     review = result("classify_dry_run").set_index("row_id").sort_index()
     assert list(review.index) == sorted(stated("inference_inputs")["row_id"])
     writes, descriptions = review["will_write"] == "YES", review["_description_computed"]
-    assert_knows_the_familiar(stated("training_set"), descriptions, review.predicted_category, writes)
+    assert_knows_the_familiar(
+        stated("training_set"), descriptions, review.predicted_category, writes
+    )
 
     rows = result("classify_write_back").set_index("row_id").sort_index()
     filled, others = rows[rows["is_predicted"]], rows[~rows["is_predicted"]]
@@ -107,7 +111,9 @@ def test_streamed_rows_are_routed_by_confidence(result, stated):
     assert sorted(rows["row_id"]) == sorted(stated("inference_inputs")["row_id"])
     writes = rows["route"] == "write"
     assert list(writes) == list(rows["confidence"] >= 0.8)
-    assert_knows_the_familiar(stated("training_set"), rows.description, rows.predicted_category, writes)
+    assert_knows_the_familiar(
+        stated("training_set"), rows.description, rows.predicted_category, writes
+    )
 
 
 def test_repeated_write_backs_fill_only_what_is_confident(result, stated, small_data):
@@ -121,11 +127,15 @@ def test_repeated_write_backs_fill_only_what_is_confident(result, stated, small_
 
 
 def assert_only_blanks_are_filled(before, after, key, is_filled):
-    both = after.assign(filled=is_filled).merge(before, "outer", key, suffixes=("", "_old"), indicator=True)
+    both = after.assign(filled=is_filled).merge(
+        before, "outer", key, suffixes=("", "_old"), indicator=True
+    )
     assert set(both["_merge"]) <= {"both", "left_only"}
     assert both["filled"][both["_merge"] == "left_only"].all()
     both = both[both["_merge"] == "both"]
-    assert list(both["filled"]) == list(both["category"].fillna("") != both["category_old"].fillna(""))
+    assert list(both["filled"]) == list(
+        both["category"].fillna("") != both["category_old"].fillna("")
+    )
     assert is_blank(both["category_old"][both["filled"]]).all()
     assert both["local_amount"].equals(both["local_amount_old"])
 
@@ -144,7 +154,9 @@ def test_two_cycles_fill_the_blanks_of_the_exports(result, stated, medium_data):
     assert set(after["filled_in_run"][filled]) == {1, 2}
     assert list(after["confidence"] >= 0.8) == list(filled) == list(after["confidence"].notna())
 
-    active = run_sql(medium_data, f"FROM statement_files WHERE layout IN {ACTIVE_SHEETS}")["file_id"]
+    active = run_sql(
+        medium_data, f"FROM statement_files WHERE layout IN {ACTIVE_SHEETS}"
+    )["file_id"]
     blank = is_blank(before["category"]) & before["file_id"].isin(active.to_pylist())
     assert filled.sum() >= blank.sum() / 4
     training, fills = (

@@ -45,7 +45,10 @@ def test_ids_edits_and_predictions_stay_on_their_rows(spark, tmp_path):
     warehouse = warehouse_with(spark, tmp_path, statement_files=[first])
     before = by_record(sheets.load_exports(warehouse))
     cleared, corrected = before[50, 1].row_id, before[50, 2].row_id
-    corrections = [edit(cleared, "category", None), edit(corrected, "transaction_amount_local", "999")]
+    corrections = [
+        edit(cleared, "category", None),
+        edit(corrected, "transaction_amount_local", "999"),
+    ]
     deliver(warehouse, "cell_edits", corrections)
     sheets.take_in_everything(reopened(warehouse))
     stamp = keep_books(reopened(warehouse), NOON)
@@ -83,7 +86,9 @@ def test_an_edit_waits_for_its_row(spark, tmp_path):
     assert quarantine(warehouse, "edits").read().isEmpty()
 
 
-def test_a_stopped_load_doubles_nothing_and_a_grown_file_adds_its_rest(spark, tmp_path, monkeypatch):
+def test_a_stopped_load_doubles_nothing_and_a_grown_file_adds_its_rest(
+    spark, tmp_path, monkeypatch
+):
     warehouse, append = warehouse_with(spark, tmp_path), Table.append
     warehouse["statement_files"] = frame(spark, "statement_files", [export(1, ("a", 1, ""))])
 
@@ -97,7 +102,10 @@ def test_a_stopped_load_doubles_nothing_and_a_grown_file_adds_its_rest(spark, tm
 
     grown = export(1, ("a", 1, ""), ("b", 2, ""))
     warehouse["statement_files"] = frame(spark, "statement_files", [grown])
-    assert values(sheets.load_exports(warehouse), "row_id", "record_no") == [known, (known[0] + 1, 2)]
+    assert values(sheets.load_exports(warehouse), "row_id", "record_no") == [
+        known,
+        (known[0] + 1, 2),
+    ]
 
 
 def test_statement_rows_may_not_take_the_ids_of_records(spark, tmp_path):

@@ -72,14 +72,16 @@ def warehouse(spark, tmp_path_factory):
 @pytest.fixture
 def job(spark, warehouse):
     with working_in(warehouse):
-        yield lambda name: READY_MADE_JOBS[name](spark, warehouse.inputs.folder).drop("household_id")
+        yield lambda name: READY_MADE_JOBS[name](spark, warehouse.inputs.folder).drop(
+            "household_id"
+        )
 
 
 EXPECTED = {
     "monthly_spending": [
-        ("2024-01", "Home", 1, -60),
-        ("2024-01", "Meals", 2, -20),
-        ("2024-02", "Home", 1, -50),
+        ("2024-01", "Home", -60),
+        ("2024-01", "Meals", -20),
+        ("2024-02", "Home", -50),
     ],
     "spending_hierarchy": [
         (0, None, None, None, 6, 70),
