@@ -7,6 +7,7 @@
 4. Only the texts of candidates are shuffled to the blocks, where overlaps are counted exactly.
 """
 
+from collections.abc import Iterable
 from fractions import Fraction
 from functools import partial
 from itertools import chain
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tallyhouse.functions.frames import salted_join
+from tallyhouse.functions.frames import lookup_table, salted_join
 from tallyhouse.llm import partenum
 from tallyhouse.llm.batches import Batches, by_bytes, by_rows, map_batches, stream_past
 from tallyhouse.llm.components import TALLY_SCHEMA, label_classes, tally, with_representatives
@@ -35,6 +36,7 @@ _MIN_FREQUENCY = 16
 # A block holds so many shingles. A short document counts as more, which bounds their number too.
 _BLOCK_SHINGLES = 2**21
 _BLOCK_DOCUMENTS = 4096
+_GUEST_BLOCKS = 4
 _GUESTS_AT_ONCE = 256
 
 
@@ -69,13 +71,13 @@ def jaccard_classes(
 
     frequent = texts.sparkSession.sparkContext.broadcast(_frequent_shingles(profile))
     sign = partial(_sign, words, similarity, frequent)
-    signed = map_batches(texts.drop("version"), sign, "signature BIGINT, node BIGINT, hot BOOLEAN")
+    signed = map_batches(texts.drop("version"), sign, "signature BIGINT, node BIGINT, salt BIGINT")
     postings = pinned(_buckets(signed).join(representatives, "node", "left_semi"), "postings")
     frequent.destroy()
 
     blocks = pinned(_blocks(postings, representatives, block_shingles), "blocks")
     verify = partial(_verify, words, similarity)
-    tallies = stream_past(_visits(texts, postings, blocks), verify, TALLY_SCHEMA)
+    tallies = stream_past(_visits(texts, postings, blocks), verify, TALLY_SCHEMA, order=["node"])
     return label_classes(members, tallies).select(
         F.col("node").alias("doc_id"), "n_shingles", "component_id", "n_links"
     )
@@ -103,7 +105,8 @@ def drop_near_duplicates(documents: DataFrame, threshold: float = 0.8, words: in
 
 # Rows for documents fill the first four columns, and rows for shingles the last two.
 _PROFILE_SCHEMA = (
-    "node BIGINT, version BIGINT, n_shingles BIGINT, fingerprint BINARY, shingle BIGINT, sets BIGINT"
+    "node BIGINT, version BIGINT, n_shingles BIGINT, fingerprint BINARY, "
+    "shingle BIGINT, sets BIGINT"
 )
 
 
@@ -156,13 +159,10 @@ def _sign(words: int, threshold: Fraction, frequent: Broadcast, batches: Batches
         ]
         if signed:
             nodes, hashes, hot = zip(*signed, strict=True)
-            yield pa.record_batch(
-                {
-                    "signature": np.concatenate(hashes),
-                    "node": np.repeat(nodes, list(map(len, hashes))),
-                    "hot": np.concatenate(hot),
-                }
-            )
+            nodes = np.repeat(nodes, list(map(len, hashes)))
+            salts = pa.array(nodes, mask=~np.concatenate(hot))
+            columns = [np.concatenate(hashes), nodes, salts]
+            yield pa.record_batch(columns, ["signature", "node", "salt"])
 
 
 def _buckets(signed: DataFrame) -> DataFrame:
@@ -170,16 +170,13 @@ def _buckets(signed: DataFrame) -> DataFrame:
 
     A signature with a rare shingle has few documents, so a window can find whether it is shared.
     Its bucket is named after its members, which folds the many signatures of two near copies into
-    one. The other signatures may be on any share of the corpus; they are spread and passed on.
+    one. The other signatures may be on any share of the corpus; they are salted and passed on.
     """
-    sharing = Window.partitionBy("signature", F.when(F.col("hot"), F.col("node")))
-    members = F.xxhash64(F.min("node").over(sharing), F.bit_xor(F.xxhash64("node")).over(sharing))
+    sharing, is_salted = Window.partitionBy("signature", "salt"), F.col("salt").isNotNull()
+    size, *members = (of("node").over(sharing) for of in (F.count, F.min, F.max, F.bit_xor))
+    bucket = F.when(is_salted, F.col("signature")).otherwise(F.xxhash64(size, *members))
     return (
-        signed.select(
-            F.when(F.col("hot"), F.col("signature")).otherwise(members).alias("bucket"),
-            "node",
-            (F.col("hot") | (F.count("*").over(sharing) > 1)).alias("shared"),
-        )
+        signed.select(bucket.alias("bucket"), "node", (is_salted | (size > 1)).alias("shared"))
         .where("shared")
         .select("bucket", "node")
         .distinct()
@@ -187,7 +184,7 @@ def _buckets(signed: DataFrame) -> DataFrame:
 
 
 def _blocks(postings: DataFrame, representatives: DataFrame, block_shingles: int) -> DataFrame:
-    """Place each candidate in one `block`. Of two blocks, the lower `standing` is the fuller."""
+    """Place each candidate in one `home` block. Of two, the one that sorts first is the fuller."""
     sizes = postings.groupBy("bucket").count().where(F.col("count") > 1)
     homes = (
         salted_join(postings, sizes, "bucket", "node")
@@ -198,43 +195,50 @@ def _blocks(postings: DataFrame, representatives: DataFrame, block_shingles: int
     )
     load = F.greatest("n_shingles", F.lit(block_shingles // _BLOCK_DOCUMENTS))
     placed = totals_before(pinned(homes, "homes"), ["bucket"], ["node"], before=load)
-    piece = F.floor(F.col("before") / block_shingles)
-    block = F.xxhash64("bucket", piece)
-    standing = F.struct(-F.col("count"), piece, block)
-    return placed.select(
-        "node", "version", "copies", block.alias("block"), standing.alias("standing")
-    )
+    piece = F.floor(F.col("before") / block_shingles).alias("piece")
+    home = F.struct((-F.col("count")).alias("order"), piece, "bucket")
+    return placed.select("node", "version", "copies", home.alias("home"))
 
 
 def _visits(texts: DataFrame, postings: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Each candidate's text in its own block, and as a guest of the fuller blocks that it meets."""
-    touched = postings.join(blocks, "node").select("bucket", "block", "standing").distinct()
-    guests = touched.toDF("bucket", "own_block", "own_standing")
-    meetings = (
-        touched.join(guests, "bucket")
-        .where(F.col("standing") <= F.col("own_standing"))
-        .groupBy("own_block")
-        .agg(F.collect_set("block").alias("hosts"))
-    )
-    candidates = blocks.select("node", "version", "copies", F.col("block").alias("own_block"))
-    return (
-        texts.join(broadcast_if_few(candidates), ["node", "version"])
-        .repartition("own_block")
-        .dropDuplicates(["own_block", "node"])
-        .join(meetings, "own_block")
-        .withColumn("block", F.explode("hosts"))
-        .select(
-            "block", (F.col("block") != F.col("own_block")).alias("is_guest"), "node", "copies", "text"
-        )
+    """Each candidate's text in its own block, and as a guest of the fuller blocks that it meets.
+
+    A block receives the pieces of a large bucket in shifts, so no task grows with the bucket. It
+    compares its own documents in the one shift where they are `at_home`.
+    """
+    touched = postings.join(blocks, "node").select("bucket", "home").distinct()
+    host, home = F.col("host"), F.col("home")
+    shift = F.xxhash64(host, F.floor(home["piece"] / _GUEST_BLOCKS)).alias("block")
+    meetings = touched.toDF("bucket", "host").join(touched, "bucket").where(host <= home)
+    trips = (
+        meetings.select("*", shift, (host == home).alias("at_home"))
+        .withColumn("home", F.explode(F.array(host, home)))
+        .groupBy("home", "block", (home != host).alias("is_guest"))
+        .agg(F.bool_or("at_home").alias("at_home"))
+        .groupBy("home")
+        .agg(F.collect_list(F.struct("block", "is_guest", "at_home")).alias("trips"))
     )
+    candidates = lookup_table(blocks.join(trips, "home").drop("home"))
+    travelling = texts.join(candidates, ["node", "version"])
+    return travelling.select("node", "copies", "text", F.inline("trips"))
+
+
+def _once_each(batches: Iterable[pa.RecordBatch]) -> Batches:
+    """Rows that are sorted by `node`, without those that repeat one."""
+    last = None
+    for batch in batches:
+        nodes = batch["node"].to_numpy()
+        yield batch.filter(np.append(nodes[0] != last, nodes[1:] != nodes[:-1]))
+        last = nodes[-1]
 
 
 def _verify(words: int, threshold: Fraction, residents: pa.RecordBatch, guests: Batches) -> Batches:
     """Tally the links among a block's documents, and between them and its guests."""
+    (residents,) = _once_each([residents])
     ours = InvertedSets(shingle_sets(residents["text"], words))
     nodes = residents["node"].to_numpy()
-    visitors = by_rows(chain([residents], guests), _GUESTS_AT_ONCE)
-    for others in by_bytes(visitors, "text", _BATCH_BYTES):
+    visitors = chain([residents.filter(residents["at_home"])], _once_each(guests))
+    for others in by_bytes(by_rows(visitors, _GUESTS_AT_ONCE), "text", _BATCH_BYTES):
         at_home = not others["is_guest"][0].as_py()
         if at_home and others.num_rows == residents.num_rows:
             theirs = ours
