@@ -98,8 +98,9 @@ def find_credentials(documents: DataFrame, reach: int = 200) -> DataFrame:
 
     A span has its `start` and `end` in code points (from 0, the end excluded), the `kind` and
     `role` of its rule, whether that is `strong`, and as `partner` the start of the nearest
-    complementary part at most `reach` characters away, if any. It covers the value, not the name
-    that the value is assigned to. Spans are ordered by start, then as in `RULES`, and may overlap.
+    complementary part at most `reach` characters away, if any. It covers the value; the match, with
+    the name that the value is assigned to, begins at `match_start`. Spans are ordered by start,
+    then as in `RULES`, and may overlap.
 
     A null or empty text has no spans. Each row is judged by its own text, also if its id is null or
     repeated. Other columns are ignored.
@@ -141,7 +142,7 @@ def _with_spans(suspects: DataFrame, reach: int) -> DataFrame:
     place = F.struct("_metadata.file_name", "_metadata.row_index")
     rows = suspects.withColumn("place", place)
     parts = pinned(_parts(rows), "parts")
-    span = F.struct("start", "rule", "end", "kind", "role", "strong", "partner")
+    span = F.struct("start", "rule", "end", "kind", "role", "strong", "partner", "match_start")
     spans = (
         parts.join(_partners(parts, reach), ["place", "rule", "start"], "left")
         .where(F.col("strong") | F.col("partner").isNotNull())
@@ -153,7 +154,7 @@ def _with_spans(suspects: DataFrame, reach: int) -> DataFrame:
 
 
 def _matches(text: Column, rule: Rule) -> Column:
-    """For each match, how far it ends after the one before it, and the length of its value."""
+    """For each match, how far it ends after the one before it, its length and that of its value."""
     pattern = F.lit(rule.pattern)
     pieces = F.arrays_zip(
         F.split(text, pattern).alias("gap"),
@@ -164,6 +165,7 @@ def _matches(text: Column, rule: Rule) -> Column:
         F.filter(pieces, lambda piece: piece["whole"].isNotNull()),
         lambda piece: F.struct(
             (F.length(piece["gap"]) + F.length(piece["whole"])).alias("advance"),
+            F.length(piece["whole"]).alias("matched"),
             F.length(piece["value"]).alias("length"),
         ),
     )
@@ -190,7 +192,8 @@ def _parts(rows: DataFrame) -> DataFrame:
     return (
         matches.withColumns({"end": end, "facts": F.get(facts, "rule")})
         .where(F.col("length") >= F.col("facts.min_length"))
-        .select("place", "rule", (F.col("end") - F.col("length")).alias("start"), "end", "facts.*")
+        .withColumns({"start": F.expr("`end` - length"), "match_start": F.expr("`end` - matched")})
+        .select("place", "rule", "match_start", "start", "end", "facts.*")
         .withColumn("scope", borders.over(so_far.partitionBy("place").orderBy("start", "rule")))
         .where(F.col("role") != _BORDER)
     )

@@ -59,11 +59,19 @@ def piece_digests(pieces: DataFrame, *more: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's credentials as `kind:start:end`, and a digest of the strong ones."""
+    """Each document's credentials as `kind:start:end`, and a digest of the strong ones.
+
+    A strong rule is listed with its whole match, and a weak one with its value.
+    """
+    kinds = F.lit([rule.kind for rule in RULES])
+
+    def entry(span: Column) -> Column:
+        start = F.when(span["strong"], span["match_start"]).otherwise(span["start"])
+        text = F.concat_ws(":", span["kind"], start, span["end"])
+        return F.struct(start, F.array_position(kinds, span["kind"]), text.alias("text"))
 
     def listed(spans: Column) -> Column:
-        named = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
-        return F.array_join(named, ",")
+        return F.array_join(F.sort_array(F.transform(spans, entry))["text"], ",")
 
     def count(kind: str) -> Column:
         spans = F.filter("spans", lambda span: span["kind"] == kind)

@@ -101,7 +101,7 @@ class Encoder:
         return ids.values.to_numpy(), np.diff(borders)
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
-        """The ids of distinct words. Each has two slots, and takes the second if the first is used."""
+        """The ids of distinct words. Each has two slots: the second serves if the first is used."""
         raw = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
         keys, hashes = raw.astype(self._words.dtype), np.fromiter(map(hash, raw), np.int64)
         fits = np.char.str_len(keys) == byte_lengths(words)

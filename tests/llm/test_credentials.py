@@ -23,9 +23,9 @@ STRONG_RULES = {
 ACCESS_KEY, BARE_KEY, HEX_KEY = "AKIA" + "X7" * 8, "aB3/" * 10, "0f" * 20
 
 
-def strong_spans(text):
+def strong_spans(text, group=1):
     found = (
-        (match.start(1), number, kind, match.end(1))
+        (match.start(group), number, kind, match.end(1))
         for number, (kind, (pattern, least)) in enumerate(STRONG_RULES.items())
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -103,7 +103,7 @@ def test_no_documents(spark, operator):
 def test_the_sample_corpus(spark, medium_data):
     expected = []
     for row in pq.read_table(f"{medium_data}/documents.parquet").to_pylist():
-        spans = strong_spans(row["text"])
+        spans = strong_spans(row["text"], group=0)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = (sum(span[0] == kind for span in spans) for kind in STRONG_RULES)
         expected.append(
