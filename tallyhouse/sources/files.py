@@ -29,6 +29,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(located)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The length of a file in bytes."""
+    file_system, located = _locate(spark, path)
+    return file_system.getFileStatus(located).getLen()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries, hidden ones left out; none if it doesn't exist."""
     file_system, located = _locate(spark, folder)
