@@ -1,15 +1,13 @@
-"""A page as a tree of blocks and runs of text, and the features of each of its nodes."""
+"""A page as a tree of blocks and runs of text."""
 
 import re
 from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import lru_cache
 from html.parser import HTMLParser
 
 import numpy as np
 
-from tallyhouse.llm.random_field import Forest
-
 # In a labelled page, this attribute ("true" or "false") says whether an element's text is content.
 LABEL_ATTRIBUTE = "data-main-text"
 
@@ -35,7 +33,9 @@ _ENDED_BY = {
 }
 
 _TEXT = "#text"
-_TAG_KINDS = {
+
+# The tags that say something about a block, in groups that mean much the same.
+TAG_KINDS = {
     "text": _TEXT,
     "page": "#root html body",
     "article": "article main",
@@ -52,9 +52,7 @@ _TAG_KINDS = {
     "table": "table thead tbody tfoot caption tr td th",
     "other": "",
 }
-_KIND = {name: number for number, name in enumerate(_TAG_KINDS)}
-_KIND_OF_TAG = {tag: _KIND[name] for name, tags in _TAG_KINDS.items() for tag in tags.split()}
-_IS_FURNITURE = np.isin(list(_KIND), ("navigation", "header", "footer", "aside", "form"))
+_TELLING_TAGS = frozenset(" ".join(TAG_KINDS.values()).split())
 
 # Words in a class, id or role that commonly name the content of a page, and what surrounds it.
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
@@ -88,7 +86,7 @@ class Node:
 class Page:
     """The nodes of a page that hold any text, in page order."""
 
-    nodes: list[Node] = field(default_factory=list)
+    nodes: list[Node]
 
     @classmethod
     def parse(cls, html: str | None) -> "Page":
@@ -102,6 +100,7 @@ class Page:
             parent.characters += node.characters
             parent.linked += node.linked
             parent.is_content |= node.is_content
+
         # Empty elements go, as do nameless ones that only wrap another element.
         wrappers = {
             node.parent
@@ -110,9 +109,9 @@ class Page:
         }
         kept, places = [], {-1: -1}
         for number, node in enumerate(nodes):
-            is_telling = node.tag in _KIND_OF_TAG or node.named_content or node.named_furniture
+            is_telling = node.tag in _TELLING_TAGS or node.named_content or node.named_furniture
             places[number] = node.parent = places[node.parent]
-            if not number or node.characters and (is_telling or number not in wrappers):
+            if not number or (node.characters and (is_telling or number not in wrappers)):
                 places[number] = len(kept)
                 kept.append(node)
         return cls(kept)
@@ -121,110 +120,6 @@ class Page:
         """Whether each node is, or holds, text that `LABEL_ATTRIBUTE` marks as content."""
         return np.array([node.is_content for node in self.nodes])
 
-    def tree(self) -> Forest:
-        """The nodes with their features: their names, what they hold and where they lie."""
-        facts = [
-            (_KIND_OF_TAG.get(n.tag, _KIND["other"]), n.parent, n.characters, n.linked)
-            + (n.named_content, n.named_furniture)
-            for n in self.nodes
-        ]
-        kinds, parents, characters, linked, named_content, named_furniture = np.array(facts).T
-        layout = _Layout(parents)
-        plain = characters - linked
-        is_furniture = _IS_FURNITURE[kinds] | (named_furniture > 0)
-        is_article = (kinds == _KIND["article"]) & ~is_furniture
-        doubts = layout.count_above(is_furniture)
-
-        # The headline is the most promising `h1`, and the story the nearest block that adds prose.
-        promise = layout.count_above(2 * is_article + named_content) - 2 * doubts
-        titles = np.flatnonzero(kinds == _KIND["title"])
-        headline = titles[np.argmax(promise[titles])] if len(titles) else None
-        story = headline
-        while story and (plain[story] == plain[headline] or is_furniture[story]):
-            story = parents[story]
-
-        # The core is the block with the most prose in its own paragraphs.
-        texts = np.flatnonzero(kinds == _KIND["text"])
-        holders = parents[texts]
-        alone = (characters[holders] == characters[texts]) | (kinds[holders] == _KIND["paragraph"])
-        holders = np.maximum(np.where(alone, parents[holders], holders), 0)
-        trust = 0.05**doubts * np.where(layout.within(story), 1, 0.2)
-        core = np.bincount(holders, (plain * trust)[texts], len(kinds)).argmax()
-
-        # An `article` among the comments or teasers is just a block.
-        is_article &= doubts <= doubts[core]
-        kinds[(kinds == _KIND["article"]) & ~is_article] = _KIND["other"]
-
-        holds_headline, holds_core = layout.holds(headline), layout.holds(core)
-        in_story, in_core = layout.within(story), layout.within(core)
-        in_article, holds_article = layout.count_above(is_article) > 0, layout.holds_any(is_article)
-        marked = np.flatnonzero(holds_core & (is_article | (named_content > 0)))
-        in_marked = layout.within(marked[-1] if len(marked) else None)
-        off_path = ~(holds_headline | holds_core | in_story | in_core | in_marked)
-        columns = [
-            named_content,
-            named_furniture,
-            named_content & named_furniture,
-            is_furniture & holds_headline,
-            is_furniture & holds_core,
-            is_furniture & holds_headline & holds_core,
-            is_furniture & holds_headline & in_article,
-            is_furniture & holds_headline & (named_content > 0),
-            holds_headline & (plain == 0),
-            holds_headline & holds_core[story or 0],
-            in_core & (kinds == _KIND["other"]) & (kinds[parents] == _KIND["page"]),
-            (kinds == _KIND["heading"]) & holds_core[parents],
-            linked / np.maximum(characters, 1),
-            plain == 0,
-            plain / max(plain[0], 1),
-            np.log1p(plain) / 5,
-            holds_headline,
-            holds_core,
-            holds_article,
-            in_story,
-            in_core,
-            in_article,
-            in_marked,
-            off_path,
-            off_path & ~off_path[parents],
-            off_path & (headline is None),
-            is_article.any() & ~(in_article | holds_article),
-            layout.before(headline),
-        ]
-        return Forest(parents, np.hstack([np.eye(len(_KIND))[kinds], np.array(columns).T]))
-
-
-class _Layout:
-    """Relations in a tree whose nodes are in page order, so that each subtree is a range."""
-
-    def __init__(self, parents: np.ndarray) -> None:
-        self._places = np.arange(len(parents))
-        ends = list(range(1, len(parents) + 1))
-        for node, parent in reversed(list(enumerate(parents.tolist()))[1:]):
-            ends[parent] = max(ends[parent], ends[node])
-        self._ends = np.array(ends)
-        self._nowhere = np.zeros(len(parents), bool)
-
-    def holds(self, node: int | None) -> np.ndarray:
-        return self._nowhere if node is None else (self._places <= node) & (node < self._ends)
-
-    def within(self, node: int | None) -> np.ndarray:
-        if node is None:
-            return self._nowhere
-        return (node <= self._places) & (self._places < self._ends[node])
-
-    def before(self, node: int | None) -> np.ndarray:
-        return self._nowhere if node is None else self._ends <= node
-
-    def holds_any(self, marked: np.ndarray) -> np.ndarray:
-        seen = np.append(0, np.cumsum(marked))
-        return seen[self._ends] > seen[:-1]
-
-    def count_above(self, marked: np.ndarray) -> np.ndarray:
-        """How many marked nodes lie on the path from the root to each node, itself included."""
-        closed = np.bincount(self._ends, marked, len(marked) + 1)[:-1]
-        return np.cumsum(marked - closed)
-
 
 @lru_cache(maxsize=4096)
 def _hints(names: str) -> tuple[bool, bool]:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import Batches, by_bytes, map_batches
 from tallyhouse.llm.dom import Page
+from tallyhouse.llm.page_features import page_tree
 from tallyhouse.llm.random_field import Forest, RandomField
 from tallyhouse.llm.relations import bounded_sample
 from tallyhouse.session import ship_package
@@ -55,7 +56,7 @@ class ContentModel:
     def main_texts(self, htmls: Sequence[str | None]) -> list[str]:
         """The main text of each of at least one page."""
         pages = [Page.parse(html) for html in htmls]
-        marginals = self.field.marginals(Forest.side_by_side([page.tree() for page in pages]))
+        marginals = self.field.marginals(Forest.side_by_side([page_tree(page) for page in pages]))
         kept = iter((marginals >= self.threshold).tolist())
         return [
             " ".join([node.text for node in page.nodes if next(kept) and node.text])
@@ -89,7 +90,7 @@ def extract_main_text(pages: DataFrame, model: ContentModel) -> DataFrame:
 def _examples(max_nodes: int, batches: Batches) -> Batches:
     for batch in by_bytes(batches, "html", _BATCH_BYTES):
         pages = [Page.parse(html) for html in batch["html"].to_pylist()]
-        trees = [page.tree() for page in pages]
+        trees = [page_tree(page) for page in pages]
         yield pa.record_batch(
             {
                 "parents": [tree.parents[:max_nodes] for tree in trees],

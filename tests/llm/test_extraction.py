@@ -11,6 +11,7 @@ from tallyhouse.functions.frames import literal_table
 from tallyhouse.llm import queries
 from tallyhouse.llm.dom import Page
 from tallyhouse.llm.extraction import ContentModel, extract_main_text
+from tallyhouse.llm.page_features import page_tree
 from tallyhouse.llm.starter_pages import compose_page, starter_pages
 from tests.builders import values
 from tests.llm.builders import prose, with_clashing_columns
@@ -75,7 +76,7 @@ def test_held_out_pages(model):
     right = total = 0
     for number in range(300):
         page = Page.parse(compose_page(f"held out/{number}"))
-        kept = model.field.marginals(page.tree()) >= model.threshold
+        kept = model.field.marginals(page_tree(page)) >= model.threshold
         right += sum(
             len(x.text) for x, keep in zip(page.nodes, kept, strict=True) if keep == x.is_content
         )
