@@ -18,6 +18,10 @@ from tallyhouse.llm.pivot_search import PivotIndex, quantised
 from tallyhouse.llm.quality import KEEP_THRESHOLD, QualityModel, score_quality
 from tallyhouse.llm.starter_pages import starter_pages
 from tallyhouse.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
+from tallyhouse.sources import files
+
+# Parquet's usual size of a row group, which is the least that a task can read.
+_ROW_GROUP_BYTES = 128 * 2**20
 
 URL_RULES = (
     UrlRule(ALLOW, "org"),
@@ -29,8 +33,12 @@ URL_RULES = (
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of the corpus tables, as it stands."""
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    """One of the corpus tables. A lone small file, which one task would read, is dealt out."""
+    path = f"{folder}/{name}.parquet"
+    table = spark.read.parquet(path)
+    if files.is_file(spark, path) and files.size(spark, path) < _ROW_GROUP_BYTES:
+        return table.repartition(spark.sparkContext.defaultParallelism)
+    return table
 
 
 def is_held_out() -> Column:
