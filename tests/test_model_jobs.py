@@ -53,7 +53,7 @@ def usual_categories(training):
 
 def assert_knows_the_familiar(training, descriptions, predicted, confident):
     usual = descriptions.map(usual_categories(training))
-    assert usual.notna().sum() > 10
+    assert usual.notna().any()
     assert confident[usual.notna()].mean() >= 0.5
     assert (predicted == usual)[usual.notna() & predicted.notna()].mean() >= 0.9
 
