@@ -60,10 +60,8 @@ def test_every_stage_takes_an_empty_table(spark, small_data, stage):
     assert stage(spark, documents(spark, []), small_data).isEmpty()
 
 
-def test_the_sample_corpus(spark, small_data):
-    packed = {doc_id for (doc_id,) in values(corpus_pipeline.run(spark, small_data), "doc_id")}
-    labels = queries.read_table(spark, small_data, "labels")
-    assert len(packed) > 80
-    assert len(
-        packed & {doc_id for (doc_id,) in values(labels.where("quality = 0"), "doc_id")}
-    ) <= 1
+def test_the_sample_corpus(spark, medium_data):
+    packed = set(values(corpus_pipeline.run(spark, medium_data), "doc_id"))
+    junk = queries.read_table(spark, medium_data, "labels").where("quality = 0")
+    assert len(packed) > 400
+    assert len(packed.intersection(values(junk, "doc_id"))) <= 1
