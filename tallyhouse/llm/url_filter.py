@@ -37,9 +37,11 @@ SOFT_TERMS = {
     **dict.fromkeys(("sex", "sexy", "nude", "nudes", "erotic", "escort", "escorts", "fetish"), 0.7),
     **dict.fromkeys(("bet", "bets", "betting", "poker", "slots", "jackpot", "roulette"), 0.7),
     **dict.fromkeys(("pills", "payday", "torrent", "crack", "replica"), 0.7),
+    **dict.fromkeys(("spam", "backlinks", "x-rated", "adult-x", "adult-video"), 0.7),
     **dict.fromkeys(("adult", "dating", "webcam", "pharmacy", "meds", "loans", "lottery"), 0.5),
     **dict.fromkeys(("ads", "adserver", "track", "tracker", "popup", "affiliate", "click"), 0.5),
     **dict.fromkeys(("free", "cheap", "win", "bonus", "cash", "prize", "hot", "girls"), 0.3),
+    "farm": 0.3,
 }
 
 
