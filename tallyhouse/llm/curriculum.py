@@ -79,9 +79,14 @@ def order_for_training(documents: DataFrame, schedules: DataFrame, mix: Mix = Mi
 
 
 def _draw(mix: Mix) -> Column:
-    """A document's place in the shuffled order. Rows share it only if they are copies."""
+    """A document's place in the shuffled order. Rows share it only if they are copies.
+
+    Its fields are nullable, as they are when read from Parquet. A join between the two kinds would
+    cast the key, and so shuffle again the texts that are already partitioned by it.
+    """
     content = F.struct("doc_id", "source", "text")
-    return F.struct(F.xxhash64(F.lit(mix.seed), content).alias("hash"), "doc_id")
+    draw = F.struct(F.xxhash64(F.lit(mix.seed), content), "doc_id")
+    return draw.cast("STRUCT<hash BIGINT, doc_id BIGINT>")
 
 
 def _plan(documents: DataFrame, schedules: DataFrame, mix: Mix) -> DataFrame:

@@ -1,11 +1,11 @@
-"""The operators that promise built-in functions alone plan no Python in any of their jobs."""
+"""What the operators promise of their plans: built-in functions alone, and few shuffles."""
 
 import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import curriculum, queries
 from tallyhouse.sources.scratch import pinned
 from tests.test_plans import explained
 
@@ -23,3 +23,11 @@ def test_no_python_and_no_product(spark, small_data, monkeypatch, query):
     assert not re.findall(
         "Python|Pandas|Arrow|ExistingRDD|CartesianProduct|NestedLoop", "".join(plans)
     )
+
+
+def test_the_mix_shuffles_its_texts_twice(spark, small_data, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    documents = spark.read.parquet(f"{small_data}/documents.parquet")
+    mixed = curriculum.order_for_training(documents, curriculum.schedules_in_turn(documents))
+    shuffled = re.findall(r"\) Exchange\nInput .*(?:row|text)#", explained(mixed, "formatted"))
+    assert len(shuffled) == 2
