@@ -15,11 +15,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import any_of
+from tallyhouse.functions.frames import with_columns_once
 from tallyhouse.llm.relations import constant
 from tallyhouse.sources.scratch import pinned
 
 IDENTIFIER, SECRET, ENDPOINT, _BORDER = "identifier", "secret", "endpoint", "border"
 
+# Finding a code point takes a scan from the start of a string, so long texts are cut into pages.
+_PAGE_LENGTH = 512
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -107,7 +111,13 @@ def find_credentials(documents: DataFrame, reach: int = 200) -> DataFrame:
     """
     texts = documents.select("doc_id", F.col("text").cast("string"))
     suspects = pinned(texts.select("doc_id", _if_suspect(F.col("text")).alias("text")), "suspects")
-    found = _with_spans(suspects.where(F.col("text").isNotNull()), reach).select("doc_id", "spans")
+    rows = _with_place(suspects.where(F.col("text").isNotNull()))
+    span = F.struct("start", "rule", "end", "kind", "role", "strong", "partner", "match_start")
+    spans = _reported(rows, reach).groupBy("place").agg(F.collect_list(span).alias("spans"))
+    listed = F.transform(F.array_sort("spans"), lambda found: found.dropFields("rule"))
+    found = rows.join(spans, "place", "left").select(
+        "doc_id", F.coalesce(listed, F.array()).alias("spans")
+    )
     nothing = F.array().cast(found.schema["spans"].dataType)
     return found.union(suspects.where(F.col("text").isNull()).select("doc_id", nothing))
 
@@ -118,11 +128,17 @@ def redact_credentials(
     """All rows and columns of `documents`, with each span of `find_credentials` replaced by `mark`.
 
     Spans that overlap or touch become one mark. Texts without spans, null too, stay as they are.
+    The work on a text grows with its length plus its spans, not with their product.
     """
     rows = documents.select("doc_id", F.col("text").cast("string"), F.struct("*").alias("row"))
     is_suspect = _if_suspect(F.col("text")).isNotNull()
-    found = _with_spans(pinned(rows.where(is_suspect), "suspects"), reach)
-    redacted = F.col("row").withField("text", _redacted(F.col("text"), F.col("spans"), mark))
+    suspects = _with_place(pinned(rows.where(is_suspect), "suspects"))
+    found = suspects.drop("text").join(_gaps(_reported(suspects, reach)), "place", "left")
+    text = F.col("row.text").cast("string")
+    pages = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PAGE_LENGTH}}}"), 0)
+    found = with_columns_once(found, {"pages": pages})
+    kept = F.array_append(F.transform("gaps", _excerpt), F.substr(text, F.col("rest") + 1))
+    redacted = F.col("row").withField("text", F.coalesce(F.array_join(kept, mark), text))
     both = rows.where(~is_suspect).select("row").union(found.select(redacted))
     return both.select("row.*")
 
@@ -137,20 +153,16 @@ def _if_suspect(text: Column) -> Column:
     return F.when(any_of(_may_match(text, rule) for rule in needed), text)
 
 
-def _with_spans(suspects: DataFrame, reach: int) -> DataFrame:
-    """Add the `spans` of each row. Rows are told apart by their place in the stored `suspects`."""
-    place = F.struct("_metadata.file_name", "_metadata.row_index")
-    rows = suspects.withColumn("place", place)
+def _with_place(suspects: DataFrame) -> DataFrame:
+    """Tell stored rows apart by their `place` in the files, whatever their ids."""
+    return suspects.withColumn("place", F.struct("_metadata.file_name", "_metadata.row_index"))
+
+
+def _reported(rows: DataFrame, reach: int) -> DataFrame:
+    """The parts that are strong or have a `partner`."""
     parts = pinned(_parts(rows), "parts")
-    span = F.struct("start", "rule", "end", "kind", "role", "strong", "partner", "match_start")
-    spans = (
-        parts.join(_partners(parts, reach), ["place", "rule", "start"], "left")
-        .where(F.col("strong") | F.col("partner").isNotNull())
-        .groupBy("place")
-        .agg(F.array_sort(F.collect_list(span)).alias("spans"))
-    )
-    listed = F.transform("spans", lambda found: found.dropFields("rule"))
-    return rows.join(spans, "place", "left").withColumn("spans", F.coalesce(listed, F.array()))
+    linked = parts.join(_partners(parts, reach), ["place", "rule", "start"], "left")
+    return linked.where(F.col("strong") | F.col("partner").isNotNull())
 
 
 def _matches(text: Column, rule: Rule) -> Column:
@@ -229,21 +241,20 @@ def _partners(parts: DataFrame, reach: int) -> DataFrame:
     )
 
 
-def _redacted(text: Column, spans: Column, mark: str) -> Column:
-    """The text with a mark in the place of each stretch that the ordered `spans` cover."""
-
-    def advance(state: Column, span: Column) -> Column:
-        done = F.greatest(state["done"], F.lit(0))
-        gap = F.substr(text, (done + 1).cast("int"), (span["start"] - done).cast("int"))
-        longer = F.concat(state["text"], gap, F.lit(mark))
-        return F.struct(
-            F.when(span["start"] > state["done"], longer).otherwise(state["text"]).alias("text"),
-            F.greatest(state["done"], span["end"]).alias("done"),
-        )
+def _gaps(parts: DataFrame) -> DataFrame:
+    """Each row's `gaps`, one before each stretch that parts cover, and where its `rest` begins."""
+    in_order = Window.partitionBy("place").orderBy("start", "rule")
+    covered = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    gap = F.struct(F.zeroifnull("covered").alias("start"), F.col("start").alias("end"))
+    opens = F.col("covered").isNull() | (F.col("start") > F.col("covered"))
+    gaps = F.array_sort(F.collect_list(F.when(opens, gap))).alias("gaps")
+    rest = F.max("end").cast("int").alias("rest")
+    return parts.withColumn("covered", covered).groupBy("place").agg(gaps, rest)
 
-    def finish(state: Column) -> Column:
-        rest = F.substr(text, (F.greatest(state["done"], F.lit(0)) + 1).cast("int"))
-        return F.concat(state["text"], rest)
 
-    start = F.struct(F.lit("").alias("text"), F.lit(-1).cast("long").alias("done"))
-    return F.aggregate(spans, start, advance, finish)
+def _excerpt(gap: Column) -> Column:
+    """The text of a gap, taken from only those of the row's `pages` that it touches."""
+    start, end = gap["start"].cast("int"), gap["end"].cast("int")
+    numbers = F.sequence(*((x / _PAGE_LENGTH).cast("int") for x in (start, end)))
+    touched = F.array_join(F.transform(numbers, lambda number: F.get("pages", number)), "")
+    return F.substr(touched, start % _PAGE_LENGTH + 1, end - start)

@@ -95,6 +95,14 @@ def test_redaction_merges_overlaps_and_keeps_everything_else(spark):
     assert values(redacted) == values(documents(spark, [(n, cases[text]) for n, text in rows]))
 
 
+def test_redaction_of_a_long_text_with_many_spans(spark):
+    generator = random.Random(1)
+    lengths = [510, 0, 2000, *(generator.randrange(80) for _ in range(20_000))]
+    gaps = [f" {''.join(generator.choices('xyz é🎁\r\n\x85', k=n))} " for n in lengths]
+    (redacted,) = redact_credentials(documents(spark, [(1, HEX_KEY.join(gaps))])).collect()
+    assert redacted.text.split("<redacted>") == gaps
+
+
 @pytest.mark.parametrize("operator", [find_credentials, redact_credentials])
 def test_no_documents(spark, operator):
     assert operator(documents(spark, [])).isEmpty()
