@@ -2,20 +2,22 @@
 
 The ordered corpus is cut between documents into stretches of a few megabytes, which are packed
 independently. Within a stretch, dynamic programming chooses the cuts that minimise padding plus the
-penalties for cutting documents. The stretches depend on the data alone, so the result is the same
-on any cluster, and the texts are shuffled once.
+penalties for cutting documents. The texts are shuffled once.
+
+The stream of tokens is the same on any cluster. So are the cuts, unless one row is repeated for
+megabytes: its repeats are spread over tasks, by how the input is split.
 """
 
 import math
-from bisect import bisect_right
-from collections import deque
+from bisect import bisect_left, bisect_right
+from collections import Counter, deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +39,7 @@ _SEQUENCES_PER_SECTION = 2**32
 # A long sentence offers so many places for a cut within the length of a window.
 _TRUNCATIONS_PER_WINDOW = 256
 
+_SORT_KEY = ("major", "minor", "version")
 _LAST = 2**63 - 1
 
 
@@ -73,7 +76,8 @@ def pack_documents(
     and its `sequence_id` and `offset` there. Every id lies in exactly one piece. Sequence ids rise,
     with gaps, along the stream, and the pieces of a sequence follow each other from offset 0.
 
-    The stream follows the integer `position`, then `doc_id`, then the text, with null numbers last.
+    The stream follows the integer `position`, then `doc_id`, each with null last, and then a hash
+    of the text, which lets any number of rows without an id, or with the same one, be split.
     A null or empty text is the end id alone, and a long one spans as many sequences as it needs.
     Repeated rows are each packed. Other columns are ignored, and no rows give no pieces.
     """
@@ -83,15 +87,14 @@ def pack_documents(
         as_column(position).cast("long").alias("position"),
         F.col("text").cast("string"),
     )
-    rows = rows.withColumns(
-        {"major": F.coalesce("position", F.lit(_LAST)), "minor": F.coalesce("doc_id", F.lit(_LAST))}
-    )
+    major, minor = (F.coalesce(name, F.lit(_LAST)) for name in ("position", "doc_id"))
+    rows = rows.withColumns({"major": major, "minor": minor, "version": F.xxhash64("text")})
     firsts = spark.sparkContext.broadcast(_section_firsts(rows, packing.stretch_bytes))
     tokenizer = spark.sparkContext.broadcast(read_tokenizer(spark, tokenizer_path))
     placed = map_batches(rows, partial(_place, firsts), f"{rows.schema.toDDL()}, section BIGINT")
     ordered = (
         placed.repartition("section")
-        .sortWithinPartitions("section", "major", "minor", "text")
+        .sortWithinPartitions("section", *_SORT_KEY)
         .select("section", "doc_id", "position", "text")
     )
     return map_batches(ordered, partial(_pack, packing, tokenizer), _PIECE_SCHEMA)
@@ -142,23 +145,35 @@ def cheapest_cuts(places: Sequence[int], penalties: Sequence[int], window: int)
     return [places[index] for index in reversed(chosen)]
 
 
-def _section_firsts(rows: DataFrame, stretch_bytes: int) -> list[tuple[int, int]]:
+def _section_firsts(rows: DataFrame, stretch_bytes: int) -> list[tuple[int, ...]]:
     """The sort keys at which the sections, of about equal bytes, begin."""
     size = (F.zeroifnull(F.octet_length("text")).cast("long") + 1).alias("size")
-    sizes = pinned(rows.select("major", "minor", size), "sizes")
+    sizes = pinned(rows.select(*_SORT_KEY, size), "sizes")
     total = sizes.agg(F.sum("size")).first()[0] or 0
     section_bytes = max(stretch_bytes, math.ceil(total / _MAX_SECTIONS))
-    placed = totals_before(sizes, [], ["major", "minor"], before="size")
+    placed = totals_before(sizes, [], _SORT_KEY, before="size")
     sections = placed.groupBy(F.floor(F.col("before") / section_bytes))
-    firsts = sections.agg(F.min(F.struct("major", "minor")).alias("first")).select("first.*")
+    firsts = sections.agg(F.min(F.struct(*_SORT_KEY)).alias("first")).select("first.*")
     return sorted(map(tuple, firsts.collect()))
 
 
 def _place(firsts: Broadcast, batches: Batches) -> Batches:
+    """Add each row's `section`. Repeats that fill several sections are dealt out among them.
+
+    Each key takes its own turns, so a task that is run again deals alike in any order of its rows.
+    """
+    starts, turns, task = firsts.value, Counter(), TaskContext.get().partitionId()
+
+    def section(key: tuple[int, ...]) -> int:
+        last = bisect_right(starts, key) - 1
+        if last == 0 or starts[last - 1] != key:
+            return last
+        turns[key] += 1
+        return last - hash((task, turns[key])) % (last + 1 - bisect_left(starts, key))
+
     for batch in batches:
-        keys = zip(batch["major"].to_pylist(), batch["minor"].to_pylist(), strict=True)
-        sections = [bisect_right(firsts.value, key) - 1 for key in keys]
-        yield batch.append_column("section", pa.array(sections, pa.int64()))
+        keys = zip(*(batch[name].to_pylist() for name in _SORT_KEY), strict=True)
+        yield batch.append_column("section", pa.array(map(section, keys), pa.int64()))
 
 
 def _stretches(batches: Batches, stretch_bytes: int) -> Iterator[tuple[int, pa.RecordBatch]]:

@@ -95,6 +95,21 @@ def test_odd_rows_come_back_whole_and_in_order_on_any_partitioning(spark, tokeni
     assert values(pack_documents(documents(spark, rows).repartition(4), packing=packing)) == first
 
 
+@pytest.mark.parametrize(("doc_id", "n_texts"), [(None, 600), (7, 600), (7, 1)])
+def test_rows_that_share_an_id_are_split_among_sections(spark, tokenizer, doc_id, n_texts):
+    texts = [prose(random.Random(n % n_texts), 15) for n in range(600)]
+    rows = documents(spark, [(1, "First."), *((doc_id, text) for text in texts)])
+    pieces = pack_documents(rows, packing=Packing(window=64, stretch_bytes=3000))
+    pieces = values(pieces, "sequence_id", "offset", "start", "ids")
+    packed = []
+    for *_, start, ids in pieces:
+        packed.append((packed.pop() if start else []) + np.frombuffer(ids, "<u4").tolist())
+    expected = [[*ids_of(tokenizer, text), 1] for text in ("First.", *texts)]
+    assert (packed[0], sorted(packed)) == (expected[0], sorted(expected))
+    sections = np.bincount([sequence_id >> 32 for sequence_id, *_ in pieces])
+    assert sections.max() < len(pieces) / 8
+
+
 def test_cuts_fall_between_documents_or_else_between_sentences(spark, tokenizer):
     rows = documents(
         spark, [(2, "One two. Three four"), (1, "So it is. Pi is 3.14 or so. The end is near")]
