@@ -7,7 +7,6 @@
 4. Only the texts of candidates are shuffled to the blocks, where overlaps are counted exactly.
 """
 
-from collections.abc import Iterable
 from fractions import Fraction
 from functools import partial
 from itertools import chain
@@ -23,7 +22,7 @@ from tallyhouse.functions.frames import lookup_table, salted_join
 from tallyhouse.llm import partenum
 from tallyhouse.llm.batches import Batches, by_bytes, by_rows, map_batches, stream_past
 from tallyhouse.llm.components import TALLY_SCHEMA, label_classes, tally, with_representatives
-from tallyhouse.llm.relations import broadcast_if_few, totals_before
+from tallyhouse.llm.relations import broadcast_if_few, repeated_keys, totals_before
 from tallyhouse.llm.shingles import InvertedSets, shingle_sets
 from tallyhouse.sources.scratch import pinned
 
@@ -63,21 +62,22 @@ def jaccard_classes(
     texts = documents.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string")
     )
-    texts = texts.withColumn("version", F.xxhash64("text"))
+    texts = _one_row_each(texts, "node")
 
     profile = pinned(map_batches(texts, partial(_profile, words), _PROFILE_SCHEMA), "profile")
-    members = pinned(with_representatives(_one_set_per_id(profile)), "members")
+    sets = pinned(profile.where(F.col("node").isNotNull()).drop("shingle", "sets"), "sets")
+    members = pinned(with_representatives(sets), "members")
     representatives = members.where(F.col("node") == F.col("representative"))
 
     frequent = texts.sparkSession.sparkContext.broadcast(_frequent_shingles(profile))
     sign = partial(_sign, words, similarity, frequent)
-    signed = map_batches(texts.drop("version"), sign, "signature BIGINT, node BIGINT, salt BIGINT")
+    signed = map_batches(texts, sign, "signature BIGINT, node BIGINT, salt BIGINT")
     postings = pinned(_buckets(signed).join(representatives, "node", "left_semi"), "postings")
     frequent.destroy()
 
     blocks = pinned(_blocks(postings, representatives, block_shingles), "blocks")
     verify = partial(_verify, words, similarity)
-    tallies = stream_past(_visits(texts, postings, blocks), verify, TALLY_SCHEMA, order=["node"])
+    tallies = stream_past(_visits(texts, postings, blocks), verify, TALLY_SCHEMA)
     return label_classes(members, tallies).select(
         F.col("node").alias("doc_id"), "n_shingles", "component_id", "n_links"
     )
@@ -89,25 +89,26 @@ def drop_near_duplicates(documents: DataFrame, threshold: float = 0.8, words: in
     Rows without an id belong to no class and stay.
     """
     classes = jaccard_classes(documents, threshold, words)
-    rows = documents.groupBy("doc_id").count()
-    troubled = classes.join(rows, "doc_id").select(
-        "doc_id", (F.col("doc_id") == F.col("component_id")).alias("stays"), "count"
-    )
-    troubled = pinned(troubled.where(~F.col("stays") | (F.col("count") > 1)), "duplicates")
-    kept = documents.join(broadcast_if_few(troubled.select("doc_id")), "doc_id", "left_anti")
-    repeated = troubled.where("stays").select("doc_id")
-    if not repeated.isEmpty():
-        versions = documents.join(broadcast_if_few(repeated), "doc_id", "left_semi")
-        first = F.min_by(F.struct(*documents.columns), F.xxhash64("text")).alias("row")
-        kept = kept.unionByName(versions.groupBy("doc_id").agg(first).select("row.*"))
+    dropped = pinned(classes.where("doc_id != component_id").select("doc_id"), "duplicates")
+    kept = _one_row_each(documents, "doc_id").join(broadcast_if_few(dropped), "doc_id", "left_anti")
     return kept.select(*documents.columns)
 
 
-# Rows for documents fill the first four columns, and rows for shingles the last two.
-_PROFILE_SCHEMA = (
-    "node BIGINT, version BIGINT, n_shingles BIGINT, fingerprint BINARY, "
-    "shingle BIGINT, sets BIGINT"
-)
+def _one_row_each(rows: DataFrame, key: str) -> DataFrame:
+    """Of the rows that share a `key` other than null, keep one with the lowest hash of its text.
+
+    Each task folds its own repeats first, so a key may be on any share of the rows.
+    """
+    repeated = repeated_keys(rows, key)
+    if repeated is None:
+        return rows
+    first = F.min_by(F.struct(*rows.columns), F.xxhash64("text")).alias("row")
+    folded = rows.join(repeated, key, "left_semi").groupBy(key).agg(first).select("row.*")
+    return rows.join(repeated, key, "left_anti").unionByName(pinned(folded, "folded"))
+
+
+# Rows for documents fill the first three columns, and rows for shingles the last two.
+_PROFILE_SCHEMA = "node BIGINT, n_shingles BIGINT, fingerprint BINARY, shingle BIGINT, sets BIGINT"
 
 
 def _profile(words: int, batches: Batches) -> Batches:
@@ -118,7 +119,6 @@ def _profile(words: int, batches: Batches) -> Batches:
         shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
         described = {
             "node": batch["node"],
-            "version": batch["version"],
             "n_shingles": pa.array(map(len, sets), pa.int64()),
             "fingerprint": pa.array(digests, pa.binary()),
         }
@@ -127,12 +127,6 @@ def _profile(words: int, batches: Batches) -> Batches:
         yield from both.to_batches()
 
 
-def _one_set_per_id(profile: DataFrame) -> DataFrame:
-    first = F.min_by(F.struct("version", "n_shingles", "fingerprint"), "version").alias("first")
-    sets = profile.where(F.col("node").isNotNull()).groupBy("node").agg(first)
-    return pinned(sets.select("node", "first.*"), "sets")
-
-
 def _frequent_shingles(profile: DataFrame) -> partenum.FrequentElements:
     """The most frequent shingles of the whole corpus, as many as a broadcast may hold."""
     counts = profile.where(F.col("node").isNull()).groupBy("shingle").agg(F.sum("sets").alias("n"))
@@ -191,13 +185,13 @@ def _blocks(postings: DataFrame, representatives: DataFrame, block_shingles: int
         .groupBy("node")
         .agg(F.max(F.struct("count", "bucket")).alias("home"))
         .join(representatives, "node")
-        .select("node", "version", "copies", "n_shingles", "home.*")
+        .select("node", "copies", "n_shingles", "home.*")
     )
     load = F.greatest("n_shingles", F.lit(block_shingles // _BLOCK_DOCUMENTS))
     placed = totals_before(pinned(homes, "homes"), ["bucket"], ["node"], before=load)
     piece = F.floor(F.col("before") / block_shingles).alias("piece")
     home = F.struct((-F.col("count")).alias("order"), piece, "bucket")
-    return placed.select("node", "version", "copies", home.alias("home"))
+    return placed.select("node", "copies", home.alias("home"))
 
 
 def _visits(texts: DataFrame, postings: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -219,25 +213,14 @@ def _visits(texts: DataFrame, postings: DataFrame, blocks: DataFrame) -> DataFra
         .agg(F.collect_list(F.struct("block", "is_guest", "at_home")).alias("trips"))
     )
     candidates = lookup_table(blocks.join(trips, "home").drop("home"))
-    travelling = texts.join(candidates, ["node", "version"])
-    return travelling.select("node", "copies", "text", F.inline("trips"))
-
-
-def _once_each(batches: Iterable[pa.RecordBatch]) -> Batches:
-    """Rows that are sorted by `node`, without those that repeat one."""
-    last = None
-    for batch in batches:
-        nodes = batch["node"].to_numpy()
-        yield batch.filter(np.append(nodes[0] != last, nodes[1:] != nodes[:-1]))
-        last = nodes[-1]
+    return texts.join(candidates, "node").select("node", "copies", "text", F.inline("trips"))
 
 
 def _verify(words: int, threshold: Fraction, residents: pa.RecordBatch, guests: Batches) -> Batches:
     """Tally the links among a block's documents, and between them and its guests."""
-    (residents,) = _once_each([residents])
     ours = InvertedSets(shingle_sets(residents["text"], words))
     nodes = residents["node"].to_numpy()
-    visitors = chain([residents.filter(residents["at_home"])], _once_each(guests))
+    visitors = chain([residents.filter(residents["at_home"])], guests)
     for others in by_bytes(by_rows(visitors, _GUESTS_AT_ONCE), "text", _BATCH_BYTES):
         at_home = not others["is_guest"][0].as_py()
         if at_home and others.num_rows == residents.num_rows:

@@ -33,6 +33,13 @@ def broadcast_if_few(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= max_lookup_rows(rows.sparkSession) else rows
 
 
+def repeated_keys(rows: DataFrame, key: str) -> DataFrame | None:
+    """The values of `key`, null apart, that several rows have, ready for a join; or None."""
+    counts = rows.select(key).where(F.isnotnull(key)).groupBy(key).count()
+    repeated = pinned(counts.where(F.col("count") > 1).select(key), "repeated")
+    return None if repeated.isEmpty() else broadcast_if_few(repeated)
+
+
 def bounded_sample(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame:
     """About, and never more than, `max_rows` rows; all of them if there are no more than that.
 

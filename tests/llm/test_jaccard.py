@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyhouse.llm import partenum, queries
+from tallyhouse.llm import jaccard, partenum, queries
 from tallyhouse.llm.jaccard import drop_near_duplicates, jaccard_classes
 from tallyhouse.llm.shingles import InvertedSets
 from tallyhouse.settings import LOOKUP_ROWS_SETTING
@@ -117,6 +117,19 @@ def test_odd_rows(spark):
     assert values(kept, "doc_id") == [(None,), *firsts]
 
 
+def test_an_id_on_most_rows_reaches_its_block_once(spark, monkeypatch):
+    text, sent, stream_past = prose(random.Random(6), 100), [], jaccard.stream_past
+
+    def note_and_verify(visits, *arguments):
+        sent.extend(values(visits, "node"))
+        return stream_past(visits, *arguments)
+
+    monkeypatch.setattr(jaccard, "stream_past", note_and_verify)
+    rows = [*((1, f"{text} {n % 2}") for n in range(500)), (2, text), (3, "Apart.")]
+    assert values(jaccard_classes(documents(spark, rows))) == all_pairs(rows)
+    assert sent == [(1,), (2,)]
+
+
 def test_no_documents_and_bad_parameters(spark):
     assert jaccard_classes(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="threshold"):
