@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.frames import join_null_safe, salted_join
-from tallyhouse.llm.relations import constant, totals_before
+from tallyhouse.llm.relations import constant, repeated_keys, totals_before
 from tallyhouse.sources.scratch import pinned
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -63,37 +63,51 @@ def plan_curriculum(documents: DataFrame, schedules: DataFrame, mix: Mix = Mix()
     and rows without an id, each count as a document. Other columns are ignored. The same rows and
     seed always give the same plan.
     """
-    return _plan(documents, schedules, mix).drop("draw")
+    sized = _sized(documents.select("doc_id", "source", "text"), mix)
+    return _plan(sized, schedules, mix).drop("draw")
 
 
 def order_for_training(documents: DataFrame, schedules: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """The rows of `documents`, each as often as `plan_curriculum` takes it, sorted by position.
 
     All columns stay as they are. The sort is by range, so files written from the result hold the
-    training order in the order of their names.
+    training order in the order of their names. The repeats of a row are folded before any shuffle
+    and spread out again by a salted join, so they may be any share of the table.
     """
-    copies = _plan(documents, schedules, mix).select("draw", F.explode("positions").alias("time"))
+    sized = _sized(documents, mix)
+    copies = _plan(sized, schedules, mix).select("draw", F.explode("positions").alias("time"))
     rows = documents.select(_draw(mix).alias("draw"), F.struct("*").alias("row"))
-    placed = rows.repartition("draw").dropDuplicates(["draw"]).join(copies, "draw")
+    repeated = repeated_keys(sized, "draw")
+    if repeated is None:
+        placed = rows.join(copies, "draw")
+    else:
+        single, times = (side.join(repeated, "draw", "left_anti") for side in (rows, copies))
+        repeats, turns = (side.join(repeated, "draw", "left_semi") for side in (rows, copies))
+        spread = salted_join(turns, repeats.dropDuplicates(["draw"]), "draw", "time")
+        placed = single.join(times, "draw").unionByName(spread)
     return placed.orderBy("time", "draw").select("row.*")
 
 
 def _draw(mix: Mix) -> Column:
-    """A document's place in the shuffled order. Rows share it only if they are copies.
+    """A document's place in the shuffled order. Its other columns only tell twins apart.
 
-    Its fields are nullable, as they are when read from Parquet. A join between the two kinds would
-    cast the key, and so shuffle again the texts that are already partitioned by it.
+    Its fields are nullable, as they are when read from Parquet, so a join need not cast it.
     """
-    content = F.struct("doc_id", "source", "text")
-    draw = F.struct(F.xxhash64(F.lit(mix.seed), content), "doc_id")
-    return draw.cast("STRUCT<hash BIGINT, doc_id BIGINT>")
+    content = F.xxhash64(F.lit(mix.seed), F.struct("doc_id", "source", "text"))
+    others = F.xxhash64(F.to_json(F.struct("*").dropFields("text")))
+    draw = F.struct(content, "doc_id", others)
+    return draw.cast("STRUCT<content BIGINT, doc_id BIGINT, others BIGINT>")
 
 
-def _plan(documents: DataFrame, schedules: DataFrame, mix: Mix) -> DataFrame:
-    size = F.zeroifnull(F.regexp_count("text", F.lit(_WORD))).cast("long")
-    sized = documents.select("doc_id", "source", size.alias("size"), _draw(mix).alias("draw"))
-    sized = pinned(sized, "sizes")
-    supply = totals_before(sized, ["source"], ["draw"], before="size")
+def _sized(documents: DataFrame, mix: Mix) -> DataFrame:
+    """A narrow row for each document. The `task` that read it lets a range end amid repeats."""
+    size = F.zeroifnull(F.regexp_count("text", F.lit(_WORD))).cast("long").alias("size")
+    draw, task = _draw(mix).alias("draw"), F.spark_partition_id().alias("task")
+    return pinned(documents.select("doc_id", "source", size, draw, task), "sizes")
+
+
+def _plan(sized: DataFrame, schedules: DataFrame, mix: Mix) -> DataFrame:
+    supply = totals_before(sized, ["source"], ["draw", "task"], before="size")
     targets = pinned(_targets(sized, schedules, mix), "targets")
 
     # As a field of a struct, the null source matches itself in a join.

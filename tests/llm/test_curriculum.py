@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -80,6 +81,22 @@ def test_caps_a_hot_source_and_odd_rows(spark, configure):
     assert [row.doc_id for row in ordered.collect()] == [doc_id for _, doc_id in times]
 
 
+def test_a_row_repeated_throughout_is_spread_and_twins_keep_their_columns(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    table = spark.range(900, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, null, id div 3) AS doc_id",
+        "'some words' AS text",
+        "'web' AS source",
+        "map('twin', id % 3) AS tags",
+    )
+    ordered = order_for_training(table, schedules(spark, web=[1.0]))
+    found = ordered.selectExpr("doc_id", "tags.twin", "spark_partition_id()").collect()
+    given = table.selectExpr("doc_id", "tags.twin").collect()
+    assert Counter(row[:2] for row in found) == Counter(map(tuple, given))
+    assert max(Counter(row[2] for row in found).values()) < 200
+
+
 def test_each_stretch_of_training_holds_the_scheduled_shares(spark):
     given = {"falls": [4.0, 0.0], "peaks": [0.0, 0.0, 3.0, None, -1.0], "steady": [1.0], "off": []}
     names = [*given, "unscheduled"]
