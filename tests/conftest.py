@@ -10,6 +10,9 @@ from tallyhouse.session import start_session
 
 pytest.register_assert_rewrite("tests.compare")
 
+# Tests run thousands of tiny plans, which never repay the JVM's optimising compiler.
+LIGHT_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseSerialGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -20,6 +23,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": LIGHT_JVM,
             "spark.log.level": "ERROR",
         }
     )
