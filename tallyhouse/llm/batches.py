@@ -67,6 +67,14 @@ def stream_past(
     return map_batches(gathered, partial(_visit_blocks, visit), schema)
 
 
+def map_blocks(
+    rows: DataFrame, function: Callable[[pa.RecordBatch], Batches], schema: str
+) -> DataFrame:
+    """Call `function` with all rows of each integer `block`, which the caller must bound."""
+    residents = rows.withColumn("is_guest", F.lit(False))
+    return stream_past(residents, lambda block, _: function(block), schema)
+
+
 def _visit_blocks(visit: Callable[[pa.RecordBatch, Batches], Batches], batches: Batches) -> Batches:
     for _, pieces in groupby(_uniform_pieces(batches), lambda piece: piece["block"][0].as_py()):
         residents, guests = [], iter(())

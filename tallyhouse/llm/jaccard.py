@@ -1,15 +1,16 @@
 """An exact Jaccard self-join of documents on their word shingles, by PartEnum signatures.
 
 1. One scan fingerprints every set, so that copies can be folded, and counts frequent shingles.
-2. A second scan emits signatures. The documents that share one form a bucket.
-3. Each document moves into a block of bounded size with others from its largest bucket. Two blocks
-   meet if any bucket touches both, so each candidate pair is verified once, and none is written.
+2. A second scan emits signatures, in parcels. The documents that share one form a bucket.
+3. Each document moves into a block of bounded size with others from its largest bucket, and visits
+   the fuller blocks that its own buckets touch. So each candidate pair is verified once.
 4. Only the texts of candidates are shuffled to the blocks, where overlaps are counted exactly.
 """
 
 from fractions import Fraction
 from functools import partial
 from itertools import chain
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +21,19 @@ from xxhash import xxh3_128_digest
 
 from tallyhouse.functions.frames import lookup_table, salted_join
 from tallyhouse.llm import partenum
-from tallyhouse.llm.batches import Batches, by_bytes, by_rows, map_batches, stream_past
+from tallyhouse.llm.batches import (
+    Batches,
+    by_bytes,
+    by_rows,
+    map_batches,
+    map_blocks,
+    ranges,
+    stream_past,
+)
 from tallyhouse.llm.components import TALLY_SCHEMA, label_classes, tally, with_representatives
 from tallyhouse.llm.relations import broadcast_if_few, repeated_keys, totals_before
-from tallyhouse.llm.shingles import InvertedSets, shingle_sets
+from tallyhouse.llm.shingles import GOLDEN_RATIO, InvertedSets, scramble, shingle_sets
+from tallyhouse.settings import shuffle_partitions
 from tallyhouse.sources.scratch import pinned
 
 _BATCH_BYTES = 4 * 2**20
@@ -32,6 +42,10 @@ _BATCH_BYTES = 4 * 2**20
 _MAX_FREQUENT_SHINGLES = 2**21
 _MIN_FREQUENCY = 16
 
+# Signatures are matched in shards, one for so many shingles, and travel there so many to a row.
+_SHARD_SHINGLES = 2**21
+_PARCEL_SIGNATURES = 128
+
 # A block holds so many shingles. A short document counts as more, which bounds their number too.
 _BLOCK_SHINGLES = 2**21
 _BLOCK_DOCUMENTS = 4096
@@ -70,8 +84,8 @@ def jaccard_classes(
     representatives = members.where(F.col("node") == F.col("representative"))
 
     frequent = texts.sparkSession.sparkContext.broadcast(_frequent_shingles(profile))
-    sign = partial(_sign, words, similarity, frequent)
-    signed = map_batches(texts, sign, "signature BIGINT, node BIGINT, salt BIGINT")
+    sign = partial(_sign, words, similarity, frequent, _number_of_shards(sets, similarity))
+    signed = map_batches(texts, sign, _PARCEL_SCHEMA)
     postings = pinned(_buckets(signed).join(representatives, "node", "left_semi"), "postings")
     frequent.destroy()
 
@@ -143,7 +157,23 @@ def _frequent_shingles(profile: DataFrame) -> partenum.FrequentElements:
     return partenum.FrequentElements(shingles[order], found["level"].to_numpy()[order])
 
 
-def _sign(words: int, threshold: Fraction, frequent: Broadcast, batches: Batches) -> Batches:
+def _number_of_shards(sets: DataFrame, threshold: Fraction) -> int:
+    """Enough to bound each of them, and to load the tasks of a shuffle evenly."""
+    (n_shingles,) = sets.agg(F.zeroifnull(F.sum("n_shingles"))).first()
+    needed = ceil(n_shingles / threshold**2 / _SHARD_SHINGLES)
+    return max(needed, 8 * shuffle_partitions(sets.sparkSession))
+
+
+_PARCEL_SCHEMA = "block BIGINT, signatures ARRAY<BIGINT>, nodes ARRAY<BIGINT>"
+
+
+def _sign(
+    words: int, threshold: Fraction, frequent: Broadcast, n_shards: int, batches: Batches
+) -> Batches:
+    """Send each signature with a rare shingle, which few documents have, to its own even shard.
+
+    The others may be on any share of the corpus, and are spread over the odd shards by document.
+    """
     for batch in by_bytes(batches, "text", _BATCH_BYTES):
         sets = zip(batch["node"].to_pylist(), shingle_sets(batch["text"], words), strict=True)
         signed = [
@@ -154,27 +184,49 @@ def _sign(words: int, threshold: Fraction, frequent: Broadcast, batches: Batches
         if signed:
             nodes, hashes, hot = zip(*signed, strict=True)
             nodes = np.repeat(nodes, list(map(len, hashes)))
-            salts = pa.array(nodes, mask=~np.concatenate(hot))
-            columns = [np.concatenate(hashes), nodes, salts]
-            yield pa.record_batch(columns, ["signature", "node", "salt"])
+            hashes, hot = np.concatenate(hashes), np.concatenate(hot)
+            shards = np.where(hot, _node_hashes(nodes), hashes) % n_shards * 2 + hot
+            yield _parcels(shards, hashes, nodes)
+
+
+def _node_hashes(nodes: np.ndarray) -> np.ndarray:
+    return scramble(nodes.view(np.uint64) + GOLDEN_RATIO).view(np.int64)
+
+
+def _parcels(shards: np.ndarray, hashes: np.ndarray, nodes: np.ndarray) -> pa.RecordBatch:
+    """Signatures and their documents, gathered into rows of a bounded size for each shard."""
+    order = np.argsort(shards.astype(np.min_scalar_type(shards.max())), kind="stable")
+    shards = shards[order]
+    is_first = np.diff(shards, prepend=-1) != 0
+    is_first[::_PARCEL_SIGNATURES] = True
+    offsets = pa.array(np.flatnonzero(np.append(is_first, True)), pa.int32())
+    lists = (pa.ListArray.from_arrays(offsets, column[order]) for column in (hashes, nodes))
+    return pa.record_batch([shards[is_first], *lists], ["block", "signatures", "nodes"])
 
 
 def _buckets(signed: DataFrame) -> DataFrame:
-    """The (`bucket`, `node`) rows of the signatures that more than one document may have.
+    """The (`bucket`, `node`) rows of the signatures that more than one document may have."""
+    return map_blocks(signed, _match, "bucket BIGINT, node BIGINT").distinct()
+
 
-    A signature with a rare shingle has few documents, so a window can find whether it is shared.
-    Its bucket is named after its members, which folds the many signatures of two near copies into
-    one. The other signatures may be on any share of the corpus; they are salted and passed on.
+def _match(parcels: pa.RecordBatch) -> Batches:
+    """Keep the shared signatures of an even shard, and all of an odd one.
+
+    The bucket of a shared one is named after its members, which folds the many signatures of two
+    near copies into one.
     """
-    sharing, is_salted = Window.partitionBy("signature", "salt"), F.col("salt").isNotNull()
-    size, *members = (of("node").over(sharing) for of in (F.count, F.min, F.max, F.bit_xor))
-    bucket = F.when(is_salted, F.col("signature")).otherwise(F.xxhash64(size, *members))
-    return (
-        signed.select(bucket.alias("bucket"), "node", (is_salted | (size > 1)).alias("shared"))
-        .where("shared")
-        .select("bucket", "node")
-        .distinct()
-    )
+    buckets, nodes = (parcels[name].flatten().to_numpy() for name in ("signatures", "nodes"))
+    if parcels["block"][0].as_py() % 2 == 0:
+        order = np.argsort(buckets)
+        hashes, nodes = buckets[order], nodes[order]
+        starts = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+        sizes = np.diff(starts, append=len(hashes))
+        shared = np.flatnonzero(sizes > 1)
+        names = np.add.reduceat(_node_hashes(nodes), starts)
+        names, firsts = np.unique(names[shared], return_index=True)
+        starts, sizes = starts[shared[firsts]], sizes[shared[firsts]]
+        buckets, nodes = np.repeat(names, sizes), nodes[ranges(starts, sizes)]
+    yield pa.record_batch({"bucket": buckets, "node": nodes})
 
 
 def _blocks(postings: DataFrame, representatives: DataFrame, block_shingles: int) -> DataFrame:
@@ -197,22 +249,32 @@ def _blocks(postings: DataFrame, representatives: DataFrame, block_shingles: int
 def _visits(texts: DataFrame, postings: DataFrame, blocks: DataFrame) -> DataFrame:
     """Each candidate's text in its own block, and as a guest of the fuller blocks that it meets.
 
+    A text travels only where a bucket of its own leads, not along with the rest of its block.
+
     A block receives the pieces of a large bucket in shifts, so no task grows with the bucket. It
     compares its own documents in the one shift where they are `at_home`.
     """
-    touched = postings.join(blocks, "node").select("bucket", "home").distinct()
     host, home = F.col("host"), F.col("home")
     shift = F.xxhash64(host, F.floor(home["piece"] / _GUEST_BLOCKS)).alias("block")
-    meetings = touched.toDF("bucket", "host").join(touched, "bucket").where(host <= home)
-    trips = (
-        meetings.select("*", shift, (host == home).alias("at_home"))
-        .withColumn("home", F.explode(F.array(host, home)))
-        .groupBy("home", "block", (home != host).alias("is_guest"))
+    placed = postings.join(blocks, "node")
+    touched = placed.select("bucket", home.alias("host")).distinct()
+    meetings = salted_join(placed, touched, "bucket", "node").where(host < home)
+    guests = pinned(meetings.select("node", "copies", "host", shift).distinct(), "guests")
+    shifts = (
+        blocks.withColumn("host", home)
+        .select("host", shift, F.lit(True).alias("at_home"))
+        .union(guests.select("host", "block", F.lit(False)))
+        .groupBy(host.alias("home"), "block")
         .agg(F.bool_or("at_home").alias("at_home"))
-        .groupBy("home")
+    )
+    trips = (
+        blocks.join(shifts, "home")
+        .select("node", "copies", "block", F.lit(False).alias("is_guest"), "at_home")
+        .union(guests.select("node", "copies", "block", F.lit(True), F.lit(False)))
+        .groupBy("node", "copies")
         .agg(F.collect_list(F.struct("block", "is_guest", "at_home")).alias("trips"))
     )
-    candidates = lookup_table(blocks.join(trips, "home").drop("home"))
+    candidates = lookup_table(trips)
     return texts.join(candidates, "node").select("node", "copies", "text", F.inline("trips"))
 
 

@@ -13,6 +13,7 @@ cells and boilerplate, which dissimilar sets share too, are seldom reached.
 
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
 
 import numpy as np
 
@@ -36,11 +37,28 @@ class FrequentElements:
 
     def weights(self, elements: np.ndarray) -> np.ndarray:
         """Positive integers in inverse proportion to the frequency of each element."""
-        if not len(self.elements):
-            return np.full(len(elements), _RARE)
-        found = np.minimum(np.searchsorted(self.elements, elements), len(self.elements) - 1)
-        levels = np.where(self.elements[found] == elements, self.levels[found], 0)
-        return np.maximum(_RARE >> levels.astype(np.int64), 1)
+        weights = np.full(len(elements), _RARE)
+        likely = np.flatnonzero(self._marks[self._slots(elements)])
+        if len(likely):
+            sought = elements[likely]
+            found = np.minimum(np.searchsorted(self.elements, sought), len(self.elements) - 1)
+            levels = np.where(self.elements[found] == sought, self.levels[found], 0)
+            weights[likely] = np.maximum(_RARE >> levels.astype(np.int64), 1)
+        return weights
+
+    @cached_property
+    def _marks(self) -> np.ndarray:
+        """Which slots hold an element. It spares most rare ones the search of a large table."""
+        marks = np.zeros(1 << self._slot_bits, bool)
+        marks[self._slots(self.elements)] = True
+        return marks
+
+    @property
+    def _slot_bits(self) -> int:
+        return len(self.elements).bit_length() + 4
+
+    def _slots(self, elements: np.ndarray) -> np.ndarray:
+        return (elements >> np.uint64(64 - self._slot_bits)).view(np.int64)
 
 
 def signatures(

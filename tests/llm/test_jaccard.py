@@ -130,6 +130,30 @@ def test_an_id_on_most_rows_reaches_its_block_once(spark, monkeypatch):
     assert sent == [(1,), (2,)]
 
 
+def test_signatures_are_shuffled_many_to_a_row(spark, monkeypatch):
+    generator, shuffled, buckets = random.Random(7), [], jaccard._buckets
+
+    def count_and_match(signed):
+        shuffled.append(signed.count())
+        return buckets(signed)
+
+    monkeypatch.setattr(jaccard, "_buckets", count_and_match)
+    texts = [prose(generator, 1000) for _ in range(30)]
+    rows = list(enumerate([*texts, edited(generator, texts[0], 3)]))
+    assert values(jaccard_classes(documents(spark, rows).coalesce(1))) == all_pairs(rows)
+    assert shuffled[0] < 20 * len(rows)
+
+
+def test_a_text_does_not_travel_with_the_rest_of_its_block(spark):
+    texts = spark.range(50).selectExpr("id AS node", "'text' AS text")
+    members = texts.selectExpr("node", "1L AS copies", "1L AS n_shingles")
+    groups = texts.selectExpr("if(node < 30, 1L, 2L) AS bucket", "node")
+    postings = groups.union(texts.where("node IN (0, 49)").selectExpr("3L", "node"))
+    visits = jaccard._visits(texts, postings, jaccard._blocks(postings, members, 2**21))
+    assert values(visits.where("is_guest"), "node") == [(49,)]
+    assert visits.where("at_home AND NOT is_guest").count() == 50
+
+
 def test_no_documents_and_bad_parameters(spark):
     assert jaccard_classes(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="threshold"):
