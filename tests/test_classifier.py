@@ -1,5 +1,6 @@
 """Folds, fitting, scoring and model selection."""
 
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -136,6 +137,38 @@ def test_a_fit_survives_the_loss_of_its_cached_blocks(spark, training, fitted, m
     assert_same_rows(Classifier.fit(training).weights(), fitted.weights())
 
 
+def test_the_solver_allocates_no_array_as_large_as_the_model():
+    target, scales = np.random.default_rng(0).uniform(1, 9, (2, 20_000, 10))
+    target -= target.mean(axis=1, keepdims=True)
+    point, gap, gradient = np.zeros((3, *target.shape))
+    curvature = np.ones_like(target)
+
+    def objective(weights):
+        np.multiply(scales, np.subtract(weights, target, out=gap), out=gradient)
+        return np.vdot(gap, gradient) / 2, gradient, curvature
+
+    tracemalloc.start()
+    try:
+        found = solver.minimise(objective, point)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < target.nbytes
+    assert np.abs(found - target).max() < 1e-3
+
+
+@pytest.mark.parametrize("senders", [2, 3])
+def test_sums_that_arrive_in_pieces_give_the_same_model(spark, monkeypatch, senders):
+    sales = [("tea shop", 1, "A"), ("bus fare", 2, "B"), ("tea fare", 3, "B")]
+    rows = training_set(ledger(spark, *sales * 3))
+    whole = Classifier.fit(rows)
+    monkeypatch.setattr(model, "_ROWS_PER_TASK", 3)
+    monkeypatch.setattr(model, "_MAX_ROWS_PER_TASK", 3)
+    monkeypatch.setattr(solver, "_SUMS_AT_ONCE", 0)
+    monkeypatch.setattr(solver, "_MAX_SENDERS", senders)
+    np.testing.assert_allclose(Classifier.fit(rows).matrix, whole.matrix, atol=1e-9)
+
+
 def test_the_number_of_categories_has_no_cap(spark):
     rows = spark.range(10_001).selectExpr(
         "'' AS description", "1D AS local_amount", "string(id) AS category"
