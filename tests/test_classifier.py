@@ -169,6 +169,14 @@ def test_sums_that_arrive_in_pieces_give_the_same_model(spark, monkeypatch, send
     np.testing.assert_allclose(Classifier.fit(rows).matrix, whole.matrix, atol=1e-9)
 
 
+def test_millions_of_rows_are_all_learnt_from(spark):
+    rows = spark.range(2_100_000).selectExpr(
+        "id", "if(id < 2000, 'shop' || (id DIV 2), '') AS description"
+    )
+    labelled = rows.withColumns({"local_amount": F.lit(1.0), "category": F.lit("A")})
+    assert Classifier.fit(labelled).vocabulary.num_rows == 1000
+
+
 def test_the_number_of_categories_has_no_cap(spark):
     rows = spark.range(10_001).selectExpr(
         "'' AS description", "1D AS local_amount", "string(id) AS category"
