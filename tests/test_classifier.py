@@ -209,6 +209,13 @@ def test_a_saved_model_scores_like_the_original(spark, fitted, training, tmp_pat
         fitted.save(str(tmp_path))
 
 
+def test_a_model_is_saved_and_loaded_in_pieces(spark, fitted, tmp_path, monkeypatch):
+    monkeypatch.setattr(model, "_WEIGHTS_AT_ONCE", fitted.matrix.size // 3 + 1)
+    fitted.save(str(tmp_path))
+    assert len(list(tmp_path.glob("*/*.parquet"))) == 3
+    assert np.array_equal(Classifier.load(spark, str(tmp_path)).matrix, fitted.matrix)
+
+
 def test_blank_and_single_labels_are_not_learnt(spark):
     labels = ["A", "A", "A ", "B", " ", " ", None]
     rows = ledger(
