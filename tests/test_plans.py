@@ -7,9 +7,12 @@ import re
 import pytest
 
 from tallyhouse.functions.frames import lookup_table
+from tallyhouse.operators.timeline import StartDates
 from tallyhouse.queries import balances, investments, rates, spending
 from tallyhouse.queries.context import from_ledger, from_statements
 from tallyhouse.settings import LOOKUP_ROWS_SETTING
+from tallyhouse.sources.scratch import pinned
+from tests.builders import values
 
 # The JVM doesn't compile a method with more bytes of code than this.
 HUGE_METHOD = 8000
@@ -45,6 +48,25 @@ def test_a_lookup_is_broadcast_only_if_it_is_small(spark, configure, size, join)
     assert joined.count() == size
 
 
+@pytest.mark.parametrize(("room", "shuffled_from"), [(99, None), (8, "02"), (0, "01")])
+def test_a_refresh_shuffles_no_history(spark, configure, room, shuffled_from):
+    configure(LOOKUP_ROWS_SETTING, room)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    day = "DATE '2024-01-01' + int({}) AS {}".format
+    starts = spark.range(4).selectExpr("nullif(id, 0) AS key", day("id DIV 2", "since"))
+    daily = spark.range(20).selectExpr(
+        "id", "nullif(id DIV 4, 0) AS key", day("nullif(id % 4, 3)", "local_date")
+    )
+    dates, stored = StartDates(starts, ["key"]), pinned(daily, "test")
+    stale, kept = (dates.join(stored, how) for how in ("left_semi", "left_anti"))
+    expected = [0, 1, 2, 4, 5, 6, 9, 10, 13, 14]
+    assert values(stale, "id") == [(n,) for n in expected]
+    assert values(kept, "id") == [(n,) for n in range(20) if n not in expected]
+    plan = explained(kept)
+    assert ("SortMergeJoin" in plan) == bool(shuffled_from)
+    assert not shuffled_from or f">= 2024-01-{shuffled_from}" in plan
+
+
 def test_balances_pair_no_days_with_entries(spark, small_data):
     plan = explained(from_ledger(spark, small_data)["sgd_cash_balances"])
     assert len(re.findall(r"\w*Join ", plan)) == plan.count("BroadcastHashJoin ") == 2

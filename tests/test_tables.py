@@ -78,6 +78,18 @@ def test_a_merge_rewrites_only_the_partitions_that_it_touches(table, rows):
     assert values(table.read()) == [("a", 1), ("b", 1)]
 
 
+def test_a_merge_keeps_the_other_files_of_a_partition(spark, table, rows):
+    table = replace(table, partitions={"shelf": "'top: 100%'"})
+    stock = spark.range(4, numPartitions=4).selectExpr("string(id) AS item", "1 AS amount")
+    before = set(table.replace(stock).inputFiles())
+    for item, n_kept in (("0", 3), ("2", 2), ("0", 2)):
+        table.merge(rows((item, 5)), ["item"])
+        assert len(before.intersection(table.read().inputFiles())) == n_kept
+    expected = [("0", 5), ("1", 1), ("2", 5), ("3", 1)]
+    assert values(table.read()) == expected
+    assert values(spark.read.parquet(table.compact()), "item", "amount") == expected
+
+
 def test_compacting_keeps_the_rows_and_the_token(spark, table, rows):
     table.append(rows(("a", 1), ("b", 1)))
     table.append(rows(("c", 1)))
