@@ -4,6 +4,7 @@ import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -177,6 +178,24 @@ def test_millions_of_rows_are_all_learnt_from(spark):
     assert Classifier.fit(labelled).vocabulary.num_rows == 1000
 
 
+def test_rows_that_differ_only_in_unknown_terms_are_worked_out_once(spark):
+    vocabulary = spark.sparkContext.broadcast(pa.table({"term": ["rent"], "idf": [1.0]}))
+    rows = [
+        {"description": f"rent {n}", "terms": ["rent", str(n)], "label": n % 2, "amount": 1.0}
+        for n in range(100)
+    ]
+    (block,) = solver._pack(vocabulary, 1000, [pa.RecordBatch.from_pylist(rows)])
+    assert block["owners"].to_pylist() == [[0, 0]]
+    assert block["counts"].to_pylist() == [[50, 50]]
+
+
+def test_a_fit_has_no_more_small_tasks_than_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert model._number_of_tasks(spark, 1000) == 1
+    assert model._number_of_tasks(spark, cores * 1_000_000) == cores
+    assert model._number_of_tasks(spark, cores * 5_000_000) == 2 * cores
+
+
 def test_the_number_of_categories_has_no_cap(spark):
     rows = spark.range(10_001).selectExpr(
         "'' AS description", "1D AS local_amount", "string(id) AS category"
