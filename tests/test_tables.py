@@ -90,6 +90,16 @@ def test_a_merge_keeps_the_other_files_of_a_partition(spark, table, rows):
     assert values(spark.read.parquet(table.compact()), "item", "amount") == expected
 
 
+def test_a_partitioned_write_does_not_sort_and_spill_its_rows(spark, table):
+    stock = spark.range(100).selectExpr("string(id) AS item", "int(id) AS amount")
+    replace(table, partitions={"is_even": "amount % 2 = 0"}).replace(stock)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plan = executions.last().physicalPlanDescription()
+    assert "WriteFiles" in plan
+    assert "Sort" not in plan
+
+
 def test_compacting_keeps_the_rows_and_the_token(spark, table, rows):
     table.append(rows(("a", 1), ("b", 1)))
     table.append(rows(("c", 1)))
