@@ -53,3 +53,8 @@ def test_small_jobs_share_an_allowance_and_a_failed_one_gives_it_back(spark):
 
     side_by_side(spark, [job, job])
     assert max(crowd.sizes) == 2
+
+
+def test_a_modest_fit_gets_its_sums_from_few_tasks(spark):
+    assert model._number_of_tasks(spark, 300_000) == 1
+    assert model._number_of_tasks(spark, 900_000) <= 3
