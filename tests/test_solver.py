@@ -1,11 +1,16 @@
 """What a fit costs: its passes, its sums, and its room in the submitting process."""
 
 import threading
+from collections import Counter
 
+import numpy as np
 import pytest
 
-from tallyhouse.classifier import evaluation, model
+from tallyhouse.classifier import evaluation, model, solver, sparse
 from tallyhouse.classifier.hyperparameters import DEFAULTS
+from tallyhouse.classifier.model import Classifier
+from tallyhouse.classifier.scoring import AMOUNT_ROW, INTERCEPT_ROW
+from tallyhouse.functions.frames import literal_table
 from tallyhouse.session import Allowance, side_by_side
 
 
@@ -24,6 +29,83 @@ class Crowd:
         self.present.pop()
 
 
+def labelled(spark, texts, n_categories, copies):
+    """Training rows of made-up texts, of which four in five have their text's usual category."""
+    random, usual, rows = np.random.default_rng(0), {}, []
+    for text in texts:
+        drawn = random.integers(n_categories)
+        label = usual.setdefault(text, drawn) if random.random() < 0.8 else drawn
+        rows.append((text, 1.0, str(label)))
+    table = literal_table(spark, rows, "description STRING, local_amount DOUBLE, category STRING")
+    return table.crossJoin(spark.range(copies))
+
+
+def passes_with_and_without_scaling(rows, monkeypatch):
+    """The passes to the minimum with the fit's own scaling, and with each weight's curvature."""
+    scaling, minimise, blocks, passes = solver._scaling, solver.minimise, [], Counter()
+
+    def keep_blocks(cached, *rest):
+        blocks.extend(cached.collect())
+        return scaling(cached, *rest)
+
+    def minimise_twice(objective, start):
+        (block,), penalty, lowest = blocks, 1 / DEFAULTS.c, {}
+        penalties = np.where(np.arange(len(start)) == INTERCEPT_ROW, 0, penalty)[:, None]
+
+        def measure(weights, name, *scale):
+            slope, pull = block.slope(weights, 2), penalties * weights
+            passes[name] += 1
+            lowest[name] = slope.loss + np.vdot(pull, weights) / 2
+            curvature = penalty + solver._DAMPING * slope.sums[1]
+            return lowest[name], slope.sums[0] + pull, curvature, *scale
+
+        scale = objective(start).scale
+        minimise(lambda weights: measure(weights, "plain"), start.copy())
+        minimise(lambda weights: measure(weights, "scaled", scale), start)
+        assert lowest["scaled"] == pytest.approx(lowest["plain"], rel=1e-4)
+        return start
+
+    monkeypatch.setattr(solver, "_scaling", keep_blocks)
+    monkeypatch.setattr(solver, "minimise", minimise_twice)
+    Classifier.fit(rows)
+    return passes["scaled"], passes["plain"]
+
+
+def test_words_that_come_with_their_pairs_take_fewer_passes(spark, monkeypatch):
+    texts = [f"shop{n % 60} trade{n % 6} town{n % 7}" for n in range(4000)]
+    scaled, plain = passes_with_and_without_scaling(labelled(spark, texts, 20, 5), monkeypatch)
+    assert scaled < 0.7 * plain
+
+
+def test_long_texts_that_resemble_each_other_take_fewer_passes(spark, monkeypatch):
+    random = np.random.default_rng(1)
+    lists = [" item ".join(f"ware{n}" for n in random.permutation(80)[:50]) for _ in range(300)]
+    texts = [f"shop{n % 200}" for n in range(3000)] + lists
+    scaled, plain = passes_with_and_without_scaling(labelled(spark, texts, 20, 3), monkeypatch)
+    assert scaled < 0.7 * plain
+
+
+@pytest.mark.parametrize("stack_size", [1, 21, 65_536])
+def test_a_blocks_sums_are_those_of_its_rows(monkeypatch, stack_size):
+    monkeypatch.setattr(sparse, "_NUMBERS_PER_STACK", stack_size)
+    random = np.random.default_rng(0)
+    texts = random.random((30, 12)) * (random.random((30, 12)) < 0.5)
+    texts[:, INTERCEPT_ROW], texts[:, AMOUNT_ROW] = 1, 0
+    text_of = np.repeat(np.arange(30), np.arange(1, 31))
+    labels, counts, amounts = (random.integers(*x, len(text_of)) for x in ((0, 3), (1, 5), (-9, 9)))
+    packed = *texts.nonzero(), texts[texts > 0], text_of, labels, counts, amounts / 3
+    weights = random.normal(size=(12, 3))
+    slope = solver._Block.of(3, packed).slope(weights, 2)
+
+    rows = texts[text_of]
+    rows[:, AMOUNT_ROW] = amounts / 3
+    odds = np.exp(rows @ weights)
+    chances, is_true = odds / odds.sum(axis=1, keepdims=True), np.eye(3, dtype=bool)[labels]
+    assert slope.loss == pytest.approx(-counts @ np.log(chances[is_true]), rel=1e-12)
+    np.testing.assert_allclose(slope.sums[0], counts * rows.T @ (chances - is_true))
+    np.testing.assert_allclose(slope.sums[1], counts * rows.T**2 @ (chances * (1 - chances)))
+
+
 def test_large_folds_are_fitted_one_after_another(spark, monkeypatch):
     crowd = Crowd()
 
