@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from tallyhouse.classifier import evaluation, model, solver, sparse
 from tallyhouse.classifier.hyperparameters import DEFAULTS
@@ -137,6 +138,24 @@ def test_small_jobs_share_an_allowance_and_a_failed_one_gives_it_back(spark):
     assert max(crowd.sizes) == 2
 
 
+def test_fits_take_turns_at_fetching_large_sums(spark, monkeypatch):
+    crowd, fetch = Crowd(), RDD.toLocalIterator
+
+    def fetch_slowly(pieces):
+        crowd.visit(1)
+        return fetch(pieces)
+
+    def job():
+        total, piece = np.zeros((2, 1)), solver._Slope(1.0, np.array([1]), np.ones((1, 1, 1)))
+        loss = solver._fetch(spark.sparkContext.parallelize([(0, piece)] * 2, 1), 2**30, total)
+        return loss, total.tolist()
+
+    monkeypatch.setattr(RDD, "toLocalIterator", fetch_slowly)
+    model.ship_package(spark)
+    assert side_by_side(spark, [job, job]) == [(2, [[0], [2]])] * 2
+    assert crowd.sizes == [1, 1]
+
+
 def test_a_modest_fit_gets_its_sums_from_few_tasks(spark):
     assert model._number_of_tasks(spark, 300_000) == 1
     assert model._number_of_tasks(spark, 900_000) <= 3
