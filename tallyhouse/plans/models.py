@@ -38,8 +38,8 @@ class Layer(StrEnum):
 class Model:
     """A named result. `build` takes the frames of `inputs`, which are models or input tables.
 
-    `rereads` names those inputs that `build` goes over more than once. `partitions` are those of
-    its `Table`.
+    `rereads` names those inputs that `build` goes over more than once. `partitions` and
+    `searched_by` are those of its `Table`.
     """
 
     name: str
@@ -50,6 +50,7 @@ class Model:
     columns: Mapping[str, str] = field(default_factory=lambda: COLUMN_DESCRIPTIONS)
     rereads: tuple[str, ...] = ()
     partitions: Mapping[str, str] = field(default_factory=dict)
+    searched_by: tuple[str, ...] = ()
 
 
 def _in_each_currency(*names: str) -> list[str]:
@@ -77,6 +78,9 @@ TABLES = tuple(name for step in BUILD_ORDER for name in step)
 # Every task writes a file to every partition. A month of a task's accounts would make a tiny one.
 _BY_YEAR = {"year": "year(local_date)"}
 
+# Every file of a mart holds all kinds of accounts and amounts, so only these can rule one out.
+_HOUSEHOLD_AND_DAY = ("household_id", "local_date")
+
 
 def all_models(spark: SparkSession, period: Period) -> dict[str, Model]:
     """Every model of the warehouse, by name."""
@@ -287,6 +291,7 @@ def _currency_models(currency: str, period: Period) -> list[Model]:
             (f"{code}_entries", f"{code}_daily_rates"),
             partial(balances.cash_balances, currency=currency, dates=daily),
             partitions=_BY_YEAR,
+            searched_by=_HOUSEHOLD_AND_DAY,
         ),
         Model(
             f"{code}_investment_balances",
@@ -295,6 +300,7 @@ def _currency_models(currency: str, period: Period) -> list[Model]:
             (f"{code}_position_movements",),
             partial(balances.investment_balances, currency=currency, dates=daily),
             partitions=_BY_YEAR,
+            searched_by=_HOUSEHOLD_AND_DAY,
         ),
         Model(
             f"{code}_consolidated_balances",
@@ -303,5 +309,6 @@ def _currency_models(currency: str, period: Period) -> list[Model]:
             (f"{code}_cash_balances", f"{code}_investment_balances"),
             partial(balances.consolidate_balances, currency=currency, dates=daily),
             partitions={"is_latest_date": "is_latest_date", **_BY_YEAR},
+            searched_by=_HOUSEHOLD_AND_DAY,
         ),
     ]

@@ -85,7 +85,9 @@ class Warehouse:
         """The stored table of a model."""
         model = self.models[name]
         path = f"{self.folder}/{model.layer}/{name}"
-        return Table(self.spark, path, model.description, model.columns, model.partitions)
+        return Table(
+            self.spark, path, model.description, model.columns, model.partitions, model.searched_by
+        )
 
     def side_table(self, path: str, description: str = "", **partitions: str) -> Table:
         """A stored table that is no model, at `path` within the warehouse's folder."""

@@ -29,6 +29,7 @@ _FILE_OPTIONS = {
     "maxRecordsPerFile": 1_000_000,
     "parquet.block.size": 16 * 2**20,
     "compression": "zstd",
+    "parquet.size.statistics.enabled": False,
 }
 
 # Unless a task may keep a file open for each partition, it first sorts and spills all of its rows.
@@ -52,6 +53,9 @@ class Table:
     `partitions` maps each partition column to its SQL expression. One that the rows don't have
     themselves only shapes the folders, and readers don't see it.
 
+    `searched_by` names the columns by which readers can skip parts of files; by default, all. For
+    each of them, every value that is written is compared with the least and greatest so far.
+
     Each write takes an optional `token`, such as a batch number. A write whose token is that of
     the latest version has already happened and is skipped, which makes it safe to repeat.
     """
@@ -61,6 +65,7 @@ class Table:
     description: str = ""
     column_descriptions: Mapping[str, str] = field(default_factory=dict)
     partitions: Mapping[str, str] = field(default_factory=dict)
+    searched_by: Sequence[str] = ()
 
     def latest_number(self) -> int:
         """The number of the latest version; 0 before the first write."""
@@ -211,6 +216,8 @@ class Table:
         # Amounts take less time and room under the codec alone than with a dictionary.
         for column in (column for column, kind in rows.dtypes if kind == "double"):
             writer = writer.option(f"parquet.enable.dictionary#{column}", False)
+        for column in set(rows.columns).difference(self.searched_by or rows.columns):
+            writer = writer.option(f"parquet.column.statistics.enabled#{column}", False)
         writer.partitionBy(*self.partitions).parquet(f"{self.path}/data/{name}")
         if folders := self._folders_in(name):
             return folders
