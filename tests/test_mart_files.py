@@ -24,3 +24,8 @@ def columns_with_ranges(spark, mart):
 @pytest.mark.parametrize("kind", ["cash", "investment", "consolidated"])
 def test_daily_marts_keep_ranges_only_of_households_and_days(spark, kind):
     assert columns_with_ranges(spark, f"eur_{kind}_balances") == {"household_id", "local_date"}
+
+
+@pytest.mark.parametrize("kind", ["sgd", "eur", "stacked"])
+def test_transaction_marts_keep_ranges_only_of_households_and_days(spark, kind):
+    assert columns_with_ranges(spark, f"{kind}_transactions") == {"household_id", "local_date"}
