@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark import RDD, SparkContext
 
-from tallyhouse.classifier import model, solver
+from tallyhouse.classifier import evaluation, model, solver
 from tallyhouse.classifier.model import Classifier
 from tallyhouse.sources import parcels
 
@@ -73,3 +73,19 @@ def test_storage_that_only_spark_reaches_gives_the_same_model(
     loaded = Classifier.load(spark, str(tmp_path))
     np.testing.assert_allclose(loaded.matrix, usual.matrix, atol=1e-9)
     assert [row[:-1] for row in loaded.predict(training).collect()] == [x[:-1] for x in expected]
+
+
+def test_a_search_broadcasts_no_model_and_keeps_none_of_its_folds(
+    training, parcel_files, monkeypatch
+):
+    monkeypatch.setattr(SparkContext, "broadcast", refuse)
+    assert evaluation.select_classifier(training).chosen.mean_accuracy == 1
+    assert not parcel_files()
+
+
+def test_a_closed_model_can_be_used_again(training, parcel_files):
+    classifier = Classifier.fit(training)
+    before = classifier.predict(training).collect()
+    classifier.close()
+    assert not parcel_files()
+    assert classifier.predict(training).collect() == before
