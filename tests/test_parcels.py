@@ -7,6 +7,8 @@ from pyspark import RDD, SparkContext
 
 from tallyhouse.classifier import evaluation, model, solver
 from tallyhouse.classifier.model import Classifier
+from tallyhouse.plans.classify import Categoriser
+from tallyhouse.queries.context import from_ledger
 from tallyhouse.sources import parcels
 
 
@@ -29,6 +31,16 @@ def parcel_files(tmp_path, monkeypatch):
     return lambda: list(folder.iterdir())
 
 
+@pytest.fixture
+def categoriser(spark, small_data, training, parcel_files):
+    """A run over the sample sheets whose model is saved already."""
+    warehouse, classifier = from_ledger(spark, small_data), Classifier.fit(training)
+    classifier.save(f"{warehouse.folder}/models/run_selected")
+    classifier.close()
+    assert not parcel_files()
+    return Categoriser(warehouse, "run", threshold=0)
+
+
 def refuse(*_):
     pytest.fail("An array went through the submitting JVM.")
 
@@ -89,3 +101,12 @@ def test_a_closed_model_can_be_used_again(training, parcel_files):
     classifier.close()
     assert not parcel_files()
     assert classifier.predict(training).collect() == before
+
+
+def test_a_dry_run_frees_its_model_and_its_review_stays_readable(
+    categoriser, parcel_files, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(SparkContext, "broadcast", refuse)
+    review = categoriser.dry_run(str(tmp_path / "review"))
+    assert not parcel_files()
+    assert {row.will_write for row in review.collect()} == {"YES"}
