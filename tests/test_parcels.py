@@ -7,7 +7,7 @@ from pyspark import RDD, SparkContext
 
 from tallyhouse.classifier import evaluation, model, solver
 from tallyhouse.classifier.model import Classifier
-from tallyhouse.plans.classify import Categoriser
+from tallyhouse.plans.classify import Categoriser, saved_classifier
 from tallyhouse.queries.context import from_ledger
 from tallyhouse.sources import parcels
 
@@ -41,6 +41,20 @@ def categoriser(spark, small_data, training, parcel_files):
     return Categoriser(warehouse, "run", threshold=0)
 
 
+@pytest.fixture
+def collected_columns(training, monkeypatch):
+    """The names of all columns that are brought to this process as Arrow tables."""
+    to_arrow, names = type(training).toArrow, set()
+
+    def note_and_collect(rows):
+        table = to_arrow(rows)
+        names.update(table.column_names if table.num_rows else [])
+        return table
+
+    monkeypatch.setattr(type(training), "toArrow", note_and_collect)
+    return names
+
+
 def refuse(*_):
     pytest.fail("An array went through the submitting JVM.")
 
@@ -110,3 +124,14 @@ def test_a_dry_run_frees_its_model_and_its_review_stays_readable(
     review = categoriser.dry_run(str(tmp_path / "review"))
     assert not parcel_files()
     assert {row.will_write for row in review.collect()} == {"YES"}
+
+
+def test_saving_and_loading_collects_no_weights_and_leaves_no_copy(
+    spark, small_data, training, parcel_files, collected_columns
+):
+    warehouse = from_ledger(spark, small_data)
+    warehouse["ledger"] = training
+    loaded = saved_classifier(warehouse, "run")
+    assert "weights" not in collected_columns
+    assert not parcel_files()
+    assert loaded.predict(training).where("category = predicted_category").count() == 120
