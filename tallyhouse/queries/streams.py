@@ -1,5 +1,7 @@
 """The streaming jobs, each run until it has caught up with its input tables."""
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.frames import union_all
@@ -44,5 +46,5 @@ def stream_load_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_category_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions of a saved model for blank statement rows, and where each was sent."""
     warehouse = from_ledger(spark, data_dir)
-    classifier = train_and_save(warehouse, as_of_moment(warehouse))
-    return union_all(jobs.predictions_job(warehouse, classifier).catch_up())
+    with closing(train_and_save(warehouse, as_of_moment(warehouse))) as classifier:
+        return union_all(jobs.predictions_job(warehouse, classifier).catch_up())

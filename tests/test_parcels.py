@@ -8,7 +8,8 @@ from pyspark import RDD, SparkContext
 from tallyhouse.classifier import evaluation, model, solver
 from tallyhouse.classifier.model import Classifier
 from tallyhouse.plans.classify import Categoriser, saved_classifier
-from tallyhouse.queries.context import from_ledger
+from tallyhouse.queries.context import from_ledger, working_in
+from tallyhouse.queries.streams import stream_category_predictions
 from tallyhouse.sources import parcels
 
 
@@ -135,3 +136,16 @@ def test_saving_and_loading_collects_no_weights_and_leaves_no_copy(
     assert "weights" not in collected_columns
     assert not parcel_files()
     assert loaded.predict(training).where("category = predicted_category").count() == 120
+
+
+def test_a_stream_collects_no_vocabulary_and_frees_its_model(
+    spark, small_data, training, parcel_files, collected_columns, monkeypatch
+):
+    monkeypatch.setattr(SparkContext, "broadcast", refuse)
+    warehouse = from_ledger(spark, small_data)
+    warehouse["ledger"] = training
+    with working_in(warehouse):
+        scored = stream_category_predictions(spark, small_data)
+    assert collected_columns.isdisjoint({"term", "idf", "weights"})
+    assert not parcel_files()
+    assert {row.route for row in scored.collect()} >= {"review"}
