@@ -149,3 +149,12 @@ def test_a_stream_collects_no_vocabulary_and_frees_its_model(
     assert collected_columns.isdisjoint({"term", "idf", "weights"})
     assert not parcel_files()
     assert {row.route for row in scored.collect()} >= {"review"}
+
+
+def test_a_write_back_leaves_no_model_to_the_next_run(
+    categoriser, parcel_files, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(SparkContext, "broadcast", refuse)
+    written = categoriser.write_back(str(tmp_path / "backups"))
+    assert not parcel_files()
+    assert written.rows.where("predicted_by = 'run'").count() == sum(written.updated.values()) > 0
