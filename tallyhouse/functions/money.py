@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
@@ -29,6 +30,11 @@ def round_to_cents(amount: ColumnOrName) -> Column:
     return from_whole_cents(whole_cents(amount))
 
 
+def round_array_to_cents(amounts: np.ndarray) -> np.ndarray:
+    """`round_to_cents` for an array within a task, with the same result to the last bit."""
+    return np.rint(amounts * _CENTS_PER_UNIT + np.sign(amounts) * _SLACK_IN_CENTS) / 100.0 + 0.0
+
+
 def without_negative_zero(amount: Column) -> Column:
     """Turn -0.0 into 0.0 and leave every other value alone."""
     return amount + 0.0

@@ -1,15 +1,29 @@
 """Balances of bank accounts and investments on every reporting date, in a reporting currency."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import date
+from typing import Self
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import iso_weekday
-from tallyhouse.functions.money import money_sum, or_zero, round_to_cents, rounded_sum
+from tallyhouse.functions.money import (
+    money_sum,
+    or_zero,
+    round_array_to_cents,
+    round_to_cents,
+    rounded_sum,
+)
 from tallyhouse.operators.positions import POSITION
 from tallyhouse.operators.rates import with_rate
-from tallyhouse.operators.timeline import ReportingDates, running_totals
+from tallyhouse.operators.timeline import ReportingDates, running_totals, total_stretches
+from tallyhouse.sources.scratch import pinned
+from tallyhouse.sources.stretches import Stretches
 
 ACCOUNT = ("household_id", "bank_source", "local_currency")
 
@@ -39,8 +53,7 @@ def running_balances(
     translated: DataFrame, currency: str, dates: ReportingDates, since: str | None = None
 ) -> DataFrame:
     """Each account's unrounded `local_balance`, and `historical_value` at its entries' rates."""
-    amounts = {"local_balance": "local_amount", "historical_value": f"{currency.lower()}_amount"}
-    return running_totals(translated, ACCOUNT, amounts, dates, since)
+    return running_totals(translated, ACCOUNT, _account_amounts(currency), dates, since)
 
 
 def rounded_values(balance: str, historical: str, currency: str) -> dict[str, Column]:
@@ -135,20 +148,13 @@ def investment_balances(
     These are sums of the movements and not the latest snapshot, because a redeemed position keeps
     the gains that it had while it was open.
     """
-    code = currency.lower()
-    amounts = {
-        "local_market": "change_local_market",
-        f"{code}_market": f"change_{code}_market",
-        f"cumulative_{code}_invm_gain_loss": f"change_{code}_invm_gain_loss",
-        f"cumulative_{code}_fx_gain_loss": f"change_{code}_fx_gain_loss",
-    }
+    amounts = _position_amounts(currency)
     return running_totals(movements, POSITION, amounts, dates, since).select(
         "household_id",
         "local_date",
         "investment_source",
         "local_currency_market",
-        F.lit(currency).alias(f"{code}_currency_market"),
-        *(round_to_cents(name).alias(name) for name in amounts),
+        *_position_values(currency),
     )
 
 
@@ -159,20 +165,156 @@ def consolidate_balances(
 
     Both inputs have a row on every reporting date, so the latest date is known without a pass.
     """
-    code, is_card = currency.lower(), F.col("bank_source").endswith(CARD_SUFFIX)
-    accounts = cash.select(
+    code = currency.lower()
+    accounts = _consolidated_accounts(cash, currency).select(
         "household_id",
-        F.when(is_card, CREDIT_CARD).otherwise(CASH).alias("account_type"),
+        "account_type",
         "local_date",
-        F.col("bank_source").alias("source_name"),
+        "source_name",
         "local_currency",
         "local_balance",
         f"{code}_currency",
-        F.col(f"{code}_amount").alias(f"{code}_balance"),
-        F.lit(0.0).alias(f"{code}_invm_gain_loss"),
+        f"{code}_balance",
+        f"{code}_invm_gain_loss",
         f"{code}_fx_gain_loss",
     )
-    positions = investments.withColumn("account_type", F.lit(INVESTMENT)).withColumnsRenamed(
+    positions = _consolidated_positions(investments, currency)
+    return _with_day_marks(accounts.unionByName(positions), dates)
+
+
+@dataclass(frozen=True)
+class DailyValues:
+    """`revalue_balances` and `cash_fx_gains` for the days of cash stretches, within a task.
+
+    `rates` has a column per day, a row for each of `currencies`, and a last row for all others.
+    A missing rate is 0 there. The other fields are the names of columns.
+    """
+
+    currencies: Sequence[str]
+    rates: np.ndarray
+    historical: str
+    value: str
+    gain: str
+
+    @classmethod
+    def at(cls, rates: DataFrame, currency: str, dates: ReportingDates) -> Self | None:
+        """The valuation at a currency's `daily_rates`; None if these give one day's rate twice."""
+        listed = rates.select("currency").dropna().distinct().collect()
+        codes = sorted({currency, *(code for (code,) in listed)})
+        days = dates.calendar(rates.sparkSession)
+        grid = days.select("*", F.posexplode(F.lit(codes)).alias("row", "local_currency"))
+        found = with_rate(grid, rates, currency).select("row", "local_date", "_rate").toArrow()
+        if len(found) > len(codes) * dates.count:
+            return None
+        in_order = found.sort_by([("row", "ascending"), ("local_date", "ascending")])["_rate"]
+        table = np.append(in_order.fill_null(0).to_numpy(), np.zeros(dates.count))
+        names = (f"{currency.lower()}_{name}" for name in ("spot_rate", "amount", "fx_gain_loss"))
+        return cls(codes, table.reshape(-1, dates.count), *names)
+
+    def __call__(
+        self, stretches: pa.RecordBatch, owners: np.ndarray, days: np.ndarray
+    ) -> dict[str, pa.Array]:
+        known = pc.index_in(stretches["local_currency"], pa.array(self.currencies))
+        rate = self.rates[known.fill_null(len(self.currencies)).to_numpy()[owners], days]
+        balance, historical = (
+            stretches[x].fill_null(0).to_numpy()[owners] for x in ("_balance", self.historical)
+        )
+        no_rate = rate == 0
+        no_value = no_rate | stretches["_balance"].is_null().to_numpy(zero_copy_only=False)[owners]
+        with np.errstate(all="ignore"):
+            value = np.where(no_value, 0.0, round_array_to_cents(balance / rate))
+            return {
+                "exchange_rate": pa.array(1.0 / rate, mask=no_rate),
+                self.value: pa.array(value, mask=no_value),
+                self.gain: pa.array(round_array_to_cents(value - historical)),
+            }
+
+
+def cash_stretches(
+    translated: DataFrame, rates: DataFrame, currency: str, dates: ReportingDates
+) -> list[Stretches]:
+    """The `cash_balances` as stretches, within which only the valuation changes.
+
+    There are none if the rates repeat a day, since the balances then repeat it too.
+    """
+    code, values = currency.lower(), DailyValues.at(rates, currency, dates)
+    if not values:
+        return []
+    totals = total_stretches(translated, ACCOUNT, _account_amounts(currency), dates)
+    rows = pinned(totals, "stretches").select(
+        *ACCOUNT,
+        "_start",
+        "_stop",
+        F.lit(currency).alias(f"{code}_currency"),
+        round_to_cents("local_balance").alias("local_balance"),
+        round_to_cents("historical_value").alias(f"{code}_spot_rate"),
+        F.col("local_balance").alias("_balance"),
+    )
+    return [Stretches(rows, dates.calendar(rows.sparkSession), values)]
+
+
+def investment_stretches(
+    movements: DataFrame, currency: str, dates: ReportingDates
+) -> list[Stretches]:
+    """The `investment_balances` as stretches."""
+    totals = total_stretches(movements, POSITION, _position_amounts(currency), dates)
+    values = _position_values(currency)
+    rows = pinned(totals, "stretches").select(*POSITION, "_start", "_stop", *values)
+    return [Stretches(rows, dates.calendar(rows.sparkSession))]
+
+
+def consolidate_stretches(
+    cash: Sequence[Stretches],
+    investments: Sequence[Stretches],
+    currency: str,
+    dates: ReportingDates,
+) -> list[Stretches]:
+    """`consolidate_balances` for the `cash_stretches` and the `investment_stretches`."""
+    if not (cash and investments):
+        return []
+    (accounts,), (positions,) = cash, investments
+    calendar = _with_day_marks(accounts.calendar, dates)
+    values = replace(accounts.daily_columns, value=f"{currency.lower()}_balance")
+    return [
+        Stretches(_consolidated_accounts(accounts.rows, currency), calendar, values),
+        Stretches(_consolidated_positions(positions.rows, currency), calendar),
+    ]
+
+
+def _account_amounts(currency: str) -> dict[str, str]:
+    return {"local_balance": "local_amount", "historical_value": f"{currency.lower()}_amount"}
+
+
+def _position_amounts(currency: str) -> dict[str, str]:
+    code = currency.lower()
+    return {
+        "local_market": "change_local_market",
+        f"{code}_market": f"change_{code}_market",
+        f"cumulative_{code}_invm_gain_loss": f"change_{code}_invm_gain_loss",
+        f"cumulative_{code}_fx_gain_loss": f"change_{code}_fx_gain_loss",
+    }
+
+
+def _position_values(currency: str) -> list[Column]:
+    return [
+        F.lit(currency).alias(f"{currency.lower()}_currency_market"),
+        *(round_to_cents(name).alias(name) for name in _position_amounts(currency)),
+    ]
+
+
+def _consolidated_accounts(cash: DataFrame, currency: str) -> DataFrame:
+    code, is_card = currency.lower(), F.col("bank_source").endswith(CARD_SUFFIX)
+    return cash.withColumns(
+        {
+            "account_type": F.when(is_card, CREDIT_CARD).otherwise(CASH),
+            f"{code}_invm_gain_loss": F.lit(0.0),
+        }
+    ).withColumnsRenamed({"bank_source": "source_name", f"{code}_amount": f"{code}_balance"})
+
+
+def _consolidated_positions(investments: DataFrame, currency: str) -> DataFrame:
+    code = currency.lower()
+    return investments.withColumn("account_type", F.lit(INVESTMENT)).withColumnsRenamed(
         {
             "investment_source": "source_name",
             "local_currency_market": "local_currency",
@@ -183,7 +325,10 @@ def consolidate_balances(
             f"cumulative_{code}_fx_gain_loss": f"{code}_fx_gain_loss",
         }
     )
-    return accounts.unionByName(positions).withColumns(
+
+
+def _with_day_marks(rows: DataFrame, dates: ReportingDates) -> DataFrame:
+    return rows.withColumns(
         {
             "day_of_week_iso": iso_weekday("local_date"),
             "is_latest_date": F.col("local_date") == dates.last,

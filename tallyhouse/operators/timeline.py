@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName, all_of, as_column
@@ -66,6 +66,11 @@ class ReportingDates:
             return F.last_day(F.add_months(F.lit(self.first), step))
         return F.date_add(F.lit(self.first), step)
 
+    def calendar(self, spark: SparkSession) -> DataFrame:
+        """The `local_date` of every step, in order."""
+        steps = spark.range(self.count, numPartitions=1).selectExpr("int(id) AS step")
+        return steps.select(self.date_of("step").alias("local_date"))
+
 
 class StartDates:
     """Keys, each with a day `since`, for matching the rows of daily tables from that day on.
@@ -116,6 +121,21 @@ def running_totals(
         counts = F.col("local_date") <= dates.last
         sums = (money_sum(F.when(counts, as_column(x))).alias(name) for name, x in amounts.items())
         return events.groupBy(*keys, F.lit(dates.last).alias("local_date")).agg(*sums)
+    stretches = total_stretches(events, keys, amounts, dates, since)
+    keys = [*keys, since] if since else keys
+    return _repeat_until_stop(stretches, F.col("_start")).select(
+        *keys, dates.date_of("_at").alias("local_date"), *amounts
+    )
+
+
+def total_stretches(
+    events: DataFrame,
+    keys: Sequence[str],
+    amounts: Mapping[str, ColumnOrName],
+    dates: ReportingDates,
+    since: str | None = None,
+) -> DataFrame:
+    """The `running_totals`, each just once for all its steps from `_start` up to `_stop`."""
     keys = [*keys, since] if since else keys
     first_step = dates.step_of(since) if since else F.lit(0)
     step = F.greatest(dates.step_of("local_date"), first_step)
@@ -130,11 +150,16 @@ def running_totals(
     stretches = _with_next_step(flows, keys, dates).withColumns(
         {"_start": start, **{name: money_sum(name, so_far) for name in amounts}}
     )
-    has_begun = F.col("_at") >= F.col("_step")
-    return _repeat_until_stop(stretches, F.col("_start")).select(
-        *keys,
-        dates.date_of("_at").alias("local_date"),
-        *(F.when(has_begun, F.col(name)).alias(name) for name in amounts),
+    has_begun = F.col("_has_begun")
+    return (
+        stretches.withColumn("_has_begun", F.explode(F.lit([False, True])))
+        .select(
+            *keys,
+            F.when(has_begun, F.col("_step")).otherwise(F.col("_start")).alias("_start"),
+            F.when(has_begun, F.col("_stop")).otherwise(F.col("_step")).alias("_stop"),
+            *(F.when(has_begun, F.col(name)).alias(name) for name in amounts),
+        )
+        .where("_start < _stop")
     )
 
 

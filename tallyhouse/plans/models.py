@@ -22,6 +22,7 @@ from tallyhouse.operators import (
 from tallyhouse.operators.timeline import ReportingDates
 from tallyhouse.plans.glossary import COLUMN_DESCRIPTIONS, RATE_COLUMN_DESCRIPTIONS
 from tallyhouse.settings import HOME_CURRENCY, REPORTING_CURRENCIES, Period
+from tallyhouse.sources.stretches import Stretches
 
 
 class Layer(StrEnum):
@@ -40,6 +41,9 @@ class Model:
 
     `rereads` names those inputs that `build` goes over more than once. `partitions` and
     `searched_by` are those of its `Table`.
+
+    A daily model is stored from its `stretches`. That function takes the same inputs as `build`,
+    but those that are daily themselves as stretches.
     """
 
     name: str
@@ -51,6 +55,7 @@ class Model:
     rereads: tuple[str, ...] = ()
     partitions: Mapping[str, str] = field(default_factory=dict)
     searched_by: tuple[str, ...] = ()
+    stretches: Callable[..., Sequence[Stretches]] | None = None
 
 
 def _in_each_currency(*names: str) -> list[str]:
@@ -294,6 +299,7 @@ def _currency_models(currency: str, period: Period) -> list[Model]:
             partial(balances.cash_balances, currency=currency, dates=daily),
             partitions=_BY_YEAR,
             searched_by=_HOUSEHOLD_AND_DAY,
+            stretches=partial(balances.cash_stretches, currency=currency, dates=daily),
         ),
         Model(
             f"{code}_investment_balances",
@@ -303,6 +309,7 @@ def _currency_models(currency: str, period: Period) -> list[Model]:
             partial(balances.investment_balances, currency=currency, dates=daily),
             partitions=_BY_YEAR,
             searched_by=_HOUSEHOLD_AND_DAY,
+            stretches=partial(balances.investment_stretches, currency=currency, dates=daily),
         ),
         Model(
             f"{code}_consolidated_balances",
@@ -312,5 +319,6 @@ def _currency_models(currency: str, period: Period) -> list[Model]:
             partial(balances.consolidate_balances, currency=currency, dates=daily),
             partitions={"is_latest_date": "is_latest_date", **_BY_YEAR},
             searched_by=_HOUSEHOLD_AND_DAY,
+            stretches=partial(balances.consolidate_stretches, currency=currency, dates=daily),
         ),
     ]

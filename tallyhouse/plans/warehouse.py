@@ -15,6 +15,7 @@ from tallyhouse.session import side_by_side
 from tallyhouse.settings import Period
 from tallyhouse.sources.inputs import SCHEMAS, Inputs
 from tallyhouse.sources.scratch import pinned
+from tallyhouse.sources.stretches import Stretches
 from tallyhouse.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -55,6 +56,7 @@ class Warehouse:
         self.given: dict[str, DataFrame] = {}
         self._frames: dict[str, DataFrame] = {}
         self._on_disk: dict[str, DataFrame] = {}
+        self._stretches: dict[str, Sequence[Stretches]] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self._on_disk:
@@ -164,8 +166,20 @@ class Warehouse:
         inputs = (self.stored(x) if x in model.rereads else self[x] for x in model.inputs)
         return model.build(*inputs)
 
+    def _is_daily(self, name: str) -> bool:
+        return name in self.models and self.models[name].stretches is not None
+
+    def _stretches_of(self, name: str) -> Sequence[Stretches]:
+        if name in self.given:
+            return []
+        if name not in self._stretches:
+            model = self.models[name]
+            inputs = (self._stretches_of(x) if self._is_daily(x) else self[x] for x in model.inputs)
+            self._stretches[name] = model.stretches(*inputs)
+        return self._stretches[name]
+
     def _forget_plans(self) -> None:
-        self._frames, self._on_disk = {}, {}
+        self._frames, self._on_disk, self._stretches = {}, {}, {}
 
     def _written_names(self) -> list[str]:
         return [name for name in TABLES if self.table(name).exists()]
@@ -183,5 +197,9 @@ class Warehouse:
         """Write the tables of one step side by side. Statements that two read are parsed once."""
         if {"ledger", "rejected_statement_rows"} <= set(names) - self.given.keys():
             self.stored("parsed_statements")
-        writes = [partial(self.table(name).replace, self[name]) for name in names]
+        writes = [partial(self._replace, name, self[name]) for name in names]
         self._on_disk.update(zip(names, side_by_side(self.spark, writes), strict=True))
+
+    def _replace(self, name: str, rows: DataFrame) -> DataFrame:
+        stretches = partial(self._stretches_of, name) if self._is_daily(name) else None
+        return self.table(name).replace(rows, None, stretches)

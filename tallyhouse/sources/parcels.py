@@ -63,7 +63,7 @@ Shared = Parcel | Broadcast
 
 @dataclass(frozen=True)
 class Depot:
-    """A folder of the working storage that Python can read and write on every machine."""
+    """A folder that Python can read and write on every machine."""
 
     store: fs.FileSystem
     folder: str
@@ -89,9 +89,9 @@ class Depot:
             yield record_batch({"parcel": [pickle.dumps(self.put(batch))]})
 
 
-def open_depot(spark: SparkSession) -> Depot | None:
-    """A new depot; None if the working storage is one that only Spark itself can reach."""
-    folder = files.full_uri(spark, scratch_folder(spark, "parcels"))
+def open_depot(spark: SparkSession, folder: str | None = None) -> Depot | None:
+    """A new depot, by default in the working storage; None where only Spark itself can reach."""
+    folder = files.full_uri(spark, folder or scratch_folder(spark, "parcels"))
     if folder.startswith(_HADOOP_SCHEMES):
         return None
     ship_package(spark)
@@ -104,7 +104,7 @@ def open_depot(spark: SparkSession) -> Depot | None:
         depot = Depot(store, path)
         spark.sparkContext.parallelize([None], 1).map(depot.put).first().destroy()
     except (ArrowException, OSError, *SPARK_ERRORS) as error:
-        log.info("Arrays go through this JVM's heap, as Arrow can't use %s: %s", folder, error)
+        log.info("Data goes through the JVM, as Arrow can't use %s: %s", folder, error)
         return None
     return depot
 

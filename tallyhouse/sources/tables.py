@@ -17,7 +17,9 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.frames import join_null_safe, literal_table, union_all
 from tallyhouse.sources import files
+from tallyhouse.sources.parcels import open_depot
 from tallyhouse.sources.scratch import pinned
+from tallyhouse.sources.stretches import DailyFiles, Stretches
 
 # Each write has a folder of this name, which Spark takes for the outermost partition.
 _WRITE = "write=w"
@@ -35,6 +37,9 @@ _FILE_OPTIONS = {
 # Unless a task may keep a file open for each partition, it first sorts and spills all of its rows.
 _OPEN_FILES_SETTING, _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", 16
 
+# Gives a daily table's stretches, or none if its rows have no such form.
+LazyStretches = Callable[[], Sequence[Stretches]]
+
 
 @dataclass(frozen=True)
 class Version:
@@ -94,12 +99,17 @@ class Table:
         """The latest rows, or before the first write no rows of `schema`."""
         return self.read() if self.exists() else literal_table(self.spark, [], schema)
 
-    def replace(self, rows: DataFrame, token: str | None = None) -> DataFrame:
-        """Make `rows` the table's whole content and return them as stored."""
+    def replace(
+        self, rows: DataFrame, token: str | None = None, stretches: LazyStretches | None = None
+    ) -> DataFrame:
+        """Make `rows` the table's whole content and return them as stored.
+
+        Daily rows are written from their `stretches`, unless only Spark can reach the table.
+        """
         if not self.was_written_by(token):
             notes = {name: {"comment": text} for name, text in self.column_descriptions.items()}
             rows = rows.select(*(rows[x].alias(x, metadata=notes.get(x)) for x in rows.columns))
-            folders = self._write(rows)
+            folders = self._write(rows, stretches)
             self._commit(Version(rows.schema.jsonValue(), self.description, folders, token))
         return self.read()
 
@@ -207,18 +217,22 @@ class Table:
         }
         return sorted(inside.union(folders) - opened - touched)
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, stretches: LazyStretches | None = None) -> list[str]:
         name = f"{_WRITE}{uuid.uuid4().hex}"
         placed = rows.withColumns({column: F.expr(sql) for column, sql in self.partitions.items()})
-        if self.partitions and self.spark.conf.get(_OPEN_FILES_SETTING, None) is None:
-            self.spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES)
-        writer = placed.write.options(**_FILE_OPTIONS)
-        # Amounts take less time and room under the codec alone than with a dictionary.
-        for column in (column for column, kind in rows.dtypes if kind == "double"):
-            writer = writer.option(f"parquet.enable.dictionary#{column}", False)
-        for column in set(rows.columns).difference(self.searched_by or rows.columns):
-            writer = writer.option(f"parquet.column.statistics.enabled#{column}", False)
-        writer.partitionBy(*self.partitions).parquet(f"{self.path}/data/{name}")
+        base, searched_by = f"{self.path}/data", self.searched_by or placed.columns
+        if stretches and (depot := open_depot(self.spark, base)) and (parts := stretches()):
+            DailyFiles(
+                depot.store,
+                f"{depot.folder}/{name}",
+                placed.drop(*self.partitions).schema,
+                self.partitions,
+                searched_by,
+                _FILE_OPTIONS["maxRecordsPerFile"],
+                _FILE_OPTIONS["compression"],
+            ).write(parts)
+        else:
+            self._write_rows(placed, f"{base}/{name}", searched_by)
         if folders := self._folders_in(name):
             return folders
         # Partitioned, no rows leave no file. One without rows keeps the folder readable.
@@ -226,6 +240,17 @@ class Table:
         placed.drop(*self.partitions).limit(0).write.parquet(f"{self.path}/data/{empty}")
         return [empty]
 
+    def _write_rows(self, rows: DataFrame, folder: str, searched_by: Sequence[str]) -> None:
+        if self.partitions and self.spark.conf.get(_OPEN_FILES_SETTING, None) is None:
+            self.spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES)
+        writer = rows.write.options(**_FILE_OPTIONS)
+        # Amounts take less time and room under the codec alone than with a dictionary.
+        for column in (column for column, kind in rows.dtypes if kind == "double"):
+            writer = writer.option(f"parquet.enable.dictionary#{column}", False)
+        for column in set(rows.columns).difference(searched_by):
+            writer = writer.option(f"parquet.column.statistics.enabled#{column}", False)
+        writer.partitionBy(*self.partitions).parquet(folder)
+
     def _folders_in(self, write: str) -> list[str]:
         folders = [write]
         for _ in self.partitions:
